@@ -22,7 +22,7 @@ def answered() -> Column:
 
 def best_hit(body: Column) -> Column:
     """The first hit of a geocoder answer; null unless the answer is a sound, non-empty array."""
-    return F.from_json(F.get(parse_json(body, "array<string>"), 0), HIT)
+    return F.get(parse_json(body, "array<variant>"), 0).try_cast(HIT)
 
 
 def build_gazetteer(responses: DataFrame) -> DataFrame:
