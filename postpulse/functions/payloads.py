@@ -1,8 +1,9 @@
-"""Strict JSON parsing, and JSON encoding of message payloads."""
+"""Stored responses and message payloads: strict JSON parsing, and JSON encoding."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from http import HTTPStatus
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ STRICT = {
 }
 
 
+def answered() -> Column:
+    """Whether a stored request got ``http_status`` 200; false after a timeout."""
+    return F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
+
+
 def parse_json(text: Column, data_type: str) -> Column:
     """Parse text that is wholly one valid JSON value of ``data_type``; null for anything else.
 

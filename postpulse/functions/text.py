@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+import string
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,10 +49,10 @@ EMOTICONS = {
 }
 
 # What cleaning takes for a link, a mention, a stretched character and a token.
-URL = r"(?:https?://| www\.)[^ ]*"
+URLS = (r" www\.[^ ]*", r"https?://[^ ]*")
 MENTION = r"(?U)@[^\s\x1c-\x1f]+"
 STRETCH = r"(?s)(.)\1\1+"
-TOKEN = r"(?<!\p{Alnum})\p{Alpha}{3,}+(?!\d)"
+TOKEN = r"(?<!\p{Alnum})\p{Alpha}{3,}(?!\p{Alnum})"
 
 HASHTAG = r"#([\p{L}\p{Nd}_]+)"
 HANDLE = r"(?<!\w)@(\w+)"
@@ -59,30 +60,40 @@ HANDLE = r"(?<!\w)@(\w+)"
 
 def mask_urls(text: Column) -> Column:
     """Replace each link by ``URL``. Only a space ends a link; a line break does not."""
-    return F.regexp_replace(text, URL, " URL")
+    for pattern in URLS:
+        text = F.regexp_replace(text, pattern, " URL")
+    return text
 
 
 def name_emoticons(text: Column, emoticons: Mapping[str, str] = EMOTICONS) -> Column:
     """Replace emoticons by ``EMOJI`` and their name, one after another and without padding.
 
-    Most posts have none, so a single search decides whether the replacements run at all.
+    Most posts have none, so one quick search decides whether the replacements run at all.
     """
     if not emoticons:
         return text
-    initials = re.escape("".join(sorted({face[0] for face in emoticons})))
-    any_emoticon = f"(?=[{initials}])(?:{'|'.join(map(re.escape, emoticons))})"
     steps = constant(
         [{"face": face, "marker": f"EMOJI{name}"} for face, name in emoticons.items()],
         "array<struct<face: string, marker: string>>",
     )
 
+    def replace_one(done: Column, step: Column) -> Column:
+        replaced = F.replace(done, step["face"], step["marker"])
+        return F.when(done.contains(step["face"]), replaced).otherwise(done)
+
     def replace_all(value: Column) -> Column:
-        named = F.aggregate(steps, value, lambda done, s: F.replace(done, s["face"], s["marker"]))
-        return F.when(value.rlike(any_emoticon), named).otherwise(value)
+        named = F.aggregate(steps, value, replace_one)
+        return F.when(value.rlike(_opening_of_any(emoticons)), named).otherwise(value)
 
     return bind(text, replace_all)
 
 
+def _opening_of_any(faces: Iterable[str]) -> str:
+    """Character classes for the first two characters of ``faces``, after any leading letters."""
+    openings = [(face.lstrip(string.ascii_lowercase) or face)[:2] for face in faces]
+    return "".join(f"[{re.escape(''.join(sorted(set(chars))))}]" for chars in zip(*openings))
+
+
 def mask_mentions(text: Column) -> Column:
     """Replace ``@`` and everything up to the next white space by ``USER``, also inside words."""
     return F.regexp_replace(text, MENTION, " USER")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import constant
 
 ARCHIVE_ZONE = "Asia/Ho_Chi_Minh"
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")

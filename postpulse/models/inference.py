@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_MATRIX_CELLS = 1_000_000
+MAX_MATRIX_CELLS = 250_000
 
 
 def sparse_weights(posts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -63,7 +63,9 @@ def weight_matrices(
         yield matrix
 
 
-def feature_rows(posts: pa.Array, terms: pa.Array, idf: np.ndarray, features: np.ndarray) -> pa.Array:
+def feature_rows(
+    posts: pa.Array, terms: pa.Array, idf: np.ndarray, features: np.ndarray
+) -> pa.Array:
     """For each post, a list of the weights of the terms numbered in ``features``."""
     values = np.concatenate([m[:, :-1] for m in weight_matrices(posts, terms, idf, features)])
     return pa.ListArray.from_arrays(np.arange(len(posts) + 1) * len(features), values.ravel())
@@ -77,8 +79,9 @@ def margins(posts: pa.Array, terms: pa.Array, idf: np.ndarray, forest: dict) ->
     sums = []
     for matrix in weight_matrices(posts, terms, idf, forest["features"], len(forest["roots"])):
         nodes = np.tile(forest["roots"], (len(matrix), 1))
+        row_starts = np.arange(0, matrix.size, matrix.shape[1])[:, None]
         while forest["is_split"][nodes].any():
-            tested = np.take_along_axis(matrix, forest["column"][nodes], axis=1)
+            tested = matrix.ravel()[row_starts + forest["column"][nodes]]
             nodes = forest["children"][2 * nodes + (tested > forest["threshold"][nodes])]
         sums.append(forest["leaf"][nodes].sum(axis=1))
     return pa.array(np.concatenate(sums), mask=posts.is_null().to_numpy(zero_copy_only=False))

@@ -78,6 +78,14 @@ class SentimentModel:
         terms, nodes = (found[0][part].values for part in ("terms", "nodes"))
         return cls(name, Vocabulary(models.sparkSession, terms), nodes)
 
+    @classmethod
+    def of(cls, name: str, terms: DataFrame, nodes: DataFrame) -> SentimentModel:
+        """A model from one row per term and one per node, unless it is too large to broadcast."""
+        parts = [rows.limit(MAX_MODEL_ENTRIES + 1).toArrow() for rows in (terms, nodes)]
+        if sum(map(len, parts)) > MAX_MODEL_ENTRIES:
+            raise ValueError(f"model {name!r} has more than {MAX_MODEL_ENTRIES} terms and nodes")
+        return cls(name, Vocabulary(terms.sparkSession, as_structs(parts[0])), as_structs(parts[1]))
+
     def as_row(self) -> DataFrame:
         """The model as a row of a model table."""
         terms, nodes = (
@@ -119,6 +127,11 @@ class SentimentModel:
         }
 
 
+def as_structs(table: pa.Table) -> pa.StructArray:
+    """A table's rows as one array."""
+    return table.to_struct_array().combine_chunks()
+
+
 def sentiment_of(margin: Column) -> Column:
     """1 for a margin above zero, else 0. There is no neutral class."""
     return (margin > 0).cast("int")

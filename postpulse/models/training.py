@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant
 from postpulse.functions.text import model_terms
-from postpulse.models.sentiment import SentimentModel, Vocabulary
+from postpulse.models.sentiment import SentimentModel, Vocabulary, as_structs
 from postpulse.operators.keys import lookup_join
 from postpulse.sources.scratch import new_location, pin
 
@@ -48,7 +48,8 @@ def mark_held_out(examples: DataFrame) -> DataFrame:
     """Add ``held_out``. All copies of a text fall on one side, so none leaks into the test."""
     keyed = examples.withColumn("digest", F.unhex(F.sha2("tweet", 256)))
     held_out = (F.min("example_id") % HELD_OUT_ONE_IN == 0).alias("held_out")
-    return lookup_join(keyed, keyed.groupBy("digest").agg(held_out), ["digest"]).drop("digest")
+    texts = keyed.groupBy("digest").agg(held_out)
+    return lookup_join(keyed, texts, ["digest"], salt_by=["example_id"]).drop("digest")
 
 
 def term_statistics(documents: DataFrame, total: int, *aggregates: Column) -> DataFrame:
@@ -73,7 +74,8 @@ class Trainer:
         known = _commonest_terms(examples, settings.max_terms)
         if not known.num_rows:
             raise ValueError(f"no term occurs in {MIN_DOCUMENTS} or more training examples")
-        self.vocabulary = Vocabulary(examples.sparkSession, _structs(known.select(["term", "idf"])))
+        entries = as_structs(known.select(["term", "idf"]))
+        self.vocabulary = Vocabulary(examples.sparkSession, entries)
         ranked = known.sort_by([("relevance", "descending"), ("term", "ascending")])
         self._feature_terms = ranked["term"][: settings.max_features].to_pylist()
         features = array_to_vector(self.vocabulary.features(F.col("tokens"), self._feature_terms))
@@ -91,7 +93,7 @@ class Trainer:
         )
         nodes = self._nodes(classifier.fit(self._rows)).toArrow()
         ordered = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-        return SentimentModel(name, self.vocabulary, _structs(ordered))
+        return SentimentModel(name, self.vocabulary, as_structs(ordered))
 
     def _nodes(self, fitted: GBTClassificationModel) -> DataFrame:
         """The fitted trees as model nodes. MLlib's log-odds are twice its weighted tree sum."""
@@ -127,7 +129,3 @@ def _commonest_terms(examples: DataFrame, limit: int) -> pa.Table:
     relevance = F.try_divide(surplus * surplus, documents * (total - documents))
     commonest = terms.orderBy(F.desc("documents"), "term").limit(limit)
     return commonest.select("term", "idf", relevance.alias("relevance")).toArrow()
-
-
-def _structs(table: pa.Table) -> pa.StructArray:
-    return table.to_struct_array().combine_chunks()

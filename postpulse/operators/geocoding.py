@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from http import HTTPStatus
+from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.payloads import parse_json
+from postpulse.functions.payloads import answered, parse_json
 from postpulse.functions.places import US_STATES, StateRule, grid_cell, place_piece
+from postpulse.operators.keys import lookup_join
 from postpulse.operators.partitions import with_column_once
 
 HIT = "struct<display_name: string, lat: string, lon: string>"
 
 
-def answered() -> Column:
-    """Whether a stored request got status 200; false after a timeout."""
-    return F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
-
-
 def best_hit(body: Column) -> Column:
     """The first hit of a geocoder answer; null unless the answer is a sound, non-empty array."""
     return F.get(parse_json(body, "array<variant>"), 0).try_cast(HIT)
@@ -42,15 +39,21 @@ def build_gazetteer(responses: DataFrame) -> DataFrame:
     )
 
 
-def geocode(posts: DataFrame, gazetteer: DataFrame, how: str = "left") -> DataFrame:
+def geocode(
+    posts: DataFrame,
+    gazetteer: DataFrame,
+    how: Literal["left", "inner"] = "left",
+    salt_by: Sequence[str] = ("dataset_id", "item_pos"),
+) -> DataFrame:
     """Add the place columns for each post's ``user_location``, which must match exactly.
 
-    The gazetteer grows with the authors, so it is broadcast only if Spark finds it small.
-    Otherwise adaptive execution splits the partitions of very common locations.
+    The gazetteer grows with the authors, and a few locations hold much of the posts, so those
+    are spread by the columns ``salt_by``. An inner join drops the posts that stay unlocated.
     """
     places = gazetteer.where("found").drop("found")
-    joined = posts.join(places, F.col("user_location") == F.col("location_query"), how)
-    return joined.drop("location_query")
+    places = places.withColumnRenamed("location_query", "user_location")
+    located = lookup_join(posts, places, ["user_location"], how, salt_by=salt_by)
+    return located.select(*posts.columns, *places.drop("user_location").columns)
 
 
 def resolve_state(posts: DataFrame, rule: StateRule = US_STATES) -> DataFrame:

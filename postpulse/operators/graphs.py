@@ -14,43 +14,49 @@ LINKS_PER_SHARD = 100_000
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node linked to another; a component is one of its nodes.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node
-    merges into the neighbour with the lowest hash, unless its own is lower. The graph shrinks by
-    a constant factor each time, so even a long chain takes logarithmically many passes.
+    This is local contraction (Lacki, Mirrokni and Wlodarczyk, 2018). In each pass every node
+    merges into the node with the lowest hash within two links. The graph shrinks by a constant
+    factor each time, so even a long chain takes logarithmically many passes.
     """
     merges: list[DataFrame] = []
     edges = pin_as_table(_undirected(links))
     while not edges.isEmpty():
-        merged = pin(_lowest_neighbours(edges, seed=len(merges)))
+        merged = pin(_lowest_nearby(edges, seed=len(merges)))
         merges.append(merged)
-        for end in ("source", "target"):
-            edges = edges.join(merged.withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("component", end)
-        edges = pin_as_table(_undirected(edges))
+        ends = [merged.toDF(end, f"{end}_component") for end in ("source", "target")]
+        contracted = _join_ends(edges, *ends).select("source_component", "target_component")
+        edges = pin_as_table(_undirected(contracted.toDF("source", "target")))
 
     # Follow the merges backwards, from the smallest graph to the whole one.
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         later = components.toDF("component", "final")
-        components = merged.join(later, "component", "left").select(
+        components = lookup_join(merged, later, ["component"], salt_by=["node"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
 
 
+def _join_ends(links: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    with_source = lookup_join(links, sources, ["source"], salt_by=["target"])
+    return lookup_join(with_source, targets, ["target"], salt_by=["source"])
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     ends = ("source", "target")
-    edges = links.where(F.col("source") != F.col("target"))
-    return edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    edges = links.where("source != target").select(F.least(*ends), F.greatest(*ends))
+    return edges.toDF(*ends).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
 
-    lower_end = F.least(ranked("source"), ranked("target")).alias("lower_end")
-    ends = edges.select(lower_end, F.explode(F.array("source", "target")).alias("node"))
-    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
+    both_ways = edges.toDF("node", "other").union(edges.select("target", "source"))
+    lower_end = F.least(ranked("node"), ranked("other"))
+    within_one = both_ways.groupBy("other").agg(F.min(lower_end).alias("lowest"))
+    within_two = lookup_join(both_ways, within_one, ["other"], salt_by=["node"])
+    return within_two.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
 
 
 def page_rank(
@@ -94,7 +100,7 @@ def _shard_by_source(links: DataFrame, nodes: DataFrame, links_per_shard: int) -
     shards = (F.floor(F.col("out_links") / links_per_shard) + 1).cast("int")
     sources = nodes.select(F.col("node").alias("source"), "out_links", shards.alias("shards"))
     targets = nodes.select(F.col("node").alias("target"), shards.alias("target_shards"))
-    described = lookup_join(lookup_join(links, sources, ["source"]), targets, ["target"])
+    described = _join_ends(links, sources, targets)
     shard = F.pmod(F.hash("target"), F.col("shards")).alias("shard")
     sharded = described.select("source", shard, "out_links", "target", "target_shards")
     return sharded.repartition("source", "shard")

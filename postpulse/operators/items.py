@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.keys import first_per_key, lookup_join
-from postpulse.operators.ledger import complete_downloads
+from postpulse.operators.ledger import DATASET, complete_downloads
 
 ITEM = ["dataset_id", "item_pos"]
 POST = ["subject", "tweet_id"]
@@ -57,7 +57,13 @@ def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
 
 def downloaded_items(items: DataFrame, fetches: DataFrame) -> DataFrame:
     """The flattened items of complete datasets, with the time they were ``fetched_at``."""
-    return flatten_items(items).join(complete_downloads(fetches), "dataset_id")
+    complete = complete_downloads(fetches)
+    return lookup_join(flatten_items(items), complete, ["dataset_id"], "inner", salt_by=ITEM)
+
+
+def items_of(items: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The items of the given subjects' distinct datasets, with any further columns of those."""
+    return lookup_join(items, datasets, DATASET, "inner", salt_by=ITEM)
 
 
 def with_text(posts: DataFrame) -> DataFrame:
@@ -82,5 +88,5 @@ def surplus_copies(archive: DataFrame) -> DataFrame:
         .agg(F.min("archive_id").alias("first_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    copies = lookup_join(archive, repeated, POST, "inner")
+    copies = lookup_join(archive, repeated, POST, "inner", salt_by=["archive_id"])
     return copies.where("archive_id > first_id").select(*archive.columns)

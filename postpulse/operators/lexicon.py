@@ -50,14 +50,16 @@ def lemma_forms(lexicon: DataFrame) -> DataFrame:
         .selectExpr("word", "lemma", "'irregular'")
     )
     itself = nouns.selectExpr("lemma AS token", "lemma", "'itself' AS origin")
+
+    def shortest(origin: str) -> Column:
+        return F.expr(
+            "min_by(lemma, struct(length(lemma), lemma != token, lemma))"
+            f" FILTER (WHERE lemma IS NOT NULL AND origin IN ('itself', '{origin}'))"
+        )
+
+    is_irregular = F.expr("any(origin = 'irregular')")
+    lemma = F.when(is_irregular, shortest("irregular")).otherwise(shortest("regular"))
     candidates = itself.union(regular).union(irregular)
-    shortest = (
-        "min_by(lemma, struct(length(lemma), lemma != token, lemma))"
-        " FILTER (WHERE lemma IS NOT NULL AND origin IN ('itself', '{}'))"
-    )
-    lemma = F.expr(
-        f"if(any(origin = 'irregular'), {shortest.format('irregular')}, {shortest.format('regular')})"
-    )
     return candidates.groupBy("token").agg(lemma.alias("lemma")).where("lemma != token")
 
 
@@ -82,14 +84,14 @@ class WordTable:
     def replace(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
         """Set ``into`` to the array ``tokens`` with each listed word replaced by its value."""
         if self._lookup is None:
-            return self._join(rows, tokens, into, lambda token, value: F.coalesce(value, token))
+            return self._join(rows, tokens, into, lambda word, value: F.coalesce(value, word))
         replaced = F.transform(tokens, lambda token: F.coalesce(self._lookup(token), token))
         return rows.withColumn(into, replaced)
 
     def remove(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
         """Set ``into`` to the array ``tokens`` without the listed words."""
         if self._lookup is None:
-            return self._join(rows, tokens, into, lambda token, value: F.when(value.isNull(), token))
+            return self._join(rows, tokens, into, lambda word, value: F.when(value.isNull(), word))
         return rows.withColumn(into, F.filter(tokens, lambda token: self._lookup(token).isNull()))
 
     def _join(
@@ -100,11 +102,11 @@ class WordTable:
         elements = arrays.select("_digest", F.posexplode(tokens).alias("_position", "_token"))
         chosen = F.struct("_position", choose(F.col("_token"), F.col("_value")).alias("token"))
         rebuilt = (
-            lookup_join(elements, self._table, ["_token"])
+            lookup_join(elements, self._table, ["_token"], salt_by=["_digest"])
             .groupBy("_digest")
             .agg(F.array_compact(F.sort_array(F.collect_list(chosen))["token"]).alias("_rebuilt"))
         )
-        joined = lookup_join(keyed, rebuilt, ["_digest"])
+        joined = lookup_join(keyed, rebuilt, ["_digest"], salt_by=rows.columns)
         return joined.withColumn(into, F.coalesce("_rebuilt", tokens)).drop("_digest", "_rebuilt")
 
 

@@ -90,3 +90,15 @@ def decode_scores(messages: DataFrame) -> DataFrame:
 def valid_scores(messages: DataFrame) -> DataFrame:
     """``message_id`` and the ``SCORE_COLUMNS`` of the messages that are scores."""
     return decode_scores(spread(messages)).where("is_score").select("message_id", *SCORE_COLUMNS)
+
+
+def score_totals(messages: DataFrame, *groups: Column | str) -> DataFrame:
+    """``scores`` and ``positives`` of stored messages, by ``groups`` of the ``SCORE_COLUMNS``.
+
+    A payload has no post id, and its whole batch shares its time stamp. However busy the topic,
+    there are thus only a few hundred different payloads per batch, and each is parsed just once.
+    """
+    payloads = spread(messages.groupBy("payload").agg(F.count("*").alias("copies")))
+    scores = decode_scores(payloads).where("is_score")
+    positives = F.sum(F.col("copies") * F.col("sentiment")).alias("positives")
+    return scores.groupBy(*groups).agg(F.sum("copies").alias("scores"), positives)

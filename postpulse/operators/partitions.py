@@ -9,19 +9,28 @@ MIN_TASK_BYTES = 32 * 1024
 FULL_TASK_BYTES = 32 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate. It starts from file sizes, and after a join it errs high."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over the cores before costly per-row work.
 
-    A small file is read by one task, however long its rows then take. An input large enough to
-    keep every core busy is left where it is, so this never shuffles much.
+    A small file is read by one task, however long its rows then take. An input with enough bytes
+    or files to keep every core busy is left where it is, so this never shuffles much.
     """
     tasks = _tasks_if_small(rows)
-    return rows.repartition(tasks) if tasks and tasks > 1 else rows
+    return rows.repartition(tasks) if tasks and tasks > max(len(rows.inputFiles()), 1) else rows
 
 
 def cluster_for_folders(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring each output folder's rows together, to get few files. Large folders are split."""
-    return rows.hint("rebalance", *columns)
+    """Bring each output folder's rows together, to get few files. Large folders are split.
+
+    Rebalancing would leave all the folders of a small table to one task, one after another.
+    """
+    tasks = _tasks_if_small(rows)
+    return rows.repartition(tasks, *columns) if tasks else rows.hint("rebalance", *columns)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -37,5 +46,5 @@ def _tasks_if_small(rows: DataFrame) -> int | None:
     if rows.isStreaming:
         return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(rows)
     return min(cores, size // MIN_TASK_BYTES + 1) if size < cores * FULL_TASK_BYTES else None
