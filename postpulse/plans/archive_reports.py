@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,16 @@ from postpulse.functions.measures import (
     post_date,
     share_where,
 )
+from postpulse.functions.times import SECONDS_PER_DAY, seconds_between
 from postpulse.models.sentiment import Scorer
 from postpulse.operators.geocoding import in_states, on_grid
 from postpulse.operators.items import surplus_copies, with_text
 from postpulse.operators.keys import lookup_join, top_per_key
 from postpulse.sources.warehouse import Warehouse
 
+# The account ages, in days, at which a new age group starts.
+AGE_GROUPS = (0, 30, 365, 1825)
+
 
 def engagement_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's sentiment by day of posting: per post, per like or repost, per follower."""
@@ -62,6 +68,22 @@ def author_stance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.withColumn("supporter_share", F.col("supporters") / F.col("authors"))
 
 
+def account_age_sentiment(
+    spark: SparkSession, data_dir: str, age_groups: Sequence[int] = AGE_GROUPS
+) -> DataFrame:
+    """Each subject's sentiment by the age that the account had when it posted.
+
+    Fresh accounts that post much and lean one way point to an organised campaign.
+    ``min_age_days`` names the age group; it is null where a date is missing or they conflict.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    age = seconds_between(F.col("user_join_date"), F.col("created_at"))
+    reached = F.filter(F.lit(list(age_groups)), lambda days: age >= days * SECONDS_PER_DAY)
+    scored = Scorer.load(warehouse).score(with_text(warehouse.read("post_archive")))
+    groups = scored.groupBy("subject", F.array_max(reached).alias("min_age_days"))
+    return groups.agg(*post_and_author_counts(), mean_sentiment())
+
+
 def shared_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's sentiment in its own posts and in those collected for other subjects too.
 
@@ -77,7 +99,7 @@ def shared_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = Scorer.load(warehouse).score(with_text(archive))
     is_shared = F.col("shared").isNotNull()
     return (
-        lookup_join(scored, shared_ids, ["tweet_id"])
+        lookup_join(scored, shared_ids, ["tweet_id"], salt_by=["archive_id"])
         .groupBy("subject")
         .agg(
             F.count_if(~is_shared).alias("own_posts"),

@@ -136,4 +136,4 @@ def mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("handle").alias("group_handle"), F.count("*").alias("group_size")
     )
-    return lookup_join(members, groups, ["component"]).drop("component")
+    return lookup_join(members, groups, ["component"], salt_by=["handle"]).drop("component")

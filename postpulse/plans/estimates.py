@@ -85,7 +85,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, one_in: int = 200)
     )
     totals = counts.groupBy("subject").agg(F.sum("count").alias("total_tokens"))
     frequent = F.col("occurrences") * one_in >= F.col("total_tokens")
-    return lookup_join(lemmas, totals, ["subject"]).where(frequent)
+    return lookup_join(lemmas, totals, ["subject"], salt_by=["token"]).where(frequent)
 
 
 def sampled_state_sentiment(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.functions.payloads import answered
 from postpulse.functions.places import US_STATES, StateRule
 from postpulse.functions.times import ARCHIVE_ZONE, archive_time
 from postpulse.operators.geocoding import build_gazetteer, geocode, in_states, resolve_state
@@ -20,6 +21,7 @@ from postpulse.operators.items import (
     archived_posts,
     flatten_items,
     is_acceptable,
+    items_of,
     new_posts,
     rejected_items,
 )
@@ -30,6 +32,7 @@ from postpulse.operators.ledger import (
     PENDING,
     change_status,
     downloaded_datasets,
+    first_registrations,
     new_entries,
 )
 from postpulse.operators.messages import decode_posts, encode_posts
@@ -89,7 +92,7 @@ class IncrementalLoad:
         datasets = pin_as_table(downloaded_datasets(self.ledger.read(), fetches, PENDING))
         if datasets.isEmpty():
             return
-        items = self.warehouse.read("scraped_posts").join(datasets, DATASET)
+        items = items_of(self.warehouse.read("scraped_posts"), datasets)
 
         self.rejects.append(rejected_items(items).join(self.rejects.read(), ITEM, "anti"))
         yield "quarantined"
@@ -150,7 +153,7 @@ def discover_datasets(spark: SparkSession, data_dir: str, out_dir: str | None =
     load = IncrementalLoad(Warehouse(spark, data_dir, out_dir))
     entries = load.register(load.warehouse.read("run_listings"))
     firsts = entries.groupBy("subject").agg(F.min("ledger_id").alias("first_id"))
-    return lookup_join(entries, firsts, ["subject"]).selectExpr(
+    return lookup_join(entries, firsts, ["subject"], salt_by=["ledger_id"]).selectExpr(
         *DATASET, "ledger_id - first_id + 1 AS load_order", "status"
     )
 
@@ -217,6 +220,28 @@ def stored_counts(load: IncrementalLoad) -> DataFrame:
     return archive.join(ledger, "subject", "full").join(topics, "subject", "left").fillna(0)
 
 
+def pending_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's backlog, and what each dataset in it is waiting for.
+
+    ``waiting_for`` is ``load`` if it was downloaded whole, ``retry`` if its download failed, and
+    ``download`` if none was tried. ``items`` counts those that have arrived so far.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    ledger = warehouse.read("dataset_ledger")
+    pending = first_registrations(ledger.where(F.col("status") == PENDING))
+    arrived = F.count_distinct("item_pos").alias("items")
+    sizes = warehouse.read("scraped_posts").groupBy(*DATASET).agg(arrived)
+    waiting_for = (
+        F.when(answered(), "load").when(F.col("fetched_at").isNull(), "download").otherwise("retry")
+    )
+    return (
+        pending.join(sizes, DATASET, "left")
+        .join(warehouse.read("dataset_fetches"), "dataset_id", "left")
+        .select(*DATASET, "ledger_id", waiting_for.alias("waiting_for"), "http_status", "items")
+        .fillna({"items": 0})
+    )
+
+
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every item that the next load would read, per dataset. No table is changed.
 
@@ -224,17 +249,18 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     ``archived``. Of the archived ones, some are ``located``, and of those some are ``published``.
     """
     warehouse = Warehouse(spark, data_dir)
-    ledger, archive = (warehouse.table(name).read() for name in ("dataset_ledger", "post_archive"))
+    ledger, archive = warehouse.read("dataset_ledger"), warehouse.read("post_archive")
     registered = ledger.unionByName(new_entries(warehouse.read("run_listings"), ledger))
     fetches = warehouse.read("dataset_fetches")
     datasets = pin_as_table(downloaded_datasets(registered, fetches, PENDING))
-    items = warehouse.read("scraped_posts").join(datasets, DATASET)
+    items = items_of(warehouse.read("scraped_posts"), datasets)
     items = flatten_items(items.withColumn("accepted", is_acceptable()))
     items = items.select(*POST, *ITEM, "ledger_id", "accepted", "user_location")
+    items = pin_as_table(items.distinct())
 
     known = archived_posts(archive).withColumn("known", F.lit(True))
     read = (
-        lookup_join(items.drop("user_location").distinct(), known, POST)
+        lookup_join(items, known, POST, salt_by=ITEM)
         .groupBy(*DATASET)
         .agg(
             F.count("*").alias("items"),

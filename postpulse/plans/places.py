@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.measures import post_and_author_counts
+from postpulse.functions.payloads import answered
 from postpulse.functions.places import US_STATES
 from postpulse.functions.text import empty_as_null
-from postpulse.operators.geocoding import answered, build_gazetteer, geocode, in_states, on_grid
+from postpulse.operators.geocoding import build_gazetteer, geocode, in_states, on_grid
 from postpulse.operators.graphs import connected_components
 from postpulse.operators.items import ITEM, distinct_items, flatten_items
 from postpulse.operators.keys import lookup_join
@@ -47,10 +48,9 @@ def locations_to_geocode(
         F.col("location_query").alias("user_location"), answered().alias("answered")
     )
     reason = F.when(F.col("answered").isNull(), "unseen").when(~F.col("answered"), "failed")
+    items = flatten_items(warehouse.read("scraped_posts")).where("user_location IS NOT NULL")
     waiting = (
-        flatten_items(warehouse.read("scraped_posts"))
-        .where("user_location IS NOT NULL")
-        .join(requests, "user_location", "left")
+        lookup_join(items, requests, ["user_location"], salt_by=ITEM)
         .select(*ITEM, "user_location", "user_id", reason.alias("reason"))
         .where("reason IS NOT NULL")
         .distinct()
@@ -123,4 +123,4 @@ def location_hotspots(
         F.count("*").alias("hotspot_cells"),
         F.sum("posts").alias("hotspot_posts"),
     )
-    return lookup_join(members, hotspots, ["component"]).drop("component", "node")
+    return lookup_join(members, hotspots, ["component"], salt_by=["node"]).drop("component", "node")

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.measures import positive_share, score_counts, score_date
-from postpulse.functions.times import epoch_seconds
-from postpulse.operators.messages import valid_scores
+from postpulse.functions.measures import positive_share, score_date
+from postpulse.functions.times import SECONDS_PER_HOUR, epoch_seconds
+from postpulse.operators.messages import score_totals
 from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
 
-SECONDS_PER_HOUR = 3600
 
-
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_scores(Warehouse(spark, data_dir).read("sentiment_messages"))
+def _totals(spark: SparkSession, data_dir: str, *groups: Column | str) -> DataFrame:
+    return score_totals(Warehouse(spark, data_dir).read("sentiment_messages"), *groups)
 
 
 def sentiment_by_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store how many posts about each subject were scored in each state, and how favourably."""
-    totals = _scores(spark, data_dir).groupBy("name", "state").agg(*score_counts())
+    totals = _totals(spark, data_dir, "name", "state")
     volume_share = F.col("scores") / F.sum("scores").over(Window.partitionBy("name"))
     report = totals.select("*", positive_share(), volume_share.alias("volume_share"))
     return Warehouse(spark, data_dir, out_dir).save("sentiment_by_state", report)
@@ -28,13 +26,8 @@ def sentiment_by_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def state_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most favourably seen subject in each state, its lead and the z-score of that lead."""
-    totals = (
-        _scores(spark, data_dir)
-        .where("state IS NOT NULL")
-        .groupBy("state", "name")
-        .agg(*score_counts())
-        .select("*", positive_share())
-    )
+    totals = _totals(spark, data_dir, "state", "name").where("state IS NOT NULL")
+    totals = totals.select("*", positive_share())
     order = [F.desc("positive_share"), F.desc("scores"), "name"]
     ranking = Window.partitionBy("state").orderBy(*order)
     leaders = totals.select(
@@ -58,7 +51,7 @@ def state_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's sentiment by day and over the last seven days, silent days included."""
-    days = pin(_scores(spark, data_dir).groupBy("name", score_date()).agg(*score_counts()))
+    days = pin(_totals(spark, data_dir, "name", score_date()))
     span = F.sequence(F.min("score_date"), F.max("score_date")).alias("span")
     calendar = days.groupBy("name").agg(span).select("name", F.explode("span").alias("score_date"))
     week = Window.partitionBy("name").orderBy("score_date").rowsBetween(-6, 0)
@@ -73,7 +66,7 @@ def sentiment_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``total_level`` adds 4 where subjects are summed over, 2 for states and 1 for days.
     """
     dimensions = ["name", "state", "score_date"]
-    cells = _scores(spark, data_dir).groupBy("name", "state", score_date()).agg(*score_counts())
+    cells = _totals(spark, data_dir, "name", "state", score_date())
     totals = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("total_level"),
         F.sum("scores").alias("scores"),
@@ -85,13 +78,9 @@ def sentiment_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def weekly_state_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states ranked by how far a subject's share moved from one calendar week to the next."""
-    weeks = (
-        _scores(spark, data_dir)
-        .where("state IS NOT NULL")
-        .groupBy("name", "state", F.trunc(score_date(), "week").alias("week_start"))
-        .agg(*score_counts())
-        .select("*", positive_share())
-    )
+    week_start = F.trunc(score_date(), "week").alias("week_start")
+    weeks = _totals(spark, data_dir, "name", "state", week_start).where("state IS NOT NULL")
+    weeks = weeks.select("*", positive_share())
     history = Window.partitionBy("name", "state").orderBy("week_start")
     before = F.lag(F.struct("week_start", "scores", "positive_share")).over(history)
     swings = (
@@ -114,8 +103,7 @@ def weekly_state_swings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a state's lead, over all its scores so far, passed to another subject."""
-    scores = _scores(spark, data_dir).where("state IS NOT NULL")
-    days = pin(scores.groupBy("state", "name", score_date()).agg(*score_counts()))
+    days = pin(_totals(spark, data_dir, "state", "name", score_date()).where("state IS NOT NULL"))
     # From its first score on, a subject competes on each of the state's scored days.
     entrants = days.groupBy("state", "name").agg(F.min("score_date").alias("since"))
     contests = days.select("state", "score_date").distinct().join(entrants, "state")
@@ -143,12 +131,9 @@ def volume_spikes(
     min_scores: int = 5,
 ) -> DataFrame:
     """The hours with over ``factor`` times a subject's recent hourly volume, and their mood."""
-    hours = (
-        _scores(spark, data_dir)
-        .groupBy("name", F.window("scored_at", "1 hour")["start"].alias("hour_start"))
-        .agg(*score_counts())
-        .withColumn("hour", (epoch_seconds(F.col("hour_start")) / SECONDS_PER_HOUR).cast("long"))
-    )
+    hour_start = F.window("scored_at", "1 hour")["start"].alias("hour_start")
+    hour = (epoch_seconds(F.col("hour_start")) / SECONDS_PER_HOUR).cast("long")
+    hours = _totals(spark, data_dir, "name", hour_start).withColumn("hour", hour)
     timeline = Window.partitionBy("name").orderBy("hour")
     recent = F.sum("scores").over(timeline.rangeBetween(-baseline_hours, -1))
     compared = hours.select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.times import archive_time
 from postpulse.operators.items import (
-    ARCHIVE_NAMES,
     ITEM,
     POST,
     distinct_items,
@@ -17,16 +16,9 @@ from postpulse.operators.items import (
 )
 from postpulse.operators.keys import first_per_key, lookup_join
 from postpulse.operators.ledger import DATASET, first_registrations
-from postpulse.sources.landing import read_landed_items
 from postpulse.sources.warehouse import Warehouse
 
 
-def stage_landed_items(warehouse: Warehouse, landing_dir: str) -> DataFrame:
-    """Flatten the items in landed JSON files into the table ``staged_posts``, each once."""
-    items = read_landed_items(warehouse.spark, landing_dir)
-    return warehouse.save("staged_posts", distinct_items(items, "subject", *ARCHIVE_NAMES.values()))
-
-
 def quarantine_bad_items(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -45,8 +37,9 @@ def dedup_scraped_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     sightings = flatten_items(warehouse.read("scraped_posts").where(is_acceptable()))
+    sightings = sightings.select(*POST, *ITEM, "tweet", "likes")
     registrations = first_registrations(warehouse.read("dataset_ledger"))
-    ordered = lookup_join(sightings.select(*POST, *ITEM, "tweet", "likes"), registrations, DATASET)
+    ordered = lookup_join(sightings, registrations, DATASET, salt_by=ITEM)
     ordered = ordered.withColumn("unregistered", F.col("ledger_id").isNull())
     firsts = first_per_key(ordered, POST, ["unregistered", "ledger_id", *ITEM])
     counts = (

@@ -116,18 +116,23 @@ def discover_post_topics(
     data_dir: str,
     themes: int = 8,
     max_words: int = 2000,
+    max_share: float = 0.2,
     iterations: int = 15,
     seed: int = 7,
 ) -> DataFrame:
     """Learn the archive's themes with LDA, and report each subject's sentiment per theme.
 
-    A post belongs to its likeliest ``topic``, which ``top_words`` describes. Posts without any of
-    the ``max_words`` commonest content words form a null topic, so every text counts once.
+    Themes are made of the ``max_words`` commonest content words, leaving out those in over
+    ``max_share`` of all posts, such as the subjects' names. A post belongs to its likeliest
+    ``topic``. Posts without any such word form a null topic, so every text counts once.
     """
     posts = pin(_scored_words(Warehouse(spark, data_dir)))
     counts = each_token(posts, "words", "word").groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").limit(max_words)
+    telling = counts.where(F.col("count") <= max_share * posts.count())
+    commonest = telling.orderBy(F.desc("count"), "word").limit(max_words)
     vocabulary = commonest.toArrow()["word"].to_pylist()
+    if not vocabulary:
+        raise ValueError("the archive has no words to learn themes from")
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
     lda = LDA(k=themes, maxIter=iterations, learningOffset=4.0, subsamplingRate=0.2, seed=seed)
     model = lda.fit(vectors)

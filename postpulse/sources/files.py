@@ -13,18 +13,18 @@ class Folder:
     """A folder that need not exist yet. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
         self.location = str(location).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: list[str] = []
 
     def path(self, name: str = "") -> str:
         """The full location of ``name``, as Spark's readers and writers take it."""
         return f"{self.location}/{name}" if name else self.location
 
-    def is_at(self, location: str) -> bool:
-        """Whether ``location`` is this folder, however it is spelled."""
-        return self._qualified() == Folder(self._spark, location)._qualified()
+    def is_same(self, other: Folder) -> bool:
+        """Whether ``other`` is this folder, however its location is spelled."""
+        return self._qualified() == other._qualified()
 
     def has(self, name: str = "") -> bool:
         """Whether ``name``, or the folder itself, exists."""
@@ -34,21 +34,28 @@ class Folder:
         """The sorted entries that start with ``prefix``, here or in the subfolder ``inside``."""
         if not self.has(inside):
             return []
-        entries = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(inside)))
-        return sorted(name for name in entries if name.startswith(prefix))
+        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(inside)))
+        return sorted(name for name in found if name.startswith(prefix))
 
     def make(self, name: str = "") -> None:
         """Create the subfolder ``name``, or the folder itself, unless it exists."""
         self._fs.mkdirs(self._resolve(name))
 
     def move(self, source: str, target: str) -> None:
-        """Rename ``source``, so that all of it appears at once. Nothing is ever overwritten."""
+        """Rename a draft, or part of one, so that it appears at once. Nothing is overwritten."""
         if self.has(target):
             raise FileExistsError(f"{self.path(target)} was written by another job")
         destination = self._resolve(target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._resolve(source), destination):
             raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
+        self._written.append(target)
+
+    def prune_written(self, prefix: str, keep: int) -> None:
+        """Remove all but the last ``keep`` entries with ``prefix`` that this object wrote."""
+        for name in [name for name in self._written if name.startswith(prefix)][:-keep]:
+            self._fs.delete(self._resolve(name), True)
+            self._written.remove(name)
 
     @contextmanager
     def draft(self) -> Iterator[str]:

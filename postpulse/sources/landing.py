@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from postpulse import schemas
+from postpulse.functions.payloads import parse_json
 from postpulse.functions.text import empty_as_null
 from postpulse.functions.times import utc_time
 from postpulse.sources.files import Folder
@@ -35,6 +36,7 @@ def with_scraper_keys(data_type: DataType) -> DataType:
 
 
 LANDED_ITEM = with_scraper_keys(schemas.SCRAPED_ITEM)
+PLACING = ("subject", "dataset_id", "item_pos")
 
 
 def read_landed_items(spark: SparkSession, location: str) -> DataFrame:
@@ -46,18 +48,23 @@ def read_landed_items(spark: SparkSession, location: str) -> DataFrame:
     return _with_column_names(spark.read.schema(LANDED_ITEM).json(location))
 
 
-def read_downloaded_items(spark: SparkSession, location: str) -> DataFrame:
-    """Scraped items from raw downloads at ``location/subject=<name>/dataset_id=<id>/``.
+def read_downloads(spark: SparkSession, location: str) -> DataFrame:
+    """One row per raw download under ``location/subject=<name>/dataset_id=<id>/``.
 
-    A download is one file with a JSON array, whose order gives ``item_pos``. One task parses a
-    file, so bulk scrapes should be landed for ``read_landed_items`` instead.
+    A download is a file with one JSON array. ``items`` is that array, or null for a broken file.
+    One task parses a file, so bulk scrapes are better landed for ``read_landed_items``.
     """
-    placing = ("subject", "dataset_id", "item_pos")
-    item = StructType([field for field in LANDED_ITEM if field.name not in placing])
-    files = spark.read.schema("value string, subject string, dataset_id string")
-    listed = F.posexplode(F.from_json("value", f"array<{item.simpleString()}>"))
-    items = files.text(location, wholetext=True).select("*", listed.alias("item_pos", "item"))
-    return _with_column_names(items.select(*placing, "item.*"))
+    item = StructType([field for field in LANDED_ITEM if field.name not in PLACING])
+    elements = parse_json(F.col("value"), "array<variant>")
+    items = F.transform(elements, lambda element: element.try_cast(item)).alias("items")
+    files = _whole_files(spark, location, "subject string, dataset_id string")
+    return files.select("subject", "dataset_id", "fetched_at", items)
+
+
+def items_of_downloads(downloads: DataFrame) -> DataFrame:
+    """The scraped items of ``read_downloads``, each with its place in the array."""
+    items = downloads.select("*", F.posexplode("items").alias("item_pos", "item"))
+    return _with_column_names(items.select(*PLACING, "item.*"))
 
 
 def _with_column_names(landed: DataFrame) -> DataFrame:
@@ -68,10 +75,13 @@ def _with_column_names(landed: DataFrame) -> DataFrame:
 
 def read_downloaded_listings(spark: SparkSession, location: str) -> DataFrame:
     """Run listings from one file each at ``location/subject=<name>/listing_id=<number>/``."""
-    files = spark.read.schema("value string, subject string, listing_id long")
-    fetched_at = utc_time(F.col("_metadata.file_modification_time")).alias("fetched_at")
-    listings = files.text(location, wholetext=True)
-    return listings.select("listing_id", "subject", fetched_at, F.col("value").alias("body"))
+    files = _whole_files(spark, location, "subject string, listing_id long")
+    return files.withColumnRenamed("value", "body").select(*schemas.RUN_LISTING.names)
+
+
+def _whole_files(spark: SparkSession, location: str, folder_columns: str) -> DataFrame:
+    files = spark.read.schema(f"value string, {folder_columns}").text(location, wholetext=True)
+    return files.withColumn("fetched_at", utc_time(F.col("_metadata.file_modification_time")))
 
 
 def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -80,7 +90,15 @@ def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
     Quoted cells may span lines, so each file is read by one task: export large histories as
     many files. An empty cell is null. Files whose headers differ from each other fail the read.
     """
-    export = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
+    # Left to detect the line ending, the parser would also rewrite it inside quoted cells.
+    export = spark.read.csv(
+        location, header=True, multiLine=True, escape='"', lineSep="\n", enforceSchema=False
+    )
+    header = spark.read.text(location, lineSep="\n").first()
+    if header and header.value.endswith("\r"):
+        *others, last = (name.removesuffix("\r") for name in export.columns)
+        export = export.toDF(*others, last)
+        export = export.withColumn(last, F.regexp_replace(f"`{last}`", r"\r\z", ""))
     wanted = schemas.POST_PAYLOAD.names
     missing = [name for name in wanted if name not in export.columns]
     if missing:

@@ -17,6 +17,7 @@ from postpulse.sources.files import Folder
 
 SNAPSHOT = "snapshot-"
 APPENDS = "appends-"
+KEPT_SNAPSHOTS = 20
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -39,7 +40,8 @@ class Table:
 
     Each write goes to a hidden folder and is renamed into place, so readers never see half of
     one and a stopped job leaves the table as it was. Older snapshots are left for the readers
-    that still hold them. A table takes one writer at a time.
+    that still hold them; a long-running writer only removes its own, beyond the last twenty. A
+    table takes one writer at a time.
 
     ``base`` gives the rows that the table holds before its first snapshot. It lets a job add to
     existing data without copying it. Text columns in ``partition_by`` must not be null.
@@ -86,7 +88,8 @@ class Table:
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name was ever appended."""
-        return any(self._folder.has(f"{name}/batch={batch}") for name in self._folder.names(APPENDS))
+        folders = self._folder.names(APPENDS)
+        return any(self._folder.has(f"{appends}/batch={batch}") for appends in folders)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. A named ``batch`` is added only once, however often it is replayed."""
@@ -96,6 +99,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, f"{SNAPSHOT}{self._version() + 1:06d}")
+        self._folder.prune_written(SNAPSHOT, KEPT_SNAPSHOTS)
 
     def update(self, changes: DataFrame, key: str) -> None:
         """Overwrite the columns that ``changes`` has, in the rows that it names by ``key``.
@@ -121,14 +125,14 @@ class Table:
         return max((int(name.removeprefix(SNAPSHOT)) for name in snapshots), default=0)
 
     def _scan(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self._folder.path(name))
+        # Spark lists the columns that it takes from folder names after all others, so after `_end`.
+        reader = self.spark.read.schema(schemas.record(self.schema, _end=schemas.INT))
+        rows = reader.parquet(self._folder.path(name))
+        from_folders = rows.schema[rows.columns.index("_end") + 1 :]
         # A folder name cannot tell '' from null.
-        restored = {
-            field.name: F.coalesce(field.name, F.lit(""))
-            for field in self.schema
-            if field.name in self.partition_by and field.dataType == schemas.TEXT
-        }
-        return rows.withColumns(restored).selectExpr(*self.schema.names)
+        texts = [field.name for field in from_folders if field.dataType == schemas.TEXT]
+        restored = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
+        return restored.selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, name: str) -> None:
         columns = dict.fromkeys([*self.schema.names, *self.partition_by])

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,52 +23,54 @@ class Warehouse:
 
     A table is plain Parquet at ``<name>.parquet``, which is never changed, together with what
     jobs have written to ``<name>/`` beside it. With ``out_dir`` equal to ``data_dir``, jobs work
-    in place and see each other's results. With another folder, a job's changes are kept there,
-    on top of the tables in ``data_dir``. Without one, they go to a new scratch folder.
+    in place. With another folder, their changes are kept there, on top of the tables in
+    ``data_dir``. Without one, they go to a new scratch folder, which makes any job a trial run.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         self.spark = spark
         self._data = Folder(spark, data_dir)
-        self._out_dir = out_dir
+        self._out = Folder(spark, out_dir) if out_dir else None
+        if self._out and self._out.is_same(self._data):
+            self._out = self._data
 
-    @cached_property
-    def out_dir(self) -> str:
+    @property
+    def out(self) -> Folder:
         """The folder that receives everything written."""
-        return str(self._out_dir or new_location(self.spark, "job")).rstrip("/")
-
-    def has(self, name: str) -> bool:
-        """Whether ``data_dir`` holds the table ``name``."""
-        return self._data.has(f"{name}.parquet") or self._data.has(name)
+        self._out = self._out or Folder(self.spark, new_location(self.spark, "job"))
+        return self._out
 
     def read(self, name: str) -> DataFrame:
-        """An input table under its declared schema. It is an error if there is none."""
-        if not self._data.has(name):
-            return self._read_plain(name)
-        schema, location, plain = schemas.TABLES[name], self._data.path(name), self._plain(name)
+        """One of the declared tables as it stands now. It is an error if there is none."""
+        written = [folder for folder in self._folders() if folder.has(name)]
+        if not written:
+            return self.read_plain(name)
         if name not in (POST_TOPICS, SCORE_TOPIC):
-            return Table(self.spark, location, schema, base=plain).read()
-        messages = FolderTopics(self.spark, location).read()
-        messages = messages.withColumnRenamed("topic", "subject").select(*schema.names)
-        return plain().unionByName(messages) if plain else messages
+            return self._table_in(written[-1], name).read()
+        parts = [self.read_plain(name)] if self._has_plain(name) else []
+        for folder in written:
+            messages = FolderTopics(self.spark, folder.path(name)).read()
+            parts.append(messages.withColumnRenamed("topic", "subject").to(schemas.TABLES[name]))
+        return reduce(DataFrame.unionByName, parts)
+
+    def read_plain(self, name: str) -> DataFrame:
+        """Only the plain Parquet of a table."""
+        reader = self.spark.read.schema(schemas.TABLES[name])
+        return reader.parquet(self._data.path(f"{name}.parquet"))
 
-    def read_stream(self, name: str) -> DataFrame:
-        """The plain Parquet of an input table as a stream, in no particular order."""
+    def stream_plain(self, name: str) -> DataFrame:
+        """The plain Parquet of a table as a stream, in no particular order."""
         # The braces make a pattern, which lets the table be a single file as well as a folder.
         files = self._data.path(f"{{{name}.parquet}}")
         return file_stream(self.spark, schemas.TABLES[name]).parquet(files)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """One of the declared tables, to be changed. It starts with its rows in ``data_dir``."""
-        if self._data.is_at(self.out_dir):
-            base = self._plain(name)
-        else:
-            base = partial(self.read, name) if self.has(name) else None
-        return Table(self.spark, f"{self.out_dir}/{name}", schemas.TABLES[name], partition_by, base)
+        return self._table_in(self.out, name, partition_by)
 
     def output(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
         """A job's own table under ``out_dir``."""
-        return Table(self.spark, f"{self.out_dir}/{name}", schema, partition_by)
+        return Table(self.spark, self.out.path(name), schema, partition_by)
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the table ``name`` and return them as read back."""
@@ -78,15 +80,21 @@ class Warehouse:
 
     def topics(self, name: str) -> FolderTopics:
         """A group of topics under ``out_dir``; it holds only what jobs have published there."""
-        return FolderTopics(self.spark, f"{self.out_dir}/{name}")
+        return FolderTopics(self.spark, self.out.path(name))
 
     def checkpoint(self, query: str) -> str:
         """The checkpoint location of one streaming query."""
-        return f"{self.out_dir}/checkpoints/{query}"
+        return self.out.path(f"checkpoints/{query}")
 
-    def _plain(self, name: str) -> Callable[[], DataFrame] | None:
-        return partial(self._read_plain, name) if self._data.has(f"{name}.parquet") else None
+    def _folders(self) -> list[Folder]:
+        return [self._data] if self._out in (None, self._data) else [self._data, self._out]
 
-    def _read_plain(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(schemas.TABLES[name])
-        return reader.parquet(self._data.path(f"{name}.parquet"))
+    def _has_plain(self, name: str) -> bool:
+        return self._data.has(f"{name}.parquet")
+
+    def _table_in(self, folder: Folder, name: str, partition_by: Sequence[str] = ()) -> Table:
+        if folder is not self._data and self._data.has(name):
+            base = self._table_in(self._data, name).read
+        else:
+            base = partial(self.read_plain, name) if self._has_plain(name) else None
+        return Table(self.spark, folder.path(name), schemas.TABLES[name], partition_by, base)

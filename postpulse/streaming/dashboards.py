@@ -8,6 +8,7 @@ not with the messages. Each batch writes whole totals, never increments, so repl
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from postpulse.operators.keys import top_per_key
 from postpulse.operators.messages import decode_posts, is_scorable, valid_scores
 from postpulse.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, record
 from postpulse.sources.tables import Table
-from postpulse.sources.warehouse import Warehouse
+from postpulse.sources.warehouse import POST_TOPICS, SCORE_TOPIC, Warehouse
 from postpulse.streaming.replay import replay
 from postpulse.streaming.runner import DEFAULT_TRIGGER, start_query
 
@@ -170,15 +171,28 @@ def start_trending_hashtags(
     return start_query(counts, "trending hashtags", refresh, checkpoint, trigger, "update")
 
 
-def _replay_into(
-    warehouse: Warehouse,
-    name: str,
-    schema: StructType,
-    start: Callable[..., StreamingQuery],
-    source: str = "sentiment_messages",
-) -> DataFrame:
-    table = warehouse.output(name, schema)
-    replay(warehouse, source, name, partial(start, table=table))
+@dataclass(frozen=True)
+class Dashboard:
+    """A live table: its schema, the messages it follows, and the function that starts it."""
+
+    schema: StructType
+    source: str
+    start: Callable[..., StreamingQuery]
+
+
+DASHBOARDS = {
+    "state_totals": Dashboard(STATE_TOTALS, SCORE_TOPIC, start_state_totals),
+    "hourly_totals": Dashboard(HOURLY_TOTALS, SCORE_TOPIC, start_hourly_totals),
+    "sliding_totals": Dashboard(SLIDING_TOTALS, SCORE_TOPIC, start_sliding_totals),
+    "scoring_sessions": Dashboard(SESSIONS, SCORE_TOPIC, start_sessions),
+    "trending_hashtags": Dashboard(TRENDING, POST_TOPICS, start_trending_hashtags),
+}
+
+
+def _replay_into(warehouse: Warehouse, name: str) -> DataFrame:
+    dashboard = DASHBOARDS[name]
+    table = warehouse.output(name, dashboard.schema)
+    replay(warehouse, dashboard.source, f"replayed_{name}", partial(dashboard.start, table=table))
     return table.read()
 
 
@@ -186,40 +200,32 @@ def stream_state_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored scores into ``state_totals``: each subject's sentiment per state."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    return _replay_into(warehouse, "state_totals", STATE_TOTALS, start_state_totals)
+    return _replay_into(Warehouse(spark, data_dir, out_dir), "state_totals")
 
 
 def stream_hourly_sentiment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored scores into ``hourly_totals``: sentiment per subject, state and hour."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    return _replay_into(warehouse, "hourly_totals", HOURLY_TOTALS, start_hourly_totals)
+    return _replay_into(Warehouse(spark, data_dir, out_dir), "hourly_totals")
 
 
 def stream_sliding_subject_gap(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored scores into six-hour ``sliding_totals``, and compare the subjects."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    totals = _replay_into(warehouse, "sliding_totals", SLIDING_TOTALS, start_sliding_totals)
-    return subject_gaps(totals)
+    return subject_gaps(_replay_into(Warehouse(spark, data_dir, out_dir), "sliding_totals"))
 
 
 def stream_scoring_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored scores into ``scoring_sessions``, whose gaps show a feed's silences."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    return _replay_into(warehouse, "scoring_sessions", SESSIONS, start_sessions)
+    return _replay_into(Warehouse(spark, data_dir, out_dir), "scoring_sessions")
 
 
 def stream_trending_hashtags(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the stored input messages into ``trending_hashtags``: each day's top ten."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    return _replay_into(
-        warehouse, "trending_hashtags", TRENDING, start_trending_hashtags, source="post_messages"
-    )
+    return _replay_into(Warehouse(spark, data_dir, out_dir), "trending_hashtags")

@@ -11,7 +11,7 @@ from postpulse.models.sentiment import CURRENT
 from postpulse.plans.history import backfill
 from postpulse.plans.ingest import IncrementalLoad
 from postpulse.sources.warehouse import Warehouse
-from postpulse.streaming.scoring import ScoringJob
+from postpulse.streaming.scoring import SCORING_QUERY, ScoringJob
 
 
 def run_end_to_end(
@@ -26,6 +26,6 @@ def run_end_to_end(
     load.run(warehouse.read("run_listings"))
     backfill(warehouse.spark, exports, load.topics)
     job = ScoringJob.of(warehouse, model_name)
-    job.catch_up(load.topics, warehouse.checkpoint("score_posts"))
+    job.catch_up(load.topics, warehouse.checkpoint(SCORING_QUERY))
     totals = job.published().groupBy("name", "state").agg(*score_counts())
     return totals.select("*", positive_share())

@@ -1,8 +1,9 @@
 """Catching resent and late messages, judged against what arrived before them.
 
-Both jobs need batches in ``message_id`` order. They keep their memory in a table rather than in
-a per-key stateful operator, which would send all of a subject's scores, or all copies of a
-payload, through one task. The memory is written last, so a replayed batch never meets itself.
+Both jobs need a unique ``message_id`` that rises with arrival. They keep their memory in a table
+rather than in a per-key stateful operator, which would send all of a subject's scores, or all
+copies of a payload, through one task. The memory is written last, so a replayed batch never
+meets itself.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from postpulse.schemas import BINARY, LONG, TEXT, TIME, record
 from postpulse.sources.tables import Table
 from postpulse.sources.warehouse import Warehouse
 from postpulse.streaming.replay import replay
-from postpulse.streaming.runner import DEFAULT_TRIGGER, cached, start_query
+from postpulse.streaming.runner import DEFAULT_TRIGGER, batch_number, cached, start_query
 
 SAME_MESSAGE = ["subject", "digest"]
 SEEN_MESSAGE = record(message_id=LONG, subject=TEXT, digest=BINARY, sent_at=TIME)
@@ -31,6 +32,11 @@ NEWEST_SCORE = record(message_id=LONG, name=TEXT, scored_at=TIME)
 LATE_SCORE = record(NEWEST_SCORE, newest_before=TIME, late_seconds=LONG)
 
 
+def _with_ids(messages: DataFrame) -> DataFrame:
+    unordered = F.raise_error("a message without message_id has no place in the order of arrival")
+    return messages.withColumn("message_id", F.coalesce("message_id", unordered))
+
+
 def start_dropping_resends(
     messages: DataFrame,
     kept: Table,
@@ -38,17 +44,19 @@ def start_dropping_resends(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     within_seconds: int = 600,
+    compact_every: int = 500,
 ) -> StreamingQuery:
     """Forward to ``kept`` the messages that are not resends. Those without a payload are dropped.
 
     A resend has the subject and bytes of an earlier message, and was sent ``within_seconds`` of
-    the last such one. ``seen`` is a ``SEEN_MESSAGE`` table.
+    the last such one. ``seen`` is a ``SEEN_MESSAGE`` table, rewritten every so many batches.
     """
 
     def write_batch(batch_messages: DataFrame, batch: str) -> None:
         if seen.has_batch(batch):
             return
-        filled = batch_messages.withColumnRenamed("topic", "subject").where("payload IS NOT NULL")
+        filled = _with_ids(batch_messages).withColumnRenamed("topic", "subject")
+        filled = filled.where("payload IS NOT NULL")
         with cached(filled.withColumn("digest", F.unhex(F.sha2("payload", 256)))) as arrivals:
             sightings = arrivals.select(*SEEN_MESSAGE.names)
             earlier = _within_reach(seen.read(), sightings, within_seconds)
@@ -57,6 +65,8 @@ def start_dropping_resends(
             resends = history.previous("before", "sent_at").rows.where(distance <= within_seconds)
             kept.append(arrivals.join(resends, "message_id", "anti"), batch)
             seen.append(last_per_key(sightings, SAME_MESSAGE, ["message_id"]), batch)
+        if (batch_number(batch) + 1) % compact_every == 0:
+            seen.replace(last_per_key(seen.read(), SAME_MESSAGE, ["message_id"]).sort("message_id"))
 
     return start_query(messages, "drop resends", write_batch, checkpoint, trigger)
 
@@ -89,7 +99,8 @@ def start_diverting_late_scores(
     """
 
     def write_batch(batch_messages: DataFrame, batch: str) -> None:
-        with cached(valid_scores(batch_messages).select(*NEWEST_SCORE.names)) as arrivals:
+        decoded = valid_scores(_with_ids(batch_messages))
+        with cached(decoded.select(*NEWEST_SCORE.names)) as arrivals:
             # A subject's remembered row has a lower id than its arrivals, and is never late.
             scores = newest.read().unionByName(arrivals)
             if not late.has_batch(batch):

@@ -95,7 +95,7 @@ def stream_route_posts(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse = Warehouse(spark, data_dir, out_dir)
     routes = warehouse.output("routed_items", ROUTED_ITEM, partition_by=["route"])
     start_routing(
-        warehouse.read_stream("scraped_posts"),
+        warehouse.stream_plain("scraped_posts"),
         pin_as_table(build_gazetteer(warehouse.read("geocoder_responses"))),
         warehouse.topics(POST_TOPICS),
         routes,

@@ -34,13 +34,13 @@ def replay(
     start: Callable[..., StreamingQuery],
     batches: int = DEFAULT_BATCHES,
 ) -> None:
-    """Run a streaming job over a stored table, in the order of the table's first column.
+    """Run a streaming job over a table's plain Parquet, in the order of its first column.
 
     Spark's file source cannot promise an order, so the rows are delivered to the job's inbox a
     batch at a time. After each, ``start(stream, checkpoint=..., trigger=...)`` resumes the job
     from its checkpoint. Running a replay again delivers only the rows that are new since.
     """
-    rows = warehouse.read(table)
+    rows = warehouse.read_plain(table)
     arrival = rows.columns[0]
     inbox = warehouse.output(f"inboxes/{job}", rows.schema)
 

@@ -110,7 +110,7 @@ def retrain_and_score_stream(
 
     scores = warehouse.output("shadow_scores", SHADOW_SCORE)
     start_scoring_into_table(
-        warehouse.read_stream("post_messages"),
+        warehouse.stream_plain("post_messages"),
         score_with_both,
         scores,
         warehouse.table("rejected_messages"),

@@ -27,6 +27,7 @@ from postpulse.streaming.runner import (
 )
 
 CONSOLE_ROWS = 20
+SCORING_QUERY = "score_posts"
 # Where the rehearsals of a roll-out divide the stored messages into before and after.
 DEFAULT_CUTOVER = "2024-04-15 00:00:00"
 BATCH_TOTALS = schemas.record(
@@ -100,7 +101,7 @@ def score_post_stream(
     """Score the stored input messages as a stream, and return the sentiment topic."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     job = replace(ScoringJob.of(warehouse, model_name), console_rows=CONSOLE_ROWS)
-    messages = warehouse.read_stream("post_messages")
+    messages = warehouse.stream_plain("post_messages")
     job.start(messages, warehouse.checkpoint("score_post_stream"), AVAILABLE_NOW).awaitTermination()
     return job.published()
 
