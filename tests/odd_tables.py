@@ -1,279 +1,280 @@
-"""A small set of input tables full of nulls, copies, hot keys, ties and broken values.
+"""A\u2028small\u2028set\u2028of\u2028input\u2028tables\u2028full\u2028of\u2028nulls,\u2028copies,\u2028hot\u2028keys,\u2028ties\u2028and\u2028broken\u2028values.
 
-Everything in them, the corrupted texts and payloads included, is made up for the tests.
+Everything\u2028in\u2028them,\u2028the\u2028corrupted\u2028texts\u2028and\u2028payloads\u2028included,\u2028is\u2028made\u2028up\u2028for\u2028the\u2028tests.
 """
 
-from __future__ import annotations
-
-import json
-import random
-from datetime import datetime, timedelta
-from pathlib import Path
-
-from tests.support import geocoder_body, listing_body, post_payload, score_payload, write_tables
-
-SUBJECTS = ["ada", "ada", "ada", "bob", "Zoë/2=x", "007", ""]
-STATES = ["Ohio", "Ohio", "Texas", "Utah", "ohio", " Texas", "District of Columbia", "", None]
-HANDLES = ["hot", "hot", "hot", "Hot", "ann", "bo_1", "cy", "dee", "", None]
-COUNTS = [0, 1, 7, 7, 2_000_000_000, -1, None]
-DATASETS = ["bulk"] * 6 + [f"d{number}" for number in range(14)] + ["D1", "é", ""]
-
-WORDS = (
-    "good GOOOOOD bad not very votes vote taxes parties women children glasses leaves axes the "
-    "thes was wolves #Vote #vote #vote2020 #Café ##x_1 @ann @Bo_1, @hot a@b.example @@cy @dee@ann "
-    ":) :-:) ;D :\\ O:-) d[-_-]b $_$ https://t.example/a\nb www.x.example İstanbul señora 😀 "
-    'x1y "quoted" back\\slash a,b \t     \r\n \r \x1f NaN'
-).split(" ")
-
-LEXICON = [
-    *((noun, "noun", None) for noun in "vote vote tax party woman child glass glasses".split()),
-    *((noun, "noun", None) for noun in "leaf leave ax axe axis wolf the wa".split()),
-    ("children", "irregular", "child"),
-    ("axes", "irregular", "axis"),
-    ("axes", "irregular", "axe"),
-    ("wolves", "irregular", None),
-    ("women", "irregular", "unlisted"),
-    *((word, "stop", None) for word in "the the was very url".split()),
+from\u2028__future__\u2028import\u2028annotations
+
+import\u2028json
+import\u2028random
+from\u2028datetime\u2028import\u2028datetime,\u2028timedelta
+from\u2028pathlib\u2028import\u2028Path
+
+from\u2028tests.support\u2028import\u2028geocoder_body,\u2028listing_body,\u2028post_payload,\u2028score_payload,\u2028write_tables
+
+SUBJECTS\u2028=\u2028["ada",\u2028"ada",\u2028"ada",\u2028"bob",\u2028"Zoë/2=x",\u2028"007",\u2028""]
+STATES\u2028=\u2028["Ohio",\u2028"Ohio",\u2028"Texas",\u2028"Utah",\u2028"ohio",\u2028"\u2028Texas",\u2028"District\u2028of\u2028Columbia",\u2028"",\u2028None]
+HANDLES\u2028=\u2028["hot",\u2028"hot",\u2028"hot",\u2028"Hot",\u2028"ann",\u2028"bo_1",\u2028"cy",\u2028"dee",\u2028"",\u2028None]
+COUNTS\u2028=\u2028[0,\u20281,\u20287,\u20287,\u20282_000_000_000,\u2028-1,\u2028None]
+DATASETS\u2028=\u2028["bulk"]\u2028*\u20286\u2028+\u2028[f"d{number}"\u2028for\u2028number\u2028in\u2028range(14)]\u2028+\u2028["D1",\u2028"é",\u2028""]
+
+WORDS\u2028=\u2028(
+\u2028\u2028\u2028\u2028"good\u2028GOOOOOD\u2028bad\u2028not\u2028very\u2028votes\u2028vote\u2028taxes\u2028parties\u2028women\u2028children\u2028glasses\u2028leaves\u2028axes\u2028the\u2028"
+\u2028\u2028\u2028\u2028"thes\u2028was\u2028wolves\u2028#Vote\u2028#vote\u2028#vote2020\u2028#Café\u2028##x_1\u2028@ann\u2028@Bo_1,\u2028@hot\u2028a@b.example\u2028@@cy\u2028@dee@ann\u2028"
+\u2028\u2028\u2028\u2028":)\u2028:-:)\u2028;D\u2028:\\\u2028O:-)\u2028d[-_-]b\u2028$_$\u2028https://t.example/a\nb\u2028www.x.example\u2028İstanbul\u2028señora\u2028😀\u2028"
+\u2028\u2028\u2028\u2028'x1y\u2028"quoted"\u2028back\\slash\u2028a,b\u2028\t\u2028\xa0\u2028 \u2028\r\n\u2028\r\u2028\x1f\u2028NaN'
+).split("\u2028")
+
+LEXICON\u2028=\u2028[
+\u2028\u2028\u2028\u2028*((noun,\u2028"noun",\u2028None)\u2028for\u2028noun\u2028in\u2028"vote\u2028vote\u2028tax\u2028party\u2028woman\u2028child\u2028glass\u2028glasses".split()),
+\u2028\u2028\u2028\u2028*((noun,\u2028"noun",\u2028None)\u2028for\u2028noun\u2028in\u2028"leaf\u2028leave\u2028ax\u2028axe\u2028axis\u2028wolf\u2028the\u2028wa".split()),
+\u2028\u2028\u2028\u2028("children",\u2028"irregular",\u2028"child"),
+\u2028\u2028\u2028\u2028("axes",\u2028"irregular",\u2028"axis"),
+\u2028\u2028\u2028\u2028("axes",\u2028"irregular",\u2028"axe"),
+\u2028\u2028\u2028\u2028("wolves",\u2028"irregular",\u2028None),
+\u2028\u2028\u2028\u2028("women",\u2028"irregular",\u2028"unlisted"),
+\u2028\u2028\u2028\u2028*((word,\u2028"stop",\u2028None)\u2028for\u2028word\u2028in\u2028"the\u2028the\u2028was\u2028very\u2028url".split()),
 ]
 
-TIMES = [
-    "Mon Apr 01 10:15:30 +0000 2024",
-    " fri APR 01 10:15:30 -0530 2024 ",
-    "Sat Mar 09 19:30:00 +0000 2024",
-    "Fri Feb 30 10:15:30 +0000 2024",
-    "Mon Abc 01 10:15:30 +0000 2024",
-    "Thu Jan 01 00:00:00 +0000 1970",
-    "2024-02-28T20:00:00.999Z",
-    "2024-04-01T10:15:30-00:30",
-    "2024-03-10 02:30:00",
-    "2024-04-01 25:00:00",
-    "2024-04-01\n",
-    "2024-04-01",
-    "2024-4-1",
-    "",
-    None,
+TIMES\u2028=\u2028[
+\u2028\u2028\u2028\u2028"Mon\u2028Apr\u202801\u202810:15:30\u2028+0000\u20282024",
+\u2028\u2028\u2028\u2028"\u2028fri\u2028APR\u202801\u202810:15:30\u2028-0530\u20282024\u2028",
+\u2028\u2028\u2028\u2028"Sat\u2028Mar\u202809\u202819:30:00\u2028+0000\u20282024",
+\u2028\u2028\u2028\u2028"Fri\u2028Feb\u202830\u202810:15:30\u2028+0000\u20282024",
+\u2028\u2028\u2028\u2028"Mon\u2028Abc\u202801\u202810:15:30\u2028+0000\u20282024",
+\u2028\u2028\u2028\u2028"Thu\u2028Jan\u202801\u202800:00:00\u2028+0000\u20281970",
+\u2028\u2028\u2028\u2028"2024-02-28T20:00:00.999Z",
+\u2028\u2028\u2028\u2028"2024-04-01T10:15:30-00:30",
+\u2028\u2028\u2028\u2028"2024-03-10\u202802:30:00",
+\u2028\u2028\u2028\u2028"2024-04-01\u202825:00:00",
+\u2028\u2028\u2028\u2028"2024-04-01\n",
+\u2028\u2028\u2028\u2028"2024-04-01",
+\u2028\u2028\u2028\u2028"2024-4-1",
+\u2028\u2028\u2028\u2028"",
+\u2028\u2028\u2028\u2028None,
 ]
-
-GEOCODER_RESPONSES = [
-    ("Austin", 200, geocoder_body("Austin, Travis County, Texas, United States")),
-    ("austin", 200, geocoder_body("Boise, Ada County, Idaho, 83702, United States")),
-    ("DC", 200, geocoder_body("Washington, District of Columbia, United States")),
-    ("", 200, geocoder_body("Utah ,\tUnited States")),
-    ("None", 200, geocoder_body("Delaware, Ohio, United States")),
-    ("USA", 200, geocoder_body("United States")),
-    ("abroad", 200, geocoder_body("Florida,,Uruguay")),
-    ("later hit is junk", 200, geocoder_body("Ohio, United States")[:-1] + ", 5]"),
-    ("first hit is junk", 200, "[5, " + geocoder_body("Ohio, United States")[1:]),
-    ("hit as text", 200, json.dumps([geocoder_body("Ohio, United States")[1:-1]])),
-    ("no array", 200, geocoder_body("Ohio, United States")[1:-1]),
-    ("trailing junk", 200, geocoder_body("Ohio, United States") + " x"),
-    ("no latitude", 200, '[{"display_name": "Ohio, United States", "lon": "1"}]'),
-    ("no hits", 200, "[]"),
-    ("throttled", 429, geocoder_body("Ohio, United States")),
-    ("timed out", None, None),
+JOIN_DATES\u2028=\u2028[datetime(1970,\u20281,\u20281,\u20288),\u2028datetime(2024,\u20282,\u20289,\u20282),\u2028datetime(2024,\u20283,\u20289),\u2028None]
+
+GEOCODER_RESPONSES\u2028=\u2028[
+\u2028\u2028\u2028\u2028("Austin",\u2028200,\u2028geocoder_body("Austin,\u2028Travis\u2028County,\u2028Texas,\u2028United\u2028States")),
+\u2028\u2028\u2028\u2028("austin",\u2028200,\u2028geocoder_body("Boise,\u2028Ada\u2028County,\u2028Idaho,\u202883702,\u2028United\u2028States")),
+\u2028\u2028\u2028\u2028("DC",\u2028200,\u2028geocoder_body("Washington,\u2028District\u2028of\u2028Columbia,\u2028United\u2028States")),
+\u2028\u2028\u2028\u2028("",\u2028200,\u2028geocoder_body("Utah\xa0,\tUnited\u2028States")),
+\u2028\u2028\u2028\u2028("None",\u2028200,\u2028geocoder_body("Delaware,\u2028Ohio,\u2028United\u2028States")),
+\u2028\u2028\u2028\u2028("USA",\u2028200,\u2028geocoder_body("United\u2028States")),
+\u2028\u2028\u2028\u2028("abroad",\u2028200,\u2028geocoder_body("Florida,,Uruguay")),
+\u2028\u2028\u2028\u2028("later\u2028hit\u2028is\u2028junk",\u2028200,\u2028geocoder_body("Ohio,\u2028United\u2028States")[:-1]\u2028+\u2028",\u20285]"),
+\u2028\u2028\u2028\u2028("first\u2028hit\u2028is\u2028junk",\u2028200,\u2028"[5,\u2028"\u2028+\u2028geocoder_body("Ohio,\u2028United\u2028States")[1:]),
+\u2028\u2028\u2028\u2028("hit\u2028as\u2028text",\u2028200,\u2028json.dumps([geocoder_body("Ohio,\u2028United\u2028States")[1:-1]])),
+\u2028\u2028\u2028\u2028("no\u2028array",\u2028200,\u2028geocoder_body("Ohio,\u2028United\u2028States")[1:-1]),
+\u2028\u2028\u2028\u2028("trailing\u2028junk",\u2028200,\u2028geocoder_body("Ohio,\u2028United\u2028States")\u2028+\u2028"\u2028x"),
+\u2028\u2028\u2028\u2028("no\u2028latitude",\u2028200,\u2028'[{"display_name":\u2028"Ohio,\u2028United\u2028States",\u2028"lon":\u2028"1"}]'),
+\u2028\u2028\u2028\u2028("no\u2028hits",\u2028200,\u2028"[]"),
+\u2028\u2028\u2028\u2028("throttled",\u2028429,\u2028geocoder_body("Ohio,\u2028United\u2028States")),
+\u2028\u2028\u2028\u2028("timed\u2028out",\u2028None,\u2028None),
 ]
-LOCATIONS = ["Austin"] * 8 + [query for query, _, _ in GEOCODER_RESPONSES] + ["unseen", None]
-
-PLACES = [
-    ("Travis County", "Texas", "United States"),
-    ("Ohio", "43004", "United States"),
-    ("Ohio", "Ohio", "United States"),
-    ("Delaware", "Ohio", "United States"),
-    ("Washington", "District of Columbia", "United States"),
-    (None, "Guam", "United States"),
-    (None, "Florida", "Uruguay"),
-    ("Ohio", None, None),
+LOCATIONS\u2028=\u2028["Austin"]\u2028*\u20288\u2028+\u2028[query\u2028for\u2028query,\u2028_,\u2028_\u2028in\u2028GEOCODER_RESPONSES]\u2028+\u2028["unseen",\u2028None]
+
+PLACES\u2028=\u2028[
+\u2028\u2028\u2028\u2028("Travis\u2028County",\u2028"Texas",\u2028"United\u2028States"),
+\u2028\u2028\u2028\u2028("Ohio",\u2028"43004",\u2028"United\u2028States"),
+\u2028\u2028\u2028\u2028("Ohio",\u2028"Ohio",\u2028"United\u2028States"),
+\u2028\u2028\u2028\u2028("Delaware",\u2028"Ohio",\u2028"United\u2028States"),
+\u2028\u2028\u2028\u2028("Washington",\u2028"District\u2028of\u2028Columbia",\u2028"United\u2028States"),
+\u2028\u2028\u2028\u2028(None,\u2028"Guam",\u2028"United\u2028States"),
+\u2028\u2028\u2028\u2028(None,\u2028"Florida",\u2028"Uruguay"),
+\u2028\u2028\u2028\u2028("Ohio",\u2028None,\u2028None),
 ]
-DEGREES = ["0", "-0.1", "0.25", "0.49999", "0.6", "90", "90.01", "-180.0", "1e1", " 1", "1.", None]
-
-BROKEN_PAYLOADS = [
-    None,
-    b"",
-    b"null",
-    b"{}",
-    b"[1, 2]",
-    b'{"tweet": NaN}',
-    b'{"tweet": "cut',
-    b'{"tweet": "\xff"}',
-    b"{'tweet': 'good'}",
-    b'{"Tweet": "good"}',
-    b'{"tweet": "good",}',
-    b'{"tweet": "good"} {"tweet": "bad"}',
-    b'[{"tweet": "good"}]',
+DEGREES\u2028=\u2028["0",\u2028"-0.1",\u2028"0.25",\u2028"0.49999",\u2028"0.6",\u2028"90",\u2028"90.01",\u2028"-180.0",\u2028"1e1",\u2028"\u20281",\u2028"1.",\u2028None]
+
+BROKEN_PAYLOADS\u2028=\u2028[
+\u2028\u2028\u2028\u2028None,
+\u2028\u2028\u2028\u2028b"",
+\u2028\u2028\u2028\u2028b"null",
+\u2028\u2028\u2028\u2028b"{}",
+\u2028\u2028\u2028\u2028b"[1,\u20282]",
+\u2028\u2028\u2028\u2028b'{"tweet":\u2028NaN}',
+\u2028\u2028\u2028\u2028b'{"tweet":\u2028"cut',
+\u2028\u2028\u2028\u2028b'{"tweet":\u2028"\xff"}',
+\u2028\u2028\u2028\u2028b"{'tweet':\u2028'good'}",
+\u2028\u2028\u2028\u2028b'{"Tweet":\u2028"good"}',
+\u2028\u2028\u2028\u2028b'{"tweet":\u2028"good",}',
+\u2028\u2028\u2028\u2028b'{"tweet":\u2028"good"}\u2028{"tweet":\u2028"bad"}',
+\u2028\u2028\u2028\u2028b'[{"tweet":\u2028"good"}]',
 ]
 
 
-def write_odd_tables(folder: Path, seed: int = 1) -> str:
-    """Write all input tables to ``folder``. The same seed gives the same rows."""
-    maker = _Maker(seed)
-    return write_tables(
-        folder,
-        run_listings=maker.listings(),
-        dataset_ledger=maker.ledger(),
-        dataset_fetches=maker.fetches(),
-        scraped_posts=maker.items(),
-        post_archive=maker.archive(),
-        geocoder_responses=GEOCODER_RESPONSES,
-        history_posts=maker.history(),
-        post_messages=maker.post_messages(),
-        sentiment_messages=maker.score_messages(),
-        labeled_posts=[(n, maker.text(), maker.choice([0, 1, 0, 1, 2, None])) for n in range(80)],
-        lexicon=LEXICON,
-        sentiment_models=[maker.model(name) for name in ("current", "previous", "third")],
-    )
-
-
-class _Maker(random.Random):
-    def __init__(self, seed: int) -> None:
-        super().__init__(seed)
-        self.copied_text = "Very good votes, not bad taxes #Vote @ann"
-
-    def text(self) -> str | None:
-        length = self.choice([1, 3, 6, 9, 12, 12, 12, 400])
-        fresh = " ".join(self.choices(WORDS, k=length))
-        return self.choice([fresh] * 6 + [self.copied_text] * 4 + ["", " ", None])
-
-    def time(self, start: datetime, steps: int, seconds: int) -> datetime:
-        jitter = self.choice([0, 0, 0, 1])
-        return start + timedelta(seconds=self.randrange(steps) * seconds + jitter)
-
-    def ids(self, count: int) -> list[int]:
-        return [number * 10**10 for number in self.sample(range(-count, 4 * count), count)]
-
-    def listings(self) -> list[tuple]:
-        bodies = [listing_body(*self.choices([*DATASETS, "empty", None], k=7)) for _ in range(14)]
-        bodies += [None, "<html>", listing_body("cut")[:-1], listing_body("junk") + "x"]
-        bodies += ['{"data": {"items": [5, {}, {"defaultDatasetId": "d3"}]}}', '{"data": 1}']
-        fetched_at = datetime(2024, 4, 9)
-        return [
-            (listing_id, self.choice(SUBJECTS), fetched_at, body)
-            for listing_id, body in zip(self.ids(len(bodies)), bodies)
-        ]
-
-    def ledger(self) -> list[tuple]:
-        statuses = [0, 0, 0, 1, 1, 2, None]
-        return [
-            (ledger_id, self.choice(SUBJECTS), self.choice(DATASETS), self.choice(statuses))
-            for ledger_id in self.ids(40)
-        ]
-
-    def fetches(self) -> list[tuple]:
-        failed = {"d0": 500, "d1": None}
-        return [
-            (name, self.time(datetime(2024, 4, 9), 2, 60), failed.get(name, 200))
-            for name in sorted({*DATASETS, "empty"} - {"d2"})
-        ]
-
-    def post_id(self) -> str | None:
-        return self.choice([f"t{self.randrange(300)}"] * 9 + ["hot", "hot", "T1", "", None])
-
-    def items(self) -> list[dict]:
-        items = [self.item(position) for position in self.sample(range(1000), 400)]
-        return items + self.choices(items, k=40) + items[:1] * 60
-
-    def item(self, position: int) -> dict:
-        author = {
-            "id": self.choice([*HANDLES, "only scraped"]),
-            "user_name": self.choice(HANDLES),
-            "name": self.choice(HANDLES),
-            "description": self.choice(["", " spaced ", None]),
-            "created_at": self.choice(TIMES),
-            "followers": self.choice(COUNTS),
-            "location": self.choice(LOCATIONS),
-        }
-        return {
-            "id": self.post_id(),
-            "subject": self.choice(SUBJECTS),
-            "dataset_id": self.choice(DATASETS),
-            "item_pos": position,
-            "created_at": self.choice(TIMES),
-            "text": self.text(),
-            "like_count": self.choice(COUNTS),
-            "retweet_count": self.choice(COUNTS),
-            "author": self.choice([author] * 10 + [{}, None]),
-        }
-
-    def archive(self) -> list[tuple]:
-        return [self.archived_post(archive_id) for archive_id in self.ids(400)]
-
-    def archived_post(self, archive_id: int) -> tuple:
-        # Around the hour that US clocks skip.
-        day = datetime(2024, 3, self.choice([3, 10, 10, 10, 11]), 1)
-        located = (self.choice(DEGREES), self.choice(DEGREES), *self.choice(PLACES))
-        return (
-            archive_id,
-            self.choice(SUBJECTS),
-            self.choice([self.time(day, 20, 600)] * 9 + [None]),
-            self.post_id(),
-            self.text(),
-            self.choice(COUNTS),
-            self.choice(COUNTS),
-            self.choice([*HANDLES, "only archived"]),
-            self.choice(HANDLES),
-            self.choice(["Ann  "] * 20 + ["😀" * 255, "x" * 256]),
-            self.choice(["", "y" * 300, None]),
-            self.choice([datetime(1970, 1, 1, 8), None]),
-            self.choice(COUNTS),
-            self.choice(LOCATIONS),
-            *self.choice([located] * 4 + [(None,) * 5]),
-            self.choice([0, None]),
-        )
-
-    def history(self) -> list[tuple]:
-        def cells() -> tuple:
-            filler = self.choice(["1.2e+18", "", None])
-            state, code = self.choice(STATES), self.choice(["OH", "TX", "oh", "", None])
-            return (filler, filler, self.text(), "1.0", "0.0", "u", "Norway", state, code)
-
-        return [(record_id, self.choice(SUBJECTS), *cells()) for record_id in self.ids(300)]
-
-    def post_messages(self) -> list[tuple]:
-        def payload() -> bytes | None:
-            tweet = self.choice([self.text()] * 8 + [42, True])
-            sound = post_payload(tweet, self.choice(STATES), self.choice(["OH", None]))
-            resent = post_payload(self.copied_text)
-            return self.choice([sound, sound, resent, self.choice(BROKEN_PAYLOADS)])
-
-        start = datetime(2024, 4, 14, 23, 30)
-        return [
-            (message_id, self.choice(SUBJECTS), self.time(start, 7, 600), payload())
-            for message_id in self.ids(300)
-        ]
-
-    def score_messages(self) -> list[tuple]:
-        flaws = [{"sentiment": value} for value in (2, "1", 1.0, True, None)]
-        flaws += [{"name": value} for value in (7, ["ada"], None)]
-        flaws += [{"timestamp": text} for text in ("2024-02-30 10:00:00", "2024-03-10T10:00:00")]
-
-        def payload() -> bytes | None:
-            day = datetime(2024, 3, self.choice([1, 9, 10, 10, 11, 12, 26]))
-            fields = {
-                "name": self.choice(SUBJECTS),
-                "state": self.choice(STATES),
-                "sentiment": self.randrange(2),
-                **self.choice([{}] * 40 + flaws),
-            }
-            sound = score_payload(self.time(day, 9, 1800), **fields)
-            return self.choice([sound] * 15 + [sound + b"x", self.choice(BROKEN_PAYLOADS)])
-
-        return [(message_id, None, datetime(2024, 4, 1), payload()) for message_id in self.ids(700)]
-
-    def model(self, name: str) -> tuple:
-        terms = ["good", "bad", "vote", "tax", "user", "url", "emojismile", "the", "leaf", "axe"]
-        terms += ["not bad", "good good", "vote vote", "user user"]
-        nodes: list[dict] = []
-
-        def grow(tree: int, node: int, depth: int) -> None:
-            if depth == 0 or self.random() < 0.15:
-                nodes.append({"tree": tree, "node": node, "leaf": self.randint(-4, 4) / 8})
-                return
-            low, high = 3 * node + 2, 3 * node + 1
-            split = {"term": self.choice(terms), "threshold": self.choice([0.0, 0.0, 0.31, 0.62])}
-            nodes.append({"tree": tree, "node": node, "low": low, "high": high, **split})
-            grow(tree, low, depth - 1)
-            grow(tree, high, depth - 1)
-
-        for tree, depth in ((-1, 0), (0, 3), (4, 5), (9, 4), (70_000, 2)):
-            grow(tree, 0, depth)
-        self.shuffle(nodes)
-        return (name, [{"term": term, "idf": self.uniform(1, 6)} for term in terms], nodes)
+def\u2028write_odd_tables(folder:\u2028Path,\u2028seed:\u2028int\u2028=\u20281)\u2028->\u2028str:
+\u2028\u2028\u2028\u2028"""Write\u2028all\u2028input\u2028tables\u2028to\u2028``folder``.\u2028The\u2028same\u2028seed\u2028gives\u2028the\u2028same\u2028rows."""
+\u2028\u2028\u2028\u2028maker\u2028=\u2028_Maker(seed)
+\u2028\u2028\u2028\u2028return\u2028write_tables(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028folder,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028run_listings=maker.listings(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028dataset_ledger=maker.ledger(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028dataset_fetches=maker.fetches(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028scraped_posts=maker.items(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028post_archive=maker.archive(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028geocoder_responses=GEOCODER_RESPONSES,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028history_posts=maker.history(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028post_messages=maker.post_messages(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028sentiment_messages=maker.score_messages(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028labeled_posts=[(n,\u2028maker.text(),\u2028maker.choice([0,\u20281,\u20280,\u20281,\u20282,\u2028None]))\u2028for\u2028n\u2028in\u2028range(80)],
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028lexicon=LEXICON,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028sentiment_models=[maker.model(name)\u2028for\u2028name\u2028in\u2028("current",\u2028"previous",\u2028"third")],
+\u2028\u2028\u2028\u2028)
+
+
+class\u2028_Maker(random.Random):
+\u2028\u2028\u2028\u2028def\u2028__init__(self,\u2028seed:\u2028int)\u2028->\u2028None:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028super().__init__(seed)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.copied_text\u2028=\u2028"Very\u2028good\u2028votes,\u2028not\u2028bad\u2028taxes\u2028#Vote\u2028@ann"
+
+\u2028\u2028\u2028\u2028def\u2028text(self)\u2028->\u2028str\u2028|\u2028None:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028length\u2028=\u2028self.choice([1,\u20283,\u20286,\u20289,\u202812,\u202812,\u202812,\u2028400])
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028fresh\u2028=\u2028"\u2028".join(self.choices(WORDS,\u2028k=length))
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028self.choice([fresh]\u2028*\u20286\u2028+\u2028[self.copied_text]\u2028*\u20284\u2028+\u2028["",\u2028"\u2028",\u2028None])
+
+\u2028\u2028\u2028\u2028def\u2028time(self,\u2028start:\u2028datetime,\u2028steps:\u2028int,\u2028seconds:\u2028int)\u2028->\u2028datetime:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028jitter\u2028=\u2028self.choice([0,\u20280,\u20280,\u20281])
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028start\u2028+\u2028timedelta(seconds=self.randrange(steps)\u2028*\u2028seconds\u2028+\u2028jitter)
+
+\u2028\u2028\u2028\u2028def\u2028ids(self,\u2028count:\u2028int)\u2028->\u2028list[int]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[number\u2028*\u202810**10\u2028for\u2028number\u2028in\u2028self.sample(range(-count,\u20284\u2028*\u2028count),\u2028count)]
+
+\u2028\u2028\u2028\u2028def\u2028listings(self)\u2028->\u2028list[tuple]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028bodies\u2028=\u2028[listing_body(*self.choices([*DATASETS,\u2028"empty",\u2028None],\u2028k=7))\u2028for\u2028_\u2028in\u2028range(14)]
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028bodies\u2028+=\u2028[None,\u2028"<html>",\u2028listing_body("cut")[:-1],\u2028listing_body("junk")\u2028+\u2028"x"]
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028bodies\u2028+=\u2028['{"data":\u2028{"items":\u2028[5,\u2028{},\u2028{"defaultDatasetId":\u2028"d3"}]}}',\u2028'{"data":\u20281}']
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028fetched_at\u2028=\u2028datetime(2024,\u20284,\u20289)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(listing_id,\u2028self.choice(SUBJECTS),\u2028fetched_at,\u2028body)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028listing_id,\u2028body\u2028in\u2028zip(self.ids(len(bodies)),\u2028bodies)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028]
+
+\u2028\u2028\u2028\u2028def\u2028ledger(self)\u2028->\u2028list[tuple]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028statuses\u2028=\u2028[0,\u20280,\u20280,\u20281,\u20281,\u20282,\u2028None]
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(ledger_id,\u2028self.choice(SUBJECTS),\u2028self.choice(DATASETS),\u2028self.choice(statuses))
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028ledger_id\u2028in\u2028self.ids(40)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028]
+
+\u2028\u2028\u2028\u2028def\u2028fetches(self)\u2028->\u2028list[tuple]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028failed\u2028=\u2028{"d0":\u2028500,\u2028"d1":\u2028None}
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(name,\u2028self.time(datetime(2024,\u20284,\u20289),\u20282,\u202860),\u2028failed.get(name,\u2028200))
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028name\u2028in\u2028sorted({*DATASETS,\u2028"empty"}\u2028-\u2028{"d2"})
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028]
+
+\u2028\u2028\u2028\u2028def\u2028post_id(self)\u2028->\u2028str\u2028|\u2028None:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028self.choice([f"t{self.randrange(300)}"]\u2028*\u20289\u2028+\u2028["hot",\u2028"hot",\u2028"T1",\u2028"",\u2028None])
+
+\u2028\u2028\u2028\u2028def\u2028items(self)\u2028->\u2028list[dict]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028items\u2028=\u2028[self.item(position)\u2028for\u2028position\u2028in\u2028self.sample(range(1000),\u2028400)]
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028items\u2028+\u2028self.choices(items,\u2028k=40)\u2028+\u2028items[:1]\u2028*\u202860
+
+\u2028\u2028\u2028\u2028def\u2028item(self,\u2028position:\u2028int)\u2028->\u2028dict:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028author\u2028=\u2028{
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"id":\u2028self.choice([*HANDLES,\u2028"only\u2028scraped"]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"user_name":\u2028self.choice(HANDLES),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"name":\u2028self.choice(HANDLES),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"description":\u2028self.choice(["",\u2028"\u2028spaced\u2028",\u2028None]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"created_at":\u2028self.choice(TIMES),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"followers":\u2028self.choice(COUNTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"location":\u2028self.choice(LOCATIONS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028}
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028{
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"id":\u2028self.post_id(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"subject":\u2028self.choice(SUBJECTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"dataset_id":\u2028self.choice(DATASETS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"item_pos":\u2028position,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"created_at":\u2028self.choice(TIMES),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"text":\u2028self.text(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"like_count":\u2028self.choice(COUNTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"retweet_count":\u2028self.choice(COUNTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"author":\u2028self.choice([author]\u2028*\u202810\u2028+\u2028[{},\u2028None]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028}
+
+\u2028\u2028\u2028\u2028def\u2028archive(self)\u2028->\u2028list[tuple]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[self.archived_post(archive_id)\u2028for\u2028archive_id\u2028in\u2028self.ids(400)]
+
+\u2028\u2028\u2028\u2028def\u2028archived_post(self,\u2028archive_id:\u2028int)\u2028->\u2028tuple:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028#\u2028Around\u2028the\u2028hour\u2028that\u2028US\u2028clocks\u2028skip.
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028day\u2028=\u2028datetime(2024,\u20283,\u2028self.choice([3,\u202810,\u202810,\u202810,\u202811]),\u20281)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028located\u2028=\u2028(self.choice(DEGREES),\u2028self.choice(DEGREES),\u2028*self.choice(PLACES))
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028(
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028archive_id,
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(SUBJECTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice([self.time(day,\u202820,\u2028600)]\u2028*\u20289\u2028+\u2028[None]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.post_id(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.text(),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(COUNTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(COUNTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice([*HANDLES,\u2028"only\u2028archived"]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(HANDLES),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(["Ann\u2028\u2028"]\u2028*\u202820\u2028+\u2028["😀"\u2028*\u2028255,\u2028"x"\u2028*\u2028256]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(["",\u2028"y"\u2028*\u2028300,\u2028None]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(JOIN_DATES),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(COUNTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice(LOCATIONS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028*self.choice([located]\u2028*\u20284\u2028+\u2028[(None,)\u2028*\u20285]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.choice([0,\u2028None]),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028)
+
+\u2028\u2028\u2028\u2028def\u2028history(self)\u2028->\u2028list[tuple]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028def\u2028cells()\u2028->\u2028tuple:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028filler\u2028=\u2028self.choice(["1.2e+18",\u2028"",\u2028None])
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028state,\u2028code\u2028=\u2028self.choice(STATES),\u2028self.choice(["OH",\u2028"TX",\u2028"oh",\u2028"",\u2028None])
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028(filler,\u2028filler,\u2028self.text(),\u2028"1.0",\u2028"0.0",\u2028"u",\u2028"Norway",\u2028state,\u2028code)
+
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[(record_id,\u2028self.choice(SUBJECTS),\u2028*cells())\u2028for\u2028record_id\u2028in\u2028self.ids(300)]
+
+\u2028\u2028\u2028\u2028def\u2028post_messages(self)\u2028->\u2028list[tuple]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028def\u2028payload()\u2028->\u2028bytes\u2028|\u2028None:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028tweet\u2028=\u2028self.choice([self.text()]\u2028*\u20288\u2028+\u2028[42,\u2028True])
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028sound\u2028=\u2028post_payload(tweet,\u2028self.choice(STATES),\u2028self.choice(["OH",\u2028None]))
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028resent\u2028=\u2028post_payload(self.copied_text)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028self.choice([sound,\u2028sound,\u2028resent,\u2028self.choice(BROKEN_PAYLOADS)])
+
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028start\u2028=\u2028datetime(2024,\u20284,\u202814,\u202823,\u202830)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(message_id,\u2028self.choice(SUBJECTS),\u2028self.time(start,\u20287,\u2028600),\u2028payload())
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028message_id\u2028in\u2028self.ids(300)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028]
+
+\u2028\u2028\u2028\u2028def\u2028score_messages(self)\u2028->\u2028list[tuple]:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028flaws\u2028=\u2028[{"sentiment":\u2028value}\u2028for\u2028value\u2028in\u2028(2,\u2028"1",\u20281.0,\u2028True,\u2028None)]
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028flaws\u2028+=\u2028[{"name":\u2028value}\u2028for\u2028value\u2028in\u2028(7,\u2028["ada"],\u2028None)]
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028flaws\u2028+=\u2028[{"timestamp":\u2028text}\u2028for\u2028text\u2028in\u2028("2024-02-30\u202810:00:00",\u2028"2024-03-10T10:00:00")]
+
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028def\u2028payload()\u2028->\u2028bytes\u2028|\u2028None:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028day\u2028=\u2028datetime(2024,\u20283,\u2028self.choice([1,\u20289,\u202810,\u202810,\u202811,\u202812,\u202826]))
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028fields\u2028=\u2028{
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"name":\u2028self.choice(SUBJECTS),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"state":\u2028self.choice(STATES),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"sentiment":\u2028self.randrange(2),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028**self.choice([{}]\u2028*\u202840\u2028+\u2028flaws),
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028}
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028sound\u2028=\u2028score_payload(self.time(day,\u20289,\u20281800),\u2028**fields)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028self.choice([sound]\u2028*\u202815\u2028+\u2028[sound\u2028+\u2028b"x",\u2028self.choice(BROKEN_PAYLOADS)])
+
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028[(message_id,\u2028None,\u2028datetime(2024,\u20284,\u20281),\u2028payload())\u2028for\u2028message_id\u2028in\u2028self.ids(700)]
+
+\u2028\u2028\u2028\u2028def\u2028model(self,\u2028name:\u2028str)\u2028->\u2028tuple:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028terms\u2028=\u2028["good",\u2028"bad",\u2028"vote",\u2028"tax",\u2028"user",\u2028"url",\u2028"emojismile",\u2028"the",\u2028"leaf",\u2028"axe"]
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028terms\u2028+=\u2028["not\u2028bad",\u2028"good\u2028good",\u2028"vote\u2028vote",\u2028"user\u2028user"]
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028nodes:\u2028list[dict]\u2028=\u2028[]
+
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028def\u2028grow(tree:\u2028int,\u2028node:\u2028int,\u2028depth:\u2028int)\u2028->\u2028None:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028depth\u2028==\u20280\u2028or\u2028self.random()\u2028<\u20280.15:
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028nodes.append({"tree":\u2028tree,\u2028"node":\u2028node,\u2028"leaf":\u2028self.randint(-4,\u20284)\u2028/\u20288})
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028low,\u2028high\u2028=\u20283\u2028*\u2028node\u2028+\u20282,\u20283\u2028*\u2028node\u2028+\u20281
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028split\u2028=\u2028{"term":\u2028self.choice(terms),\u2028"threshold":\u2028self.choice([0.0,\u20280.0,\u20280.31,\u20280.62])}
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028nodes.append({"tree":\u2028tree,\u2028"node":\u2028node,\u2028"low":\u2028low,\u2028"high":\u2028high,\u2028**split})
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028grow(tree,\u2028low,\u2028depth\u2028-\u20281)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028grow(tree,\u2028high,\u2028depth\u2028-\u20281)
+
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028tree,\u2028depth\u2028in\u2028((-1,\u20280),\u2028(0,\u20283),\u2028(4,\u20285),\u2028(9,\u20284),\u2028(70_000,\u20282)):
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028grow(tree,\u20280,\u2028depth)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.shuffle(nodes)
+\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028(name,\u2028[{"term":\u2028term,\u2028"idf":\u2028self.uniform(1,\u20286)}\u2028for\u2028term\u2028in\u2028terms],\u2028nodes)

@@ -46,6 +46,13 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def write_file(path: Path, text: str) -> str:
+    """Store a text file, and return its location."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
+    return str(path)
+
+
 def evaluate(spark: SparkSession, function, values: Sequence, data_type: str = "string") -> list:
     """A column function's result for each value, in order."""
     rows = frame(spark, f"place int, value {data_type}", enumerate(values)).repartition(2)
@@ -84,6 +91,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scraped_item(dataset_id: str, item_pos: int, post_id: str, **fields: object) -> dict:
+    """A scraped post about ``ada``, written in Austin at noon UTC, unless ``fields`` differ."""
+    return {
+        "id": post_id,
+        "subject": "ada",
+        "dataset_id": dataset_id,
+        "item_pos": item_pos,
+        "created_at": "Mon Apr 01 07:00:00 -0500 2024",
+        "text": f"post {post_id}",
+        "author": {"location": "Austin"},
+        **fields,
+    }
+
+
 def post_payload(tweet: object, state: object = "Ohio", state_code: object = "OH") -> bytes:
     """A message as a producer puts it on an input topic."""
     return json.dumps({"tweet": tweet, "state": state, "state_code": state_code}).encode()
