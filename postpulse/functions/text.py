@@ -49,7 +49,8 @@ EMOTICONS = {
 }
 
 # What cleaning takes for a link, a mention, a stretched character and a token.
-URLS = (r" www\.[^ ]*", r"https?://[^ ]*")
+BARE_URL = r" www\.[^ ]*"
+FULL_URL = r"https?://[^ ]*"
 MENTION = r"(?U)@[^\s\x1c-\x1f]+"
 STRETCH = r"(?s)(.)\1\1+"
 TOKEN = r"(?<!\p{Alnum})\p{Alpha}{3,}(?!\p{Alnum})"
@@ -60,9 +61,18 @@ HANDLE = r"(?<!\w)@(\w+)"
 
 def mask_urls(text: Column) -> Column:
     """Replace each link by ``URL``. Only a space ends a link; a line break does not."""
-    for pattern in URLS:
-        text = F.regexp_replace(text, pattern, " URL")
-    return text
+    text = _replace_matches(text, BARE_URL, " URL", clue="www.")
+    return _replace_matches(text, FULL_URL, " URL", clue="://")
+
+
+def _replace_matches(text: Column, pattern: str, marker: str, clue: str) -> Column:
+    """``regexp_replace``, skipped for text without the ``clue`` that every match contains."""
+
+    def replace(value: Column) -> Column:
+        replaced = F.regexp_replace(value, pattern, marker)
+        return F.when(value.contains(clue), replaced).otherwise(value)
+
+    return bind(text, replace)
 
 
 def name_emoticons(text: Column, emoticons: Mapping[str, str] = EMOTICONS) -> Column:
@@ -96,7 +106,7 @@ def _opening_of_any(faces: Iterable[str]) -> str:
 
 def mask_mentions(text: Column) -> Column:
     """Replace ``@`` and everything up to the next white space by ``USER``, also inside words."""
-    return F.regexp_replace(text, MENTION, " USER")
+    return _replace_matches(text, MENTION, " USER", clue="@")
 
 
 def mask_text(text: Column) -> Column:

@@ -2,12 +2,16 @@
 
 This is the only code that runs in Python on the executors. It works on whole batches with NumPy
 and Arrow, and it is sent along with the tasks, so executors need not have the package installed.
+
+A ``vocabulary`` here is four arrays: the ``terms`` with their ``idf``, and word ``forms`` with the
+``lemmas`` that replace them. A ``forest`` is one array per node property, described at ``margins``.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +23,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_MATRIX_CELLS = 250_000
 
 
-def sparse_weights(posts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+def sparse_weights(posts: pa.Array, vocabulary: SimpleNamespace) -> tuple[np.ndarray, ...]:
     """Row, term number, count and unit-length TF-IDF weight of each known term of each post."""
-    words = pc.ascii_lower(posts.flatten()).cast(terms.type)
+    terms = vocabulary.terms
+    tokens = posts.flatten().cast(terms.type)
+    lemmas = vocabulary.lemmas.take(pc.index_in(tokens, vocabulary.forms))
+    words = pc.ascii_lower(pc.coalesce(lemmas, tokens))
     word_rows = np.repeat(np.arange(len(posts)), posts.value_lengths().fill_null(0).to_numpy())
     pair_starts = np.flatnonzero(word_rows[:-1] == word_rows[1:])
     space = pa.scalar(" ", terms.type)
@@ -31,30 +38,29 @@ def sparse_weights(posts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[n
     uses = np.concatenate([word_rows, word_rows[pair_starts]]) * len(terms) + numbers
     cells, counts = np.unique(uses[numbers >= 0], return_counts=True)
     rows, numbers = np.divmod(cells, len(terms))
-    weights = counts * idf[numbers]
+    weights = counts * vocabulary.idf[numbers]
     return rows, numbers, counts, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
 
 
-def listed_weights(posts: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.Array:
+def listed_weights(posts: pa.Array, vocabulary: SimpleNamespace) -> pa.Array:
     """For each post, a list of the ``term``, ``occurrences`` and ``weight`` of its known terms."""
-    rows, numbers, counts, weights = sparse_weights(posts, terms, idf)
-    entries = pa.StructArray.from_arrays(
-        [terms.take(numbers), counts.astype(np.int32), weights], ["term", "occurrences", "weight"]
-    )
+    rows, numbers, counts, weights = sparse_weights(posts, vocabulary)
+    fields = [vocabulary.terms.take(numbers), counts.astype(np.int32), weights]
+    entries = pa.StructArray.from_arrays(fields, ["term", "occurrences", "weight"])
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(posts) + 1)), entries)
 
 
 def weight_matrices(
-    posts: pa.Array, terms: pa.Array, idf: np.ndarray, features: np.ndarray, width: int = 0
+    posts: pa.Array, vocabulary: SimpleNamespace, features: np.ndarray, width: int = 0
 ) -> Iterator[np.ndarray]:
     """The weights of the terms numbered in ``features``, as matrices of consecutive posts.
 
     A last, spare column takes the weights of all other terms. Matrices are cut so that they, and
     any of the caller's that have ``width`` columns, stay small.
     """
-    columns = np.full(len(terms), len(features))
+    columns = np.full(len(vocabulary.terms), len(features))
     columns[features] = np.arange(len(features))
-    rows, numbers, _, weights = sparse_weights(posts, terms, idf)
+    rows, numbers, _, weights = sparse_weights(posts, vocabulary)
     height = max(MAX_MATRIX_CELLS // max(len(features) + 1, width), 1)
     for first in range(0, max(len(posts), 1), height):
         cut = slice(*np.searchsorted(rows, [first, first + height]))
@@ -63,25 +69,25 @@ def weight_matrices(
         yield matrix
 
 
-def feature_rows(
-    posts: pa.Array, terms: pa.Array, idf: np.ndarray, features: np.ndarray
-) -> pa.Array:
+def feature_rows(posts: pa.Array, vocabulary: SimpleNamespace, features: np.ndarray) -> pa.Array:
     """For each post, a list of the weights of the terms numbered in ``features``."""
-    values = np.concatenate([m[:, :-1] for m in weight_matrices(posts, terms, idf, features)])
+    values = np.concatenate([m[:, :-1] for m in weight_matrices(posts, vocabulary, features)])
     return pa.ListArray.from_arrays(np.arange(len(posts) + 1) * len(features), values.ravel())
 
 
-def margins(posts: pa.Array, terms: pa.Array, idf: np.ndarray, forest: dict) -> pa.Array:
+def margins(posts: pa.Array, vocabulary: SimpleNamespace, forest: SimpleNamespace) -> pa.Array:
     """The sum of the leaves that each post reaches; null for a null post.
 
-    All posts descend all trees together, a level at a time. A leaf leads to itself.
+    All posts descend all trees together, a level at a time, from the nodes in ``roots``. Node n
+    compares the weight in ``column[n]`` of the ``features`` with ``threshold[n]``, and leads on
+    to ``children[2n]`` or, if the weight is higher, ``children[2n + 1]``. A leaf leads to itself.
     """
     sums = []
-    for matrix in weight_matrices(posts, terms, idf, forest["features"], len(forest["roots"])):
-        nodes = np.tile(forest["roots"], (len(matrix), 1))
+    for matrix in weight_matrices(posts, vocabulary, forest.features, len(forest.roots)):
+        nodes = np.tile(forest.roots, (len(matrix), 1))
         row_starts = np.arange(0, matrix.size, matrix.shape[1])[:, None]
-        while forest["is_split"][nodes].any():
-            tested = matrix.ravel()[row_starts + forest["column"][nodes]]
-            nodes = forest["children"][2 * nodes + (tested > forest["threshold"][nodes])]
-        sums.append(forest["leaf"][nodes].sum(axis=1))
+        while forest.is_split[nodes].any():
+            tested = matrix.ravel()[row_starts + forest.column[nodes]]
+            nodes = forest.children[2 * nodes + (tested > forest.threshold[nodes])]
+        sums.append(forest.leaf[nodes].sum(axis=1))
     return pa.array(np.concatenate(sums), mask=posts.is_null().to_numpy(zero_copy_only=False))

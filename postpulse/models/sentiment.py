@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.models import inference
-from postpulse.operators.lexicon import Lexicon
+from postpulse.operators.lexicon import Lexicon, with_clean_tokens
 from postpulse.sources.warehouse import Warehouse
 
 CURRENT = "current"
@@ -25,10 +26,14 @@ MAX_MODEL_ENTRIES = 2_000_000
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words and word pairs that a model knows, as structs of ``term`` and ``idf``."""
+    """The words and word pairs that a model knows, as structs of ``term`` and ``idf``.
+
+    Tokens listed in ``lemmas`` are replaced before they are looked up.
+    """
 
     spark: SparkSession
     entries: pa.StructArray
+    lemmas: Mapping[str, str] = field(default_factory=dict)
 
     def weights(self, tokens: Column) -> Column:
         """An array of ``term``, ``occurrences`` and ``weight`` for the known terms of a post."""
@@ -45,9 +50,14 @@ class Vocabulary:
         return pc.index_in(terms, self.entries.field("term")).to_numpy()
 
     def batch_function(self, kernel: Callable, result: str, *extra) -> Callable[[Column], Column]:
-        """An Arrow UDF that calls ``kernel(tokens, terms, idf, *extra)`` on broadcast values."""
-        terms, idf = self.entries.field("term"), self.entries.field("idf").to_numpy()
-        shared = self.spark.sparkContext.broadcast((terms, idf, *extra))
+        """An Arrow UDF that calls ``kernel(tokens, vocabulary, *extra)`` on broadcast values."""
+        arrays = SimpleNamespace(
+            terms=self.entries.field("term").cast(pa.string()),
+            idf=self.entries.field("idf").to_numpy(),
+            forms=pa.array(self.lemmas.keys(), pa.string()),
+            lemmas=pa.array(self.lemmas.values(), pa.string()),
+        )
+        shared = self.spark.sparkContext.broadcast((arrays, *extra))
 
         def apply_model(tokens):
             return kernel(tokens, *shared.value)
@@ -107,7 +117,7 @@ class SentimentModel:
     def _margin(self) -> Callable[[Column], Column]:
         return self.vocabulary.batch_function(inference.margins, "double", self._forest())
 
-    def _forest(self) -> dict[str, np.ndarray]:
+    def _forest(self) -> SimpleNamespace:
         """The trees as flat arrays, in which nodes refer to each other by position."""
         tree, node, term, threshold, low, high, leaf = self.nodes.flatten()
 
@@ -116,15 +126,15 @@ class SentimentModel:
 
         children = [pc.index_in(addresses(child), addresses(node)) for child in (low, high)]
         tested = term.drop_null().unique()
-        return {
-            "features": self.vocabulary.numbers(tested),
-            "roots": np.flatnonzero(node.to_numpy() == 0),
-            "is_split": term.is_valid().to_numpy(zero_copy_only=False),
-            "column": pc.index_in(term, tested).fill_null(0).to_numpy().astype(np.intp),
-            "threshold": threshold.fill_null(0.0).to_numpy(),
-            "children": np.column_stack(children).ravel().astype(np.intp),
-            "leaf": leaf.fill_null(0.0).to_numpy(),
-        }
+        return SimpleNamespace(
+            features=self.vocabulary.numbers(tested),
+            roots=np.flatnonzero(node.to_numpy() == 0),
+            is_split=term.is_valid().to_numpy(zero_copy_only=False),
+            column=pc.index_in(term, tested).fill_null(0).to_numpy().astype(np.intp),
+            threshold=threshold.fill_null(0.0).to_numpy(),
+            children=np.column_stack(children).ravel().astype(np.intp),
+            leaf=leaf.fill_null(0.0).to_numpy(),
+        )
 
 
 def as_structs(table: pa.Table) -> pa.StructArray:
@@ -160,5 +170,29 @@ class Scorer:
 
         Text that cleans to nothing is scored too, with every weight zero.
         """
-        scored = self.lexicon.normalize(posts).withColumn("margin", self.model.margin("tokens"))
-        return scored.withColumn("sentiment", sentiment_of(F.col("margin"))).drop("tokens")
+        return self.score_tokens(with_clean_tokens(posts)).drop("tokens")
+
+    def score_tokens(self, posts: DataFrame, into: str = "sentiment") -> DataFrame:
+        """``score`` for posts that have their clean ``tokens`` already, and keep them.
+
+        The sentiment goes ``into`` a column of any name, so several models can share the tokens.
+        """
+        scored = self._add(posts, "margin", self._lemmatizing_model.margin)
+        return scored.withColumn(into, sentiment_of(F.col("margin")))
+
+    def weigh(self, posts: DataFrame) -> DataFrame:
+        """Add ``weights``: each ``tweet``'s known terms, as ``Vocabulary.weights`` has them."""
+        weights = self._lemmatizing_model.vocabulary.weights
+        return self._add(with_clean_tokens(posts), "weights", weights).drop("tokens")
+
+    @cached_property
+    def _lemmatizing_model(self) -> SentimentModel:
+        """The model with the lemmas beside it, since its batches find them faster than rows do."""
+        vocabulary = replace(self.model.vocabulary, lemmas=self.lexicon.lemmas.inline or {})
+        return replace(self.model, vocabulary=vocabulary)
+
+    def _add(self, posts: DataFrame, name: str, compute: Callable[[Column], Column]) -> DataFrame:
+        if self.lexicon.lemmas.inline is not None:
+            return posts.withColumn(name, compute(F.col("tokens")))
+        joined = self.lexicon.lemmas.replace(posts, "tokens", into="_lemmas")
+        return joined.withColumn(name, compute(F.col("_lemmas"))).drop("_lemmas")

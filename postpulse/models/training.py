@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import constant
 from postpulse.functions.text import model_terms
 from postpulse.models.sentiment import SentimentModel, Vocabulary, as_structs
-from postpulse.operators.keys import lookup_join
+from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import new_location, pin
 
 MIN_DOCUMENTS = 2
@@ -49,7 +49,7 @@ def mark_held_out(examples: DataFrame) -> DataFrame:
     keyed = examples.withColumn("digest", F.unhex(F.sha2("tweet", 256)))
     held_out = (F.min("example_id") % HELD_OUT_ONE_IN == 0).alias("held_out")
     texts = keyed.groupBy("digest").agg(held_out)
-    return lookup_join(keyed, texts, ["digest"], salt_by=["example_id"]).drop("digest")
+    return lookup_join(keyed, texts, ["digest"]).drop("digest")
 
 
 def term_statistics(documents: DataFrame, total: int, *aggregates: Column) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions.payloads import answered, parse_json
 from postpulse.functions.places import US_STATES, StateRule, grid_cell, place_piece
-from postpulse.operators.keys import lookup_join
+from postpulse.operators.joins import lookup_join
 from postpulse.operators.partitions import with_column_once
 
 HIT = "struct<display_name: string, lat: string, lon: string>"
@@ -40,19 +39,15 @@ def build_gazetteer(responses: DataFrame) -> DataFrame:
 
 
 def geocode(
-    posts: DataFrame,
-    gazetteer: DataFrame,
-    how: Literal["left", "inner"] = "left",
-    salt_by: Sequence[str] = ("dataset_id", "item_pos"),
+    posts: DataFrame, gazetteer: DataFrame, how: Literal["left", "inner"] = "left"
 ) -> DataFrame:
     """Add the place columns for each post's ``user_location``, which must match exactly.
 
-    The gazetteer grows with the authors, and a few locations hold much of the posts, so those
-    are spread by the columns ``salt_by``. An inner join drops the posts that stay unlocated.
+    An inner join drops the posts that stay unlocated.
     """
     places = gazetteer.where("found").drop("found")
     places = places.withColumnRenamed("location_query", "user_location")
-    located = lookup_join(posts, places, ["user_location"], how, salt_by=salt_by)
+    located = lookup_join(posts, places, ["user_location"], how)
     return located.select(*posts.columns, *places.drop("user_location").columns)
 
 

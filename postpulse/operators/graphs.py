@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postpulse.operators.keys import lookup_join
+from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import pin, pin_as_table
 
 LINKS_PER_SHARD = 100_000
@@ -16,12 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is local contraction (Lacki, Mirrokni and Wlodarczyk, 2018). In each pass every node
     merges into the node with the lowest hash within two links. The graph shrinks by a constant
-    factor each time, so even a long chain takes logarithmically many passes.
+    factor each time, so even a long chain takes logarithmically many passes. The result is pinned.
     """
     merges: list[DataFrame] = []
     edges = pin_as_table(_undirected(links))
     while not edges.isEmpty():
-        merged = pin(_lowest_nearby(edges, seed=len(merges)))
+        merged = pin_as_table(_lowest_nearby(edges, seed=len(merges)))
         merges.append(merged)
         ends = [merged.toDF(end, f"{end}_component") for end in ("source", "target")]
         contracted = _join_ends(edges, *ends).select("source_component", "target_component")
@@ -31,15 +31,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         later = components.toDF("component", "final")
-        components = lookup_join(merged, later, ["component"], salt_by=["node"]).select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = lookup_join(merged, later, ["component"])
+        final = F.coalesce("final", "component").alias("component")
+        components = pin_as_table(followed.select("node", final))
     return components
 
 
 def _join_ends(links: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
-    with_source = lookup_join(links, sources, ["source"], salt_by=["target"])
-    return lookup_join(with_source, targets, ["target"], salt_by=["source"])
+    with_source = lookup_join(links, sources, ["source"])
+    return lookup_join(with_source, targets, ["target"])
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.toDF("node", "other").union(edges.select("target", "source"))
     lower_end = F.least(ranked("node"), ranked("other"))
     within_one = both_ways.groupBy("other").agg(F.min(lower_end).alias("lowest"))
-    within_two = lookup_join(both_ways, within_one, ["other"], salt_by=["node"])
+    within_two = lookup_join(both_ways, within_one, ["other"])
     return within_two.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.keys import first_per_key, lookup_join
+from postpulse.operators.joins import lookup_join, narrowed_to
+from postpulse.operators.keys import first_per_key
 from postpulse.operators.ledger import DATASET, complete_downloads
 
 ITEM = ["dataset_id", "item_pos"]
@@ -13,6 +14,10 @@ POST = ["subject", "tweet_id"]
 READING_ORDER = ["ledger_id", "item_pos"]
 DOWNLOAD_ORDER = ["fetched_at", "dataset_id", "item_pos"]
 
+# How many datasets a scan filter may name, and how many ids may be broadcast as 64-bit hashes.
+MAX_NAMED_DATASETS = 100
+MAX_BROADCAST_DATASETS = 2_000_000
+
 # The archive's name for each field of a scraped item.
 ARCHIVE_NAMES = {
     "id": "tweet_id",
@@ -58,12 +63,36 @@ def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
 def downloaded_items(items: DataFrame, fetches: DataFrame) -> DataFrame:
     """The flattened items of complete datasets, with the time they were ``fetched_at``."""
     complete = complete_downloads(fetches)
-    return lookup_join(flatten_items(items), complete, ["dataset_id"], "inner", salt_by=ITEM)
+    return lookup_join(flatten_items(items), complete, ["dataset_id"], "inner")
+
+
+def prefilter_items(items: DataFrame, datasets: DataFrame, dataset_count: int) -> DataFrame:
+    """Drop items of other ``datasets``, as far as that is possible without a shuffle.
+
+    A few datasets are named to the scan, which then skips the Parquet row groups without them.
+    Many are broadcast. Beyond that, all items stay, and ``items_of`` alone tells them apart.
+    """
+    ids = datasets.select("dataset_id")
+    if dataset_count <= MAX_NAMED_DATASETS:
+        return items.where(F.col("dataset_id").isin([name for (name,) in ids.collect()]))
+    if dataset_count <= MAX_BROADCAST_DATASETS:
+        wanted = F.broadcast(ids.select(F.xxhash64("dataset_id").alias("wanted")))
+        return items.join(wanted, F.xxhash64("dataset_id") == F.col("wanted"), "semi")
+    return items
 
 
 def items_of(items: DataFrame, datasets: DataFrame) -> DataFrame:
     """The items of the given subjects' distinct datasets, with any further columns of those."""
-    return lookup_join(items, datasets, DATASET, "inner", salt_by=ITEM)
+    return lookup_join(items, datasets, DATASET, "inner")
+
+
+def sightings_in(items: DataFrame, datasets: DataFrame) -> DataFrame:
+    """What decides the fate of each item of ``datasets``, without its text and profile.
+
+    That is its post and position, its ``user_location``, and whether it is ``accepted``.
+    """
+    flat = flatten_items(items.withColumn("accepted", is_acceptable()))
+    return items_of(flat.select(*POST, *ITEM, "user_location", "accepted"), datasets)
 
 
 def with_text(posts: DataFrame) -> DataFrame:
@@ -78,7 +107,8 @@ def archived_posts(archive: DataFrame) -> DataFrame:
 
 def new_posts(sightings: DataFrame, archive: DataFrame) -> DataFrame:
     """The first sighting, in reading order, of each post that its subject's archive lacks."""
-    return first_per_key(sightings, POST, READING_ORDER).join(archived_posts(archive), POST, "anti")
+    known = narrowed_to(archived_posts(archive), sightings, POST)
+    return first_per_key(sightings, POST, READING_ORDER).join(known, POST, "anti")
 
 
 def surplus_copies(archive: DataFrame) -> DataFrame:
@@ -88,5 +118,5 @@ def surplus_copies(archive: DataFrame) -> DataFrame:
         .agg(F.min("archive_id").alias("first_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    copies = lookup_join(archive, repeated, POST, "inner", salt_by=["archive_id"])
+    copies = lookup_join(archive, repeated, POST, "inner")
     return copies.where("archive_id > first_id").select(*archive.columns)

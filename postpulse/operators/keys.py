@@ -1,18 +1,12 @@
-"""Per-key operations that stay balanced when one key holds a large part of all rows."""
+"""Picking rows per key, in ways that stay balanced when one key holds a large part of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.partitions import estimated_bytes
-
-SALTS_PER_TASK = 8
-MAX_SALTS = 8192
-
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by ``order``. Every task sends on at most one row per key."""
@@ -45,33 +39,3 @@ def top_per_key(
     """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return ranked.where(F.col(rank) <= limit)
-
-
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: Literal["left", "inner"] = "left",
-    *,
-    salt_by: Sequence[str],
-) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` with one row per key.
-
-    If either side is within Spark's broadcast limit, no task can get much and this is a plain
-    join. Otherwise one pass over the keys finds the hot ones. Their rows are dealt over all
-    partitions by the columns ``salt_by``, and only their rows of the table are repeated.
-    """
-    spark = rows.sparkSession
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= limit or estimated_bytes(rows) <= limit:
-        return rows.join(table, list(on), how)
-
-    salts = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * SALTS_PER_TASK, MAX_SALTS)
-    key = f"xxhash64({', '.join(f'string({name})' for name in on)})"
-    # Holds every key with more than one salt's share of the rows, and at most `salts` keys.
-    frequent = rows.selectExpr(f"{key} AS key").freqItems(["key"], 1 / salts).first()[0]
-    is_hot = F.expr(f"{key} IN ({', '.join(map(str, frequent or [0]))})")
-    shares = F.when(is_hot, salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), shares))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

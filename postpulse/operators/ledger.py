@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions.payloads import answered, parse_json
-from postpulse.operators.keys import first_per_key, lookup_join
+from postpulse.operators.joins import lookup_join
+from postpulse.operators.keys import first_per_key
 from postpulse.operators.ordering import next_id, number_rows
 
 PENDING = 0
@@ -61,6 +62,6 @@ def downloaded_datasets(ledger: DataFrame, fetches: DataFrame, status: int) -> D
 def change_status(ledger: DataFrame, datasets: DataFrame, old: int, new: int) -> DataFrame:
     """The ledger with the entries of the distinct ``datasets`` moved from ``old`` to ``new``."""
     named = datasets.select(*DATASET, F.lit(True).alias("named"))
-    marked = lookup_join(ledger, named, DATASET, salt_by=["ledger_id"])
+    marked = lookup_join(ledger, named, DATASET)
     status = F.when(F.col("named") & (F.col("status") == old), new).otherwise(F.col("status"))
     return marked.withColumn("status", status).select(*ledger.columns)

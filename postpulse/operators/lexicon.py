@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant, hashed_lookup
 from postpulse.functions.text import clean_tokens
-from postpulse.operators.keys import lookup_join
+from postpulse.operators.joins import lookup_join
 from postpulse.operators.partitions import spread
+from postpulse.sources.scratch import pin_as_table
 
 # Endings of regular English plurals, each with the ending of its singular.
 PLURAL_ENDINGS = {
@@ -66,15 +67,16 @@ def lemma_forms(lexicon: DataFrame) -> DataFrame:
 class WordTable:
     """Looks up the elements of token arrays in a table of distinct words and their values.
 
-    A table of up to ``max_inline`` words travels with the plan, which needs no shuffle and works
-    on streams. A larger one is joined to the exploded tokens.
+    A table of up to ``max_inline`` words is held in ``inline`` and travels with the plan, which
+    needs no shuffle and works on streams. For a larger one ``inline`` is None, and the table is
+    joined to the exploded tokens.
     """
 
     def __init__(self, words_and_values: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> None:
         self._table = words_and_values.toDF("_token", "_value")
         head = self._table.limit(max_inline + 1).toArrow().to_pydict()
         fits = len(head["_token"]) <= max_inline
-        self._lookup = hashed_lookup(dict(zip(head["_token"], head["_value"]))) if fits else None
+        self.inline = dict(zip(head["_token"], head["_value"])) if fits else None
 
     @classmethod
     def of_words(cls, words: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordTable:
@@ -83,30 +85,34 @@ class WordTable:
 
     def replace(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
         """Set ``into`` to the array ``tokens`` with each listed word replaced by its value."""
-        if self._lookup is None:
+        if self.inline is None:
             return self._join(rows, tokens, into, lambda word, value: F.coalesce(value, word))
         replaced = F.transform(tokens, lambda token: F.coalesce(self._lookup(token), token))
         return rows.withColumn(into, replaced)
 
     def remove(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
         """Set ``into`` to the array ``tokens`` without the listed words."""
-        if self._lookup is None:
+        if self.inline is None:
             return self._join(rows, tokens, into, lambda word, value: F.when(value.isNull(), word))
         return rows.withColumn(into, F.filter(tokens, lambda token: self._lookup(token).isNull()))
 
+    @cached_property
+    def _lookup(self) -> Callable[[Column], Column]:
+        return hashed_lookup(self.inline)
+
     def _join(
         self, rows: DataFrame, tokens: str, into: str, choose: Callable[[Column, Column], Column]
     ) -> DataFrame:
-        keyed = rows.withColumn("_digest", F.sha2(F.to_json(tokens), 256))
+        keyed = pin_as_table(rows.withColumn("_digest", F.sha2(F.to_json(tokens), 256)))
         arrays = keyed.select("_digest", tokens).distinct()
         elements = arrays.select("_digest", F.posexplode(tokens).alias("_position", "_token"))
         chosen = F.struct("_position", choose(F.col("_token"), F.col("_value")).alias("token"))
         rebuilt = (
-            lookup_join(elements, self._table, ["_token"], salt_by=["_digest"])
+            lookup_join(elements, self._table, ["_token"])
             .groupBy("_digest")
             .agg(F.array_compact(F.sort_array(F.collect_list(chosen))["token"]).alias("_rebuilt"))
         )
-        joined = lookup_join(keyed, rebuilt, ["_digest"], salt_by=rows.columns)
+        joined = lookup_join(keyed, rebuilt, ["_digest"])
         return joined.withColumn(into, F.coalesce("_rebuilt", tokens)).drop("_digest", "_rebuilt")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant
-from postpulse.sources.scratch import pin
+from postpulse.sources.scratch import pin, pin_as_table
 
 BLOCK = "_block"
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -30,7 +30,7 @@ def number_rows(
     """
     blocks = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     in_block = F.monotonically_increasing_id() % ROWS_PER_PARTITION
-    blocks = pin(blocks.withColumns({BLOCK: F.spark_partition_id(), name: in_block}))
+    blocks = pin_as_table(blocks.withColumns({BLOCK: F.spark_partition_id(), name: in_block}))
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
     earlier_sizes = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
     starts = constant(list(accumulate(earlier_sizes, initial=first)), "array<bigint>")

@@ -10,10 +10,16 @@ FULL_TASK_BYTES = 32 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It starts from file sizes, and after a join it errs high."""
+    """The size that ``explain("cost")`` shows. It starts from file sizes, and errs high."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over the cores before costly per-row work.
 

@@ -19,7 +19,8 @@ from postpulse.functions.times import SECONDS_PER_DAY, seconds_between
 from postpulse.models.sentiment import Scorer
 from postpulse.operators.geocoding import in_states, on_grid
 from postpulse.operators.items import surplus_copies, with_text
-from postpulse.operators.keys import lookup_join, top_per_key
+from postpulse.operators.joins import lookup_join
+from postpulse.operators.keys import top_per_key
 from postpulse.sources.warehouse import Warehouse
 
 # The account ages, in days, at which a new age group starts.
@@ -99,7 +100,7 @@ def shared_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = Scorer.load(warehouse).score(with_text(archive))
     is_shared = F.col("shared").isNotNull()
     return (
-        lookup_join(scored, shared_ids, ["tweet_id"], salt_by=["archive_id"])
+        lookup_join(scored, shared_ids, ["tweet_id"])
         .groupBy("subject")
         .agg(
             F.count_if(~is_shared).alias("own_posts"),

@@ -10,7 +10,8 @@ from postpulse.functions.text import mentioned_handles
 from postpulse.functions.times import epoch_seconds, seconds_between
 from postpulse.operators.graphs import connected_components, page_rank
 from postpulse.operators.items import DOWNLOAD_ORDER, downloaded_items
-from postpulse.operators.keys import last_per_key, lookup_join
+from postpulse.operators.joins import lookup_join
+from postpulse.operators.keys import last_per_key
 from postpulse.operators.ordering import OrderedRows
 from postpulse.sources.scratch import pin
 from postpulse.sources.tables import Table
@@ -132,8 +133,8 @@ def mention_influence(
 def mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of handles connected by mentions. A small one only talks among itself."""
     links = mention_links(Warehouse(spark, data_dir).read("post_archive"))
-    members = pin(connected_components(links).withColumnRenamed("node", "handle"))
+    members = connected_components(links).withColumnRenamed("node", "handle")
     groups = members.groupBy("component").agg(
         F.min("handle").alias("group_handle"), F.count("*").alias("group_size")
     )
-    return lookup_join(members, groups, ["component"], salt_by=["handle"]).drop("component")
+    return lookup_join(members, groups, ["component"]).drop("component")

@@ -5,25 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import join_tokens, mask_text
+from postpulse.functions.text import clean_tokens, join_tokens, mask_text
 from postpulse.models.sentiment import CURRENT, Scorer
 from postpulse.operators.items import ITEM, distinct_items, with_text
 from postpulse.operators.lexicon import Lexicon, each_token, lemma_forms, with_clean_tokens
-from postpulse.operators.partitions import spread
 from postpulse.sources.warehouse import Warehouse
 
 
+def _item_tokens(warehouse: Warehouse) -> DataFrame:
+    """The position and clean ``tokens`` of each scraped item, once."""
+    items = distinct_items(warehouse.read("scraped_posts"), "tweet")
+    return items.select(*ITEM, clean_tokens(F.col("tweet")).alias("tokens"))
+
+
 def mask_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraped text in lower case, with markers for its links, emoticons and mentions."""
     items = distinct_items(Warehouse(spark, data_dir).read("scraped_posts"), "tweet")
-    return spread(items).select(*ITEM, mask_text(F.col("tweet")).alias("masked_text"))
+    return items.select(*ITEM, mask_text(F.col("tweet")).alias("masked_text"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the ``clean_corpus``: each scraped text as the lemmas that a model reads."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    items = distinct_items(warehouse.read("scraped_posts"), "tweet")
-    normalized = Lexicon(warehouse.read("lexicon")).normalize(items)
+    normalized = Lexicon(warehouse.read("lexicon")).lemmatize(_item_tokens(warehouse))
     clean_text = join_tokens(F.col("tokens")).alias("clean_text")
     corpus = normalized.select(*ITEM, clean_text, F.array_size("tokens").alias("token_count"))
     return warehouse.save("clean_corpus", corpus)
@@ -32,9 +36,8 @@ def normalize_text(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def lemma_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store ``lemmas``: every word form in the scraped texts, its lemma and how often it occurs."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    items = with_clean_tokens(distinct_items(warehouse.read("scraped_posts"), "tweet"))
     lemmas = (
-        each_token(items, "tokens", "token")
+        each_token(_item_tokens(warehouse), "tokens", "token")
         .groupBy("token")
         .agg(F.count("*").alias("occurrences"))
         .join(lemma_forms(warehouse.read("lexicon")), "token", "left")
@@ -55,9 +58,8 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, data_dir: str, model_name: str = CURRENT) -> DataFrame:
     """The features that a model sees in each archived post: one row per post and known term."""
     warehouse = Warehouse(spark, data_dir)
-    scorer = Scorer.load(warehouse, model_name)
-    posts = scorer.lexicon.normalize(with_text(warehouse.read("post_archive")))
-    return posts.select("archive_id", F.inline(scorer.model.vocabulary.weights(F.col("tokens"))))
+    weighed = Scorer.load(warehouse, model_name).weigh(with_text(warehouse.read("post_archive")))
+    return weighed.select("archive_id", F.inline_outer("weights")).where("term IS NOT NULL")
 
 
 def score_archive(

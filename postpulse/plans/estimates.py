@@ -9,7 +9,8 @@ from postpulse.functions.measures import post_date
 from postpulse.models.sentiment import Scorer
 from postpulse.operators.geocoding import build_gazetteer, geocode, in_states
 from postpulse.operators.items import flatten_items, with_text
-from postpulse.operators.keys import lookup_join, top_per_key
+from postpulse.operators.joins import lookup_join
+from postpulse.operators.keys import top_per_key
 from postpulse.operators.lexicon import each_token, lemma_forms, with_clean_tokens
 from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
@@ -85,7 +86,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, one_in: int = 200)
     )
     totals = counts.groupBy("subject").agg(F.sum("count").alias("total_tokens"))
     frequent = F.col("occurrences") * one_in >= F.col("total_tokens")
-    return lookup_join(lemmas, totals, ["subject"], salt_by=["token"]).where(frequent)
+    return lookup_join(lemmas, totals, ["subject"]).where(frequent)
 
 
 def sampled_state_sentiment(

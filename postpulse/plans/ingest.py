@@ -23,9 +23,11 @@ from postpulse.operators.items import (
     is_acceptable,
     items_of,
     new_posts,
+    prefilter_items,
     rejected_items,
+    sightings_in,
 )
-from postpulse.operators.keys import lookup_join
+from postpulse.operators.joins import lookup_join
 from postpulse.operators.ledger import (
     DATASET,
     DONE,
@@ -60,6 +62,9 @@ class IncrementalLoad:
     stopped anywhere simply be run again: posts are published before they are archived, since an
     archived post no longer counts as new, and datasets are marked done last. Each post is thus
     archived exactly once and published at least once. Run one load at a time.
+
+    Which items are new, their ids and their places are all worked out on a few narrow columns.
+    Whole items are shuffled once and written once.
     """
 
     def __init__(
@@ -90,16 +95,17 @@ class IncrementalLoad:
 
         fetches = self.warehouse.read("dataset_fetches")
         datasets = pin_as_table(downloaded_datasets(self.ledger.read(), fetches, PENDING))
-        if datasets.isEmpty():
+        dataset_count = datasets.count()
+        if not dataset_count:
             return
-        items = items_of(self.warehouse.read("scraped_posts"), datasets)
+        items = prefilter_items(self.warehouse.read("scraped_posts"), datasets, dataset_count)
 
-        self.rejects.append(rejected_items(items).join(self.rejects.read(), ITEM, "anti"))
+        rejected = rejected_items(items_of(items.where(~is_acceptable()), datasets))
+        self.rejects.append(rejected.join(self.rejects.read(), ITEM, "anti"))
         yield "quarantined"
-        posts = self._new_archive_rows(items)
-        self.topics.publish(encode_posts(in_states(posts, self.settings.states), "archive_id"))
-        yield "published"
-        self.archive.append(posts)
+        with self.archive.appending(self._new_archive_rows(items, datasets)) as posts:
+            self.topics.publish(encode_posts(in_states(posts, self.settings.states), "archive_id"))
+            yield "published"
         yield "archived"
         self.ledger.replace(change_status(self.ledger.read(), datasets, PENDING, DONE))
         yield "marked done"
@@ -110,19 +116,21 @@ class IncrementalLoad:
         self.ledger.append(entries)
         return entries
 
-    def _new_archive_rows(self, items: DataFrame) -> DataFrame:
+    def _new_archive_rows(self, items: DataFrame, datasets: DataFrame) -> DataFrame:
         archive = self.archive.read()
-        posts = new_posts(flatten_items(items.where(is_acceptable())), archive)
-        located = geocode(posts, build_gazetteer(self.warehouse.read("geocoder_responses")))
-        numbered = number_rows(
-            located, ["subject", *READING_ORDER], "archive_id", next_id(archive, "archive_id")
-        )
+        sightings = pin_as_table(sightings_in(items, datasets).where("accepted"))
+        firsts = new_posts(sightings, archive).drop("tweet_id", "accepted")
+        first_id = next_id(archive, "archive_id")
+        numbered = number_rows(firsts, ["subject", *READING_ORDER], "archive_id", first_id)
+        gazetteer = build_gazetteer(self.warehouse.read("geocoder_responses"))
+        located = geocode(numbered, gazetteer).select(*ITEM, "archive_id", *schemas.PLACE.names)
+        posts = flatten_items(items).dropDuplicates(ITEM).join(located, ITEM)
         times = {
             name: archive_time(F.col(name), self.settings.zone, self.settings.apply_offset)
             for name in ("created_at", "user_join_date")
         }
         sources = {name: f"source_{name}" for name in ITEM}
-        return numbered.withColumns({**times, "status": F.lit(0)}).withColumnsRenamed(sources)
+        return posts.withColumns({**times, "status": F.lit(0)}).withColumnsRenamed(sources)
 
 
 def published_posts(topics: Topics) -> DataFrame:
@@ -153,7 +161,7 @@ def discover_datasets(spark: SparkSession, data_dir: str, out_dir: str | None =
     load = IncrementalLoad(Warehouse(spark, data_dir, out_dir))
     entries = load.register(load.warehouse.read("run_listings"))
     firsts = entries.groupBy("subject").agg(F.min("ledger_id").alias("first_id"))
-    return lookup_join(entries, firsts, ["subject"], salt_by=["ledger_id"]).selectExpr(
+    return lookup_join(entries, firsts, ["subject"]).selectExpr(
         *DATASET, "ledger_id - first_id + 1 AS load_order", "status"
     )
 
@@ -253,14 +261,12 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     registered = ledger.unionByName(new_entries(warehouse.read("run_listings"), ledger))
     fetches = warehouse.read("dataset_fetches")
     datasets = pin_as_table(downloaded_datasets(registered, fetches, PENDING))
-    items = items_of(warehouse.read("scraped_posts"), datasets)
-    items = flatten_items(items.withColumn("accepted", is_acceptable()))
-    items = items.select(*POST, *ITEM, "ledger_id", "accepted", "user_location")
-    items = pin_as_table(items.distinct())
+    items = prefilter_items(warehouse.read("scraped_posts"), datasets, datasets.count())
+    sightings = pin_as_table(sightings_in(items, datasets).distinct())
 
     known = archived_posts(archive).withColumn("known", F.lit(True))
     read = (
-        lookup_join(items, known, POST, salt_by=ITEM)
+        lookup_join(sightings, known, POST)
         .groupBy(*DATASET)
         .agg(
             F.count("*").alias("items"),
@@ -268,9 +274,9 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("accepted") & F.col("known")).alias("known"),
         )
     )
-    gazetteer = build_gazetteer(warehouse.read("geocoder_responses"))
+    firsts = pin_as_table(new_posts(sightings.where("accepted"), archive))
     kept = (
-        resolve_state(geocode(new_posts(items.where("accepted"), archive), gazetteer))
+        resolve_state(geocode(firsts, build_gazetteer(warehouse.read("geocoder_responses"))))
         .groupBy(*DATASET)
         .agg(
             F.count("*").alias("archived"),

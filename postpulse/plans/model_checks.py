@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +13,32 @@ from postpulse.models.sentiment import CURRENT, PREVIOUS, Scorer, SentimentModel
 from postpulse.models.training import labelled_examples
 from postpulse.operators.geocoding import in_states
 from postpulse.operators.items import with_text
-from postpulse.operators.lexicon import Lexicon, WordTable
+from postpulse.operators.lexicon import Lexicon, WordTable, with_clean_tokens
 from postpulse.sources.warehouse import Warehouse
 
 
+def _score_with_each(
+    warehouse: Warehouse, posts: DataFrame, model_names: Mapping[str, str]
+) -> DataFrame:
+    """Add a sentiment column per entry of ``model_names``. Each text is cleaned only once."""
+    lexicon, stored = Lexicon(warehouse.read("lexicon")), warehouse.read("sentiment_models")
+    posts = with_clean_tokens(posts)
+    for column, name in model_names.items():
+        posts = Scorer(lexicon, SentimentModel.load(stored, name)).score_tokens(posts, column)
+    return posts
+
+
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts and quality measures of each stored model on the labelled posts."""
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.read("sentiment_models")
     names = stored.select("model_name").toArrow().column(0).to_pylist()
     examples = labelled_examples(warehouse.read("labeled_posts"))
-    examples = Lexicon(warehouse.read("lexicon")).normalize(examples)
-    sentiments = [SentimentModel.load(stored, name).sentiment(F.col("tokens")) for name in names]
-    by_model = F.map_from_arrays(constant(names, "array<string>"), F.array(sentiments))
+    columns = {f"sentiment_{number}": name for number, name in enumerate(names)}
+    by_model = F.map_from_arrays(constant(names, "array<string>"), F.array(*columns))
     counts = (
-        examples.select("label", F.explode(by_model).alias("model_name", "prediction"))
+        _score_with_each(warehouse, examples, columns)
+        .select("label", F.explode(by_model).alias("model_name", "prediction"))
         .groupBy("model_name")
         .agg(
             F.expr("count_if(prediction = 1 AND label = 1) AS true_positives"),
@@ -87,15 +100,9 @@ def compare_model_scores(
 ) -> DataFrame:
     """How far a change of model alone moves each subject's result in each state."""
     warehouse = Warehouse(spark, data_dir)
-    stored = warehouse.read("sentiment_models")
     posts = in_states(with_text(warehouse.read("post_archive")))
-    posts = Lexicon(warehouse.read("lexicon")).normalize(posts)
-    sentiments = {
-        column: SentimentModel.load(stored, name).sentiment(F.col("tokens"))
-        for column, name in (("old", previous), ("new", current))
-    }
     return (
-        posts.withColumns(sentiments)
+        _score_with_each(warehouse, posts, {"old": previous, "new": current})
         .groupBy("subject", "state")
         .agg(
             F.count("*").alias("posts"),

@@ -12,7 +12,7 @@ from postpulse.functions.text import empty_as_null
 from postpulse.operators.geocoding import build_gazetteer, geocode, in_states, on_grid
 from postpulse.operators.graphs import connected_components
 from postpulse.operators.items import ITEM, distinct_items, flatten_items
-from postpulse.operators.keys import lookup_join
+from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
 
@@ -50,7 +50,7 @@ def locations_to_geocode(
     reason = F.when(F.col("answered").isNull(), "unseen").when(~F.col("answered"), "failed")
     items = flatten_items(warehouse.read("scraped_posts")).where("user_location IS NOT NULL")
     waiting = (
-        lookup_join(items, requests, ["user_location"], salt_by=ITEM)
+        lookup_join(items, requests, ["user_location"])
         .select(*ITEM, "user_location", "user_id", reason.alias("reason"))
         .where("reason IS NOT NULL")
         .distinct()
@@ -123,4 +123,4 @@ def location_hotspots(
         F.count("*").alias("hotspot_cells"),
         F.sum("posts").alias("hotspot_posts"),
     )
-    return lookup_join(members, hotspots, ["component"], salt_by=["node"]).drop("component", "node")
+    return lookup_join(members, hotspots, ["component"]).drop("component", "node")

@@ -14,7 +14,8 @@ from postpulse.operators.items import (
     is_acceptable,
     rejected_items,
 )
-from postpulse.operators.keys import first_per_key, lookup_join
+from postpulse.operators.joins import lookup_join
+from postpulse.operators.keys import first_per_key
 from postpulse.operators.ledger import DATASET, first_registrations
 from postpulse.sources.warehouse import Warehouse
 
@@ -39,7 +40,7 @@ def dedup_scraped_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = flatten_items(warehouse.read("scraped_posts").where(is_acceptable()))
     sightings = sightings.select(*POST, *ITEM, "tweet", "likes")
     registrations = first_registrations(warehouse.read("dataset_ledger"))
-    ordered = lookup_join(sightings, registrations, DATASET, salt_by=ITEM)
+    ordered = lookup_join(sightings, registrations, DATASET)
     ordered = ordered.withColumn("unregistered", F.col("ledger_id").isNull())
     firsts = first_per_key(ordered, POST, ["unregistered", "ledger_id", *ITEM])
     counts = (

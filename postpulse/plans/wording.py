@@ -27,12 +27,8 @@ def _scored_words(warehouse: Warehouse) -> DataFrame:
     """``subject``, ``sentiment`` and the distinct content ``words`` of each archived text."""
     scorer = Scorer.load(warehouse)
     posts = with_clean_tokens(with_text(warehouse.read("post_archive")))
-    posts = scorer.lexicon.lemmatize(scorer.lexicon.with_content(posts))
-    return posts.select(
-        "subject",
-        scorer.model.sentiment(F.col("tokens")).alias("sentiment"),
-        plain_words(F.col("content")).alias("words"),
-    )
+    posts = scorer.score_tokens(scorer.lexicon.with_content(posts))
+    return posts.select("subject", "sentiment", plain_words(F.col("content")).alias("words"))
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +95,14 @@ class Table:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. A named ``batch`` is added only once, however often it is replayed."""
         if batch is None or not self.has_batch(batch):
-            self._write(rows, f"{APPENDS}{self._version():06d}/batch={batch or uuid.uuid4()}")
+            self._write(rows, self._batch_folder(batch))
+
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write ``rows`` and lend them, as stored, to a block. They are added if it succeeds."""
+        with self._drafted(rows) as draft:
+            yield self._scan(draft)
+            self._folder.move(draft, self._batch_folder())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -134,9 +142,17 @@ class Table:
         restored = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
         return restored.selectExpr(*self.schema.names)
 
+    def _batch_folder(self, batch: str | None = None) -> str:
+        return f"{APPENDS}{self._version():06d}/batch={batch or uuid.uuid4()}"
+
     def _write(self, rows: DataFrame, name: str) -> None:
+        with self._drafted(rows) as draft:
+            self._folder.move(draft, name)
+
+    @contextmanager
+    def _drafted(self, rows: DataFrame) -> Iterator[str]:
         columns = dict.fromkeys([*self.schema.names, *self.partition_by])
         writer = rows.selectExpr(*columns).write.partitionBy(*self.partition_by)
         with self._folder.draft() as draft:
-            writer.parquet(self._folder.path(draft))
-            self._folder.move(draft, name)
+            writer.parquet(self._folder.path(f"{draft}/rows"))
+            yield f"{draft}/rows"

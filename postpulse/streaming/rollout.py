@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse import schemas
 from postpulse.models.sentiment import CURRENT, PREVIOUS, Scorer, SentimentModel
 from postpulse.models.training import Trainer, TrainingSettings, labelled_examples
-from postpulse.operators.lexicon import Lexicon
+from postpulse.operators.lexicon import Lexicon, with_clean_tokens
 from postpulse.operators.messages import decode_posts, is_scorable
 from postpulse.plans.model_fitting import store_model
 from postpulse.schemas import INT, LONG, TEXT, record
@@ -101,12 +101,11 @@ def retrain_and_score_stream(
     stored = Scorer.load(warehouse, stored_model)
     examples = stored.lexicon.normalize(labelled_examples(warehouse.read("labeled_posts")))
     trainer = Trainer(pin(examples.select("tokens", "label")), TrainingSettings())
-    candidate = store_model(warehouse, trainer.fit(new_model))
+    candidate = Scorer(stored.lexicon, store_model(warehouse, trainer.fit(new_model)))
 
     def score_with_both(posts: DataFrame) -> DataFrame:
-        models = {"stored_sentiment": stored.model, "new_sentiment": candidate}
-        sentiments = {name: model.sentiment(F.col("tokens")) for name, model in models.items()}
-        return stored.lexicon.normalize(posts).withColumns(sentiments)
+        scored = stored.score_tokens(with_clean_tokens(posts), "stored_sentiment")
+        return candidate.score_tokens(scored, "new_sentiment")
 
     scores = warehouse.output("shadow_scores", SHADOW_SCORE)
     start_scoring_into_table(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
 from postpulse.functions.measures import positive_share, score_counts
+from postpulse.functions.text import clean_tokens
 from postpulse.models.sentiment import CURRENT, Scorer
 from postpulse.operators.messages import as_scores, decode_posts, encode_scores, is_scorable
 from postpulse.operators.partitions import spread
@@ -43,7 +44,8 @@ def print_batch(scores: DataFrame, batch: str, rows: int = CONSOLE_ROWS) -> None
 
 def score_messages(messages: DataFrame, scorer: Scorer) -> DataFrame:
     """Decode and score messages. Only those that cannot be scored keep their ``payload``."""
-    scored = scorer.score(decode_posts(spread(messages)))
+    posts = decode_posts(spread(messages)).withColumn("tokens", clean_tokens(F.col("tweet")))
+    scored = scorer.score_tokens(posts)
     scored = scored.withColumn("payload", F.when(~is_scorable(), F.col("payload")))
     return as_scores(scored, *schemas.REJECTED_MESSAGE.names)
 

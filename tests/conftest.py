@@ -45,6 +45,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_on_large_data(configure: Callable[[str, str], None]) -> None:
+    """Nothing counts as small enough to broadcast, and no shuffle partitions are merged."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of a few thousand rows."""

@@ -91,6 +91,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_share(rows: DataFrame, part: Column) -> float:
+    """The fraction of the rows that have the commonest value of ``part``."""
+    sizes = [size for _, size in rows.groupBy(part.alias("part")).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def scraped_item(dataset_id: str, item_pos: int, post_id: str, **fields: object) -> dict:
     """A scraped post about ``ada``, written in Austin at noon UTC, unless ``fields`` differ."""
     return {

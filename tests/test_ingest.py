@@ -87,6 +87,16 @@ def test_a_load_stores_first_sightings_and_a_second_adds_nothing(spark, data_dir
         assert tuples(published_posts(load.topics)) == MESSAGES
 
 
+@pytest.mark.usefixtures("as_on_large_data")
+@pytest.mark.parametrize("max_broadcast", [100, 0], ids=["broadcast datasets", "joined datasets"])
+def test_a_large_load_stores_the_same(spark, data_dir, monkeypatch, max_broadcast):
+    monkeypatch.setattr("postpulse.operators.items.MAX_NAMED_DATASETS", 0)
+    monkeypatch.setattr("postpulse.operators.items.MAX_BROADCAST_DATASETS", max_broadcast)
+    load = run(new_load(spark, data_dir))
+    assert stored(load) == LOADED
+    assert tuples(published_posts(load.topics)) == MESSAGES
+
+
 @pytest.mark.parametrize("writes", [1, 2, 3, 4])
 def test_a_load_stopped_after_any_write_recovers(spark, data_dir, writes):
     stopped = new_load(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Joins, numbering and running aggregates when one key holds much of the data."""
+"""Picking, numbering and running aggregates when one key holds much of the data."""
 
 import random
 from itertools import groupby
@@ -6,37 +6,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators.keys import first_per_key, last_per_key, lookup_join, top_per_key
+from postpulse.operators.keys import first_per_key, last_per_key, top_per_key
 from postpulse.operators.ordering import BLOCK, OrderedRows, next_id, number_rows
-from tests.support import final_plan, frame, tuples
+from tests.support import final_plan, frame, largest_share, tuples
 
-
-@pytest.fixture(autouse=True)
-def as_on_large_data(configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-
-
-def largest_share(rows, part):
-    sizes = [size for _, size in rows.groupBy(part.alias("part")).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_lookup_join_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
-    key = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN id % 500 ELSE 7 END AS key"
-    rows = spark.range(8000).selectExpr("id", key)
-    table = spark.range(400).selectExpr("int(id) AS key", "id * 2 AS value")
-    joined = lookup_join(rows, table, ["key"], how, salt_by=["id"])
-    assert tuples(joined) == tuples(rows.join(table, "key", how))
-    assert largest_share(joined, F.spark_partition_id()) < 0.3
-
-
-def test_lookup_join_broadcasts_a_table_that_is_small(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
-    rows = spark.range(8000).selectExpr("id AS post", "id % 3 AS id")
-    plan = final_plan(lookup_join(rows, spark.range(3), ["id"], salt_by=["post"]))
-    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+pytestmark = pytest.mark.usefixtures("as_on_large_data")
 
 
 def test_first_and_last_keep_whole_rows_with_their_nulls(spark):

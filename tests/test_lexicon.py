@@ -3,6 +3,7 @@
 import pytest
 
 from postpulse import schemas
+from postpulse.models.sentiment import Scorer, SentimentModel
 from postpulse.operators.lexicon import MAX_INLINE_WORDS, Lexicon, with_clean_tokens
 from postpulse.sources.warehouse import Warehouse
 from tests.odd_tables import LEXICON
@@ -53,3 +54,15 @@ def test_both_ways_agree_on_a_corpus(spark, sample_dir):
     archive = warehouse.read("post_archive").select("archive_id", "tweet")
     inline, joined = (Lexicon(warehouse.read("lexicon"), limit) for limit in (MAX_INLINE_WORDS, 1))
     assert tuples(inline.normalize(archive)) == tuples(joined.normalize(archive))
+
+
+def test_a_scorer_applies_the_lemmas_exactly_once(spark, odd_dir, lexicon):
+    warehouse = Warehouse(spark, odd_dir)
+    model = SentimentModel.load(warehouse.read("sentiment_models"))
+    archive = warehouse.read("post_archive").select("archive_id", "tweet")
+    normalized, scorer = lexicon.normalize(archive), Scorer(lexicon, model)
+    expected = normalized.withColumns(
+        {"margin": model.margin("tokens"), "weights": model.vocabulary.weights("tokens")}
+    )
+    for actual, column in ((scorer.score(archive), "margin"), (scorer.weigh(archive), "weights")):
+        assert tuples(actual, "archive_id", column) == tuples(expected, "archive_id", column)

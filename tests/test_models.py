@@ -5,7 +5,6 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from postpulse.duckdb_sql import statement
 from postpulse.models.sentiment import Scorer, SentimentModel, probability_of
 from postpulse.models.training import Trainer, TrainingSettings, labelled_examples, mark_held_out
 from postpulse.operators.messages import decode_posts, is_scorable

@@ -59,7 +59,7 @@ def test_locations_match_exactly_and_null_never(spark):
     places = build_gazetteer(frame(spark, schemas.GEOCODER_RESPONSE, GEOCODER_RESPONSES))
     locations = ["Austin", "Austin ", "", None]
     posts = frame(spark, "post int, user_location string", enumerate(locations))
-    located = geocode(posts, places, salt_by=["post"])
+    located = geocode(posts, places)
     assert tuples(located, "post", "state_2") == [(0, "Texas"), (1, None), (2, "Utah"), (3, None)]
 
 

@@ -6,10 +6,10 @@ import pytest
 
 from postpulse.catalog import jobs
 from postpulse.models.sentiment import Scorer
-from postpulse.operators.items import archived_posts
+from postpulse.operators.items import archived_posts, prefilter_items
 from postpulse.operators.partitions import spread
 from postpulse.sources.warehouse import Warehouse
-from tests.support import final_plan
+from tests.support import final_plan, frame
 
 TEXT_REPORTS = ["mask_post_text", "remove_stop_words", "copied_text_campaigns", "vocabulary_drift"]
 TEXT_REPORTS += ["distinctive_state_terms"]
@@ -59,6 +59,12 @@ def test_known_posts_are_found_from_the_archives_keys_alone(spark, odd_dir):
     assert "ReadSchema: struct<subject:string,tweet_id:string>" in plan
 
 
+def test_a_small_load_names_its_datasets_to_the_scan(spark, odd_dir):
+    datasets = frame(spark, "dataset_id string", [("d1",), ("d2",)])
+    items = prefilter_items(Warehouse(spark, odd_dir).read("scraped_posts"), datasets, 2)
+    assert "PushedFilters: [In(dataset_id, [d1,d2])]" in plan_of(items)
+
+
 def test_geocoding_reads_only_the_authors_location(spark, odd_dir):
     plan = plan_of(jobs()["geocode_posts"](spark, odd_dir))
     assert "struct<dataset_id:string,item_pos:bigint,author:struct<location:string>>" in plan

@@ -61,6 +61,14 @@ def test_a_failed_write_leaves_no_trace(table, pairs, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["snapshot-000001"]
 
 
+def test_rows_lent_to_a_block_are_added_only_if_it_succeeds(table, pairs):
+    with pytest.raises(InterruptedError), table.appending(pairs(("a", 1))):
+        raise InterruptedError
+    with table.appending(pairs(("b", 2))) as lent:
+        assert tuples(lent) == [("b", 2)] and tuples(table.read()) == []
+    assert tuples(table.read()) == [("b", 2)]
+
+
 def test_upsert_treats_null_keys_as_equal(table, pairs):
     table.upsert(pairs((None, 1), ("a", 2)), ["name"])
     table.upsert(pairs((None, None), ("b", 3)), ["name"])
