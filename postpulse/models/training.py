@@ -19,6 +19,8 @@ from postpulse.sources.scratch import new_location, pin
 
 MIN_DOCUMENTS = 2
 HELD_OUT_ONE_IN = 5
+# Every tree level is a job, in which a task with fewer examples mostly exchanges histograms.
+MIN_EXAMPLES_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,8 @@ class Trainer:
 
     def __init__(self, examples: DataFrame, settings: TrainingSettings) -> None:
         self.settings = settings
-        known = _commonest_terms(examples, settings.max_terms)
+        total, positive_rate = examples.agg(F.count("*"), F.avg("label")).first()
+        known = _commonest_terms(examples, total, positive_rate, settings.max_terms)
         if not known.num_rows:
             raise ValueError(f"no term occurs in {MIN_DOCUMENTS} or more training examples")
         entries = as_structs(known.select(["term", "idf"]))
@@ -79,7 +82,8 @@ class Trainer:
         ranked = known.sort_by([("relevance", "descending"), ("term", "ascending")])
         self._feature_terms = ranked["term"][: settings.max_features].to_pylist()
         features = array_to_vector(self.vocabulary.features(F.col("tokens"), self._feature_terms))
-        self._rows = pin(examples.select("label", features.alias("features")))
+        rows = pin(examples.select("label", features.alias("features")))
+        self._rows = rows.coalesce(total // MIN_EXAMPLES_PER_TASK + 1)
 
     def fit(self, name: str, **overrides: float) -> SentimentModel:
         """Fit boosted trees. ``overrides`` replace tree settings, to compare several."""
@@ -120,9 +124,8 @@ def first_trees(model: SentimentModel, trees: int) -> SentimentModel:
     return replace(model, nodes=model.nodes.filter(pc.less(model.nodes.field("tree"), trees)))
 
 
-def _commonest_terms(examples: DataFrame, limit: int) -> pa.Table:
+def _commonest_terms(examples: DataFrame, total: int, positive_rate: float, limit: int) -> pa.Table:
     """``term``, ``idf`` and ``relevance``: chi-squared with the label, up to a shared factor."""
-    total, positive_rate = examples.agg(F.count("*"), F.avg("label")).first()
     terms = term_statistics(examples, total, F.sum("label").alias("positives"))
     documents = F.col("documents").cast("double")
     surplus = F.col("positives") - documents * F.lit(positive_rate)

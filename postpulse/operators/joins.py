@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.partitions import fits_broadcast
+from postpulse.session import SHUFFLE_PARTITIONS
 
 SAMPLED_FRACTION = 0.01
+# A key sampled less often than this is not hot, however few rows there are.
+MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 10_000
 
 
@@ -49,11 +52,12 @@ def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
 
 def _hot_key_test(rows: DataFrame, on: Sequence[str]) -> Column | None:
     """Whether a row's key, null or not, would fill half a shuffle partition; None if none would."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     one_in = min(2 * partitions, MAX_HOT_KEYS)
     # As text, a key hashes the same on both sides even if their integer types differ.
     key_hash = f"xxhash64({', '.join(f'string({name})' for name in on)})"
     counts = rows.sample(SAMPLED_FRACTION, seed=0).groupBy(F.expr(key_hash)).count()
-    total = counts.agg(F.sum("count")).scalar()
-    hot = [str(key) for key, _ in counts.where(F.col("count") * one_in > total).collect()]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    share = counts.agg(F.sum("count") / one_in).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(share, F.lit(MIN_SAMPLED_ROWS)))
+    hashes = ", ".join(str(key) for key, _ in hot.collect())
+    return F.expr(f"{key_hash} IN ({hashes})") if hashes else None

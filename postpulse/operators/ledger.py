@@ -10,6 +10,7 @@ from postpulse.functions.payloads import answered, parse_json
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.keys import first_per_key
 from postpulse.operators.ordering import next_id, number_rows
+from postpulse.sources.scratch import Pin, pin_as_table
 
 PENDING = 0
 DONE = 1
@@ -32,14 +33,19 @@ def listed_datasets(listings: DataFrame) -> DataFrame:
     return first_per_key(named, DATASET, ["listing_id", "run_pos"])
 
 
-def new_entries(listings: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Pending entries for the listed datasets that the ledger lacks under any status.
+def unseen_datasets(listings: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``listed_datasets`` that their subject's ledger lacks under any status."""
+    return listed_datasets(listings).join(ledger.select(*DATASET).distinct(), DATASET, "anti")
+
+
+def new_entries(listings: DataFrame, ledger: DataFrame, keep: Pin = pin_as_table) -> DataFrame:
+    """Pending entries for the ``unseen_datasets``.
 
     Their ids follow the ledger's. Within a subject they are consecutive, by first appearance.
     """
-    unseen = listed_datasets(listings).join(ledger.select(*DATASET).distinct(), DATASET, "anti")
+    unseen = unseen_datasets(listings, ledger)
     order = ["subject", "listing_id", "run_pos"]
-    entries = number_rows(unseen, order, "ledger_id", first=next_id(ledger, "ledger_id"))
+    entries = number_rows(unseen, order, "ledger_id", next_id(ledger, "ledger_id"), keep)
     return entries.withColumn("status", F.lit(PENDING)).select(*schemas.LEDGER_ENTRY.names)
 
 

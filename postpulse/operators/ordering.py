@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant
-from postpulse.sources.scratch import pin, pin_as_table
+from postpulse.sources.scratch import Pin, pin, pin_as_table
 
 BLOCK = "_block"
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -22,15 +22,19 @@ ROWS_PER_PARTITION = 1 << 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    first: int = 1,
+    keep: Pin = pin_as_table,
 ) -> DataFrame:
     """Number the rows from ``first`` without gaps. ``order`` must leave no ties.
 
-    The result is pinned, so the numbers hold for every later use.
+    The result is pinned by ``keep``, so the numbers hold for every later use.
     """
     blocks = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     in_block = F.monotonically_increasing_id() % ROWS_PER_PARTITION
-    blocks = pin_as_table(blocks.withColumns({BLOCK: F.spark_partition_id(), name: in_block}))
+    blocks = keep(blocks.withColumns({BLOCK: F.spark_partition_id(), name: in_block}))
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
     earlier_sizes = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
     starts = constant(list(accumulate(earlier_sizes, initial=first)), "array<bigint>")

@@ -20,13 +20,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
     """Deal a small input over the cores before costly per-row work.
 
     A small file is read by one task, however long its rows then take. An input with enough bytes
     or files to keep every core busy is left where it is, so this never shuffles much.
     """
-    tasks = _tasks_if_small(rows)
+    tasks = _tasks_if_small(rows, min_task_bytes)
     return rows.repartition(tasks) if tasks and tasks > max(len(rows.inputFiles()), 1) else rows
 
 
@@ -35,7 +35,7 @@ def cluster_for_folders(rows: DataFrame, *columns: str) -> DataFrame:
 
     Rebalancing would leave all the folders of a small table to one task, one after another.
     """
-    tasks = _tasks_if_small(rows)
+    tasks = _tasks_if_small(rows, MIN_TASK_BYTES)
     return rows.repartition(tasks, *columns) if tasks else rows.hint("rebalance", *columns)
 
 
@@ -48,9 +48,9 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def _tasks_if_small(rows: DataFrame) -> int | None:
+def _tasks_if_small(rows: DataFrame, min_task_bytes: int) -> int | None:
     if rows.isStreaming:
         return None
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    return min(cores, size // MIN_TASK_BYTES + 1) if size < cores * FULL_TASK_BYTES else None
+    return min(cores, size // min_task_bytes + 1) if size < cores * FULL_TASK_BYTES else None

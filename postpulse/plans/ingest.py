@@ -39,7 +39,7 @@ from postpulse.operators.ledger import (
 )
 from postpulse.operators.messages import decode_posts, encode_posts
 from postpulse.operators.ordering import next_id, number_rows
-from postpulse.sources.scratch import pin_as_table
+from postpulse.sources.scratch import Pin, pin_as_table, temporary_tables
 from postpulse.sources.topics import Topics
 from postpulse.sources.warehouse import POST_TOPICS, Warehouse
 
@@ -89,12 +89,21 @@ class IncrementalLoad:
         """Run the load one write at a time, yielding the name of each once it is stored."""
         self.ledger.create()
         self.archive.create()
-        if listings is not None:
-            self.register(listings)
-            yield "registered"
+        with temporary_tables(self.warehouse.spark) as keep:
+            if listings is not None:
+                self.register(listings, keep)
+                yield "registered"
+            yield from self._load_pending(keep)
 
+    def register(self, listings: DataFrame, keep: Pin = pin_as_table) -> DataFrame:
+        """Add the listed datasets that the ledger lacks as pending, and return their entries."""
+        entries = new_entries(listings, self.ledger.read(), keep)
+        self.ledger.append(entries)
+        return entries
+
+    def _load_pending(self, keep: Pin) -> Iterator[str]:
         fetches = self.warehouse.read("dataset_fetches")
-        datasets = pin_as_table(downloaded_datasets(self.ledger.read(), fetches, PENDING))
+        datasets = keep(downloaded_datasets(self.ledger.read(), fetches, PENDING))
         dataset_count = datasets.count()
         if not dataset_count:
             return
@@ -103,25 +112,19 @@ class IncrementalLoad:
         rejected = rejected_items(items_of(items.where(~is_acceptable()), datasets))
         self.rejects.append(rejected.join(self.rejects.read(), ITEM, "anti"))
         yield "quarantined"
-        with self.archive.appending(self._new_archive_rows(items, datasets)) as posts:
+        with self.archive.appending(self._new_archive_rows(items, datasets, keep)) as posts:
             self.topics.publish(encode_posts(in_states(posts, self.settings.states), "archive_id"))
             yield "published"
         yield "archived"
         self.ledger.replace(change_status(self.ledger.read(), datasets, PENDING, DONE))
         yield "marked done"
 
-    def register(self, listings: DataFrame) -> DataFrame:
-        """Add the listed datasets that the ledger lacks as pending, and return their entries."""
-        entries = new_entries(listings, self.ledger.read())
-        self.ledger.append(entries)
-        return entries
-
-    def _new_archive_rows(self, items: DataFrame, datasets: DataFrame) -> DataFrame:
+    def _new_archive_rows(self, items: DataFrame, datasets: DataFrame, keep: Pin) -> DataFrame:
         archive = self.archive.read()
-        sightings = pin_as_table(sightings_in(items, datasets).where("accepted"))
+        sightings = keep(sightings_in(items, datasets).where("accepted"))
         firsts = new_posts(sightings, archive).drop("tweet_id", "accepted")
         first_id = next_id(archive, "archive_id")
-        numbered = number_rows(firsts, ["subject", *READING_ORDER], "archive_id", first_id)
+        numbered = number_rows(firsts, ["subject", *READING_ORDER], "archive_id", first_id, keep)
         gazetteer = build_gazetteer(self.warehouse.read("geocoder_responses"))
         located = geocode(numbered, gazetteer).select(*ITEM, "archive_id", *schemas.PLACE.names)
         posts = flatten_items(items).dropDuplicates(ITEM).join(located, ITEM)

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step another shuffle.
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream checkpoints DataFrames in every batch; let Spark remove those no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -24,7 +27,10 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("postpulse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_process(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.session import is_single_process
+from postpulse.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Pin = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-process session gets a default."""
@@ -39,6 +44,17 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def pin_as_table(rows: DataFrame) -> DataFrame:
     """Like ``pin``, but as Parquet: later plans know its real size and read only what they use."""
-    location = new_location(rows.sparkSession, "rows")
+    return _written(rows, new_location(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Pin]:
+    """A ``pin_as_table`` whose tables last only for the block, for jobs that run over and over."""
+    shared = Folder(spark, shared_folder(spark))
+    with shared.draft() as own:
+        yield lambda rows: _written(rows, shared.path(f"{own}/{uuid.uuid4().hex}"))
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

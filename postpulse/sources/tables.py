@@ -19,6 +19,7 @@ from postpulse.sources.files import Folder
 SNAPSHOT = "snapshot-"
 APPENDS = "appends-"
 KEPT_SNAPSHOTS = 20
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,6 +32,11 @@ def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
+def full_batch_bytes(spark: SparkSession) -> int:
+    """The most that a micro-batch should read, so that a long backlog is committed in steps."""
+    return spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+
+
 class Table:
     """A table's newest snapshot, plus the batches appended since.
 
@@ -104,6 +110,17 @@ class Table:
             yield self._scan(draft)
             self._folder.move(draft, self._batch_folder())
 
+    def append_in_turn(self, rows: DataFrame, turn: str) -> Iterator[int]:
+        """Add a batch per value of the integer column ``turn``, in order, yielding after each.
+
+        The rows are computed and written in one pass, however many batches there are.
+        """
+        with self._drafted(rows, turn) as draft:
+            folders = self._folder.names(f"{turn}=", inside=draft)
+            for number in sorted(int(folder.partition("=")[2]) for folder in folders):
+                self._folder.move(f"{draft}/{turn}={number}", self._batch_folder())
+                yield number
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, f"{SNAPSHOT}{self._version() + 1:06d}")
@@ -150,9 +167,10 @@ class Table:
             self._folder.move(draft, name)
 
     @contextmanager
-    def _drafted(self, rows: DataFrame) -> Iterator[str]:
-        columns = dict.fromkeys([*self.schema.names, *self.partition_by])
-        writer = rows.selectExpr(*columns).write.partitionBy(*self.partition_by)
+    def _drafted(self, rows: DataFrame, *outer_folders: str) -> Iterator[str]:
+        folders = [*outer_folders, *self.partition_by]
+        columns = dict.fromkeys([*self.schema.names, *folders])
+        writer = rows.selectExpr(*columns).write.partitionBy(*folders)
         with self._folder.draft() as draft:
             writer.parquet(self._folder.path(f"{draft}/rows"))
             yield f"{draft}/rows"

@@ -18,7 +18,7 @@ from postpulse import schemas
 from postpulse.functions.expressions import constant
 from postpulse.functions.times import utc_time
 from postpulse.sources.files import Folder
-from postpulse.sources.tables import file_stream
+from postpulse.sources.tables import file_stream, full_batch_bytes
 
 Start = Literal["latest", "earliest"]
 
@@ -82,6 +82,8 @@ class FolderTopics:
         reader = file_stream(self.spark, STORED_MESSAGE)
         if max_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", full_batch_bytes(self.spark))
         wanted = F.col("segment") >= self._starting_position(checkpoint, start)
         return _as_messages(reader.parquet(self._folder.path()).where(wanted))
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from postpulse import schemas
 from postpulse.sources.files import Folder
 from postpulse.sources.scratch import new_location
-from postpulse.sources.tables import Table, file_stream
+from postpulse.sources.tables import Table, file_stream, full_batch_bytes
 from postpulse.sources.topics import FolderTopics
 
 POST_TOPICS = "post_messages"
@@ -58,11 +58,12 @@ class Warehouse:
         reader = self.spark.read.schema(schemas.TABLES[name])
         return reader.parquet(self._data.path(f"{name}.parquet"))
 
-    def stream_plain(self, name: str) -> DataFrame:
-        """The plain Parquet of a table as a stream, in no particular order."""
+    def stream_plain(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+        """The plain Parquet of a table as a stream of whole files, in no particular order."""
+        reader = file_stream(self.spark, schemas.TABLES[name])
+        reader = reader.option("maxBytesPerTrigger", batch_bytes or full_batch_bytes(self.spark))
         # The braces make a pattern, which lets the table be a single file as well as a folder.
-        files = self._data.path(f"{{{name}.parquet}}")
-        return file_stream(self.spark, schemas.TABLES[name]).parquet(files)
+        return reader.parquet(self._data.path(f"{{{name}.parquet}}"))
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """One of the declared tables, to be changed. It starts with its rows in ``data_dir``."""

@@ -25,7 +25,7 @@ from postpulse.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, record
 from postpulse.sources.tables import Table
 from postpulse.sources.warehouse import POST_TOPICS, SCORE_TOPIC, Warehouse
 from postpulse.streaming.replay import replay
-from postpulse.streaming.runner import DEFAULT_TRIGGER, start_query
+from postpulse.streaming.runner import DEFAULT_TRIGGER, start_query, state_partition_per_core
 
 FEED = record(name=TEXT, state=TEXT)
 TOTALS = record(scores=LONG, positives=LONG, positive_share=DOUBLE)
@@ -44,7 +44,8 @@ def _keep_current(
     def upsert(changed: DataFrame, _batch: str) -> None:
         table.upsert(changed.select("*", positive_share()), key)
 
-    return start_query(totals, name, upsert, checkpoint, trigger, "update")
+    with state_partition_per_core(totals.sparkSession):
+        return start_query(totals, name, upsert, checkpoint, trigger, "update")
 
 
 def start_state_totals(
@@ -129,7 +130,8 @@ def start_sessions(
     def store(all_sessions: DataFrame, _batch: str) -> None:
         table.replace(all_sessions.withColumn("silence_seconds", silence.cast("long")))
 
-    return start_query(sessions, "scoring sessions", store, checkpoint, trigger, "complete")
+    with state_partition_per_core(sessions.sparkSession):
+        return start_query(sessions, "scoring sessions", store, checkpoint, trigger, "complete")
 
 
 def start_trending_hashtags(
@@ -168,7 +170,8 @@ def start_trending_hashtags(
         order = [F.desc("messages"), "hashtag"]
         table.replace(top_per_key(contenders, day, order, top, "tag_rank"))
 
-    return start_query(counts, "trending hashtags", refresh, checkpoint, trigger, "update")
+    with state_partition_per_core(counts.sparkSession):
+        return start_query(counts, "trending hashtags", refresh, checkpoint, trigger, "update")
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from postpulse.operators.ordering import OrderedRows
 from postpulse.schemas import BINARY, LONG, TEXT, TIME, record
 from postpulse.sources.tables import Table
 from postpulse.sources.warehouse import Warehouse
-from postpulse.streaming.replay import replay
+from postpulse.streaming.replay import replay_in_order
 from postpulse.streaming.runner import DEFAULT_TRIGGER, batch_number, cached, start_query
 
 SAME_MESSAGE = ["subject", "digest"]
@@ -123,7 +123,7 @@ def stream_drop_resends(
     kept = warehouse.output("unique_messages", schemas.POST_MESSAGE)
     seen = warehouse.output("seen_messages", SEEN_MESSAGE)
     start = partial(start_dropping_resends, kept=kept, seen=seen)
-    replay(warehouse, "post_messages", "stream_drop_resends", start)
+    replay_in_order(warehouse, "post_messages", "stream_drop_resends", start)
     return kept.read().drop("payload")
 
 
@@ -133,5 +133,5 @@ def stream_late_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     late = warehouse.output("late_scores", LATE_SCORE)
     newest = warehouse.output("newest_scores", NEWEST_SCORE)
     start = partial(start_diverting_late_scores, late=late, newest=newest)
-    replay(warehouse, "sentiment_messages", "stream_late_scores", start)
+    replay_in_order(warehouse, "sentiment_messages", "stream_late_scores", start)
     return late.read()

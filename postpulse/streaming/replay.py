@@ -4,35 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.functions.expressions import constant
+from postpulse.operators.partitions import estimated_bytes, spread
+from postpulse.sources.tables import full_batch_bytes
 from postpulse.sources.warehouse import Warehouse
 from postpulse.streaming.runner import AVAILABLE_NOW
 
-DEFAULT_BATCHES = 3
+MIN_BATCHES = 3
+MIN_BYTES_PER_WRITER = 512 * 1024
 
 
-def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """Cut ``rows`` into at most ``parts`` consecutive ranges of ``arrival``, of similar size."""
-    if parts < 2:
-        return [rows]
-    fractions = [part / parts for part in range(1, parts)]
-    cuts = sorted(set(rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []))
-    pieces = []
-    for cut in cuts:
-        pieces.append(rows.where(F.col(arrival) <= cut))
-        rows = rows.where(F.col(arrival) > cut)
-    return [*pieces, rows]
+def arrival_range(rows: DataFrame, arrival: str, ranges: int) -> Column:
+    """Which of at most so many consecutive, similarly full ``ranges`` a row's ``arrival`` is in."""
+    fractions = [number / ranges for number in range(1, ranges + 1)]
+    ends = rows.agg(F.percentile_approx(arrival, fractions)).first()[0] or []
+    return F.size(F.filter(constant(ends, "array<bigint>"), lambda end: end < F.col(arrival)))
 
 
-def replay(
+def replay_in_order(
     warehouse: Warehouse,
     table: str,
     job: str,
     start: Callable[..., StreamingQuery],
-    batches: int = DEFAULT_BATCHES,
+    min_batches: int = MIN_BATCHES,
 ) -> None:
     """Run a streaming job over a table's plain Parquet, in the order of its first column.
 
@@ -42,6 +40,7 @@ def replay(
     """
     rows = warehouse.read_plain(table)
     arrival = rows.columns[0]
+    batches = _batch_count(rows, min_batches)
     inbox = warehouse.output(f"inboxes/{job}", rows.schema)
 
     def catch_up() -> None:
@@ -50,8 +49,27 @@ def replay(
 
     if inbox.exists():
         catch_up()
-        delivered = inbox.read().agg(F.max(arrival)).first()[0]
-        rows = rows if delivered is None else rows.where(F.col(arrival) > delivered)
-    for batch in split_by_arrival(rows, arrival, batches):
-        inbox.append(batch)
+        rows = rows.where(F.col(arrival) > inbox.read().agg(F.max(arrival)).first()[0])
+    turn = arrival_range(rows, arrival, batches)
+    deliveries = spread(rows, MIN_BYTES_PER_WRITER).withColumn("turn", turn)
+    for _ in inbox.append_in_turn(deliveries, "turn"):
         catch_up()
+
+
+def replay(
+    warehouse: Warehouse, table: str, job: str, start: Callable[..., StreamingQuery]
+) -> None:
+    """``replay_in_order`` for a job to which order means nothing.
+
+    A table with enough files to make up the batches is streamed where it lies, without a copy.
+    """
+    rows = warehouse.read_plain(table)
+    if len(rows.inputFiles()) < MIN_BATCHES:
+        replay_in_order(warehouse, table, job, start)
+        return
+    files = warehouse.stream_plain(table, estimated_bytes(rows) // _batch_count(rows, MIN_BATCHES))
+    start(files, checkpoint=warehouse.checkpoint(job), trigger=AVAILABLE_NOW).awaitTermination()
+
+
+def _batch_count(rows: DataFrame, at_least: int) -> int:
+    return max(estimated_bytes(rows) // full_batch_bytes(rows.sparkSession) + 1, at_least)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.session import SHUFFLE_PARTITIONS
+
 DEFAULT_TRIGGER = "30 seconds"
 # As a trigger: process what has arrived, then stop.
 AVAILABLE_NOW = "available-now"
+MIN_STATE_PARTITIONS = 8
 
 
 def start_query(
@@ -37,6 +40,25 @@ def start_query(
     return writer.queryName(f"{name} ({checkpoint})").start(checkpointLocation=checkpoint)
 
 
+@contextmanager
+def state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block divide their state no finer than the cores call for.
+
+    A query commits files for every state partition in every batch, and keeps their number for
+    good. A session tuned for large shuffles would give a small running total thousands of them.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    if configured <= cores:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def batch_number(batch: str) -> int:
     """The position of a named batch in its query, from 0."""
     return int(batch.rpartition("-")[2])

@@ -18,7 +18,7 @@ from postpulse.operators.partitions import spread
 from postpulse.sources.tables import Table
 from postpulse.sources.topics import Start, Topics
 from postpulse.sources.warehouse import SCORE_TOPIC, Warehouse
-from postpulse.streaming.replay import replay
+from postpulse.streaming.replay import replay, replay_in_order
 from postpulse.streaming.runner import (
     AVAILABLE_NOW,
     DEFAULT_TRIGGER,
@@ -117,7 +117,7 @@ def score_stream_restart(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     job = ScoringJob.of(warehouse)
-    replay(warehouse, "post_messages", "score_stream_restart", job.start, batches=2)
+    replay_in_order(warehouse, "post_messages", "score_stream_restart", job.start, min_batches=2)
     return (
         job.published()
         .groupBy("name", "state")

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 from postpulse.session import build_session
 from tests.odd_tables import write_odd_tables
 
+# Tiny jobs end before the optimizing compiler or a concurrent garbage collector pays off.
+JAVA_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,8 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

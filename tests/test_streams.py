@@ -11,8 +11,8 @@ from postpulse.duckdb_sql import statement
 from postpulse.models.sentiment import Scorer
 from postpulse.sources.warehouse import Warehouse
 from postpulse.streaming import dashboards, hygiene, scoring
-from postpulse.streaming.replay import split_by_arrival
-from postpulse.streaming.runner import AVAILABLE_NOW
+from postpulse.streaming.replay import arrival_range, replay, replay_in_order
+from postpulse.streaming.runner import AVAILABLE_NOW, start_query
 from tests.support import NOON, after, ask_duckdb, frame, post_payload, score_payload, tuples
 
 
@@ -177,5 +177,43 @@ def test_the_newest_time_is_remembered_across_restarts(spark, warehouse, tmp_pat
 
 @pytest.mark.parametrize("count", [0, 1, 30])
 def test_splitting_keeps_every_row_in_order(spark, count):
-    pieces = split_by_arrival(spark.range(count), "id", 3)
-    assert [number for piece in pieces for (number,) in tuples(piece)] == list(range(count))
+    rows = spark.range(count)
+    turns = tuples(rows.select(arrival_range(rows, "id", 3), "id"))
+    assert [number for _, number in turns] == list(range(count))
+    assert len({turn for turn, _ in turns}) == min(count, 3)
+
+
+def replayed_batches(spark, folder, run_replay, files):
+    """The message ids in each batch, for a table of 60 messages that is replayed twice."""
+    messages = frame(spark, schemas.POST_MESSAGE, [(n, "ada", NOON, b"") for n in range(60)])
+    messages.repartition(files).write.parquet(str(folder / "post_messages.parquet"))
+    batches = []
+
+    def record(rows, _batch):
+        batches.append([number for (number,) in tuples(rows, "message_id")])
+
+    start = partial(start_query, name="record", write_batch=record)
+    for _ in range(2):
+        run_replay(Warehouse(spark, str(folder), str(folder)), "post_messages", "record", start)
+    return batches
+
+
+def test_an_ordered_replay_makes_more_batches_of_a_larger_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("postpulse.streaming.replay.full_batch_bytes", lambda _: 1200)
+    batches = replayed_batches(spark, tmp_path, replay_in_order, files=4)
+    assert len(batches) > 3 and sum(batches, []) == list(range(60))
+
+
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
+    batches = replayed_batches(spark, tmp_path, replay, files=6)
+    assert len(batches) >= 3 and sorted(sum(batches, [])) == list(range(60))
+    assert not (tmp_path / "inboxes").exists()
+
+
+def test_dashboard_state_is_not_divided_for_large_shuffles(spark, warehouse, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "5000")
+    feed, _ = dashboard_feed(warehouse, tmp_path, "state_totals")
+    feed.deliver(score_at(0))
+    stores = list((feed.checkpoint / "state/0").glob("[0-9]*"))
+    assert len(stores) == max(spark.sparkContext.defaultParallelism, 8)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.sources.scratch import new_location
+from postpulse.sources.scratch import new_location, pin_as_table, temporary_tables
 from postpulse.sources.tables import Table
 from postpulse.sources.warehouse import Warehouse
 from tests.support import frame, tuples, write_tables
@@ -119,3 +119,12 @@ def test_scratch_data_goes_to_the_sessions_shared_folder(spark):
     location = new_location(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(location).parent == Path(shared)
+
+
+def test_temporary_tables_go_with_their_block_and_others_stay(spark, pairs):
+    with temporary_tables(spark) as keep:
+        temporary, lasting = keep(pairs(("a", 1))), pin_as_table(pairs(("b", 2)))
+        files = [Path(name.removeprefix("file:")) for name in temporary.inputFiles()]
+        assert tuples(temporary) == [("a", 1)] and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert tuples(lasting) == [("b", 2)]
