@@ -12,14 +12,18 @@ from postpulse.catalog import jobs
 from postpulse.functions.times import ARCHIVE_ZONE
 from postpulse.models.sentiment import CURRENT, Scorer
 from postpulse.operators.messages import SHARED_TOPIC
+from postpulse.plans.fetching import fetch_locations, fetch_scrapes
 from postpulse.plans.history import backfill
 from postpulse.plans.ingest import IncrementalLoad, LoadSettings
 from postpulse.plans.landing import land_downloads, land_listings, stage_landed_items
+from postpulse.plans.maintenance import import_from_database
 from postpulse.plans.model_fitting import store_model
 from postpulse.session import build_session
+from postpulse.sources.database import Database
 from postpulse.sources.imports import read_exported_model, read_wordnet_lexicon
 from postpulse.sources.topics import KafkaTopics, Topics
 from postpulse.sources.warehouse import POST_TOPICS, SCORE_TOPIC, Warehouse
+from postpulse.sources.web import Service
 from postpulse.streaming.dashboards import DASHBOARDS
 from postpulse.streaming.end_to_end import run_end_to_end
 from postpulse.streaming.ingestion import start_loading
@@ -60,6 +64,17 @@ def run_job(args: Arguments) -> None:
         result.show(args.rows, truncate=False)
 
 
+def ask_scraper(args: Arguments) -> None:
+    """List the scraper's runs and download the datasets that are missing."""
+    services = (_service(args, url) for url in (args.listing_url, args.dataset_url))
+    fetch_scrapes(_warehouse(args), dict(args.job), *services)
+
+
+def ask_geocoder(args: Arguments) -> None:
+    """Look up the authors' locations that have no answer yet."""
+    fetch_locations(_warehouse(args), _service(args, args.url), args.max_requests)
+
+
 def land(args: Arguments) -> None:
     """Take the scraper's files into the tables."""
     warehouse = _warehouse(args)
@@ -133,10 +148,17 @@ def import_model(args: Arguments) -> None:
     store_model(warehouse, read_exported_model(warehouse.spark, args.model, args.terms, args.trees))
 
 
+def import_database(args: Arguments) -> None:
+    """Adopt one subject's ledger and archive from a relational database."""
+    warehouse = _warehouse(args)
+    database = Database(warehouse.spark, args.url, dict(args.property))
+    import_from_database(warehouse, database, args.subject, args.ledger, args.archive)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
-    shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
-    tables, kafka, stream, model, shown = shared_options
+    shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
+    tables, kafka, stream, model, shown, web = shared_options
     tables.add_argument("--data", required=True, help="folder of tables")
     tables.add_argument("--out", help="folder that takes the changes instead of --data")
     tables.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -147,8 +169,16 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", help="this query's own checkpoint folder")
     model.add_argument("--model", default=CURRENT, help="name in sentiment_models")
     shown.add_argument("--rows", type=int, default=100, help="rows to show")
-
-    parser = argparse.ArgumentParser(prog="postpulse", description=__doc__)
+    _add_pairs(web, "--header", "NAME=VALUE", "a header for every request")
+    web.add_argument("--connections", type=int, default=1, help="requests at a time")
+    web.add_argument("--rate", type=float, default=1.0, help="requests per second in all")
+
+    parser = argparse.ArgumentParser(
+        prog="postpulse",
+        description=__doc__,
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, function: Callable, *groups) -> argparse.ArgumentParser:
@@ -164,6 +194,15 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
     _add_pairs(options, "--set", "OPTION=VALUE", "a keyword argument of the job")
 
+    options = command("fetch-scrapes", ask_scraper, tables, web)
+    _add_pairs(options, "--job", "SUBJECT=KEY", "a subject's scraper job", required=True)
+    options.add_argument("--listing-url", required=True, help="a job's runs, with {} for its key")
+    options.add_argument("--dataset-url", required=True, help="a dataset, with {} for its id")
+
+    options = command("fetch-places", ask_geocoder, tables, web)
+    options.add_argument("--url", required=True, help="a search, with {} for the location")
+    options.add_argument("--max-requests", type=int, help="leave the less wanted for a later run")
+
     options = command("land", land, tables)
     options.add_argument("--downloads", help="folder of subject=*/dataset_id=*/ JSON arrays")
     options.add_argument("--listings", help="folder of subject=*/listing_id=*/ run listings")
@@ -196,6 +235,13 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("import-model", import_model, tables, model)
     options.add_argument("--terms", required=True, help="CSV of feature, term and idf")
     options.add_argument("--trees", required=True, help="CSV of the tree nodes")
+
+    options = command("import-database", import_database, tables)
+    options.add_argument("--url", required=True, help="JDBC URL")
+    _add_pairs(options, "--property", "NAME=VALUE", "a connection property, such as user")
+    options.add_argument("--subject", required=True, help="whom its posts are about")
+    options.add_argument("--ledger", required=True, help="its table of datasets")
+    options.add_argument("--archive", required=True, help="its table of posts")
     return parser
 
 
@@ -221,6 +267,10 @@ def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse(build_session(args.master), args.data, args.out or args.data)
 
 
+def _service(args: Arguments, url: str) -> Service:
+    return Service(url, dict(args.header), args.connections, args.rate)
+
+
 def _topics(args: Arguments, warehouse: Warehouse, group: str) -> Topics:
     if not args.kafka:
         return warehouse.topics(group)

@@ -64,6 +64,60 @@ STATE_CODES = {
     "Wyoming": "WY",
 }
 
+# Each state's electoral votes under the 2020 census, by postal code.
+ELECTORAL_VOTES = {
+    "AK": 3,
+    "AL": 9,
+    "AR": 6,
+    "AZ": 11,
+    "CA": 54,
+    "CO": 10,
+    "CT": 7,
+    "DE": 3,
+    "FL": 30,
+    "GA": 16,
+    "HI": 4,
+    "IA": 6,
+    "ID": 4,
+    "IL": 19,
+    "IN": 11,
+    "KS": 6,
+    "KY": 8,
+    "LA": 8,
+    "MA": 11,
+    "MD": 10,
+    "ME": 4,
+    "MI": 15,
+    "MN": 10,
+    "MO": 10,
+    "MS": 6,
+    "MT": 4,
+    "NC": 16,
+    "ND": 3,
+    "NE": 5,
+    "NH": 4,
+    "NJ": 14,
+    "NM": 5,
+    "NV": 6,
+    "NY": 28,
+    "OH": 17,
+    "OK": 7,
+    "OR": 8,
+    "PA": 19,
+    "RI": 4,
+    "SC": 9,
+    "SD": 3,
+    "TN": 11,
+    "TX": 40,
+    "UT": 6,
+    "VA": 13,
+    "VT": 3,
+    "WA": 12,
+    "WI": 10,
+    "WV": 4,
+    "WY": 3,
+}
+
 PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 MAX_LATITUDE = 90
 MAX_LONGITUDE = 180
@@ -103,6 +157,11 @@ class StateRule:
 US_STATES = StateRule("United States", STATE_CODES)
 
 
+def electoral_votes(state: Column) -> Column:
+    """The electoral votes of a state spelled exactly so; otherwise null."""
+    return F.try_element_at(constant(ELECTORAL_VOTES, "map<string, int>"), US_STATES.code(state))
+
+
 def place_piece(display_name: Column, from_end: int) -> Column:
     """A comma-separated piece of a place name, stripped; the country is number 1 from the end."""
     piece = F.try_element_at(F.split(display_name, ","), F.lit(-from_end))

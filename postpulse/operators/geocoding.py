@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions.payloads import answered, parse_json
 from postpulse.functions.places import US_STATES, StateRule, grid_cell, place_piece
+from postpulse.operators.items import ITEM, flatten_items
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.partitions import with_column_once
 
@@ -51,6 +52,27 @@ def geocode(
     return located.select(*posts.columns, *places.drop("user_location").columns)
 
 
+def geocoder_queue(items: DataFrame, responses: DataFrame) -> DataFrame:
+    """The items' locations that are ``unseen`` or ``failed``, with the items and authors on each.
+
+    An answer with status 200 is final, even if it found nothing.
+    """
+    requests = responses.select(
+        F.col("location_query").alias("user_location"), answered().alias("answered")
+    )
+    reason = F.when(F.col("answered").isNull(), "unseen").when(~F.col("answered"), "failed")
+    posts = flatten_items(items).where("user_location IS NOT NULL")
+    waiting = (
+        lookup_join(posts, requests, ["user_location"])
+        .select(*ITEM, "user_location", "user_id", reason.alias("reason"))
+        .where("reason IS NOT NULL")
+        .distinct()
+    )
+    return waiting.groupBy("user_location", "reason").agg(
+        F.count("*").alias("items"), F.count_distinct("user_id").alias("authors")
+    )
+
+
 def resolve_state(posts: DataFrame, rule: StateRule = US_STATES) -> DataFrame:
     """Add ``state`` and ``state_code`` to located posts; both are null for a post without one."""
     posts = posts.withColumn("state", rule.state())

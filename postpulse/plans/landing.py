@@ -7,6 +7,7 @@ from http import HTTPStatus
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.payloads import answered
 from postpulse.operators.items import ARCHIVE_NAMES, distinct_items
 from postpulse.operators.keys import last_per_key
 from postpulse.operators.ledger import complete_downloads
@@ -16,25 +17,31 @@ from postpulse.sources.landing import (
     read_downloads,
     read_landed_items,
 )
-from postpulse.sources.scratch import pin_as_table
+from postpulse.sources.scratch import temporary_tables
 from postpulse.sources.warehouse import Warehouse
 
 
 def land_downloads(warehouse: Warehouse, location: str) -> None:
-    """Add the downloaded datasets that are new to ``scraped_posts`` and ``dataset_fetches``.
+    """Store the downloaded files whose datasets are not complete yet."""
+    complete = complete_downloads(warehouse.table("dataset_fetches").read())
+    new = read_downloads(warehouse.spark, location).join(complete, "dataset_id", "anti")
+    store_downloads(warehouse, new.withColumn("http_status", F.lit(HTTPStatus.OK.value)))
 
-    A sound file counts as a complete download, even with no items. A cut-off one counts as
-    failed, and is tried again next time. Items are stored first, so a load never sees a
-    download as complete before they are there.
+
+def store_downloads(warehouse: Warehouse, downloads: DataFrame) -> None:
+    """Add the ``items`` of downloads to ``scraped_posts``, and outcomes to ``dataset_fetches``.
+
+    A sound download is complete, even with no items. A cut-off one counts as failed, and is tried
+    again next time. Items are stored first, so a load never sees a download as complete before
+    they are there.
     """
-    fetches = warehouse.table("dataset_fetches")
-    downloads = read_downloads(warehouse.spark, location)
-    new = pin_as_table(downloads.join(complete_downloads(fetches.read()), "dataset_id", "anti"))
-    warehouse.table("scraped_posts").append(items_of_downloads(new))
-    status = F.when(F.col("items").isNotNull(), HTTPStatus.OK.value).alias("http_status")
-    outcomes = new.select("dataset_id", "fetched_at", status)
-    best = last_per_key(outcomes, ["dataset_id"], ["http_status", "fetched_at"])
-    fetches.upsert(best, ["dataset_id"])
+    status = F.when(F.col("items").isNotNull() | ~answered(), F.col("http_status"))
+    with temporary_tables(warehouse.spark) as keep:
+        downloads = keep(downloads)
+        warehouse.table("scraped_posts").append(items_of_downloads(downloads))
+        outcomes = downloads.select("dataset_id", "fetched_at", status.alias("http_status"))
+        best = last_per_key(outcomes, ["dataset_id"], ["http_status", "fetched_at"])
+        warehouse.table("dataset_fetches").upsert(best, ["dataset_id"])
 
 
 def land_listings(warehouse: Warehouse, location: str) -> None:

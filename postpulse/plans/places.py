@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.measures import post_and_author_counts
-from postpulse.functions.payloads import answered
 from postpulse.functions.places import US_STATES
 from postpulse.functions.text import empty_as_null
-from postpulse.operators.geocoding import build_gazetteer, geocode, in_states, on_grid
+from postpulse.operators.geocoding import (
+    build_gazetteer,
+    geocode,
+    geocoder_queue,
+    in_states,
+    on_grid,
+)
 from postpulse.operators.graphs import connected_components
-from postpulse.operators.items import ITEM, distinct_items, flatten_items
+from postpulse.operators.items import distinct_items
 from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
@@ -44,20 +49,7 @@ def locations_to_geocode(
     The items and authors waiting on each show which requests are worth making first.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    requests = warehouse.read("geocoder_responses").select(
-        F.col("location_query").alias("user_location"), answered().alias("answered")
-    )
-    reason = F.when(F.col("answered").isNull(), "unseen").when(~F.col("answered"), "failed")
-    items = flatten_items(warehouse.read("scraped_posts")).where("user_location IS NOT NULL")
-    waiting = (
-        lookup_join(items, requests, ["user_location"])
-        .select(*ITEM, "user_location", "user_id", reason.alias("reason"))
-        .where("reason IS NOT NULL")
-        .distinct()
-    )
-    queue = waiting.groupBy("user_location", "reason").agg(
-        F.count("*").alias("items"), F.count_distinct("user_id").alias("authors")
-    )
+    queue = geocoder_queue(warehouse.read("scraped_posts"), warehouse.read("geocoder_responses"))
     return warehouse.save("geocoder_queue", queue)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.measures import positive_share, score_date
+from postpulse.functions.places import ELECTORAL_VOTES, electoral_votes
 from postpulse.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from postpulse.operators.messages import score_totals
 from postpulse.sources.scratch import pin
@@ -49,6 +50,26 @@ def state_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def electoral_projection(spark: SparkSession, data_dir: str, safe_z: float = 1.96) -> DataFrame:
+    """The states and electoral votes that each subject would take if every state's leader won it.
+
+    A state is safe if its lead has a z-score of at least ``safe_z``. DC is not counted.
+    """
+    leads = state_leaders(spark, data_dir).withColumn("votes", electoral_votes(F.col("state")))
+    is_safe = F.col("z_score") >= safe_z
+    return (
+        leads.where("votes IS NOT NULL")
+        .groupBy(F.col("leader").alias("name"))
+        .agg(
+            F.count("*").alias("states"),
+            F.sum("votes").alias("electoral_votes"),
+            F.count_if(is_safe).alias("safe_states"),
+            F.sum(F.when(is_safe, F.col("votes")).otherwise(0)).alias("safe_votes"),
+            (F.sum("votes") / sum(ELECTORAL_VOTES.values())).alias("vote_share"),
+        )
+    )
+
+
 def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's sentiment by day and over the last seven days, silent days included."""
     days = pin(_totals(spark, data_dir, "name", score_date()))

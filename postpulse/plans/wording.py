@@ -1,4 +1,4 @@
-"""Reports on what archived posts say: their words, hashtags, themes and copied texts."""
+"""Reports on what posts say: their words, hashtags, themes, copies and edits."""
 
 from __future__ import annotations
 
@@ -13,11 +13,12 @@ from postpulse.functions.measures import mean_sentiment, post_and_author_counts
 from postpulse.functions.text import hashtags, join_tokens, plain_words
 from postpulse.models.sentiment import Scorer
 from postpulse.operators.geocoding import in_states
-from postpulse.operators.items import with_text
+from postpulse.operators.items import DOWNLOAD_ORDER, POST, downloaded_items, with_text
+from postpulse.operators.joins import lookup_join
 from postpulse.operators.keys import top_per_key
 from postpulse.operators.lexicon import Lexicon, each_token, with_clean_tokens
 from postpulse.operators.partitions import with_column_once
-from postpulse.sources.scratch import pin
+from postpulse.sources.scratch import pin, pin_as_table
 from postpulse.sources.warehouse import Warehouse
 
 WORDS_PER_THEME = 8
@@ -107,6 +108,57 @@ def copied_text_campaigns(
     )
 
 
+def campaign_adjusted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's sentiment per state when every wording counts once, however often posted.
+
+    ``copy_effect`` is how much of the plain share is owed to the copies.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    scorer = Scorer.load(warehouse)
+    posts = scorer.lexicon.normalize(in_states(with_text(warehouse.read("post_archive"))))
+    wordings = posts.groupBy("subject", "state", "tokens").agg(F.count("*").alias("copies"))
+    scored = wordings.withColumn("sentiment", scorer.model.sentiment(F.col("tokens")))
+    states = scored.groupBy("subject", "state").agg(
+        F.sum("copies").alias("posts"),
+        F.count("*").alias("wordings"),
+        (F.sum(F.col("copies") * F.col("sentiment")) / F.sum("copies")).alias("positive_share"),
+        F.avg("sentiment").alias("adjusted_share"),
+    )
+    return states.withColumn("copy_effect", F.col("positive_share") - F.col("adjusted_share"))
+
+
+def edited_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose text changed between downloads, with the sentiment of the first and last text.
+
+    A post is scored only as first seen, so one whose sentiment turned counts for the wrong side.
+    Edits are found by hash, and only their texts are shuffled and scored.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    items = warehouse.read("scraped_posts").where("id IS NOT NULL AND text IS NOT NULL")
+    differs = F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))
+    edited = items.groupBy("subject", "id").agg(differs.alias("differs")).where("differs")
+    sightings = lookup_join(items, pin_as_table(edited), ["subject", "id"], "inner")
+    seen = F.struct(*DOWNLOAD_ORDER)
+    versions = (
+        downloaded_items(sightings, warehouse.read("dataset_fetches"))
+        .groupBy(*POST, "tweet")
+        .agg(F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"))
+    )
+    return (
+        Scorer.load(warehouse)
+        .score(versions)
+        .groupBy(*POST)
+        .agg(
+            F.count("*").alias("versions"),
+            F.min_by("tweet", "first_seen").alias("first_tweet"),
+            F.max_by("tweet", "last_seen").alias("last_tweet"),
+            F.min_by("sentiment", "first_seen").alias("first_sentiment"),
+            F.max_by("sentiment", "last_seen").alias("last_sentiment"),
+        )
+        .where("versions > 1")
+    )
+
+
 def discover_post_topics(
     spark: SparkSession,
     data_dir: str,

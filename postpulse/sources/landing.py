@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -48,15 +48,19 @@ def read_landed_items(spark: SparkSession, location: str) -> DataFrame:
     return _with_column_names(spark.read.schema(LANDED_ITEM).json(location))
 
 
+def parse_download(body: Column) -> Column:
+    """The items in the JSON array that the scraper gives for a dataset; null if it is broken."""
+    item = StructType([field for field in LANDED_ITEM if field.name not in PLACING])
+    return F.transform(parse_json(body, "array<variant>"), lambda element: element.try_cast(item))
+
+
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
     """One row per raw download under ``location/subject=<name>/dataset_id=<id>/``.
 
     A download is a file with one JSON array. ``items`` is that array, or null for a broken file.
     One task parses a file, so bulk scrapes are better landed for ``read_landed_items``.
     """
-    item = StructType([field for field in LANDED_ITEM if field.name not in PLACING])
-    elements = parse_json(F.col("value"), "array<variant>")
-    items = F.transform(elements, lambda element: element.try_cast(item)).alias("items")
+    items = parse_download(F.col("value")).alias("items")
     files = _whole_files(spark, location, "subject string, dataset_id string")
     return files.select("subject", "dataset_id", "fetched_at", items)
 

@@ -98,6 +98,25 @@ def test_rows_that_a_retried_task_wrote_twice_are_stored_once(spark):
         assert tuples(database.read("ledger", entries.schema)) == [(1, "ada", "d1", None)]
 
 
+def test_single_subject_databases_are_adopted_once_with_distinct_ids(spark, warehouse, tmp_path):
+    ledger = frame(spark, "id int, dataset_id string, status int", [(1, "d1", 1), (3, "d2", 0)])
+    posts = warehouse.read("post_archive").select(*schemas.ARCHIVED_POST.names).drop("subject")
+    posts = posts.where("archive_id > 0 AND length(user_screen_name) <= 255")
+    adopting = Warehouse(spark, str(tmp_path / "new"), str(tmp_path / "new"))
+    with embedded_database(spark) as database:
+        for name, rows in (("runs", ledger), ("posts", posts.toDF("id", *posts.columns[1:]))):
+            database.create(name, rows.schema)
+            database.insert_missing(name, rows)
+        for subject in ("ada", "bob", "ada"):
+            maintenance.import_from_database(adopting, database, subject, "runs", "posts")
+
+    entries = [(1, "ada", "d1", 1), (3, "ada", "d2", 0), (4, "bob", "d1", 1), (6, "bob", "d2", 0)]
+    assert tuples(adopting.read("dataset_ledger")) == entries
+    archive = adopting.read("post_archive")
+    assert tuples(archive.where("subject = 'ada'"), *posts.columns) == tuples(posts)
+    assert archive.count() == archive.select("archive_id").distinct().count() == 2 * posts.count()
+
+
 def test_an_unknown_database_is_refused(spark):
     with pytest.raises(ValueError, match="unsupported database 'other'"):
         Database(spark, "jdbc:other:posts").create("ledger", schemas.LEDGER_ENTRY)
