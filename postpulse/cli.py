@@ -52,6 +52,10 @@ def run_job(args: Arguments) -> None:
     job = jobs()[args.job]
     parameters = inspect.signature(job).parameters
     options = {"out_dir": args.out or args.data} if "out_dir" in parameters else {}
+    if args.kafka:
+        if "topics" not in parameters:
+            raise SystemExit(f"{args.job} cannot publish to Kafka")
+        options["topics"] = _topics(args, _warehouse(args), POST_TOPICS)
     for name, text in args.set:
         if name not in list(parameters)[2:]:
             raise SystemExit(f"{args.job} has no option {name!r}")
@@ -165,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
     kafka.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of folders")
     _add_pairs(kafka, "--topic", "SUBJECT=TOPIC", "a subject's Kafka input topic")
     kafka.add_argument("--output-topic", default=SHARED_TOPIC, help="the Kafka sentiment topic")
+    _add_pairs(kafka, "--kafka-option", "NAME=VALUE", "an option of Spark's Kafka connector")
     stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval or {AVAILABLE_NOW}")
     stream.add_argument("--checkpoint", help="this query's own checkpoint folder")
     model.add_argument("--model", default=CURRENT, help="name in sentiment_models")
@@ -189,7 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("list", list_jobs)
 
-    options = command("run", run_job, tables, shown)
+    options = command("run", run_job, tables, kafka, shown)
     options.add_argument("job", choices=sorted(jobs()), metavar="JOB")
     options.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
     _add_pairs(options, "--set", "OPTION=VALUE", "a keyword argument of the job")
@@ -277,4 +282,4 @@ def _topics(args: Arguments, warehouse: Warehouse, group: str) -> Topics:
     names = dict(args.topic) if group == POST_TOPICS else {SHARED_TOPIC: args.output_topic}
     if not names:
         raise SystemExit("--kafka needs a --topic SUBJECT=TOPIC for each subject")
-    return KafkaTopics(warehouse.spark, args.kafka, names)
+    return KafkaTopics(warehouse.spark, args.kafka, names, dict(args.kafka_option))

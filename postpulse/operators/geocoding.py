@@ -12,7 +12,7 @@ from postpulse.functions.payloads import answered, parse_json
 from postpulse.functions.places import US_STATES, StateRule, grid_cell, place_piece
 from postpulse.operators.items import ITEM, flatten_items
 from postpulse.operators.joins import lookup_join
-from postpulse.operators.partitions import with_column_once
+from postpulse.operators.partitions import MIN_LIGHT_TASK_BYTES, spread, with_column_once
 
 HIT = "struct<display_name: string, lat: string, lon: string>"
 
@@ -28,6 +28,7 @@ def build_gazetteer(responses: DataFrame) -> DataFrame:
     Only the best hit counts, and only with a name and both coordinates. Otherwise ``found`` is
     false and the place is null throughout.
     """
+    responses = spread(responses, MIN_LIGHT_TASK_BYTES)
     hits = with_column_once(responses, "hit", F.when(answered(), best_hit(F.col("body"))))
     name, latitude, longitude = (F.col(f"hit.{key}") for key in ("display_name", "lat", "lon"))
     found = name.isNotNull() & latitude.isNotNull() & longitude.isNotNull()

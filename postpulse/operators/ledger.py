@@ -10,6 +10,7 @@ from postpulse.functions.payloads import answered, parse_json
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.keys import first_per_key
 from postpulse.operators.ordering import next_id, number_rows
+from postpulse.operators.partitions import MIN_LIGHT_TASK_BYTES, spread
 from postpulse.sources.scratch import Pin, pin_as_table
 
 PENDING = 0
@@ -26,7 +27,8 @@ def listed_datasets(listings: DataFrame) -> DataFrame:
     runs = F.posexplode(body["data"]["items"]).alias("run_pos", "run")
     dataset_id = F.try_variant_get("run", "$.defaultDatasetId", "string").alias("dataset_id")
     named = (
-        listings.select("subject", "listing_id", runs)
+        spread(listings, MIN_LIGHT_TASK_BYTES)
+        .select("subject", "listing_id", runs)
         .select("subject", dataset_id, "listing_id", "run_pos")
         .where("dataset_id IS NOT NULL")
     )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The compressed input that is worth a task of its own: for cleaning text, and for lighter work.
 MIN_TASK_BYTES = 32 * 1024
+MIN_LIGHT_TASK_BYTES = 512 * 1024
 FULL_TASK_BYTES = 32 * 1024 * 1024
 
 
@@ -39,6 +41,11 @@ def cluster_for_folders(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(tasks, *columns) if tasks else rows.hint("rebalance", *columns)
 
 
+def gather(rows: DataFrame) -> DataFrame:
+    """Fill whole partitions with what a narrow filter left, rather than write a file per task."""
+    return rows.hint("rebalance")
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 

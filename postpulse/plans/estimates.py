@@ -12,7 +12,7 @@ from postpulse.operators.items import flatten_items, with_text
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.keys import top_per_key
 from postpulse.operators.lexicon import each_token, lemma_forms, with_clean_tokens
-from postpulse.sources.scratch import pin
+from postpulse.sources.scratch import pin, pin_as_table
 from postpulse.sources.warehouse import Warehouse
 
 # Sketches of 2^13 entries have a standard error of about 1.1%.
@@ -84,7 +84,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, one_in: int = 200)
         .groupBy("subject", F.coalesce("lemma", "token").alias("token"))
         .agg(F.sum("count").alias("occurrences"))
     )
-    totals = counts.groupBy("subject").agg(F.sum("count").alias("total_tokens"))
+    totals = pin_as_table(counts.groupBy("subject").agg(F.sum("count").alias("total_tokens")))
     frequent = F.col("occurrences") * one_in >= F.col("total_tokens")
     return lookup_join(lemmas, totals, ["subject"]).where(frequent)
 

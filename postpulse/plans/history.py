@@ -16,6 +16,7 @@ from postpulse.models.sentiment import Scorer
 from postpulse.operators.geocoding import in_states
 from postpulse.operators.items import with_text
 from postpulse.operators.messages import as_scores, encode_posts
+from postpulse.operators.partitions import gather
 from postpulse.sources.landing import read_history_csv
 from postpulse.sources.topics import Topics
 from postpulse.sources.warehouse import Warehouse
@@ -97,7 +98,7 @@ def score_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     records = _state_records(warehouse)
-    warehouse.save("textless_history", records.where("tweet IS NULL"))
+    warehouse.save("textless_history", gather(records.where("tweet IS NULL")))
     scored = Scorer.load(warehouse).score(with_text(records))
     return warehouse.save("history_scores", as_scores(scored, "record_id"), partition_by=["name"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions.measures import score_date
 from postpulse.operators.messages import SCORE_COLUMNS, decode_posts, decode_scores, is_scorable
-from postpulse.operators.partitions import cluster_for_folders, spread
+from postpulse.operators.partitions import cluster_for_folders, gather, spread
 from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def decode_post_messages(
     decoded = decode_posts(spread(warehouse.read("post_messages")))
     decoded = pin(decoded.withColumn("payload", F.when(~is_scorable(), F.col("payload"))))
     broken = decoded.where(~is_scorable()).select(*schemas.REJECTED_MESSAGE.names)
-    warehouse.save("quarantined_posts", broken)
+    warehouse.save("quarantined_posts", gather(broken))
     return decoded.select("message_id", "subject", *schemas.POST_PAYLOAD.names, "outcome")
 
 
@@ -39,7 +39,7 @@ def decode_sentiment_messages(
     decoded = decode_scores(spread(warehouse.read("sentiment_messages")))
     decoded = pin(decoded.withColumn("payload", F.when(~F.col("is_score"), F.col("payload"))))
     broken = decoded.where("NOT is_score").select(*schemas.SCORE_MESSAGE.names)
-    warehouse.save("quarantined_scores", broken)
+    warehouse.save("quarantined_scores", gather(broken))
     folders = ["name", "score_date"]
     scores = decoded.where("is_score").select("message_id", *SCORE_COLUMNS, score_date())
     stored = warehouse.save("scores", cluster_for_folders(scores, *folders), partition_by=folders)

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import constant
 from postpulse.functions.measures import mean_sentiment, post_and_author_counts
 from postpulse.functions.text import hashtags, join_tokens, plain_words
 from postpulse.models.sentiment import Scorer
+from postpulse.models.themes import ThemeSettings, assign_themes
 from postpulse.operators.geocoding import in_states
 from postpulse.operators.items import DOWNLOAD_ORDER, POST, downloaded_items, with_text
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.keys import top_per_key
-from postpulse.operators.lexicon import Lexicon, each_token, with_clean_tokens
+from postpulse.operators.lexicon import Lexicon, with_clean_tokens
 from postpulse.operators.partitions import with_column_once
 from postpulse.sources.scratch import pin, pin_as_table
 from postpulse.sources.warehouse import Warehouse
 
-WORDS_PER_THEME = 8
-
 
 def _scored_words(warehouse: Warehouse) -> DataFrame:
     """``subject``, ``sentiment`` and the distinct content ``words`` of each archived text."""
@@ -162,41 +157,22 @@ def edited_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_post_topics(
     spark: SparkSession,
     data_dir: str,
-    themes: int = 8,
-    max_words: int = 2000,
-    max_share: float = 0.2,
-    iterations: int = 15,
-    seed: int = 7,
+    themes: int = ThemeSettings.themes,
+    max_share: float = ThemeSettings.max_share,
+    seed: int = ThemeSettings.seed,
 ) -> DataFrame:
     """Learn the archive's themes with LDA, and report each subject's sentiment per theme.
 
-    Themes are made of the ``max_words`` commonest content words, leaving out those in over
-    ``max_share`` of all posts, such as the subjects' names. A post belongs to its likeliest
-    ``topic``. Posts without any such word form a null topic, so every text counts once.
+    Words in over ``max_share`` of all posts belong to no theme. Posts without any theme's words
+    form a null ``topic``, so every text counts once.
     """
     posts = pin(_scored_words(Warehouse(spark, data_dir)))
-    counts = each_token(posts, "words", "word").groupBy("word").count()
-    telling = counts.where(F.col("count") <= max_share * posts.count())
-    commonest = telling.orderBy(F.desc("count"), "word").limit(max_words)
-    vocabulary = commonest.toArrow()["word"].to_pylist()
-    if not vocabulary:
-        raise ValueError("the archive has no words to learn themes from")
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
-    lda = LDA(k=themes, maxIter=iterations, learningOffset=4.0, subsamplingRate=0.2, seed=seed)
-    model = lda.fit(vectors)
-
-    weights = vector_to_array(F.col("topicDistribution"))
-    likeliest = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
-    topic = F.when(F.array_max(weights) > 0, likeliest).alias("topic")
     totals = (
-        model.transform(vectors)
-        .groupBy("subject", topic)
+        assign_themes(posts, ThemeSettings(themes=themes, max_share=max_share, seed=seed))
+        .groupBy("subject", "topic", "top_words")
         .agg(F.count("*").alias("posts"), mean_sentiment())
     )
-    words = constant(vocabulary, "array<string>")
-    top_words = F.array_join(F.transform("termIndices", lambda index: F.get(words, index)), " ")
-    labels = model.describeTopics(WORDS_PER_THEME).select("topic", top_words.alias("top_words"))
     post_share = F.col("posts") / F.sum("posts").over(Window.partitionBy("subject"))
-    return totals.join(labels, "topic", "left").select(
+    return totals.select(
         "subject", "topic", "top_words", "posts", post_share.alias("post_share"), "positive_share"
     )

@@ -27,6 +27,7 @@ TOPIC = "topic="
 SEGMENT = "segment="
 START_MARK = "first-segment-"
 SEGMENT_DIGITS = 10
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topics(Protocol):
@@ -140,7 +141,8 @@ class KafkaTopics:
         self, checkpoint: str, start: Start = "latest", max_per_batch: int | None = None
     ) -> DataFrame:
         """Stream the topics, so many messages a batch. Spark checkpoints the start itself."""
-        options = self.subscription(start, max_per_batch)
+        full_batch = self.spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE
+        options = self.subscription(start, max_per_batch or full_batch)
         return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def connection(self) -> dict[str, str]:

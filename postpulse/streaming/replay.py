@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.functions.expressions import constant
-from postpulse.operators.partitions import estimated_bytes, spread
+from postpulse.operators.partitions import MIN_LIGHT_TASK_BYTES, estimated_bytes, spread
 from postpulse.sources.tables import full_batch_bytes
 from postpulse.sources.warehouse import Warehouse
 from postpulse.streaming.runner import AVAILABLE_NOW
 
 MIN_BATCHES = 3
-MIN_BYTES_PER_WRITER = 512 * 1024
 
 
 def arrival_range(rows: DataFrame, arrival: str, ranges: int) -> Column:
@@ -51,7 +50,7 @@ def replay_in_order(
         catch_up()
         rows = rows.where(F.col(arrival) > inbox.read().agg(F.max(arrival)).first()[0])
     turn = arrival_range(rows, arrival, batches)
-    deliveries = spread(rows, MIN_BYTES_PER_WRITER).withColumn("turn", turn)
+    deliveries = spread(rows, MIN_LIGHT_TASK_BYTES).withColumn("turn", turn)
     for _ in inbox.append_in_turn(deliveries, "turn"):
         catch_up()
 

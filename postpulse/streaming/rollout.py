@@ -14,6 +14,7 @@ from postpulse.models.sentiment import CURRENT, PREVIOUS, Scorer, SentimentModel
 from postpulse.models.training import Trainer, TrainingSettings, labelled_examples
 from postpulse.operators.lexicon import Lexicon, with_clean_tokens
 from postpulse.operators.messages import decode_posts, is_scorable
+from postpulse.operators.partitions import gather
 from postpulse.plans.model_fitting import store_model
 from postpulse.schemas import INT, LONG, TEXT, record
 from postpulse.sources.scratch import pin
@@ -45,7 +46,7 @@ def start_scoring_into_table(
         with cached(decode_posts(batch_messages)) as decoded:
             posts = decoded.where(is_scorable()).withColumnRenamed("subject", "name")
             scores.append(score(posts), batch)
-            rejects.append(decoded.where(~is_scorable()), batch)
+            rejects.append(gather(decoded.where(~is_scorable())), batch)
 
     return start_query(messages, "score into table", write_batch, checkpoint, trigger)
 

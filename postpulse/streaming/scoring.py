@@ -14,7 +14,7 @@ from postpulse.functions.measures import positive_share, score_counts
 from postpulse.functions.text import clean_tokens
 from postpulse.models.sentiment import CURRENT, Scorer
 from postpulse.operators.messages import as_scores, decode_posts, encode_scores, is_scorable
-from postpulse.operators.partitions import spread
+from postpulse.operators.partitions import gather, spread
 from postpulse.sources.tables import Table
 from postpulse.sources.topics import Start, Topics
 from postpulse.sources.warehouse import SCORE_TOPIC, Warehouse
@@ -86,7 +86,7 @@ class ScoringJob:
         with cached(score_messages(messages, self.scorer)) as results:
             scores = results.where(is_scorable())
             self.output.publish(encode_scores(scores, self.key), batch)
-            self.rejects.append(results.where(~is_scorable()), batch)
+            self.rejects.append(gather(results.where(~is_scorable())), batch)
             if self.console_rows:
                 print_batch(scores, batch, self.console_rows)
 

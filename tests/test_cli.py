@@ -74,6 +74,7 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     ("arguments", "complaint"),
     [
         (["run", "author_bursts", "--set", "colour=red"], "no option 'colour'"),
+        (["run", "author_bursts", "--kafka", "broker.invalid"], "cannot publish"),
         (["backfill", "--export", "ada=x.csv", "--kafka", "broker.invalid"], "needs a --topic"),
     ],
 )

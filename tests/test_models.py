@@ -1,5 +1,7 @@
 """Loading, training and tuning models, and finding themes."""
 
+import random
+
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -69,6 +71,26 @@ def test_training_needs_examples(spark):
         Trainer(frame(spark, EXAMPLES, [(["alone"], 1)]), TrainingSettings())
 
 
+def test_training_and_tuning_learn_a_planted_rule_among_odd_rows(spark, tmp_path):
+    chance = random.Random(2)
+    clues = {"great": 1, "lovely :)": 1, "not awful": 1, "awful": 0, "POOOOR": 0}
+    fillers = ["today", "the debate", "@ann", "#vote", "señora 😀"]
+    texts = [
+        (f"{chance.choice(fillers)} {clue} {number}", label)
+        for number in range(40)
+        for clue, label in clues.items()
+    ]
+    texts += [("great", 1)] * 100 + [(None, 1), ("awful", None), ("awful", 2), ("", 0), ("!", 0)]
+    examples = [(number, *text) for number, text in enumerate(chance.sample(texts, len(texts)))]
+    data_dir = write_tables(tmp_path, labeled_posts=examples, lexicon=[])
+
+    predictions = model_fitting.train_sentiment_model(spark, data_dir, trees=3).collect()
+    assert predictions and all(row.prediction == row.label for row in predictions)
+    tuned = model_fitting.tune_sentiment_model(spark, data_dir, depths=[1, 4], tree_counts=[1, 2])
+    best = tuples(tuned.where("chosen"), "max_depth", "trees", "test_examples", "accuracy")
+    assert best == [(4, 1, len(predictions), 1.0)]
+
+
 def test_a_trained_model_predicts_held_out_posts(spark, sample_dir, tmp_path):
     predictions = model_fitting.train_sentiment_model(spark, sample_dir, str(tmp_path)).collect()
     held_out = ask_duckdb(
@@ -122,3 +144,10 @@ def test_themes_separate_posts_that_share_no_words(spark, tmp_path):
     assert {farm.topic, port.topic, mute.topic} == {0, 1, None}
     for row in (farm, port):
         assert set(row.top_words.split()[:4]) == set(texts[row.subject].split())
+
+
+def test_an_archive_without_words_has_only_the_null_theme(spark, tmp_path):
+    write_odd_tables(tmp_path)
+    archive = [{"archive_id": 1, "subject": "ada", "tweet": "!"}]
+    themes = discover_post_topics(spark, write_tables(tmp_path, post_archive=archive))
+    assert tuples(themes, "subject", "topic", "posts") == [("ada", None, 1)]
