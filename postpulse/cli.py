@@ -15,7 +15,12 @@ from postpulse.operators.messages import SHARED_TOPIC
 from postpulse.plans.fetching import fetch_locations, fetch_scrapes
 from postpulse.plans.history import backfill
 from postpulse.plans.ingest import IncrementalLoad, LoadSettings
-from postpulse.plans.landing import land_downloads, land_listings, stage_landed_items
+from postpulse.plans.landing import (
+    land_downloads,
+    land_item_lines,
+    land_listings,
+    stage_landed_items,
+)
 from postpulse.plans.maintenance import import_from_database
 from postpulse.plans.model_fitting import store_model
 from postpulse.session import build_session
@@ -82,8 +87,10 @@ def ask_geocoder(args: Arguments) -> None:
 def land(args: Arguments) -> None:
     """Take the scraper's files into the tables."""
     warehouse = _warehouse(args)
+    if args.stage:
+        stage_landed_items(warehouse, args.stage)
     if args.items:
-        stage_landed_items(warehouse, args.items)
+        land_item_lines(warehouse, args.items)
     if args.downloads:
         land_downloads(warehouse, args.downloads)
     if args.listings:
@@ -211,7 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("land", land, tables)
     options.add_argument("--downloads", help="folder of subject=*/dataset_id=*/ JSON arrays")
     options.add_argument("--listings", help="folder of subject=*/listing_id=*/ run listings")
-    options.add_argument("--items", help="folder of dataset_id=*/ JSON Lines, for staged_posts")
+    options.add_argument("--items", help="folder of dataset_id=*/ JSON Lines, for bulk scrapes")
+    options.add_argument("--stage", help="like --items, but only flatten them into staged_posts")
 
     options = command("ingest", ingest, tables, kafka, stream)
     options.add_argument("--follow", action="store_true", help="load again as listings are landed")

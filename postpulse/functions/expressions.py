@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ENTRIES_PER_BUCKET = 8
+ENTRIES_PER_BUCKET = 4
 
 
 def constant(value: object, data_type: str) -> Column:

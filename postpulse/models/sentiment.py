@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.models import inference
 from postpulse.operators.lexicon import Lexicon, with_clean_tokens
+from postpulse.operators.words import InlineWords
 from postpulse.sources.warehouse import Warehouse
 
 CURRENT = "current"
@@ -188,11 +189,13 @@ class Scorer:
     @cached_property
     def _lemmatizing_model(self) -> SentimentModel:
         """The model with the lemmas beside it, since its batches find them faster than rows do."""
-        vocabulary = replace(self.model.vocabulary, lemmas=self.lexicon.lemmas.inline or {})
+        if not isinstance(self.lexicon.lemmas, InlineWords):
+            return self.model
+        vocabulary = replace(self.model.vocabulary, lemmas=self.lexicon.lemmas.values)
         return replace(self.model, vocabulary=vocabulary)
 
     def _add(self, posts: DataFrame, name: str, compute: Callable[[Column], Column]) -> DataFrame:
-        if self.lexicon.lemmas.inline is not None:
+        if isinstance(self.lexicon.lemmas, InlineWords):
             return posts.withColumn(name, compute(F.col("tokens")))
         joined = self.lexicon.lemmas.replace(posts, "tokens", into="_lemmas")
         return joined.withColumn(name, compute(F.col("_lemmas"))).drop("_lemmas")

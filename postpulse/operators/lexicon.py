@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import constant, hashed_lookup
+from postpulse.functions.expressions import constant
 from postpulse.functions.text import clean_tokens
-from postpulse.operators.joins import lookup_join
 from postpulse.operators.partitions import spread
-from postpulse.sources.scratch import pin_as_table
+from postpulse.operators.words import (
+    MAX_INLINE_WORDS,
+    InlineWords,
+    JoinedWords,
+    WordTable,
+    rows_if_few,
+    word_set,
+)
 
 # Endings of regular English plurals, each with the ending of its singular.
 PLURAL_ENDINGS = {
@@ -27,8 +34,6 @@ PLURAL_ENDINGS = {
     "ies": "y",
 }
 
-MAX_INLINE_WORDS = 200_000
-
 
 def lemma_forms(lexicon: DataFrame) -> DataFrame:
     """``token`` and ``lemma`` for every token that is not its own lemma.
@@ -64,56 +69,25 @@ def lemma_forms(lexicon: DataFrame) -> DataFrame:
     return candidates.groupBy("token").agg(lemma.alias("lemma")).where("lemma != token")
 
 
-class WordTable:
-    """Looks up the elements of token arrays in a table of distinct words and their values.
-
-    A table of up to ``max_inline`` words is held in ``inline`` and travels with the plan, which
-    needs no shuffle and works on streams. For a larger one ``inline`` is None, and the table is
-    joined to the exploded tokens.
-    """
-
-    def __init__(self, words_and_values: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> None:
-        self._table = words_and_values.toDF("_token", "_value")
-        head = self._table.limit(max_inline + 1).toArrow().to_pydict()
-        fits = len(head["_token"]) <= max_inline
-        self.inline = dict(zip(head["_token"], head["_value"])) if fits else None
-
-    @classmethod
-    def of_words(cls, words: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> WordTable:
-        """A table that only says which words it holds. They may be repeated."""
-        return cls(words.distinct().withColumn("_value", F.lit("")), max_inline)
-
-    def replace(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
-        """Set ``into`` to the array ``tokens`` with each listed word replaced by its value."""
-        if self.inline is None:
-            return self._join(rows, tokens, into, lambda word, value: F.coalesce(value, word))
-        replaced = F.transform(tokens, lambda token: F.coalesce(self._lookup(token), token))
-        return rows.withColumn(into, replaced)
-
-    def remove(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
-        """Set ``into`` to the array ``tokens`` without the listed words."""
-        if self.inline is None:
-            return self._join(rows, tokens, into, lambda word, value: F.when(value.isNull(), word))
-        return rows.withColumn(into, F.filter(tokens, lambda token: self._lookup(token).isNull()))
+def lemma_dictionary(entries: Sequence[tuple[str, str, str | None]]) -> dict[str, str]:
+    """``lemma_forms`` of a lexicon that is small enough to need no Spark job."""
+    nouns = {word for word, kind, _ in entries if kind == "noun"}
+    regular, irregular = defaultdict(set), defaultdict(set)
+    for plural, singular in PLURAL_ENDINGS.items():
+        for noun in nouns:
+            if noun.endswith(singular):
+                regular[noun.removesuffix(singular) + plural].add(noun)
+    for word, kind, base_form in entries:
+        if kind == "irregular":
+            irregular[word].add(base_form)
 
-    @cached_property
-    def _lookup(self) -> Callable[[Column], Column]:
-        return hashed_lookup(self.inline)
-
-    def _join(
-        self, rows: DataFrame, tokens: str, into: str, choose: Callable[[Column, Column], Column]
-    ) -> DataFrame:
-        keyed = pin_as_table(rows.withColumn("_digest", F.sha2(F.to_json(tokens), 256)))
-        arrays = keyed.select("_digest", tokens).distinct()
-        elements = arrays.select("_digest", F.posexplode(tokens).alias("_position", "_token"))
-        chosen = F.struct("_position", choose(F.col("_token"), F.col("_value")).alias("token"))
-        rebuilt = (
-            lookup_join(elements, self._table, ["_token"])
-            .groupBy("_digest")
-            .agg(F.array_compact(F.sort_array(F.collect_list(chosen))["token"]).alias("_rebuilt"))
-        )
-        joined = lookup_join(keyed, rebuilt, ["_digest"])
-        return joined.withColumn(into, F.coalesce("_rebuilt", tokens)).drop("_digest", "_rebuilt")
+    lemmas = {}
+    for token, singulars in (regular | irregular).items():
+        listed = {token, *singulars} & nouns
+        lemma = min(listed, key=lambda noun: (len(noun), noun != token, noun), default=token)
+        if lemma != token:
+            lemmas[token] = lemma
+    return lemmas
 
 
 def with_clean_tokens(rows: DataFrame, text: str = "tweet") -> DataFrame:
@@ -131,7 +105,10 @@ def each_token(rows: DataFrame, tokens: str, into: str) -> DataFrame:
 
 
 class Lexicon:
-    """Turns post text into the tokens that models and reports read. Word lists load once."""
+    """Turns post text into the tokens that models and reports read.
+
+    Word lists load once. Those of over ``max_inline`` entries stay tables and are joined.
+    """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_WORDS) -> None:
         self._entries = entries
@@ -140,13 +117,15 @@ class Lexicon:
     @cached_property
     def lemmas(self) -> WordTable:
         """The lemma of each token that has another."""
-        return WordTable(lemma_forms(self._entries), self._max_inline)
+        entries = rows_if_few(self._entries.select("word", "kind", "base_form"), self._max_inline)
+        if entries is None:
+            return JoinedWords(lemma_forms(self._entries))
+        return InlineWords(lemma_dictionary(entries))
 
     @cached_property
     def stop_words(self) -> WordTable:
         """The words that carry no content. Scoring keeps them."""
-        words = self._entries.where("kind = 'stop'").select("word")
-        return WordTable.of_words(words, self._max_inline)
+        return word_set(self._entries.where("kind = 'stop'").select("word"), self._max_inline)
 
     def normalize(self, rows: DataFrame, text: str = "tweet") -> DataFrame:
         """Add ``tokens``: the lemmas of the cleaned text in order, stop words included."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant
-from postpulse.sources.scratch import Pin, pin, pin_as_table
+from postpulse.sources.scratch import Pin, pin
 
 BLOCK = "_block"
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
@@ -22,11 +22,7 @@ ROWS_PER_PARTITION = 1 << 33
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    name: str,
-    first: int = 1,
-    keep: Pin = pin_as_table,
+    rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1, keep: Pin = pin
 ) -> DataFrame:
     """Number the rows from ``first`` without gaps. ``order`` must leave no ties.
 

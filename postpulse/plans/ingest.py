@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
@@ -39,6 +40,7 @@ from postpulse.operators.ledger import (
 )
 from postpulse.operators.messages import decode_posts, encode_posts
 from postpulse.operators.ordering import next_id, number_rows
+from postpulse.session import side_by_side
 from postpulse.sources.scratch import Pin, pin_as_table, temporary_tables
 from postpulse.sources.topics import Topics
 from postpulse.sources.warehouse import POST_TOPICS, Warehouse
@@ -89,51 +91,62 @@ class IncrementalLoad:
         """Run the load one write at a time, yielding the name of each once it is stored."""
         self.ledger.create()
         self.archive.create()
+        if listings is not None:
+            self.register(listings)
+            yield "registered"
         with temporary_tables(self.warehouse.spark) as keep:
-            if listings is not None:
-                self.register(listings, keep)
-                yield "registered"
             yield from self._load_pending(keep)
 
-    def register(self, listings: DataFrame, keep: Pin = pin_as_table) -> DataFrame:
+    def register(self, listings: DataFrame) -> DataFrame:
         """Add the listed datasets that the ledger lacks as pending, and return their entries."""
-        entries = new_entries(listings, self.ledger.read(), keep)
+        entries = new_entries(listings, self.ledger.read())
         self.ledger.append(entries)
         return entries
 
     def _load_pending(self, keep: Pin) -> Iterator[str]:
+        ledger, archive = self.ledger.read(), self.archive.read()
         fetches = self.warehouse.read("dataset_fetches")
-        datasets = keep(downloaded_datasets(self.ledger.read(), fetches, PENDING))
+        datasets = keep(downloaded_datasets(ledger, fetches, PENDING))
         dataset_count = datasets.count()
         if not dataset_count:
             return
         items = prefilter_items(self.warehouse.read("scraped_posts"), datasets, dataset_count)
 
-        rejected = rejected_items(items_of(items.where(~is_acceptable()), datasets))
-        self.rejects.append(rejected.join(self.rejects.read(), ITEM, "anti"))
+        sightings, first_id, _ = side_by_side(
+            self.warehouse.spark,
+            lambda: keep(sightings_in(items, datasets).where("accepted").drop("accepted")),
+            lambda: next_id(archive, "archive_id"),
+            lambda: self._quarantine(items, datasets),
+        )
         yield "quarantined"
-        with self.archive.appending(self._new_archive_rows(items, datasets, keep)) as posts:
+        firsts = new_posts(sightings, archive).drop("tweet_id")
+        numbered = number_rows(firsts, ["subject", *READING_ORDER], "archive_id", first_id, keep)
+        with self.archive.appending(self._archive_rows(items, numbered)) as posts:
             self.topics.publish(encode_posts(in_states(posts, self.settings.states), "archive_id"))
             yield "published"
         yield "archived"
-        self.ledger.replace(change_status(self.ledger.read(), datasets, PENDING, DONE))
+        self.ledger.replace(change_status(ledger, datasets, PENDING, DONE))
         yield "marked done"
 
-    def _new_archive_rows(self, items: DataFrame, datasets: DataFrame, keep: Pin) -> DataFrame:
-        archive = self.archive.read()
-        sightings = keep(sightings_in(items, datasets).where("accepted"))
-        firsts = new_posts(sightings, archive).drop("tweet_id", "accepted")
-        first_id = next_id(archive, "archive_id")
-        numbered = number_rows(firsts, ["subject", *READING_ORDER], "archive_id", first_id, keep)
+    def _quarantine(self, items: DataFrame, datasets: DataFrame) -> None:
+        rejected = rejected_items(items_of(items.where(~is_acceptable()), datasets))
+        self.rejects.append(rejected.join(self.rejects.read(), ITEM, "anti"))
+
+    def _archive_rows(self, items: DataFrame, numbered: DataFrame) -> DataFrame:
         gazetteer = build_gazetteer(self.warehouse.read("geocoder_responses"))
         located = geocode(numbered, gazetteer).select(*ITEM, "archive_id", *schemas.PLACE.names)
-        posts = flatten_items(items).dropDuplicates(ITEM).join(located, ITEM)
+        # Dropping copies leaves the items divided and sorted just as a merge join needs them.
+        posts = flatten_items(items).dropDuplicates(ITEM).join(located.hint("merge"), ITEM)
+        sources = {name: f"source_{name}" for name in ITEM}
+        return posts.withColumns(self._derived_columns).withColumnsRenamed(sources)
+
+    @cached_property
+    def _derived_columns(self) -> dict[str, Column]:
         times = {
             name: archive_time(F.col(name), self.settings.zone, self.settings.apply_offset)
             for name in ("created_at", "user_join_date")
         }
-        sources = {name: f"source_{name}" for name in ITEM}
-        return posts.withColumns({**times, "status": F.lit(0)}).withColumnsRenamed(sources)
+        return {**times, "status": F.lit(0)}
 
 
 def published_posts(topics: Topics) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.payloads import answered
+from postpulse.functions.times import utc_time
 from postpulse.operators.items import ARCHIVE_NAMES, distinct_items
+from postpulse.operators.joins import lookup_join
 from postpulse.operators.keys import last_per_key
 from postpulse.operators.ledger import complete_downloads
 from postpulse.sources.landing import (
+    check_landed_items,
     items_of_downloads,
     read_downloaded_listings,
     read_downloads,
@@ -44,6 +47,26 @@ def store_downloads(warehouse: Warehouse, downloads: DataFrame) -> None:
         warehouse.table("dataset_fetches").upsert(best, ["dataset_id"])
 
 
+def land_item_lines(warehouse: Warehouse, location: str) -> None:
+    """``land_downloads`` for JSON Lines files, which split across tasks and so suit bulk scrapes.
+
+    A dataset with a broken line counts as failed, and is tried again next time.
+    """
+    fetches = warehouse.table("dataset_fetches")
+    items = read_landed_items(warehouse.spark, location)
+    outcomes = (
+        check_landed_items(warehouse.spark, location)
+        .join(complete_downloads(fetches.read()), "dataset_id", "anti")
+        .withColumn("http_status", F.when(F.col("sound"), HTTPStatus.OK.value))
+        .withColumn("fetched_at", utc_time(F.current_timestamp()))
+    )
+    with temporary_tables(warehouse.spark) as keep:
+        outcomes = keep(outcomes.drop("sound"))
+        new_items = lookup_join(items, complete_downloads(outcomes), ["dataset_id"], "inner")
+        warehouse.table("scraped_posts").append(new_items)
+        fetches.upsert(outcomes, ["dataset_id"])
+
+
 def land_listings(warehouse: Warehouse, location: str) -> None:
     """Append the downloaded run listings that are new to ``run_listings``."""
     table = warehouse.table("run_listings")

@@ -13,7 +13,8 @@ from postpulse.models.sentiment import CURRENT, PREVIOUS, Scorer, SentimentModel
 from postpulse.models.training import labelled_examples
 from postpulse.operators.geocoding import in_states
 from postpulse.operators.items import with_text
-from postpulse.operators.lexicon import Lexicon, WordTable, with_clean_tokens
+from postpulse.operators.lexicon import Lexicon, with_clean_tokens
+from postpulse.operators.words import word_set
 from postpulse.sources.warehouse import Warehouse
 
 
@@ -121,7 +122,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str, model_name: str = CURRE
     """
     warehouse = Warehouse(spark, data_dir)
     model = warehouse.read("sentiment_models").where(F.col("model_name") == model_name)
-    known = WordTable.of_words(model.select(F.explode("terms.term")))
+    known = word_set(model.select(F.explode("terms.term")))
     posts = with_text(warehouse.read("post_archive")).where("created_at IS NOT NULL")
     posts = Lexicon(warehouse.read("lexicon")).normalize(posts)
     posts = posts.withColumn("tokens", F.transform("tokens", lambda token: F.lower(token)))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from postpulse.models.training import (
 from postpulse.operators.items import with_text
 from postpulse.operators.lexicon import Lexicon
 from postpulse.operators.ordering import number_rows
+from postpulse.session import side_by_side
 from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
 
@@ -102,13 +102,8 @@ def tune_sentiment_model(
     warehouse = Warehouse(spark, data_dir, out_dir)
     training, held_out = _split_examples(warehouse)
     trainer = Trainer(training, TrainingSettings(trees=max(tree_counts)))
-
-    @inheritable_thread_target(spark)
-    def fit(depth: int) -> SentimentModel:
-        return trainer.fit(model_name, max_depth=depth)
-
-    with ThreadPoolExecutor(len(depths)) as pool:
-        fitted = dict(zip(depths, pool.map(fit, depths)))
+    fits = [partial(trainer.fit, model_name, max_depth=depth) for depth in depths]
+    fitted = dict(zip(depths, side_by_side(spark, *fits)))
     settings = sorted((trees, depth) for trees in tree_counts for depth in depths)
     models = [first_trees(fitted[depth], trees) for trees, depth in settings]
     predictions = F.array(*(model.sentiment(F.col("tokens")) for model in models))

@@ -48,6 +48,17 @@ def read_landed_items(spark: SparkSession, location: str) -> DataFrame:
     return _with_column_names(spark.read.schema(LANDED_ITEM).json(location))
 
 
+def check_landed_items(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``dataset_id`` of ``read_landed_items``, and whether all its lines are ``sound``.
+
+    A sound line is a whole JSON object with a subject and a position.
+    """
+    reader = spark.read.schema("subject string, item_pos long, corrupt string, dataset_id string")
+    lines = reader.json(location, columnNameOfCorruptRecord="corrupt").fillna({"dataset_id": ""})
+    is_sound = F.expr("corrupt IS NULL AND subject IS NOT NULL AND item_pos IS NOT NULL")
+    return lines.groupBy("dataset_id").agg(F.bool_and(is_sound).alias("sound"))
+
+
 def parse_download(body: Column) -> Column:
     """The items in the JSON array that the scraper gives for a dataset; null if it is broken."""
     item = StructType([field for field in LANDED_ITEM if field.name not in PLACING])

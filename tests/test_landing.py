@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from postpulse.plans.history import backfill
 from postpulse.plans.ingest import published_posts
-from postpulse.plans.landing import land_downloads, land_listings, stage_landed_items
+from postpulse.plans.landing import (
+    land_downloads,
+    land_item_lines,
+    land_listings,
+    stage_landed_items,
+)
 from postpulse.sources.imports import read_exported_model, read_wordnet_lexicon
 from postpulse.sources.landing import exports_by_subject, read_history_csv
 from postpulse.sources.warehouse import POST_TOPICS, Warehouse
@@ -84,6 +89,17 @@ def test_listings_are_landed_once(warehouse, tmp_path):
     assert landed == [(1, "ada", listing_body("d1")), (2, "ada", listing_body("d2"))]
 
 
+def test_item_lines_land_once_their_dataset_is_whole(warehouse, tmp_path):
+    lines = "\n".join(json.dumps({"subject": "ada", "item_pos": n, **ITEM}) for n in range(2))
+    write_file(tmp_path / "lines/dataset_id=007/part.json", lines)
+    for text, status, items in ((lines[:-9], None, 2), (lines, 200, 4), (lines, 200, 4)):
+        write_file(tmp_path / "lines/dataset_id=cut/part.json", text)
+        land_item_lines(warehouse, str(tmp_path / "lines"))
+        outcomes = tuples(warehouse.read("dataset_fetches"), "dataset_id", "http_status")
+        assert outcomes == [("007", 200), ("cut", status)]
+        assert tuples(warehouse.read("scraped_posts"), "id", "like_count") == [("t1", 3)] * items
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 def test_csv_cells_stay_exactly_as_they_are(spark, tmp_path, line_end):
     texts = [' a, "b"\n\nc ', "back\\", '\\"', '"', '""', "NaN", "null", " ", "#tag"]

@@ -1,10 +1,13 @@
 """Lemmas and stop words, with the lexicon inside the plan and joined to the tokens."""
 
+import random
+
 import pytest
 
 from postpulse import schemas
 from postpulse.models.sentiment import Scorer, SentimentModel
-from postpulse.operators.lexicon import MAX_INLINE_WORDS, Lexicon, with_clean_tokens
+from postpulse.operators.lexicon import Lexicon, lemma_dictionary, lemma_forms, with_clean_tokens
+from postpulse.operators.words import MAX_INLINE_WORDS
 from postpulse.sources.warehouse import Warehouse
 from tests.odd_tables import LEXICON
 from tests.support import frame, tuples
@@ -49,6 +52,19 @@ def test_an_empty_lexicon_changes_nothing(spark):
     assert tuples(empty.normalize(posts(spark, "the votes")), "tokens") == [(["the", "votes"],)]
 
 
+def test_both_ways_find_the_same_lemmas_in_a_crowded_lexicon(spark):
+    chance = random.Random(4)
+    endings = ["", *"s e es x xe xes f ve ves y ie ies man men".split()]
+    words = [stem + ending for stem in ["", "a", "b", "B", "é", "😀", "ch"] for ending in endings]
+    kinds = ["noun", "noun", "noun", "irregular", "stop"]
+    entries = [
+        (chance.choice(words), chance.choice(kinds), chance.choice([*words, None]))
+        for _ in range(200)
+    ]
+    from_spark = dict(tuples(lemma_forms(frame(spark, schemas.LEXICON_ENTRY, entries))))
+    assert lemma_dictionary(entries) == from_spark
+
+
 def test_both_ways_agree_on_a_corpus(spark, sample_dir):
     warehouse = Warehouse(spark, sample_dir)
     archive = warehouse.read("post_archive").select("archive_id", "tweet")
