@@ -53,13 +53,15 @@ def list_jobs(_: Arguments) -> None:
 
 
 def run_job(args: Arguments) -> None:
-    """Run a job or report by name, and show or save its result."""
+    """Run a job or report by name. Without --out it is a trial run that changes no table."""
     job = jobs()[args.job]
     parameters = inspect.signature(job).parameters
-    options = {"out_dir": args.out or args.data} if "out_dir" in parameters else {}
+    options = {"out_dir": args.out} if "out_dir" in parameters else {}
     if args.kafka:
         if "topics" not in parameters:
             raise SystemExit(f"{args.job} cannot publish to Kafka")
+        if not args.out:
+            raise SystemExit("a trial run does not publish to Kafka; give --out")
         options["topics"] = _topics(args, _warehouse(args), POST_TOPICS)
     for name, text in args.set:
         if name not in list(parameters)[2:]:

@@ -17,7 +17,7 @@ from postpulse.operators.geocoding import in_states
 from postpulse.operators.items import with_text
 from postpulse.operators.messages import as_scores, encode_posts
 from postpulse.operators.partitions import gather
-from postpulse.sources.landing import read_history_csv
+from postpulse.sources.exports import read_history_csv
 from postpulse.sources.topics import Topics
 from postpulse.sources.warehouse import Warehouse
 

@@ -1,18 +1,14 @@
-"""Files as they arrive: the scraper's JSON and the historical CSV exports."""
+"""The scraper's JSON files, as they arrive."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from postpulse import schemas
 from postpulse.functions.payloads import parse_json
-from postpulse.functions.text import empty_as_null
 from postpulse.functions.times import utc_time
-from postpulse.sources.files import Folder
 
 # The keys that the scraper's JSON spells differently from our columns.
 SCRAPER_KEYS = {
@@ -97,36 +93,3 @@ def read_downloaded_listings(spark: SparkSession, location: str) -> DataFrame:
 def _whole_files(spark: SparkSession, location: str, folder_columns: str) -> DataFrame:
     files = spark.read.schema(f"value string, {folder_columns}").text(location, wholetext=True)
     return files.withColumn("fetched_at", utc_time(F.col("_metadata.file_modification_time")))
-
-
-def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
-    """``tweet``, ``state`` and ``state_code`` of a CSV export, found by their header names.
-
-    Quoted cells may span lines, so each file is read by one task: export large histories as
-    many files. An empty cell is null. Files whose headers differ from each other fail the read.
-    """
-    # Left to detect the line ending, the parser would also rewrite it inside quoted cells.
-    export = spark.read.csv(
-        location, header=True, multiLine=True, escape='"', lineSep="\n", enforceSchema=False
-    )
-    header = spark.read.text(location, lineSep="\n").first()
-    if header and header.value.endswith("\r"):
-        *others, last = (name.removesuffix("\r") for name in export.columns)
-        export = export.toDF(*others, last)
-        export = export.withColumn(last, F.regexp_replace(f"`{last}`", r"\r\z", ""))
-    wanted = schemas.POST_PAYLOAD.names
-    missing = [name for name in wanted if name not in export.columns]
-    if missing:
-        raise ValueError(f"the CSV export at {location} has no column {', '.join(missing)}")
-    return export.select(*(empty_as_null(F.col(name)).alias(name) for name in wanted))
-
-
-def exports_by_subject(spark: SparkSession, location: str) -> dict[str, str]:
-    """Each subject's CSV location, for exports kept as ``location/subject=<name>/``."""
-    folder = Folder(spark, location)
-    names = folder.names("subject=")
-    return {_folder_value(name.partition("=")[2]): folder.path(name) for name in names}
-
-
-def _folder_value(escaped: str) -> str:
-    return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)

@@ -63,6 +63,15 @@ def test_job_options_are_passed_on(spark, odd_dir, tmp_path):
     assert min(tuples(spark.read.parquet(result), "posts")) == (1,)
 
 
+def test_a_job_changes_tables_only_when_told_where(spark, tmp_path):
+    data_dir = write_tables(tmp_path, geocoder_responses=GEOCODER_RESPONSES)
+    command = ["run", "parse_geocoder_responses", "--data", data_dir]
+    main(command)
+    assert not (tmp_path / "gazetteer").exists()
+    main([*command, "--out", data_dir])
+    assert spark.read.parquet(f"{data_dir}/gazetteer/*").count() == len(GEOCODER_RESPONSES)
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["list"])
     lines = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
@@ -75,6 +84,7 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     [
         (["run", "author_bursts", "--set", "colour=red"], "no option 'colour'"),
         (["run", "author_bursts", "--kafka", "broker.invalid"], "cannot publish"),
+        (["run", "republish_archive", "--kafka", "broker.invalid"], "give --out"),
         (["backfill", "--export", "ada=x.csv", "--kafka", "broker.invalid"], "needs a --topic"),
     ],
 )

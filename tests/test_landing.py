@@ -1,16 +1,13 @@
-"""Reading the scraper's files, CSV exports, dictionaries and exported models.
+"""Reading the scraper's files, dictionaries and exported models.
 
 All file contents, the cut-off ones included, are made up for the tests.
 """
 
-import csv
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.plans.history import backfill
-from postpulse.plans.ingest import published_posts
 from postpulse.plans.landing import (
     land_downloads,
     land_item_lines,
@@ -18,8 +15,7 @@ from postpulse.plans.landing import (
     stage_landed_items,
 )
 from postpulse.sources.imports import read_exported_model, read_wordnet_lexicon
-from postpulse.sources.landing import exports_by_subject, read_history_csv
-from postpulse.sources.warehouse import POST_TOPICS, Warehouse
+from postpulse.sources.warehouse import Warehouse
 from tests.support import evaluate, listing_body, tuples, write_file
 
 ITEM = {
@@ -38,13 +34,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "data"), str(tmp_path / "data"))
 
 
-def write_csv(path, rows, line_end="\n"):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=line_end).writerows(rows)
-    return str(path)
-
-
 def test_landed_lines_are_flattened_once_each(warehouse, tmp_path):
     items = [{**ITEM, "item_pos": 0}, {**ITEM, "item_pos": 0}, {"item_pos": 1, "author": None}]
     lines = "\n".join(json.dumps({**item, "subject": "ada"}) for item in items)
@@ -100,40 +89,6 @@ def test_item_lines_land_once_their_dataset_is_whole(warehouse, tmp_path):
         assert tuples(warehouse.read("scraped_posts"), "id", "like_count") == [("t1", 3)] * items
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_csv_cells_stay_exactly_as_they_are(spark, tmp_path, line_end):
-    texts = [' a, "b"\n\nc ', "back\\", '\\"', '"', '""', "NaN", "null", " ", "#tag"]
-    texts += ["é😀\x1f\t", "lone\rreturn", "both\r\nkinds", "x" * 20_000]
-    rows = [("tweet", "likes", "state_code", "state")]
-    rows += [(text, "1.0", "", "Ohio") for text in texts]
-    read = read_history_csv(spark, write_csv(tmp_path / "export.csv", rows, line_end))
-    assert tuples(read) == sorted((text, "Ohio", None) for text in texts)
-
-
-def test_a_missing_csv_column_is_named(spark, tmp_path):
-    with pytest.raises(ValueError, match="no column state_code"):
-        read_history_csv(spark, write_csv(tmp_path / "export.csv", [("tweet", "state")]))
-
-
-def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", [("tweet", "state", "state_code"), ("hi", "Ohio", "OH")])
-    write_csv(tmp_path / "b.csv", [("state", "tweet", "state_code"), ("Ohio", "hi", "OH")])
-    with pytest.raises(Exception, match="header"):
-        read_history_csv(spark, str(tmp_path)).collect()
-
-
-def test_backfill_publishes_the_records_from_a_state(spark, warehouse, tmp_path):
-    header = ("country", "tweet", "state", "state_code")
-    dropped = [("", "no", state, "OH") for state in ("ohio", "Ohio ", "District of Columbia", "")]
-    kept = [("Norway", "hi", "Ohio", "XX")] * 2
-    write_csv(tmp_path / "csv/subject=ada/1.csv", [header, *dropped, *kept])
-    write_csv(tmp_path / "csv/subject=b%2Fb/1.csv", [header, ("", "", "Utah", "UT")])
-    topics = warehouse.topics(POST_TOPICS)
-    backfill(spark, exports_by_subject(spark, str(tmp_path / "csv")), topics)
-    expected = [("ada", "hi", "Ohio", "XX")] * 2 + [("b/b", None, "Utah", "UT")]
-    assert tuples(published_posts(topics)) == expected
-
-
 def test_a_wordnet_dictionary_becomes_a_lexicon(spark, tmp_path):
     write_file(tmp_path / "index.noun", "  1 licence text\naxe n 1 2 @ ~ 1 0 00000001  \n")
     write_file(tmp_path / "noun.exc", "axes ax axis\n")
