@@ -108,6 +108,7 @@ class IncrementalLoad:
         fetches = self.warehouse.read("dataset_fetches")
         datasets = keep(downloaded_datasets(ledger, fetches, PENDING))
         dataset_count = datasets.count()
+        log.info("incremental load: %d datasets are ready", dataset_count)
         if not dataset_count:
             return
         items = prefilter_items(self.warehouse.read("scraped_posts"), datasets, dataset_count)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,6 +38,12 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(inside)))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def last_match(self, pattern: str, inside: str) -> str | None:
+        """The last name in a subfolder that fits a glob. Unlike ``names``, it suits long lists."""
+        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(inside))
+        entries = self._fs.globStatus(self._hadoop_path(f"{escaped}/{pattern}"))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
     def make(self, name: str = "") -> None:
         """Create the subfolder ``name``, or the folder itself, unless it exists."""
         self._fs.mkdirs(self._resolve(name))

@@ -104,11 +104,11 @@ class Table:
             self._write(rows, self._batch_folder(batch))
 
     @contextmanager
-    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def appending(self, rows: DataFrame, batch: str | None = None) -> Iterator[DataFrame]:
         """Write ``rows`` and lend them, as stored, to a block. They are added if it succeeds."""
         with self._drafted(rows) as draft:
             yield self._scan(draft)
-            self._folder.move(draft, self._batch_folder())
+            self._folder.move(draft, self._batch_folder(batch))
 
     def append_in_turn(self, rows: DataFrame, turn: str) -> Iterator[int]:
         """Add a batch per value of the integer column ``turn``, in order, yielding after each.

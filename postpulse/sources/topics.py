@@ -27,6 +27,7 @@ TOPIC = "topic="
 SEGMENT = "segment="
 START_MARK = "first-segment-"
 SEGMENT_DIGITS = 10
+ANY_SEGMENT = SEGMENT + "?" * SEGMENT_DIGITS
 BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
@@ -64,10 +65,9 @@ class FolderTopics:
         stored = messages.select(*schemas.SCORE_MESSAGE.names, "topic")
         with self._folder.draft() as draft:
             stored.write.partitionBy("topic").parquet(self._folder.path(draft))
-            segments = self._segments()
-            segment = f"{SEGMENT}{_next_position(segments)}-{batch}"
+            segment = f"{SEGMENT}{_position(self._last_segment() + 1)}-{batch}"
             for topic in self._folder.names(TOPIC, inside=draft):
-                if batch not in segments.get(topic, {}):
+                if not self._folder.last_match(f"{ANY_SEGMENT}-{batch}", inside=topic):
                     self._folder.move(f"{draft}/{topic}", f"{topic}/{segment}")
 
     def read(self) -> DataFrame:
@@ -93,22 +93,19 @@ class FolderTopics:
             raise ValueError(f"start must be 'latest' or 'earliest', not {start!r}")
         folder = Folder(self.spark, checkpoint)
         if not folder.names(START_MARK):
-            folder.make(START_MARK + _next_position(self._segments() if start == "latest" else {}))
+            skipped = self._last_segment() if start == "latest" else 0
+            folder.make(START_MARK + _position(skipped + 1))
         return folder.names(START_MARK)[0].removeprefix(START_MARK)
 
-    def _segments(self) -> dict[str, dict[str, int]]:
-        """For each topic folder, the segment number of each batch on it."""
-        segments: dict[str, dict[str, int]] = {}
-        for topic in self._folder.names(TOPIC):
-            for name in self._folder.names(SEGMENT, inside=topic):
-                number, _, batch = name.removeprefix(SEGMENT).partition("-")
-                segments.setdefault(topic, {})[batch] = int(number)
-        return segments
+    def _last_segment(self) -> int:
+        """The highest segment number on any topic; 0 before the first delivery."""
+        topics = self._folder.names(TOPIC)
+        names = filter(None, (self._folder.last_match(f"{SEGMENT}*", topic) for topic in topics))
+        return max((int(name.removeprefix(SEGMENT)[:SEGMENT_DIGITS]) for name in names), default=0)
 
 
-def _next_position(segments: Mapping[str, Mapping[str, int]]) -> str:
-    last = max((max(batches.values()) for batches in segments.values()), default=0)
-    return str(last + 1).zfill(SEGMENT_DIGITS)
+def _position(segment: int) -> str:
+    return str(segment).zfill(SEGMENT_DIGITS)
 
 
 def _as_messages(stored: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from postpulse.sources.tables import Table
 from postpulse.sources.topics import Topics
 from postpulse.sources.warehouse import POST_TOPICS, Warehouse
 from postpulse.streaming.replay import replay_in_order
-from postpulse.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, cached, start_query
+from postpulse.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, start_query
 
 ROUTED_ITEM = schemas.record(
     dataset_id=schemas.TEXT,
@@ -84,9 +84,10 @@ def start_routing(
     """Publish the items that have a state, and record every item in ``routes`` by its route."""
 
     def write_batch(batch_items: DataFrame, batch: str) -> None:
-        with cached(route_items(batch_items, gazetteer)) as routed:
+        if routes.has_batch(batch):
+            return
+        with routes.appending(route_items(batch_items, gazetteer), batch) as routed:
             topics.publish(encode_posts(routed.where("route = 'publish'")), batch)
-            routes.append(routed, batch)
 
     return start_query(items, "route items", write_batch, checkpoint, trigger)
 

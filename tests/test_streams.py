@@ -9,11 +9,22 @@ import pytest
 from postpulse import schemas
 from postpulse.duckdb_sql import statement
 from postpulse.models.sentiment import Scorer
-from postpulse.sources.warehouse import Warehouse
-from postpulse.streaming import dashboards, hygiene, scoring
+from postpulse.operators.geocoding import build_gazetteer
+from postpulse.plans.ingest import published_posts
+from postpulse.sources.warehouse import POST_TOPICS, Warehouse
+from postpulse.streaming import dashboards, hygiene, ingestion, scoring
 from postpulse.streaming.replay import arrival_range, replay, replay_in_order
 from postpulse.streaming.runner import AVAILABLE_NOW, start_query
-from tests.support import NOON, after, ask_duckdb, frame, post_payload, score_payload, tuples
+from tests.support import (
+    NOON,
+    after,
+    ask_duckdb,
+    frame,
+    post_payload,
+    score_payload,
+    scraped_item,
+    tuples,
+)
 
 
 class Feed:
@@ -115,6 +126,20 @@ def test_a_scorer_also_transforms_a_stream_directly(spark, warehouse, tmp_path):
     assert tuples(spark.read.parquet(output)) == tuples(batch)
 
 
+def test_routing_resumes_and_takes_a_replayed_batch_once(spark, warehouse, tmp_path):
+    topics = warehouse.topics(POST_TOPICS)
+    routes = warehouse.output("routes", ingestion.ROUTED_ITEM, partition_by=["route"])
+    gazetteer = build_gazetteer(warehouse.read("geocoder_responses"))
+    start = partial(ingestion.start_routing, gazetteer=gazetteer, topics=topics, routes=routes)
+    feed = Feed(spark, tmp_path, start, schemas.SCRAPED_ITEM)
+    for item in (scraped_item("d1", 0, None), scraped_item("d1", 1, "t1")):
+        feed.inbox.append(frame(spark, schemas.SCRAPED_ITEM, [item]))
+        feed.resume()
+    feed.replay_last_batch()
+    assert tuples(routes.read(), "item_pos", "route") == [(0, "rejected"), (1, "publish")]
+    assert tuples(published_posts(topics)) == [("ada", "post t1", "Texas", "TX")]
+
+
 def test_totals_count_a_replayed_batch_once(warehouse, tmp_path):
     feed, table = dashboard_feed(warehouse, tmp_path, "state_totals")
     feed.deliver(score_at(60), score_at(0, state=None))

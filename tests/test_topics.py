@@ -44,6 +44,18 @@ def test_a_replayed_batch_reaches_only_the_topics_that_lack_it(spark, topics):
     assert tuples(topics.read(), "topic", "message_id") == [("ada", 1), ("ada", 1), ("bob", 2)]
 
 
+def test_a_long_topic_with_any_name_goes_on_from_its_last_segment(spark, topics, tmp_path):
+    name = "Zoë {a,b} [*]?/%"
+    topics.publish(outgoing(spark, **{name: 1}), "batch-1")
+    (folder,) = (tmp_path / "topics").iterdir()
+    for number in range(500, 1, -1):
+        (folder / f"segment={number:010d}-older").mkdir()
+    for message_id, batch in ((1, "batch-1"), (2, "1")):
+        topics.publish(outgoing(spark, **{name: message_id}), batch)
+    assert max(folder.iterdir()).name == "segment=0000000501-1"
+    assert tuples(topics.read(), "topic", "message_id") == [(name, 1), (name, 2)]
+
+
 def test_latest_skips_the_backlog_once(spark, topics, tmp_path):
     topics.publish(outgoing(spark, ada=1))
     assert consume(topics, tmp_path / "query") == []
