@@ -25,8 +25,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int | None, str | None]:
     """The status and body of one request. A refusal has no body, and a timeout no status either."""
+    request = Request(url)
+    for name, value in headers.items():
+        # A redirect may lead to another host, which must not get the credentials.
+        request.add_unredirected_header(name, value)
     try:
-        with urlopen(Request(url, headers=dict(headers)), timeout=timeout) as response:
+        with urlopen(request, timeout=timeout) as response:
             return response.status or HTTPStatus.OK.value, response.read().decode(errors="replace")
     except HTTPError as refusal:
         return refusal.code, None

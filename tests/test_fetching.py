@@ -6,6 +6,7 @@ Their contents and the credential are made up for the tests.
 import json
 import time
 from urllib.error import HTTPError
+from urllib.request import HTTPRedirectHandler
 
 import pytest
 
@@ -63,9 +64,11 @@ def test_the_rate_holds_for_all_connections_together(spark, service):
     assert time.monotonic() - started >= 4
 
 
-def test_headers_are_sent_and_a_refusal_keeps_its_status(monkeypatch):
+def test_headers_go_only_to_the_service_and_a_refusal_keeps_its_status(monkeypatch):
     def refuse(request, timeout):
         assert (request.get_header("Authorization"), timeout) == ("Bearer made-up", 5)
+        redirected = HTTPRedirectHandler().redirect_request(request, None, 302, "", {}, "https://x")
+        assert not redirected.has_header("Authorization")
         raise HTTPError(request.full_url, 429, "slow down", None, None)
 
     monkeypatch.setattr(web, "urlopen", refuse)
