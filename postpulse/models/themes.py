@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant
 from postpulse.operators.lexicon import each_token
+from postpulse.operators.ordering import leading_rows
 
 WORDS_PER_THEME = 8
 MIN_POSTS_PER_ITERATION = 3000
@@ -65,5 +66,5 @@ def assign_themes(posts: DataFrame, settings: ThemeSettings) -> DataFrame:
 def _telling_words(posts: DataFrame, total: int, settings: ThemeSettings) -> list[str]:
     counts = each_token(posts, "words", "word").groupBy("word").count()
     telling = counts.where(F.col("count") <= settings.max_share * total)
-    commonest = telling.orderBy(F.desc("count"), "word").limit(settings.max_words)
-    return [word for word, _ in commonest.collect()]
+    commonest = leading_rows(telling, [F.desc("count"), "word"], settings.max_words)
+    return [word for _, word in sorted(commonest.select("place", "word").collect())]

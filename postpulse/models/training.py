@@ -15,6 +15,7 @@ from postpulse.functions.expressions import constant
 from postpulse.functions.text import model_terms
 from postpulse.models.sentiment import SentimentModel, Vocabulary, as_structs
 from postpulse.operators.joins import lookup_join
+from postpulse.operators.ordering import leading_rows
 from postpulse.sources.scratch import new_location, pin
 
 MIN_DOCUMENTS = 2
@@ -130,5 +131,6 @@ def _commonest_terms(examples: DataFrame, total: int, positive_rate: float, limi
     documents = F.col("documents").cast("double")
     surplus = F.col("positives") - documents * F.lit(positive_rate)
     relevance = F.try_divide(surplus * surplus, documents * (total - documents))
-    commonest = terms.orderBy(F.desc("documents"), "term").limit(limit)
-    return commonest.select("term", "idf", relevance.alias("relevance")).toArrow()
+    commonest = leading_rows(terms, [F.desc("documents"), "term"], limit)
+    known = commonest.select("place", "term", "idf", relevance.alias("relevance"))
+    return known.toArrow().sort_by("place")

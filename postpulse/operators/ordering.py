@@ -37,6 +37,14 @@ def number_rows(
     return blocks.withColumn(name, F.get(starts, BLOCK) + F.col(name)).drop(BLOCK)
 
 
+def leading_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows by ``order``, with their ``place`` from 1.
+
+    ``orderBy().limit()`` would send that many rows from every partition through a single task.
+    """
+    return number_rows(rows, order, "place").where(F.col("place") <= limit)
+
+
 def next_id(rows: DataFrame, column: str) -> int:
     """The lowest positive number above every value of ``column``."""
     return max(rows.agg(F.max(column)).collect()[0][0] or 0, 0) + 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators.keys import first_per_key, last_per_key, top_per_key
-from postpulse.operators.ordering import BLOCK, OrderedRows, next_id, number_rows
+from postpulse.operators.ordering import BLOCK, OrderedRows, leading_rows, next_id, number_rows
 from tests.support import final_plan, frame, largest_share, tuples
 
 pytestmark = pytest.mark.usefixtures("as_on_large_data")
@@ -32,6 +32,11 @@ def test_rows_are_numbered_without_gaps(spark, count):
     assert tuples(numbered) == [(value, 9 + count - value) for value in range(count)]
 
 
+def test_leading_rows_may_span_several_partitions(spark):
+    leading = leading_rows(spark.range(500), [F.desc("id")], 200)
+    assert tuples(leading) == [(value, 500 - value) for value in range(300, 500)]
+
+
 def test_next_id_is_positive(spark):
     ranges = [spark.range(0), spark.range(-5, -2), spark.range(42)]
     assert [next_id(ids, "id") for ids in ranges] == [1, 1, 42]
