@@ -23,9 +23,13 @@ class Folder:
         """The full location of ``name``, as Spark's readers and writers take it."""
         return f"{self.location}/{name}" if name else self.location
 
+    def uri(self) -> str:
+        """The folder's absolute URI, which means the same to every process and library."""
+        return self._fs.makeQualified(self._resolve("")).toUri().toASCIIString()
+
     def is_same(self, other: Folder) -> bool:
         """Whether ``other`` is this folder, however its location is spelled."""
-        return self._qualified() == other._qualified()
+        return self.uri() == other.uri()
 
     def has(self, name: str = "") -> bool:
         """Whether ``name``, or the folder itself, exists."""
@@ -73,8 +77,5 @@ class Folder:
         finally:
             self._fs.delete(self._resolve(name), True)
 
-    def _qualified(self) -> str:
-        return self._fs.makeQualified(self._resolve("")).toString()
-
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))
