@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import hashed_lookup
+
 LEVELS_PER_DOUBLING = 16
 MAX_STRATA = 10_000
 
@@ -28,11 +29,8 @@ def bounded_sample(
     if len(strata) > MAX_STRATA:
         raise ValueError(f"cannot learn more than {MAX_STRATA} classes")
 
-    names = pa.array([name for name, _ in strata], pa.string())
-    tops = pa.array([_top_level(own, budget / len(strata)) for _, own in strata], pa.int64())
-    limits = rows.sparkSession.createDataFrame(pa.table({"_stratum": names, "_top": tops}))
-    within = (stratum == F.col("_stratum")) & (level <= F.col("_top"))
-    return rows.join(F.broadcast(limits), within, "semi")
+    tops = hashed_lookup({name: str(_top_level(own, budget / len(strata))) for name, own in strata})
+    return rows.where(level <= tops(stratum).cast("long"))
 
 
 def _top_level(costs: list[tuple[int, int]], share: float) -> int:

@@ -1,7 +1,7 @@
 """The terms of texts and their TF-IDF vectors, as sparse arrays.
 
 A word is a run of letters and digits, in lower case. Its terms are the word itself and its first
-four, five and six characters, marked with ``*``. Such stems unite the forms of a word in any language.
+four to seven characters, marked with ``*``. Such stems unite the forms of a word in any language.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from postpulse.llm.batches import ranges
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
 
