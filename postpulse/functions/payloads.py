@@ -1,8 +1,15 @@
-"""Stored responses and message payloads: strict JSON parsing, and JSON encoding."""
+"""Stored responses and message payloads: strict JSON parsing, and JSON encoding.
+
+Read as text, Spark gives the string ``"true"`` and the value ``true`` alike, and turns ``1.50``
+into ``1.5``. Where that matters, JSON is *tagged* first: every string gets a leading ``s``, and
+every number becomes a string with a leading ``n``. A value's first character then tells its type,
+and numbers come through as they were written.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from http import HTTPStatus
 
 from pyspark.sql import Column
@@ -15,6 +22,10 @@ STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A name that no input can know, and so cannot forge.
+SEAL = f"seal_{uuid.uuid4().hex[-12:]}"
+STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
 
 def answered() -> Column:
@@ -22,29 +33,110 @@ def answered() -> Column:
     return F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
 
 
-def parse_json(text: Column, data_type: str) -> Column:
-    """Parse text that is wholly one valid JSON value of ``data_type``; null for anything else.
+def payload_text(payload: Column) -> Column:
+    """Message bytes as text; null unless they are valid UTF-8."""
+    return F.try_validate_utf8(payload.cast("string"))
 
-    ``from_json`` alone ignores whatever follows the first value, and returns the fields it got
-    through before an error. Here the text is parsed inside a frame, which only comes out whole,
-    with one element and its closing key, if the text is sound.
-    """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame_type = f"values array<{data_type}>, closed boolean, corrupt string"
 
-    def content(frame: Column) -> Column:
-        whole = frame["closed"] & frame["corrupt"].isNull() & (F.size(frame["values"]) == 1)
-        return F.when(whole, F.get(frame["values"], 0))
+def parse_object(text: Column, fields: str) -> Column:
+    """The typed ``fields`` of text that is wholly one valid JSON object; null for anything else."""
+    data_type = f"struct<{fields}, {SEAL}: boolean>"
+    parsed = _parse_whole(text, data_type, f'{{"{SEAL}":true}}', lambda last: last[SEAL])
+    return bind(parsed, lambda value: value.dropFields(SEAL))
+
+
+def parse_texts(text: Column, keys: Sequence[str]) -> Column:
+    """``parse_object`` for text fields. Any value but a string gives its JSON as written."""
+
+    def as_written(parsed: Column) -> Column:
+        openings = F.concat_ws("", *(F.left(parsed[key], F.lit(1)) for key in keys))
+        tagged = bind(tagged_fields(F.regexp_replace(_tag(text), r"\A\s+", ""), keys), untagged)
+        return F.when(openings.rlike(r'[-\d\[{"]'), tagged).otherwise(parsed)
+
+    def untagged(fields: Column) -> Column:
+        return F.struct(*(untag(fields[key]).alias(key) for key in keys))
+
+    # Only the few objects with a value that might not be a string are parsed a second time.
+    return bind(parse_object(text, ", ".join(f"{key}: string" for key in keys)), as_written)
+
+
+def parse_tagged(text: Column) -> Column:
+    """The tagged value of text that is wholly one valid JSON value; null for anything else."""
+    return _parse_whole(_tag(text), "string", f'"{SEAL}"', lambda last: last == SEAL)
+
+
+def parse_tagged_array(text: Column) -> Column:
+    """The tagged elements of text that is wholly one valid JSON array; null for anything else."""
+    return _parse_whole(
+        _tag(text), "array<string>", f'["{SEAL}"]', lambda last: F.get(last, 0) == SEAL
+    )
+
+
+def tagged_elements(value: Column) -> Column:
+    """The tagged elements of a tagged array; null for any other value."""
+    return F.from_json(_if_starts_with(value, "["), "array<string>")
+
+
+def tagged_fields(value: Column, keys: Sequence[str]) -> Column:
+    """A struct of the tagged values under ``keys`` in a tagged object; null for any other value."""
+    parsed = F.from_json(_if_starts_with(value, "{"), ", ".join(f"s{key} string" for key in keys))
+    return parsed.cast(f"struct<{', '.join(f'{key}: string' for key in keys)}>")
+
 
-    return bind(F.from_json(framed, frame_type, STRICT), content)
+def untag(value: Column) -> Column:
+    """A tagged string as it is, and any other tagged value as its JSON text."""
+    nested = F.regexp_replace(value, f'"n([^"]*+)"|(")s({STRING_REST})', "$1$2$3")
+    return F.when(F.left(value, F.lit(1)).isin("s", "n"), _after_tag(value)).otherwise(nested)
 
 
-def parse_payload(payload: Column, data_type: str) -> Column:
-    """``parse_json`` for message bytes, which must also be valid UTF-8."""
-    return parse_json(F.try_validate_utf8(payload.cast("string")), data_type)
+def string_or_integer(value: Column) -> Column:
+    """The text of a tagged string or integer; null for any other value."""
+    return F.when(value.startswith("s") | _is_integer(value), _after_tag(value))
+
+
+def small_integer(value: Column) -> Column:
+    """A tagged integer of up to 32 bits; null for any other value."""
+    return F.when(_is_integer(value), _after_tag(value).try_cast("int"))
 
 
 def encode_payload(fields: Sequence[str], keep_nulls: bool) -> Column:
     """The named columns as one UTF-8 JSON object, with the keys in the order given."""
     options = {"ignoreNullFields": str(not keep_nulls).lower()}
     return F.to_json(F.struct(*fields), options).cast("binary")
+
+
+def _parse_whole(
+    text: Column, data_type: str, seal: str, is_seal: Callable[[Column], Column]
+) -> Column:
+    """``from_json`` for text that must be one valid value and nothing else.
+
+    Alone, it ignores whatever follows the first value, and returns what it got through before an
+    error. Here the text goes into an array, before a ``seal`` of the same type. Text that holds
+    more than one value, or closes that array, keeps the seal from being its second element.
+    """
+    framed = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f",{seal}]}}"))
+
+    def content(frame: Column) -> Column:
+        whole = frame["corrupt"].isNull() & is_seal(F.get(frame[SEAL], 1))
+        return F.when(whole, F.get(frame[SEAL], 0))
+
+    return bind(F.from_json(framed, f"{SEAL} array<{data_type}>, corrupt string", STRICT), content)
+
+
+def _tag(text: Column) -> Column:
+    """Tagged JSON, which is valid just if ``text`` is. A number that stands as a key stays bare."""
+    strings = F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', '"s$1')
+    next_number = rf'(?s)\G((?:[^"\d-]++|"{STRING_REST})*+)({NUMBER})(?!\s*+:)'
+    return F.regexp_replace(strings, next_number, '$1"n$2"')
+
+
+def _if_starts_with(value: Column, opening: str) -> Column:
+    return bind(value, lambda bound: F.when(bound.startswith(opening), bound))
+
+
+def _is_integer(value: Column) -> Column:
+    return value.rlike(r"\An-?\d+\z")
+
+
+def _after_tag(value: Column) -> Column:
+    return F.substr(value, F.lit(2))

@@ -165,7 +165,7 @@ def electoral_votes(state: Column) -> Column:
 def place_piece(display_name: Column, from_end: int) -> Column:
     """A comma-separated piece of a place name, stripped; the country is number 1 from the end."""
     piece = F.try_element_at(F.split(display_name, ","), F.lit(-from_end))
-    return F.regexp_replace(piece, r"(?U)\A\s+|\s+\z", "")
+    return F.regexp_replace(piece, r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "")
 
 
 def degrees(coordinate: Column, limit: int) -> Column:

@@ -8,18 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.payloads import answered, parse_json
+from postpulse.functions.expressions import bind
+from postpulse.functions.payloads import answered, parse_tagged_array, tagged_fields, untag
 from postpulse.functions.places import US_STATES, StateRule, grid_cell, place_piece
 from postpulse.operators.items import ITEM, flatten_items
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.partitions import MIN_LIGHT_TASK_BYTES, spread, with_column_once
 
-HIT = "struct<display_name: string, lat: string, lon: string>"
+HIT = ("display_name", "lat", "lon")
 
 
 def best_hit(body: Column) -> Column:
     """The first hit of a geocoder answer; null unless the answer is a sound, non-empty array."""
-    return F.get(parse_json(body, "array<variant>"), 0).try_cast(HIT)
+    first = tagged_fields(F.get(parse_tagged_array(body), 0), HIT)
+
+    def as_texts(hit: Column) -> Column:
+        return F.when(hit.isNotNull(), F.struct(*(untag(hit[key]).alias(key) for key in HIT)))
+
+    return bind(first, as_texts)
 
 
 def build_gazetteer(responses: DataFrame) -> DataFrame:
@@ -30,7 +36,7 @@ def build_gazetteer(responses: DataFrame) -> DataFrame:
     """
     responses = spread(responses, MIN_LIGHT_TASK_BYTES)
     hits = with_column_once(responses, "hit", F.when(answered(), best_hit(F.col("body"))))
-    name, latitude, longitude = (F.col(f"hit.{key}") for key in ("display_name", "lat", "lon"))
+    name, latitude, longitude = (F.col(f"hit.{key}") for key in HIT)
     found = name.isNotNull() & latitude.isNotNull() & longitude.isNotNull()
     place = (latitude, longitude, place_piece(name, 3), place_piece(name, 2), place_piece(name, 1))
     return hits.select(

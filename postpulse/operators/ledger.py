@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.payloads import answered, parse_json
+from postpulse.functions.expressions import bind
+from postpulse.functions.payloads import (
+    answered,
+    parse_tagged,
+    tagged_elements,
+    tagged_fields,
+    untag,
+)
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.keys import first_per_key
 from postpulse.operators.ordering import next_id, number_rows
-from postpulse.operators.partitions import MIN_LIGHT_TASK_BYTES, spread
+from postpulse.operators.partitions import MIN_LIGHT_TASK_BYTES, spread, with_column_once
 
 PENDING = 0
 DONE = 1
 DATASET = ["subject", "dataset_id"]
+DATASET_KEY = "defaultDatasetId"
 
 
 def listed_datasets(listings: DataFrame) -> DataFrame:
@@ -22,16 +30,13 @@ def listed_datasets(listings: DataFrame) -> DataFrame:
 
     An unreadable listing names none, and a run without a dataset id is skipped.
     """
-    body = parse_json(F.col("body"), "struct<data: struct<items: array<variant>>>")
-    runs = F.posexplode(body["data"]["items"]).alias("run_pos", "run")
-    dataset_id = F.try_variant_get("run", "$.defaultDatasetId", "string").alias("dataset_id")
-    named = (
-        spread(listings, MIN_LIGHT_TASK_BYTES)
-        .select("subject", "listing_id", runs)
-        .select("subject", dataset_id, "listing_id", "run_pos")
-        .where("dataset_id IS NOT NULL")
-    )
-    return first_per_key(named, DATASET, ["listing_id", "run_pos"])
+    data = tagged_fields(parse_tagged(F.col("body")), ["data"])["data"]
+    items = tagged_elements(tagged_fields(data, ["items"])["items"])
+    each_run = F.posexplode(items).alias("run_pos", "run")
+    runs = spread(listings, MIN_LIGHT_TASK_BYTES).select("subject", "listing_id", each_run)
+    dataset_id = bind(tagged_fields(F.col("run"), [DATASET_KEY])[DATASET_KEY], untag)
+    named = with_column_once(runs, "dataset_id", dataset_id).where("dataset_id IS NOT NULL")
+    return first_per_key(named.drop("run"), DATASET, ["listing_id", "run_pos"])
 
 
 def unseen_datasets(listings: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.payloads import encode_payload, parse_payload
+from postpulse.functions.payloads import encode_payload, parse_object, parse_texts, payload_text
 from postpulse.functions.times import parse_stamp, processing_time
 from postpulse.operators.partitions import spread, with_column_once
 
@@ -14,7 +14,7 @@ SHARED_TOPIC = "sentiment"
 SCORE_COLUMNS = ["name", "state", "state_code", "sentiment", "scored_at"]
 # The name is read as a variant to tell a JSON string from a number or an object.
 RECEIVED_SCORE = (
-    "struct<state: string, state_code: string, sentiment: int, timestamp: string, name: variant>"
+    "state: string, state_code: string, sentiment: int, timestamp: string, name: variant"
 )
 
 
@@ -33,7 +33,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
 
     For messages straight from the topics, the topic becomes the ``subject``.
     """
-    post = parse_payload(F.col("payload"), schemas.POST_PAYLOAD.simpleString())
+    post = parse_texts(payload_text(F.col("payload")), schemas.POST_PAYLOAD.names)
     parsed = with_column_once(messages.withColumnRenamed("topic", "subject"), "post", post)
     outcome = (
         F.when(F.col("post").isNull(), "malformed")
@@ -73,7 +73,8 @@ def decode_scores(messages: DataFrame) -> DataFrame:
 
     A score has a name, a sentiment of 0 or 1 and a real time stamp. Its state is not checked.
     """
-    parsed = with_column_once(messages, "score", parse_payload(F.col("payload"), RECEIVED_SCORE))
+    score = parse_object(payload_text(F.col("payload")), RECEIVED_SCORE)
+    parsed = with_column_once(messages, "score", score)
     name = F.col("score.name")
     fields = parsed.select(
         *messages.columns,

@@ -3,7 +3,9 @@ WITH hits AS (
     SELECT location_query, document ->> '$[0].lat' AS latitude, document ->> '$[0].lon' AS longitude,
         list_transform(
             split(document ->> '$[0].display_name', ','),
-            lambda piece: regexp_replace(piece, '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g')
+            lambda piece: regexp_replace(
+                piece, '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1c-\x1f\x85]+$', '', 'g'
+            )
         ) AS pieces
     FROM geocoder_responses JOIN sound_json ON text = body
     WHERE http_status = 200 AND latitude IS NOT NULL AND longitude IS NOT NULL AND pieces IS NOT NULL

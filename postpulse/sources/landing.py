@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from postpulse import schemas
-from postpulse.functions.payloads import parse_json
+from postpulse.functions.expressions import bind
+from postpulse.functions.payloads import (
+    parse_tagged_array,
+    small_integer,
+    string_or_integer,
+    tagged_fields,
+)
 from postpulse.functions.times import utc_time
 
 # The keys that the scraper's JSON spells differently from our columns.
@@ -56,9 +62,24 @@ def check_landed_items(spark: SparkSession, location: str) -> DataFrame:
 
 
 def parse_download(body: Column) -> Column:
-    """The items in the JSON array that the scraper gives for a dataset; null if it is broken."""
+    """The items in the JSON array that the scraper gives for a dataset; null if it is broken.
+
+    Texts take strings and integers, and counts take integers that fit. Any other value is null in
+    its own field alone, and an element or an author that is no object is null.
+    """
     item = StructType([field for field in LANDED_ITEM if field.name not in PLACING])
-    return F.transform(parse_json(body, "array<variant>"), lambda element: element.try_cast(item))
+    return F.transform(parse_tagged_array(body), lambda element: _typed(element, item))
+
+
+def _typed(value: Column, data_type: DataType) -> Column:
+    if not isinstance(data_type, StructType):
+        return small_integer(value) if data_type == schemas.INT else string_or_integer(value)
+
+    def each_field(fields: Column) -> Column:
+        typed = (_typed(fields[own.name], own.dataType).alias(own.name) for own in data_type)
+        return F.when(fields.isNotNull(), F.struct(*typed))
+
+    return bind(tagged_fields(value, data_type.names), each_field)
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -72,9 +93,10 @@ def read_downloads(spark: SparkSession, location: str) -> DataFrame:
     return files.select("subject", "dataset_id", "fetched_at", items)
 
 
-def items_of_downloads(downloads: DataFrame) -> DataFrame:
-    """The scraped items of ``read_downloads``, each with its place in the array."""
-    items = downloads.select("*", F.posexplode("items").alias("item_pos", "item"))
+def items_of_downloads(downloads: DataFrame, first_pos: Column | int = 0) -> DataFrame:
+    """The scraped items of ``read_downloads``, placed in array order from ``first_pos``."""
+    items = downloads.select("*", F.posexplode("items").alias("place", "item"))
+    items = items.withColumn("item_pos", F.col("place") + first_pos)
     return _with_column_names(items.select(*PLACING, "item.*"))
 
 

@@ -20,12 +20,16 @@ def test_posts_are_read_by_key(spark):
         b' {"tweet":""}\n',
         b'{"tweet":42,"state":["Ohio"]}',
         b'{"tweet":null,"state":"Ohio"}',
+        b' {"tweet":1.50,"state":{"n":[1e3,"s"]}}',
+        b'{"tweet":0.12345678901234567890123,"state":"1.50"}',
     ]
     assert decoded(spark, payloads) == [
         ("hi é", "Ohio", "ok"),
         ("", None, "ok"),
         ("42", '["Ohio"]', "ok"),
         (None, "Ohio", "no_text"),
+        ("1.50", '{"n":[1e3,"s"]}', "ok"),
+        ("0.12345678901234567890123", "1.50", "ok"),
     ]
 
 
@@ -34,6 +38,7 @@ def test_anything_but_one_sound_object_is_malformed(spark):
     payloads = [payload for payload in BROKEN_PAYLOADS if payload not in sound]
     payloads += [b'{"tweet":"a"},{"tweet":"b"}', b'{"tweet":"a"}]}', b'{"tweet":"a\n}']
     payloads += [b'{"tweet":"a","x":NaN}', b'{"tweet":"a","x":"\\q"}', b'"text"']
+    payloads += [b'{"tweet":"a"}],"x":[1', b'{"tweet":"a"}],"closed":true} junk']
     assert decoded(spark, payloads) == [(None, None, "malformed")] * len(payloads)
 
 

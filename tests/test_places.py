@@ -18,6 +18,7 @@ PLACE_NAMES = {
     f"Delaware, Ohio, {US}": ("Delaware", "Ohio", US, "DE"),
     f"California, {US}": (None, "California", US, "CA"),
     f"Utah\xa0,\t{US}": (None, "Utah", US, "UT"),
+    f"\x1cIowa\x1f,{US}\x1e": (None, "Iowa", US, "IA"),
     US: (None, None, US, None),
     f"San Juan, Puerto Rico, {US}": ("San Juan", "Puerto Rico", US, None),
     "Florida, Uruguay": (None, "Florida", "Uruguay", None),
