@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
@@ -13,6 +13,11 @@ from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
 
 
+def folder_key(name: Column) -> Column:
+    """A short, plain name as it is, and a digest of any other, so that each can name a folder."""
+    return F.when(name.rlike(r"\A[\w.-]{1,40}\z"), name).otherwise(F.sha1(name))
+
+
 def decode_post_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -40,7 +45,8 @@ def decode_sentiment_messages(
     decoded = pin(decoded.withColumn("payload", F.when(~F.col("is_score"), F.col("payload"))))
     broken = decoded.where("NOT is_score").select(*schemas.SCORE_MESSAGE.names)
     warehouse.save("quarantined_scores", gather(broken))
-    folders = ["name", "score_date"]
+    folders = ["name_key", "score_date"]
     scores = decoded.where("is_score").select("message_id", *SCORE_COLUMNS, score_date())
+    scores = scores.withColumn("name_key", folder_key(F.col("name")))
     stored = warehouse.save("scores", cluster_for_folders(scores, *folders), partition_by=folders)
-    return stored.drop("score_date")
+    return stored.drop(*folders)

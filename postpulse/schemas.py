@@ -22,6 +22,15 @@ def record(*parents: T.StructType, **fields: T.DataType) -> T.StructType:
 RUN_LISTING = record(listing_id=LONG, subject=TEXT, fetched_at=TIME, body=TEXT)
 LEDGER_ENTRY = record(ledger_id=LONG, subject=TEXT, dataset_id=TEXT, status=INT)
 DATASET_FETCH = record(dataset_id=TEXT, fetched_at=TIME, http_status=INT)
+RAW_DOWNLOAD = record(
+    download_id=LONG,
+    subject=TEXT,
+    dataset_id=TEXT,
+    page=LONG,
+    fetched_at=TIME,
+    http_status=INT,
+    body=TEXT,
+)
 GEOCODER_RESPONSE = record(location_query=TEXT, http_status=INT, body=TEXT)
 
 AUTHOR = record(
@@ -94,11 +103,13 @@ LEXICON_ENTRY = record(word=TEXT, kind=TEXT, base_form=TEXT)
 MODEL_TERM = record(term=TEXT, idf=DOUBLE)
 MODEL_NODE = record(tree=INT, node=INT, term=TEXT, threshold=DOUBLE, low=INT, high=INT, leaf=DOUBLE)
 MODEL = record(model_name=TEXT, terms=T.ArrayType(MODEL_TERM), nodes=T.ArrayType(MODEL_NODE))
+MODEL_EXPORT = record(model_name=TEXT, vectoriser=TEXT, classifier=TEXT)
 
 TABLES = {
     "run_listings": RUN_LISTING,
     "dataset_ledger": LEDGER_ENTRY,
     "dataset_fetches": DATASET_FETCH,
+    "raw_downloads": RAW_DOWNLOAD,
     "scraped_posts": SCRAPED_ITEM,
     "rejected_items": REJECTED_ITEM,
     "post_archive": TRACED_POST,
@@ -110,4 +121,7 @@ TABLES = {
     "labeled_posts": LABELED_POST,
     "lexicon": LEXICON_ENTRY,
     "sentiment_models": MODEL,
+    "model_exports": MODEL_EXPORT,
 }
+# The partitions of the tables that have any, with the SQL for each partition column.
+LAYOUTS = {"post_archive": {"subject": "subject", "post_date": "date(created_at)"}}

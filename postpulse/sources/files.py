@@ -4,12 +4,36 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(location: str) -> str:
+    """The glob that matches just ``location``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def folder_value(name: str) -> str:
+    """The value in a folder name ``column=value``, as Spark escapes it. Null comes out empty."""
+    escaped = name.partition("=")[2]
+    return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)
+
+
+def first_line(spark: SparkSession, file: str) -> str:
+    """A text file's first line that is not empty, without reading on. It may be compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(file)
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    plain = codec.createInputStream(stream) if codec else stream
+    lines = spark._jvm.java.util.Scanner(plain, "UTF-8")
+    with closing(lines.useDelimiter("\n+")):
+        return lines.next() if lines.hasNext() else ""
+
+
 class Folder:
     """A folder that need not exist yet. Names passed to its methods are relative to it."""
 
@@ -44,8 +68,8 @@ class Folder:
 
     def last_match(self, pattern: str, inside: str) -> str | None:
         """The last name in a subfolder that fits a glob. Unlike ``names``, it suits long lists."""
-        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(inside))
-        entries = self._fs.globStatus(self._hadoop_path(f"{escaped}/{pattern}"))
+        glob = f"{literal_pattern(self.path(inside))}/{pattern}"
+        entries = self._fs.globStatus(self._hadoop_path(glob))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def make(self, name: str = "") -> None:
@@ -62,9 +86,9 @@ class Folder:
             raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
         self._written.append(target)
 
-    def prune_written(self, prefix: str, keep: int) -> None:
-        """Remove all but the last ``keep`` entries with ``prefix`` that this object wrote."""
-        for name in [name for name in self._written if name.startswith(prefix)][:-keep]:
+    def remove_written(self, names: Iterable[str]) -> None:
+        """Remove those of ``names`` that this object itself moved into place, and no others."""
+        for name in set(names).intersection(self._written):
             self._fs.delete(self._resolve(name), True)
             self._written.remove(name)
 

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from postpulse import schemas
+from postpulse.functions.expressions import hashed_lookup
 from postpulse.operators.keys import last_per_key
-from postpulse.sources.files import Folder
+from postpulse.operators.partitions import cluster_for_folders
+from postpulse.sources.files import Folder, folder_value
 
 SNAPSHOT = "snapshot-"
 APPENDS = "appends-"
-KEPT_SNAPSHOTS = 20
+REWRITES = "rewrites-"
+KEPT_VERSIONS = 20
+KEY_SEPARATOR = "\x1f"
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# The columns that divide a table into partitions, or their names with the SQL that derives them.
+Layout = Sequence[str] | Mapping[str, str]
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -38,17 +47,20 @@ def full_batch_bytes(spark: SparkSession) -> int:
 
 
 class Table:
-    """A table's newest snapshot, plus the batches appended since.
+    """A table's newest snapshot, plus the batches appended and the partitions rewritten since.
 
     ::
 
         location/snapshot-000002/...
         location/appends-000002/batch=<name>/...
+        location/rewrites-000002/version=3/...
+        location/appends-000003/batch=<name>/...
 
-    Each write goes to a hidden folder and is renamed into place, so readers never see half of
-    one and a stopped job leaves the table as it was. Older snapshots are left for the readers
-    that still hold them; a long-running writer only removes its own, beyond the last twenty. A
-    table takes one writer at a time.
+    A rewritten partition hides that partition of all lower versions. Each write goes to a hidden
+    folder and is renamed into place, so readers never see half of one and a stopped job leaves the
+    table as it was. Superseded folders are left for the readers that still hold them; a
+    long-running writer only removes its own, beyond the last twenty. A table takes one writer at a
+    time.
 
     ``base`` gives the rows that the table holds before its first snapshot. It lets a job add to
     existing data without copying it. Text columns in ``partition_by`` must not be null.
@@ -59,12 +71,13 @@ class Table:
         spark: SparkSession,
         location: str,
         schema: StructType,
-        partition_by: Sequence[str] = (),
+        partition_by: Layout = (),
         base: Callable[[], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
         self._folder = Folder(spark, location)
         self._base = base
 
@@ -77,14 +90,16 @@ class Table:
         if not self.exists():
             self.replace(no_rows(self.spark, self.schema))
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not show in the returned DataFrame."""
-        version = self._version()
-        parts = [self._base()] if self._base and not version else []
-        for name in (f"{SNAPSHOT}{version:06d}", f"{APPENDS}{version:06d}"):
-            if self._folder.has(name):
-                parts.append(self._scan(name))
-        return reduce(DataFrame.unionByName, parts) if parts else no_rows(self.spark, self.schema)
+    def read(self, partitions: Column | str | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not show in the returned DataFrame.
+
+        ``partitions`` is a condition on the partition columns. Other folders are not read.
+        """
+        layers = self._layers()
+        if not layers:
+            return no_rows(self.spark, self.schema)
+        rows = reduce(DataFrame.unionByName, layers)
+        return (rows if partitions is None else rows.where(partitions)).select(*self.schema.names)
 
     def read_stream(self) -> DataFrame:
         """The batches appended since the newest snapshot, and all still to come, as a stream."""
@@ -107,7 +122,7 @@ class Table:
     def appending(self, rows: DataFrame, batch: str | None = None) -> Iterator[DataFrame]:
         """Write ``rows`` and lend them, as stored, to a block. They are added if it succeeds."""
         with self._drafted(rows) as draft:
-            yield self._scan(draft)
+            yield self._scan(draft).select(*self.schema.names)
             self._folder.move(draft, self._batch_folder(batch))
 
     def append_in_turn(self, rows: DataFrame, turn: str) -> Iterator[int]:
@@ -124,40 +139,137 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, f"{SNAPSHOT}{self._version() + 1:06d}")
-        self._folder.prune_written(SNAPSHOT, KEPT_SNAPSHOTS)
+        self._remove_own_old_versions()
+
+    def rewrite_partitions(
+        self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions in which ``touched`` has rows by ``change`` of their stored rows.
+
+        The change must leave rows in each of them and in no other. A table without partitions is
+        rewritten whole.
+        """
+        if not self.partition_by:
+            self.replace(change(self.read()))
+            return
+        key = self._partition_key()
+        keys = [name for (name,) in self._with_derived(touched).select(key).distinct().collect()]
+        if keys:
+            rows = self.clustered(change(self.read(key.isin(keys))))
+            self._write(rows, f"{REWRITES}{self._snapshot():06d}/version={self._version() + 1}")
+            self._remove_own_old_versions()
 
     def update(self, changes: DataFrame, key: str) -> None:
         """Overwrite the columns that ``changes`` has, in the rows that it names by ``key``.
 
-        This rewrites the table, unless there are no changes.
+        Only their partitions are rewritten. The changes must not move a row to another partition.
         """
-        if changes.isEmpty():
-            return
         columns = [name for name in changes.columns if name != key]
         new = F.col("_new")
-        rows = self.read().join(changes.select(key, F.struct(*columns).alias("_new")), key, "left")
         merged = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
-        self.replace(rows.withColumns(merged))
+        by_key = changes.select(key, F.struct(*columns).alias("_new"))
+        if not changes.isEmpty():
+            self.rewrite_partitions(
+                self.read().join(changes, key, "semi"),
+                lambda stored: stored.join(by_key, key, "left").withColumns(merged),
+            )
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, replacing stored rows with the same ``key``. Null keys are equal."""
-        stored = self.read().withColumn("_is_new", F.lit(False))
-        both = stored.unionByName(rows.withColumn("_is_new", F.lit(True)))
-        self.replace(last_per_key(both, key, ["_is_new"]))
+        """Insert ``rows``, replacing stored rows with the same ``key``. Null keys are equal.
+
+        The key must decide a row's partition. In a partitioned table ``rows`` are read twice.
+        """
+
+        def merge(stored: DataFrame) -> DataFrame:
+            both = stored.withColumn("_is_new", F.lit(False))
+            both = both.unionByName(rows.withColumn("_is_new", F.lit(True)))
+            return last_per_key(both, key, ["_is_new"])
+
+        self.rewrite_partitions(rows, merge)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt to tasks so that writing them gives each partition few files."""
+        return cluster_for_folders(self._with_derived(rows), *self.partition_by)
+
+    def superseded(self) -> list[str]:
+        """The folders whose rows no new reader sees, oldest first, for a retention policy.
+
+        An appended batch that is gone no longer counts for ``has_batch``.
+        """
+        return [self._folder.path(name) for name in self._superseded()]
+
+    def _superseded(self) -> list[str]:
+        snapshot = self._snapshot()
+        names = [name for kind in (SNAPSHOT, APPENDS) for name in self._folder.names(kind)]
+        old = [name for name in names if _number(name) < snapshot]
+        in_use = set(self._rewritten(snapshot)[1].values())
+        for rewrites in self._folder.names(REWRITES):
+            versions = self._folder.names("version=", inside=rewrites)
+            old += [f"{rewrites}/{name}" for name in versions if str(_number(name)) not in in_use]
+        return sorted(old, key=_number)
+
+    def _remove_own_old_versions(self) -> None:
+        if self._version() > KEPT_VERSIONS:
+            old = [name for name in self._superseded() if not name.startswith(APPENDS)]
+            self._folder.remove_written(old[: 1 - KEPT_VERSIONS])
+
+    def _snapshot(self) -> int:
+        return max(map(_number, self._folder.names(SNAPSHOT)), default=0)
 
     def _version(self) -> int:
-        snapshots = self._folder.names(SNAPSHOT)
-        return max((int(name.removeprefix(SNAPSHOT)) for name in snapshots), default=0)
+        snapshot = self._snapshot()
+        rewrites = self._folder.names("version=", inside=f"{REWRITES}{snapshot:06d}")
+        return max(map(_number, rewrites), default=snapshot)
+
+    def _layers(self) -> list[DataFrame]:
+        """The rows in force from the base or snapshot, each folder of appends, and rewrites."""
+        snapshot = self._snapshot()
+        names = [name for kind in (SNAPSHOT, APPENDS) for name in self._folder.names(kind)]
+        layers = [(self._scan(name), _number(name)) for name in names if _number(name) >= snapshot]
+        if self._base and not snapshot:
+            layers.append((self._with_derived(self._base()), 0))
+        columns = dict.fromkeys([*self.schema.names, *self.partition_by])
+        rewritten, versions = self._rewritten(snapshot)
+        if not versions:
+            return [rows.select(*columns) for rows, _ in layers]
+        newest = F.coalesce(hashed_lookup(versions)(self._partition_key()).cast("int"), F.lit(0))
+        layers.append((rewritten, F.col("version")))
+        return [rows.where(newest <= version).select(*columns) for rows, version in layers]
+
+    def _rewritten(self, snapshot: int) -> tuple[DataFrame | None, dict[str, str]]:
+        """All rewrites since a snapshot, and the newest version of each of their partitions."""
+        name = f"{REWRITES}{snapshot:06d}"
+        if not self._folder.has(name):
+            return None, {}
+        rows, depth = self._scan(name), len(self.partition_by) + 1
+        folders = (unquote(file).split("/")[-1 - depth : -1] for file in rows.inputFiles())
+        oldest_first = sorted(folders, key=lambda names: _number(names[0]))
+        return rows, {
+            KEY_SEPARATOR.join(map(folder_value, partition)): folder_value(version)
+            for version, *partition in oldest_first
+        }
+
+    def _partition_key(self) -> Column:
+        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
+        return F.concat_ws(KEY_SEPARATOR, *values)
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        missing = {name: sql for name, sql in self._derived.items() if name not in rows.columns}
+        return rows.withColumns({name: F.expr(sql) for name, sql in missing.items()})
 
     def _scan(self, name: str) -> DataFrame:
+        schema = self.schema
+        if self._derived:
+            schema = self._with_derived(no_rows(self.spark, schema)).schema
         # Spark lists the columns that it takes from folder names after all others, so after `_end`.
-        reader = self.spark.read.schema(schemas.record(self.schema, _end=schemas.INT))
+        reader = self.spark.read.schema(schemas.record(schema, _end=schemas.INT))
         rows = reader.parquet(self._folder.path(name))
         from_folders = rows.schema[rows.columns.index("_end") + 1 :]
         # A folder name cannot tell '' from null.
         texts = [field.name for field in from_folders if field.dataType == schemas.TEXT]
         restored = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
-        return restored.selectExpr(*self.schema.names)
+        stored = dict.fromkeys([*self.schema.names, *from_folders.names])
+        return self._with_derived(restored.selectExpr(*stored))
 
     def _batch_folder(self, batch: str | None = None) -> str:
         return f"{APPENDS}{self._version():06d}/batch={batch or uuid.uuid4()}"
@@ -170,7 +282,12 @@ class Table:
     def _drafted(self, rows: DataFrame, *outer_folders: str) -> Iterator[str]:
         folders = [*outer_folders, *self.partition_by]
         columns = dict.fromkeys([*self.schema.names, *folders])
-        writer = rows.selectExpr(*columns).write.partitionBy(*folders)
+        writer = self._with_derived(rows).selectExpr(*columns).write.partitionBy(*folders)
         with self._folder.draft() as draft:
             writer.parquet(self._folder.path(f"{draft}/rows"))
             yield f"{draft}/rows"
+
+
+def _number(name: str) -> int:
+    """The version at the end of a folder's name."""
+    return int(re.search(r"\d+\Z", name)[0])

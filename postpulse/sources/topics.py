@@ -37,8 +37,8 @@ class Topics(Protocol):
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Send each message to its topic. ``batch`` names a delivery that may be replayed."""
 
-    def read(self) -> DataFrame:
-        """Every message now on the topics."""
+    def read(self, batch: str | None = None) -> DataFrame:
+        """Every message now on the topics, or only those of the delivery ``batch``."""
 
     def subscribe(
         self, checkpoint: str, start: Start = "latest", max_per_batch: int | None = None
@@ -70,10 +70,13 @@ class FolderTopics:
                 if not self._folder.last_match(f"{ANY_SEGMENT}-{batch}", inside=topic):
                     self._folder.move(f"{draft}/{topic}", f"{topic}/{segment}")
 
-    def read(self) -> DataFrame:
-        """Every message now on the topics."""
+    def read(self, batch: str | None = None) -> DataFrame:
+        """Every message now on the topics, or only the segments of ``batch``."""
         self._folder.make()
-        return _as_messages(self.spark.read.schema(STORED_MESSAGE).parquet(self._folder.path()))
+        stored = self.spark.read.schema(STORED_MESSAGE).parquet(self._folder.path())
+        if batch:
+            stored = stored.where(F.substr("segment", F.lit(SEGMENT_DIGITS + 2)) == batch)
+        return _as_messages(stored)
 
     def subscribe(
         self, checkpoint: str, start: Start = "latest", max_per_batch: int | None = None
@@ -126,13 +129,19 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Send the messages. A replayed ``batch`` is sent again."""
-        self.to_records(messages).write.format("kafka").options(**self.connection()).save()
-
-    def read(self) -> DataFrame:
-        """Every message that Kafka still retains."""
+        """Send the messages, with their ``batch`` as a header. A replayed one is sent again."""
+        records = self.to_records(messages)
+        if batch:
+            records = records.withColumn("headers", F.array(_batch_header(batch)))
+        records.write.format("kafka").options(**self.connection()).save()
+
+    def read(self, batch: str | None = None) -> DataFrame:
+        """Every message that Kafka still retains, or only those sent as ``batch``."""
         reader = self.spark.read.format("kafka").options(**self.subscription("earliest"))
-        return self.from_records(reader.load())
+        records = reader.option("includeHeaders", bool(batch)).load()
+        if batch:
+            records = records.where(F.array_contains("headers", _batch_header(batch)))
+        return self.from_records(records)
 
     def subscribe(
         self, checkpoint: str, start: Start = "latest", max_per_batch: int | None = None
@@ -175,3 +184,7 @@ class KafkaTopics:
 
 def _translate(names: Mapping[str, str]) -> Column:
     return F.try_element_at(constant(dict(names), "map<string, string>"), F.col("topic"))
+
+
+def _batch_header(batch: str) -> Column:
+    return F.struct(F.lit("batch").alias("key"), F.lit(batch.encode()).alias("value"))

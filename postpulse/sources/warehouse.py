@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 from postpulse import schemas
 from postpulse.sources.files import Folder
 from postpulse.sources.scratch import new_location
-from postpulse.sources.tables import Table, file_stream, full_batch_bytes
+from postpulse.sources.tables import Layout, Table, file_stream, full_batch_bytes
 from postpulse.sources.topics import FolderTopics
 
 POST_TOPICS = "post_messages"
@@ -58,22 +57,22 @@ class Warehouse:
         reader = self.spark.read.schema(schemas.TABLES[name])
         return reader.parquet(self._data.path(f"{name}.parquet"))
 
-    def stream_plain(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+    def stream_plain(self, name: str) -> DataFrame:
         """The plain Parquet of a table as a stream of whole files, in no particular order."""
         reader = file_stream(self.spark, schemas.TABLES[name])
-        reader = reader.option("maxBytesPerTrigger", batch_bytes or full_batch_bytes(self.spark))
+        reader = reader.option("maxBytesPerTrigger", full_batch_bytes(self.spark))
         # The braces make a pattern, which lets the table be a single file as well as a folder.
         return reader.parquet(self._data.path(f"{{{name}.parquet}}"))
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str) -> Table:
         """One of the declared tables, to be changed. It starts with its rows in ``data_dir``."""
-        return self._table_in(self.out, name, partition_by)
+        return self._table_in(self.out, name)
 
-    def output(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
+    def output(self, name: str, schema: StructType, partition_by: Layout = ()) -> Table:
         """A job's own table under ``out_dir``."""
         return Table(self.spark, self.out.path(name), schema, partition_by)
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, partition_by: Layout = ()) -> DataFrame:
         """Store ``rows`` as the table ``name`` and return them as read back."""
         table = self.output(name, rows.schema, partition_by)
         table.replace(rows)
@@ -93,9 +92,10 @@ class Warehouse:
     def _has_plain(self, name: str) -> bool:
         return self._data.has(f"{name}.parquet")
 
-    def _table_in(self, folder: Folder, name: str, partition_by: Sequence[str] = ()) -> Table:
+    def _table_in(self, folder: Folder, name: str) -> Table:
         if folder is not self._data and self._data.has(name):
             base = self._table_in(self._data, name).read
         else:
             base = partial(self.read_plain, name) if self._has_plain(name) else None
-        return Table(self.spark, folder.path(name), schemas.TABLES[name], partition_by, base)
+        layout = schemas.LAYOUTS.get(name, ())
+        return Table(self.spark, folder.path(name), schemas.TABLES[name], layout, base)

@@ -9,7 +9,7 @@ from postpulse.plans import authors, history, maintenance, staging, topic_tables
 from postpulse.plans.ingest import IncrementalLoad
 from postpulse.sources.database import Database, embedded_database
 from postpulse.sources.warehouse import POST_TOPICS, Warehouse
-from tests.support import frame, tuples
+from tests.support import NOON, frame, score_payload, tuples, write_tables
 
 
 @pytest.fixture
@@ -58,6 +58,29 @@ def test_compaction_keeps_rows_unchanged_in_daily_folders(warehouse, run, tmp_pa
     assert run(maintenance.compact_archive).agg(F.sum("removed_rows")).first()[0] == 0
 
 
+def test_a_repair_rewrites_only_the_days_that_it_changes(warehouse, run, tmp_path):
+    run(maintenance.compact_archive)
+    changed = run(maintenance.refresh_engagement).where("changed")
+    posts = warehouse.read("post_archive").join(changed, "archive_id", "semi")
+    days = posts.selectExpr("subject", "date(created_at)").distinct().count()
+    stored = (tmp_path / "post_archive").glob
+    assert days == len([*stored("rewrites-*/*/*/post_date=*")])
+    assert 0 < days < len([*stored("snapshot-*/*/post_date=*")])
+
+
+def test_republishing_returns_only_its_own_delivery(warehouse, run):
+    first = tuples(run(maintenance.republish_archive))
+    assert tuples(run(maintenance.republish_archive)) == first
+    assert warehouse.topics(POST_TOPICS).read().count() == 2 * len(first) > 0
+
+
+def test_no_name_keeps_the_scores_from_being_stored(spark, tmp_path):
+    names = ["", "ada", "x" * 300, "é/\x00" * 50]
+    messages = [(n, None, NOON, score_payload(NOON, name)) for n, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, sentiment_messages=messages)
+    assert tuples(topic_tables.decode_sentiment_messages(spark, data_dir), "name") == [*zip(names)]
+
+
 def test_a_load_after_requeueing_recovers_the_lost_posts(warehouse, run):
     before = set(tuples(warehouse.read("dataset_ledger")))
     lost = set(tuples(run(maintenance.requeue_lost_datasets), "subject", "dataset_id"))
@@ -140,7 +163,7 @@ def test_scores_and_quarantined_messages_are_all_messages(warehouse, run, tmp_pa
     scores = run(topic_tables.decode_sentiment_messages)
     others = warehouse.read("sentiment_messages").join(scores, "message_id", "anti")
     assert tuples(saved(warehouse, "quarantined_scores")) == tuples(others)
-    assert (tmp_path / "scores/snapshot-000001/name=ada/score_date=2024-03-10").is_dir()
+    assert (tmp_path / "scores/snapshot-000001/name_key=ada/score_date=2024-03-10").is_dir()
 
 
 def test_flawed_and_textless_history_is_set_aside(warehouse, run):

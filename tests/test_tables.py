@@ -1,5 +1,6 @@
 """Stored tables, and how a warehouse layers them."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from postpulse import schemas
 from postpulse.sources.scratch import new_location, pin_as_table, temporary_tables
 from postpulse.sources.tables import Table
 from postpulse.sources.warehouse import Warehouse
-from tests.support import frame, tuples, write_tables
+from tests.support import NOON, after, final_plan, frame, tuples, write_tables
 
 PAIR = schemas.record(name=schemas.TEXT, amount=schemas.INT)
 
@@ -89,13 +90,53 @@ def test_partition_values_survive_as_text(spark, tmp_path, pairs):
 
 
 def test_a_writer_prunes_only_its_own_snapshots(spark, table, pairs, tmp_path, monkeypatch):
-    monkeypatch.setattr("postpulse.sources.tables.KEPT_SNAPSHOTS", 2)
+    monkeypatch.setattr("postpulse.sources.tables.KEPT_VERSIONS", 2)
     Table(spark, str(tmp_path), PAIR).replace(pairs(("earlier run", 0)))
     for amount in range(4):
         table.replace(pairs(("a", amount)))
     assert sorted(int(path.name[-6:]) for path in tmp_path.iterdir()) == [1, 4, 5]
 
 
+def test_only_the_partitions_that_change_are_rewritten(spark, tmp_path, pairs):
+    rows = [("", 1), ("Zoë/a=b %", 2), ("kept", 3)]
+    table = Table(spark, str(tmp_path), PAIR, ["name"], base=lambda: pairs(("base", 0), ("old", 0)))
+    table.append(pairs(*rows))
+    table.update(pairs(("", 4), ("Zoë/a=b %", 5), ("base", 6)), "name")
+    table.append(pairs(("base", 7)))
+    table.upsert(pairs(("", 8), ("new", 9)), ["name"])
+    expected = {("", 8), ("Zoë/a=b %", 5), ("base", 6), ("base", 7)}
+    expected |= {("kept", 3), ("new", 9), ("old", 0)}
+    assert tuples(table.read()) == sorted(expected)
+    assert len(list(tmp_path.glob("rewrites-*/version=*/name=*"))) == 5 and not table.superseded()
+
+    table.replace(table.read())
+    assert tuples(table.read()) == sorted(expected) and len(table.superseded()) == 4
+
+
+def test_a_rewrite_is_pruned_only_once_all_is_superseded(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("postpulse.sources.tables.KEPT_VERSIONS", 2)
+    table = Table(spark, str(tmp_path), PAIR, ["name"])
+    table.upsert(pairs(("quiet", 0), ("busy", 0)), ["name"])
+    for amount in range(4):
+        table.upsert(pairs(("busy", amount)), ["name"])
+    assert sorted(path.name[-1] for path in tmp_path.glob("*/version=*")) == ["1", "4", "5"]
+    assert tuples(table.read()) == [("busy", 3), ("quiet", 0)]
+
+
+def test_a_condition_on_the_archives_days_skips_the_other_folders(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    archive = Warehouse(spark, str(tmp_path), str(tmp_path)).table("post_archive")
+    times = enumerate([NOON, after(86_400), None])
+    posts = [{"archive_id": n, "subject": "ada", "created_at": time} for n, time in times]
+    archive.append(frame(spark, archive.schema, posts))
+    archive.update(frame(spark, "archive_id long, likes int", [(2, 5)]), "archive_id")
+    assert tuples(archive.read(), "archive_id", "likes") == [(0, None), (1, None), (2, 5)]
+    one_day = archive.read("post_date = '2024-04-02'")
+    assert tuples(one_day, "archive_id") == [(1,)]
+    pruning = re.findall(r"PartitionFilters: (.*), PushedFilters", final_plan(one_day))
+    assert pruning and all("2024-04-02" in filters for filters in pruning)
+
+
 def test_changes_lie_on_top_of_the_input_tables(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", labeled_posts=[(1, "plain", 1)])
 
