@@ -36,7 +36,8 @@ def backfill(
     ]
     if records:
         posts = reduce(DataFrame.unionByName, records).where(rule.is_state(F.col("state")))
-        topics.publish(encode_posts(posts))
+        # One task parses a whole file, but all share the encoding and writing of its records.
+        topics.publish(encode_posts(gather(posts)))
 
 
 def _records(warehouse: Warehouse) -> DataFrame:

@@ -2,114 +2,57 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions.text import empty_as_null
-from postpulse.operators.ordering import OrderedRows
-from postpulse.operators.partitions import with_column_once
-from postpulse.sources.files import Folder
+from postpulse.sources.files import Folder, first_line, folder_value, literal_pattern
+from postpulse.sources.tables import no_rows
 
-# Spark's own reader gives such a file to one task, however large it is. Splitting it takes about
-# this many times the work, so it is only done where there are the cores to make up for that.
-SPLITTING_COST = 32
-MIN_SPLIT_BYTES = 1024**3
+HEADERS_READ_AT_ONCE = 16
 
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-WELL_QUOTED = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
 
+def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
+    """``tweet``, ``state`` and ``state_code`` of a CSV export, found by each file's own header.
 
-def read_history_csv(spark: SparkSession, location: str, split: bool | None = None) -> DataFrame:
-    """``tweet``, ``state`` and ``state_code`` of a CSV export, found by their header names.
-
-    An empty cell is null. Files whose headers differ from each other fail the read. With
-    ``split``, many tasks share each file; by default they do if one file would hold up the job.
+    An empty cell is null, and an empty file holds no records. Since a cell may span lines, one task
+    parses each file: deliver a large export as many files.
     """
-    # Left to detect the line ending, the parser would also rewrite it inside quoted cells.
-    export = spark.read.csv(
-        location, header=True, multiLine=True, escape='"', lineSep="\n", enforceSchema=False
-    )
-    names = [name.removesuffix("\r") for name in export.columns]
+    files = [unquote(uri) for uri in spark.read.text(location).inputFiles()]
+    by_header = defaultdict(list)
+    with ThreadPoolExecutor(HEADERS_READ_AT_ONCE) as pool:
+        for file, header in zip(files, pool.map(partial(first_line, spark), files)):
+            by_header[header].append(file)
+    parts = [_read_alike(spark, alike, header) for header, alike in by_header.items() if header]
+    return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, schemas.POST_PAYLOAD)
+
+
+def _read_alike(spark: SparkSession, files: list[str], header: str) -> DataFrame:
+    (names,) = csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")])
     wanted = schemas.POST_PAYLOAD.names
     missing = [name for name in wanted if name not in names]
     if missing:
-        raise ValueError(f"the CSV export at {location} has no column {', '.join(missing)}")
+        raise ValueError(f"the CSV export {files[0]} has no column {', '.join(missing)}")
 
-    lines = spark.read.text(location, lineSep="\n")
-    header = lines.first().value
-    if split is None:
-        split = worth_splitting(spark, location)
-    if split:
-        export = _cells(_records(lines, header), len(names))
-    export = export.toDF(*names)
+    cells = [f"cell_{number}" for number in range(len(names))]
+    reader = spark.read.schema(schemas.record(**dict.fromkeys(cells, schemas.TEXT)))
+    # Left to detect the line ending, the parser would also rewrite it inside quoted cells.
+    reader = reader.options(header=True, multiLine=True, escape='"', lineSep="\n")
+    export = reader.csv([literal_pattern(file) for file in files])
     if header.endswith("\r"):
-        export = export.withColumn(names[-1], F.regexp_replace(f"`{names[-1]}`", r"\r\z", ""))
-    return export.select(*(empty_as_null(F.col(name)).alias(name) for name in wanted))
-
-
-def worth_splitting(spark: SparkSession, location: str) -> bool:
-    """Whether one task would take longer over the largest file than all cores over a split read."""
-    cores = spark.sparkContext.defaultParallelism
-    if cores <= SPLITTING_COST:
-        return False
-    files = spark.read.format("binaryFile").load(location)
-    largest, total = files.agg(F.max("length"), F.sum("length")).first()
-    return largest >= MIN_SPLIT_BYTES and largest * cores > total * SPLITTING_COST
-
-
-def _records(lines: DataFrame, header: str) -> DataFrame:
-    """The ``text`` of each record. One starts at each line with an even number of quotes before."""
-    line = F.col("value")
-    placed = lines.select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        (F.regexp_count(line, F.lit('"')) % 2).alias("is_odd"),
-    )
-    ordered = OrderedRows.of(placed, ["file"], ["split", "place"])
-    ordered = ordered.running_count("odd_lines", F.col("is_odd") == 1)
-    open_before, open_after = (F.col("odd_lines") - F.col("is_odd")) % 2, F.col("odd_lines") % 2
-    numbered = ordered.running_count("record", open_before == 0).rows
-
-    # A stray quote would merge all the records up to the next one, so it stops the read instead.
-    closed = F.concat(_quotes(open_before), line, _quotes(open_after))
-    checked = F.when(closed.rlike(WELL_QUOTED), line).otherwise(_error("has a stray quote"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", checked.alias("line"))))
-    records = numbered.groupBy("file", "record").agg(
-        F.array_join(in_order["line"], "\n").alias("text")
-    )
-    is_data = (
-        F.when(F.col("record") > 1, F.col("text") != "")
-        .when(F.col("text") == header, False)
-        .otherwise(_error("has another header"))
-    )
-    return records.where(is_data)
-
-
-def _cells(records: DataFrame, width: int) -> DataFrame:
-    columns = ", ".join(f"cell_{number} string" for number in range(width))
-    cells = F.from_csv("text", columns, {"escape": '"'})
-    return with_column_once(records, "cells", cells).select("cells.*")
-
-
-def _quotes(count: Column) -> Column:
-    return F.repeat(F.lit('"'), count.cast("int"))
-
-
-def _error(complaint: str) -> Column:
-    return F.raise_error(F.concat("file", F.lit(f" {complaint}")))
+        export = export.withColumn(cells[-1], F.regexp_replace(cells[-1], r"\r\z", ""))
+    columns = (empty_as_null(F.col(cells[names.index(name)])).alias(name) for name in wanted)
+    return export.select(*columns)
 
 
 def exports_by_subject(spark: SparkSession, location: str) -> dict[str, str]:
     """Each subject's CSV location, for exports kept as ``location/subject=<name>/``."""
     folder = Folder(spark, location)
-    names = folder.names("subject=")
-    return {_folder_value(name.partition("=")[2]): folder.path(name) for name in names}
-
-
-def _folder_value(escaped: str) -> str:
-    return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)
+    return {folder_value(name): folder.path(name) for name in folder.names("subject=")}

@@ -1,21 +1,22 @@
 """Reading and publishing CSV exports. The files, also the flawed, are made up for the tests."""
 
 import csv
+import gzip
 import random
 
 import pytest
 
 from postpulse.plans.history import backfill
 from postpulse.plans.ingest import published_posts
-from postpulse.sources.exports import exports_by_subject, read_history_csv, worth_splitting
+from postpulse.sources.exports import exports_by_subject, read_history_csv
 from postpulse.sources.topics import FolderTopics
 from tests.support import tuples, write_file
 
 
-@pytest.fixture(params=[False, True], ids=["whole files", "split files"])
-def read(spark, request, configure, as_on_large_data):
+@pytest.fixture
+def read(spark, configure, as_on_large_data):
     configure("spark.sql.files.maxPartitionBytes", "2000")
-    return lambda location: read_history_csv(spark, location, request.param)
+    return lambda location: read_history_csv(spark, location)
 
 
 def write_csv(path, rows, line_end="\n"):
@@ -36,7 +37,7 @@ def test_csv_cells_stay_exactly_as_they_are(read, tmp_path, line_end):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_records_survive_wherever_a_file_is_cut(read, tmp_path, line_end):
+def test_records_survive_in_files_larger_than_a_split(read, tmp_path, line_end):
     chance = random.Random(8)
     pieces = ["word", "Ohio,OH,", '"', '","', ",", "\n", "\n", "\r\n", " ", "é"]
     texts = ["".join(chance.choices(pieces, k=chance.choice([1, 5, 40]))) for _ in range(400)]
@@ -47,21 +48,9 @@ def test_records_survive_wherever_a_file_is_cut(read, tmp_path, line_end):
     assert tuples(read(str(tmp_path))) == sorted((text, "Ohio", "OH") for text in texts)
 
 
-def test_a_stray_quote_stops_a_split_read(spark, tmp_path):
+def test_a_stray_quote_is_part_of_its_cell(read, tmp_path):
     export = write_file(tmp_path / "a.csv", 'tweet,state,state_code\n5" tall,Ohio,OH\nhi,Utah,UT\n')
-    with pytest.raises(Exception, match="a.csv has a stray quote"):
-        read_history_csv(spark, export, split=True).collect()
-
-
-def test_only_a_file_that_would_hold_up_the_job_is_split(spark, tmp_path, monkeypatch):
-    cost = spark.sparkContext.defaultParallelism / 2
-    monkeypatch.setattr("postpulse.sources.exports.SPLITTING_COST", cost)
-    monkeypatch.setattr("postpulse.sources.exports.MIN_SPLIT_BYTES", 50)
-    decisions = []
-    for name, size in (("small", 10), ("large", 100), ("as large", 100)):
-        write_file(tmp_path / name, "x" * size)
-        decisions.append(worth_splitting(spark, str(tmp_path)))
-    assert decisions == [False, True, False]
+    assert tuples(read(export)) == [('5" tall', "Ohio", "OH"), ("hi", "Utah", "UT")]
 
 
 def test_a_missing_csv_column_is_named(spark, tmp_path):
@@ -69,11 +58,13 @@ def test_a_missing_csv_column_is_named(spark, tmp_path):
         read_history_csv(spark, write_csv(tmp_path / "export.csv", [("tweet", "state")]))
 
 
-def test_csv_files_with_different_headers_are_refused(read, tmp_path):
+def test_each_file_is_read_by_its_own_header(read, tmp_path):
     write_csv(tmp_path / "a.csv", [("tweet", "state", "state_code"), ("hi", "Ohio", "OH")])
-    write_csv(tmp_path / "b.csv", [("state", "tweet", "state_code"), ("Ohio", "hi", "OH")])
-    with pytest.raises(Exception, match="header"):
-        read(str(tmp_path)).collect()
+    rows = [("state", "likes", "state_code", "tweet"), ("Ohio", "1", "OH", "hi")]
+    write_csv(tmp_path / "b [100%].csv", rows, "\r\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"state_code,state,tweet\nOH,Ohio,hi\n"))
+    write_file(tmp_path / "empty.csv", "")
+    assert tuples(read(str(tmp_path))) == [("hi", "Ohio", "OH")] * 3
 
 
 def test_backfill_publishes_the_records_from_a_state(spark, tmp_path):
