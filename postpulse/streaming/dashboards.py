@@ -3,6 +3,7 @@
 Running totals live in Spark's state store. There is no watermark, because a message counts
 however late it comes; the state grows with the groups, such as subjects by states by hours, and
 not with the messages. Each batch writes whole totals, never increments, so replaying it is safe.
+Tables that grow with time are divided by day, and a batch rewrites only the days that it changes.
 """
 
 from __future__ import annotations
@@ -22,27 +23,36 @@ from postpulse.functions.times import seconds_between
 from postpulse.operators.keys import top_per_key
 from postpulse.operators.messages import decode_posts, is_scorable, valid_scores
 from postpulse.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, record
-from postpulse.sources.tables import Table
+from postpulse.sources.tables import Layout, Table
 from postpulse.sources.warehouse import POST_TOPICS, SCORE_TOPIC, Warehouse
 from postpulse.streaming.replay import replay
-from postpulse.streaming.runner import DEFAULT_TRIGGER, start_query, state_partition_per_core
+from postpulse.streaming.runner import (
+    DEFAULT_TRIGGER,
+    cached,
+    start_query,
+    state_on_disk,
+    state_partition_per_core,
+)
 
 FEED = record(name=TEXT, state=TEXT)
 TOTALS = record(scores=LONG, positives=LONG, positive_share=DOUBLE)
 STATE_TOTALS = record(FEED, TOTALS, last_scored_at=TIME)
 HOURLY_TOTALS = record(FEED, record(window_start=TIME, window_end=TIME), TOTALS)
 SLIDING_TOTALS = record(record(name=TEXT, window_start=TIME), TOTALS)
-SESSIONS = record(FEED, session_start=TIME, session_end=TIME, scores=LONG, silence_seconds=LONG)
+ACTIVITY = record(FEED, record(window_start=TIME, first_at=TIME, last_at=TIME), TOTALS)
 TRENDING = record(
     subject=TEXT, sent_date=DATE, hashtag=TEXT, tag_rank=INT, messages=LONG, previous_messages=LONG
 )
+BY_WINDOW_DAY = {"window_date": "date(window_start)"}
+SESSION_GAP_SECONDS = 1800
 
 
 def _keep_current(
     totals: DataFrame, name: str, table: Table, key: Sequence[str], checkpoint: str, trigger: str
 ) -> StreamingQuery:
     def upsert(changed: DataFrame, _batch: str) -> None:
-        table.upsert(changed.select("*", positive_share()), key)
+        with cached(changed):
+            table.upsert(changed.select("*", positive_share()), key)
 
     with state_partition_per_core(totals.sparkSession):
         return start_query(totals, name, upsert, checkpoint, trigger, "update")
@@ -103,35 +113,42 @@ def subject_gaps(sliding_totals: DataFrame) -> DataFrame:
     )
 
 
-def start_sessions(
-    messages: DataFrame,
-    table: Table,
-    checkpoint: str,
-    trigger: str = DEFAULT_TRIGGER,
-    gap: str = "30 minutes",
+def start_feed_activity(
+    messages: DataFrame, table: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Keep the stretches of activity of each subject's state feeds in a ``SESSIONS`` table.
-
-    A late score can join two sessions into one, so the table is replaced as a whole.
-    """
-    sessions = (
+    """Keep each state feed's first and last score of every half hour in an ``ACTIVITY`` table."""
+    window = F.window("scored_at", f"{SESSION_GAP_SECONDS} seconds")
+    ends = F.min("scored_at").alias("first_at"), F.max("scored_at").alias("last_at")
+    totals = (
         valid_scores(messages)
         .where("state IS NOT NULL")
-        .groupBy(*FEED.names, F.session_window("scored_at", gap))
-        .agg(
-            F.min("scored_at").alias("session_start"),
-            F.max("scored_at").alias("session_end"),
-            F.count("*").alias("scores"),
-        )
+        .groupBy(*FEED.names, window["start"].alias("window_start"))
+        .agg(*ends, *score_counts())
     )
-    timeline = Window.partitionBy(*FEED.names).orderBy("session_start")
-    silence = seconds_between(F.lag("session_end").over(timeline), F.col("session_start"))
+    key = [*FEED.names, "window_start"]
+    return _keep_current(totals, "feed activity", table, key, checkpoint, trigger)
 
-    def store(all_sessions: DataFrame, _batch: str) -> None:
-        table.replace(all_sessions.withColumn("silence_seconds", silence.cast("long")))
 
-    with state_partition_per_core(sessions.sparkSession):
-        return start_query(sessions, "scoring sessions", store, checkpoint, trigger, "complete")
+def scoring_sessions(activity: DataFrame) -> DataFrame:
+    """Each feed's stretches of scores without a gap of over half an hour, and the silence before.
+
+    No such gap fits inside a half hour, so the rows of ``activity`` are enough to find them all.
+    A late score thus changes one stored row, even if it joins two sessions.
+    """
+    timeline = Window.partitionBy(*FEED.names).orderBy("window_start")
+    pause = seconds_between(F.lag("last_at").over(timeline), F.col("first_at")).cast("long")
+    return (
+        activity.withColumn("silence", F.when(pause > SESSION_GAP_SECONDS, pause))
+        .withColumn("session", F.count("silence").over(timeline))
+        .groupBy(*FEED.names, "session")
+        .agg(
+            F.min("first_at").alias("session_start"),
+            F.max("last_at").alias("session_end"),
+            F.sum("scores").alias("scores"),
+            F.max("silence").alias("silence_seconds"),
+        )
+        .drop("session")
+    )
 
 
 def start_trending_hashtags(
@@ -144,7 +161,8 @@ def start_trending_hashtags(
     """Keep each subject's ``top`` hashtags per day in a ``TRENDING`` table.
 
     Each use also counts towards the next day's ``previous_messages``. Counts only rise, so the
-    new ranking lies within the old one and the counts that the batch changed.
+    new ranking lies within the old one and the counts that the batch changed. The counts of all
+    other hashtags wait in the state store, on disk.
     """
     day = ["subject", "sent_date"]
     counts = (
@@ -160,41 +178,44 @@ def start_trending_hashtags(
         )
     )
 
-    def refresh(changed: DataFrame, _batch: str) -> None:
+    def rank(changed: DataFrame, stored: DataFrame) -> DataFrame:
         contenders = (
-            changed.where("messages > 0")
-            .unionByName(table.read().drop("tag_rank"))
+            changed.unionByName(stored.drop("tag_rank"))
             .groupBy(*day, "hashtag")
             .agg(*(F.max(name).alias(name) for name in ("messages", "previous_messages")))
         )
-        order = [F.desc("messages"), "hashtag"]
-        table.replace(top_per_key(contenders, day, order, top, "tag_rank"))
+        return top_per_key(contenders, day, [F.desc("messages"), "hashtag"], top, "tag_rank")
+
+    def refresh(batch_counts: DataFrame, _batch: str) -> None:
+        with cached(batch_counts.where("messages > 0")) as changed:
+            table.rewrite_partitions(changed, partial(rank, changed))
 
-    with state_partition_per_core(counts.sparkSession):
+    with state_partition_per_core(counts.sparkSession), state_on_disk(counts.sparkSession):
         return start_query(counts, "trending hashtags", refresh, checkpoint, trigger, "update")
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """A live table: its schema, the messages it follows, and the function that starts it."""
+    """A live table: its schema, the messages it follows, what starts it, and its partitions."""
 
     schema: StructType
     source: str
     start: Callable[..., StreamingQuery]
+    layout: Layout = ()
 
 
 DASHBOARDS = {
     "state_totals": Dashboard(STATE_TOTALS, SCORE_TOPIC, start_state_totals),
-    "hourly_totals": Dashboard(HOURLY_TOTALS, SCORE_TOPIC, start_hourly_totals),
-    "sliding_totals": Dashboard(SLIDING_TOTALS, SCORE_TOPIC, start_sliding_totals),
-    "scoring_sessions": Dashboard(SESSIONS, SCORE_TOPIC, start_sessions),
-    "trending_hashtags": Dashboard(TRENDING, POST_TOPICS, start_trending_hashtags),
+    "hourly_totals": Dashboard(HOURLY_TOTALS, SCORE_TOPIC, start_hourly_totals, BY_WINDOW_DAY),
+    "sliding_totals": Dashboard(SLIDING_TOTALS, SCORE_TOPIC, start_sliding_totals, BY_WINDOW_DAY),
+    "feed_activity": Dashboard(ACTIVITY, SCORE_TOPIC, start_feed_activity, BY_WINDOW_DAY),
+    "trending_hashtags": Dashboard(TRENDING, POST_TOPICS, start_trending_hashtags, ["sent_date"]),
 }
 
 
 def _replay_into(warehouse: Warehouse, name: str) -> DataFrame:
     dashboard = DASHBOARDS[name]
-    table = warehouse.output(name, dashboard.schema)
+    table = warehouse.output(name, dashboard.schema, dashboard.layout)
     replay(warehouse, dashboard.source, f"replayed_{name}", partial(dashboard.start, table=table))
     return table.read()
 
@@ -223,8 +244,8 @@ def stream_sliding_subject_gap(
 def stream_scoring_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the stored scores into ``scoring_sessions``, whose gaps show a feed's silences."""
-    return _replay_into(Warehouse(spark, data_dir, out_dir), "scoring_sessions")
+    """Stream the stored scores into ``feed_activity``, and find its sessions and silences."""
+    return scoring_sessions(_replay_into(Warehouse(spark, data_dir, out_dir), "feed_activity"))
 
 
 def stream_trending_hashtags(

@@ -1,9 +1,9 @@
 """Catching resent and late messages, judged against what arrived before them.
 
-Both jobs need a unique ``message_id`` that rises with arrival. They keep their memory in a table
-rather than in a per-key stateful operator, which would send all of a subject's scores, or all
-copies of a payload, through one task. The memory is written last, so a replayed batch never
-meets itself.
+Both jobs need a ``message_id`` that is unique on its topic and rises with arrival. They keep their
+memory in a table rather than in a per-key stateful operator, which would send all of a subject's
+scores, or all copies of a payload, through one task. The memory is written last, so a replayed
+batch never meets itself.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from postpulse.operators.ordering import OrderedRows
 from postpulse.schemas import BINARY, LONG, TEXT, TIME, record
 from postpulse.sources.tables import Table
 from postpulse.sources.warehouse import Warehouse
-from postpulse.streaming.replay import replay_in_order
+from postpulse.streaming.replay import replay
 from postpulse.streaming.runner import DEFAULT_TRIGGER, batch_number, cached, start_query
 
 SAME_MESSAGE = ["subject", "digest"]
@@ -49,7 +49,8 @@ def start_dropping_resends(
     """Forward to ``kept`` the messages that are not resends. Those without a payload are dropped.
 
     A resend has the subject and bytes of an earlier message, and was sent ``within_seconds`` of
-    the last such one. ``seen`` is a ``SEEN_MESSAGE`` table, rewritten every so many batches.
+    the last such one. Two such messages under one id have no order, and stop the query.
+    ``seen`` is a ``SEEN_MESSAGE`` table, rewritten every so many batches.
     """
 
     def write_batch(batch_messages: DataFrame, batch: str) -> None:
@@ -62,8 +63,11 @@ def start_dropping_resends(
             earlier = _within_reach(seen.read(), sightings, within_seconds)
             history = OrderedRows.of(earlier.unionByName(sightings), SAME_MESSAGE, ["message_id"])
             distance = F.abs(seconds_between(F.col("before.sent_at"), F.col("sent_at")))
-            resends = history.previous("before", "sent_at").rows.where(distance <= within_seconds)
-            kept.append(arrivals.join(resends, "message_id", "anti"), batch)
+            unordered = F.raise_error("two equal messages of a subject have the same message_id")
+            is_tied = F.col("before.message_id") == F.col("message_id")
+            is_resend = F.when(is_tied, unordered).otherwise(distance <= within_seconds)
+            resends = history.previous("before", "sent_at").rows.where(is_resend)
+            kept.append(arrivals.join(resends, [*SAME_MESSAGE, "message_id"], "anti"), batch)
             seen.append(last_per_key(sightings, SAME_MESSAGE, ["message_id"]), batch)
         if (batch_number(batch) + 1) % compact_every == 0:
             seen.replace(last_per_key(seen.read(), SAME_MESSAGE, ["message_id"]).sort("message_id"))
@@ -123,7 +127,7 @@ def stream_drop_resends(
     kept = warehouse.output("unique_messages", schemas.POST_MESSAGE)
     seen = warehouse.output("seen_messages", SEEN_MESSAGE)
     start = partial(start_dropping_resends, kept=kept, seen=seen)
-    replay_in_order(warehouse, "post_messages", "stream_drop_resends", start)
+    replay(warehouse, "post_messages", "stream_drop_resends", start)
     return kept.read().drop("payload")
 
 
@@ -133,5 +137,5 @@ def stream_late_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     late = warehouse.output("late_scores", LATE_SCORE)
     newest = warehouse.output("newest_scores", NEWEST_SCORE)
     start = partial(start_diverting_late_scores, late=late, newest=newest)
-    replay_in_order(warehouse, "sentiment_messages", "stream_late_scores", start)
+    replay(warehouse, "sentiment_messages", "stream_late_scores", start)
     return late.read()

@@ -19,7 +19,7 @@ from postpulse.sources.scratch import pin_as_table
 from postpulse.sources.tables import Table
 from postpulse.sources.topics import Topics
 from postpulse.sources.warehouse import POST_TOPICS, Warehouse
-from postpulse.streaming.replay import replay_in_order
+from postpulse.streaming.replay import replay
 from postpulse.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, start_query
 
 ROUTED_ITEM = schemas.record(
@@ -52,7 +52,7 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str, out_dir: str | None =
     first_new_id = next_id(load.archive.read(), "archive_id")
     load.run()
     start = partial(start_loading, load=load)
-    replay_in_order(warehouse, "run_listings", "ingest_on_arrival", start)
+    replay(warehouse, "run_listings", "ingest_on_arrival", start)
     added = load.archive.read().where(F.col("archive_id") >= first_new_id)
     sighting = ["source_dataset_id AS dataset_id", "source_item_pos AS item_pos"]
     return added.selectExpr("subject", "tweet_id", *sighting, "likes", "country")

@@ -24,7 +24,7 @@ def arrival_range(rows: DataFrame, arrival: str, ranges: int) -> Column:
     return F.size(F.filter(constant(ends, "array<bigint>"), lambda end: end < F.col(arrival)))
 
 
-def replay_in_order(
+def replay(
     warehouse: Warehouse,
     table: str,
     job: str,
@@ -35,11 +35,12 @@ def replay_in_order(
 
     Spark's file source cannot promise an order, so the rows are delivered to the job's inbox a
     batch at a time. After each, ``start(stream, checkpoint=..., trigger=...)`` resumes the job
-    from its checkpoint. Running a replay again delivers only the rows that are new since.
+    from its checkpoint. Running a replay again delivers only the rows that the inbox lacks,
+    however the table's files have changed since.
     """
     rows = warehouse.read_plain(table)
     arrival = rows.columns[0]
-    batches = _batch_count(rows, min_batches)
+    batches = max(estimated_bytes(rows) // full_batch_bytes(rows.sparkSession) + 1, min_batches)
     inbox = warehouse.output(f"inboxes/{job}", rows.schema)
 
     def catch_up() -> None:
@@ -48,27 +49,8 @@ def replay_in_order(
 
     if inbox.exists():
         catch_up()
-        rows = rows.where(F.col(arrival) > inbox.read().agg(F.max(arrival)).first()[0])
+        rows = rows.join(inbox.read(), arrival, "anti")
     turn = arrival_range(rows, arrival, batches)
     deliveries = spread(rows, MIN_LIGHT_TASK_BYTES).withColumn("turn", turn)
     for _ in inbox.append_in_turn(deliveries, "turn"):
         catch_up()
-
-
-def replay(
-    warehouse: Warehouse, table: str, job: str, start: Callable[..., StreamingQuery]
-) -> None:
-    """``replay_in_order`` for a job to which order means nothing.
-
-    A table with enough files to make up the batches is streamed where it lies, without a copy.
-    """
-    rows = warehouse.read_plain(table)
-    if len(rows.inputFiles()) < MIN_BATCHES:
-        replay_in_order(warehouse, table, job, start)
-        return
-    files = warehouse.stream_plain(table, estimated_bytes(rows) // _batch_count(rows, MIN_BATCHES))
-    start(files, checkpoint=warehouse.checkpoint(job), trigger=AVAILABLE_NOW).awaitTermination()
-
-
-def _batch_count(rows: DataFrame, at_least: int) -> int:
-    return max(estimated_bytes(rows) // full_batch_bytes(rows.sparkSession) + 1, at_least)

@@ -14,6 +14,8 @@ DEFAULT_TRIGGER = "30 seconds"
 # As a trigger: process what has arrived, then stop.
 AVAILABLE_NOW = "available-now"
 MIN_STATE_PARTITIONS = 8
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_query(
@@ -59,6 +61,17 @@ def state_partition_per_core(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries first started in the block keep their state in RocksDB, off the heap."""
+    configured = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, configured)
+
+
 def batch_number(batch: str) -> int:
     """The position of a named batch in its query, from 0."""
     return int(batch.rpartition("-")[2])

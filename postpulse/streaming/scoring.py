@@ -18,7 +18,7 @@ from postpulse.operators.partitions import gather, spread
 from postpulse.sources.tables import Table
 from postpulse.sources.topics import Start, Topics
 from postpulse.sources.warehouse import SCORE_TOPIC, Warehouse
-from postpulse.streaming.replay import replay, replay_in_order
+from postpulse.streaming.replay import replay
 from postpulse.streaming.runner import (
     AVAILABLE_NOW,
     DEFAULT_TRIGGER,
@@ -98,11 +98,18 @@ class ScoringJob:
 
 
 def score_post_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str = CURRENT,
+    console_rows: int = CONSOLE_ROWS,
 ) -> DataFrame:
-    """Score the stored input messages as a stream, and return the sentiment topic."""
+    """Score the stored input messages as a stream, and return the sentiment topic.
+
+    The first ``console_rows`` scores of each batch are also printed.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    job = replace(ScoringJob.of(warehouse, model_name), console_rows=CONSOLE_ROWS)
+    job = replace(ScoringJob.of(warehouse, model_name), console_rows=console_rows)
     messages = warehouse.stream_plain("post_messages")
     job.start(messages, warehouse.checkpoint("score_post_stream"), AVAILABLE_NOW).awaitTermination()
     return job.published()
@@ -117,7 +124,7 @@ def score_stream_restart(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     job = ScoringJob.of(warehouse)
-    replay_in_order(warehouse, "post_messages", "score_stream_restart", job.start, min_batches=2)
+    replay(warehouse, "post_messages", "score_stream_restart", job.start, min_batches=2)
     return (
         job.published()
         .groupBy("name", "state")

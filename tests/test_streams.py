@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -13,12 +14,13 @@ from postpulse.operators.geocoding import build_gazetteer
 from postpulse.plans.ingest import published_posts
 from postpulse.sources.warehouse import POST_TOPICS, Warehouse
 from postpulse.streaming import dashboards, hygiene, ingestion, scoring
-from postpulse.streaming.replay import arrival_range, replay, replay_in_order
+from postpulse.streaming.replay import arrival_range, replay
 from postpulse.streaming.runner import AVAILABLE_NOW, start_query
 from tests.support import (
     NOON,
     after,
     ask_duckdb,
+    assert_same_rows,
     frame,
     post_payload,
     score_payload,
@@ -67,7 +69,7 @@ def score_at(seconds, **fields):
 
 def dashboard_feed(warehouse, folder, name, **options):
     dashboard = dashboards.DASHBOARDS[name]
-    table = warehouse.output(name, dashboard.schema)
+    table = warehouse.output(name, dashboard.schema, dashboard.layout)
     start = partial(dashboard.start, table=table, **options)
     return Feed(warehouse.spark, folder, start, schemas.TABLES[dashboard.source]), table
 
@@ -151,19 +153,23 @@ def test_totals_count_a_replayed_batch_once(warehouse, tmp_path):
     ]
 
 
-def test_a_late_score_revises_its_hour(warehouse, tmp_path):
+def test_a_late_score_revises_its_hour_and_rewrites_only_its_day(warehouse, tmp_path):
     feed, table = dashboard_feed(warehouse, tmp_path, "hourly_totals")
     feed.deliver(score_at(0), score_at(360_000))
     feed.deliver(score_at(3599))
     assert tuples(table.read(), "window_start", "scores") == [(NOON, 2), (after(360_000), 1)]
+    rewritten = (tmp_path / "out/hourly_totals").glob("*/version=2/window_date=*")
+    assert [day.name for day in rewritten] == ["window_date=2024-04-01"]
 
 
 def test_a_late_score_joins_two_sessions(warehouse, tmp_path):
-    feed, table = dashboard_feed(warehouse, tmp_path, "scoring_sessions")
+    feed, table = dashboard_feed(warehouse, tmp_path, "feed_activity")
     feed.deliver(score_at(0), score_at(3600))
-    assert tuples(table.read(), "scores", "silence_seconds") == [(1, None), (1, 3600)]
+    sessions = dashboards.scoring_sessions(table.read())
+    assert tuples(sessions, "scores", "silence_seconds") == [(1, None), (1, 3600)]
     feed.deliver(score_at(1800))
-    assert tuples(table.read()) == [("ada", "Ohio", NOON, after(3600), 3, None)]
+    sessions = dashboards.scoring_sessions(table.read())
+    assert tuples(sessions) == [("ada", "Ohio", NOON, after(3600), 3, None)]
 
 
 def test_an_unranked_hashtag_keeps_its_count(warehouse, tmp_path):
@@ -174,6 +180,7 @@ def test_an_unranked_hashtag_keeps_its_count(warehouse, tmp_path):
     feed.replay_last_batch()
     ranking = tuples(table.read(), "hashtag", "messages", "previous_messages")
     assert ranking == [("a", 1, 0), ("b", 2, 1)]
+    assert "RocksDBStateStoreProvider" in (feed.checkpoint / "offsets/0").read_text()
 
 
 def test_resends_are_judged_by_the_last_equal_message(spark, warehouse, tmp_path):
@@ -189,6 +196,18 @@ def test_resends_are_judged_by_the_last_equal_message(spark, warehouse, tmp_path
     assert tuples(kept.read(), "message_id") == [(0,), (2,), (5,), (6,), (7,)]
 
 
+def test_a_resend_removes_no_other_subjects_message_with_its_id(spark, warehouse, tmp_path):
+    kept = warehouse.output("kept", schemas.POST_MESSAGE)
+    seen = warehouse.output("seen", hygiene.SEEN_MESSAGE)
+    feed = Feed(spark, tmp_path, partial(hygiene.start_dropping_resends, kept=kept, seen=seen))
+    feed.inbox.append(frame(spark, schemas.POST_MESSAGE, [(1, "bob", NOON, b"a")]))
+    feed.deliver((NOON, b"a"), (NOON, b"a"))
+    assert tuples(kept.read(), "message_id", "subject") == [(0, "ada"), (1, "bob")]
+    feed.delivered -= 1
+    with pytest.raises(Exception, match="have the same message_id"):
+        feed.deliver((NOON, b"a"))
+
+
 def test_the_newest_time_is_remembered_across_restarts(spark, warehouse, tmp_path):
     late = warehouse.output("late", hygiene.LATE_SCORE)
     newest = warehouse.output("newest", hygiene.NEWEST_SCORE)
@@ -208,7 +227,7 @@ def test_splitting_keeps_every_row_in_order(spark, count):
     assert len({turn for turn, _ in turns}) == min(count, 3)
 
 
-def replayed_batches(spark, folder, run_replay, files):
+def replayed_batches(spark, folder, files):
     """The message ids in each batch, for a table of 60 messages that is replayed twice."""
     messages = frame(spark, schemas.POST_MESSAGE, [(n, "ada", NOON, b"") for n in range(60)])
     messages.repartition(files).write.parquet(str(folder / "post_messages.parquet"))
@@ -219,20 +238,33 @@ def replayed_batches(spark, folder, run_replay, files):
 
     start = partial(start_query, name="record", write_batch=record)
     for _ in range(2):
-        run_replay(Warehouse(spark, str(folder), str(folder)), "post_messages", "record", start)
+        replay(Warehouse(spark, str(folder), str(folder)), "post_messages", "record", start)
     return batches
 
 
 def test_an_ordered_replay_makes_more_batches_of_a_larger_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("postpulse.streaming.replay.full_batch_bytes", lambda _: 1200)
-    batches = replayed_batches(spark, tmp_path, replay_in_order, files=4)
+    batches = replayed_batches(spark, tmp_path, files=4)
     assert len(batches) > 3 and sum(batches, []) == list(range(60))
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
-    batches = replayed_batches(spark, tmp_path, replay, files=6)
-    assert len(batches) >= 3 and sorted(sum(batches, [])) == list(range(60))
-    assert not (tmp_path / "inboxes").exists()
+@pytest.mark.parametrize(
+    "job",
+    [
+        dashboards.stream_state_totals,
+        dashboards.stream_hourly_sentiment,
+        dashboards.stream_sliding_subject_gap,
+        dashboards.stream_scoring_sessions,
+        dashboards.stream_trending_hashtags,
+    ],
+)
+def test_a_dashboard_resumes_to_the_batch_answer_on_a_grown_table(spark, odd_dir, tmp_path, job):
+    for remainders in ([0, 1], [2]):
+        for name, remainder in product(["post_messages", "sentiment_messages"], remainders):
+            rows = Warehouse(spark, odd_dir).read(name).where(f"pmod(message_id, 3) = {remainder}")
+            rows.write.parquet(str(tmp_path / f"{name}.parquet"), mode="append")
+        result = job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(result.toArrow(), ask_duckdb(odd_dir, statement(job.__name__)))
 
 
 def test_dashboard_state_is_not_divided_for_large_shuffles(spark, warehouse, tmp_path, configure):
