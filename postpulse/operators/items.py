@@ -14,9 +14,9 @@ POST = ["subject", "tweet_id"]
 READING_ORDER = ["ledger_id", "item_pos"]
 DOWNLOAD_ORDER = ["fetched_at", "dataset_id", "item_pos"]
 
-# How many datasets a scan filter may name, and how many ids may be broadcast as 64-bit hashes.
+# How many datasets a scan filter may name, and how many keys may be broadcast as 64-bit hashes.
 MAX_NAMED_DATASETS = 100
-MAX_BROADCAST_DATASETS = 2_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 # The archive's name for each field of a scraped item.
 ARCHIVE_NAMES = {
@@ -75,10 +75,16 @@ def prefilter_items(items: DataFrame, datasets: DataFrame, dataset_count: int) -
     ids = datasets.select("dataset_id")
     if dataset_count <= MAX_NAMED_DATASETS:
         return items.where(F.col("dataset_id").isin([name for (name,) in ids.collect()]))
-    if dataset_count <= MAX_BROADCAST_DATASETS:
-        wanted = F.broadcast(ids.select(F.xxhash64("dataset_id").alias("wanted")))
-        return items.join(wanted, F.xxhash64("dataset_id") == F.col("wanted"), "semi")
-    return items
+    return prefilter(items, ids, dataset_count)
+
+
+def prefilter(items: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Drop nearly all items whose key is not among ``keys``, if those can be broadcast."""
+    if key_count > MAX_BROADCAST_KEYS:
+        return items
+    digest = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(digest.alias("wanted")))
+    return items.join(wanted, digest == F.col("wanted"), "semi")
 
 
 def items_of(items: DataFrame, datasets: DataFrame) -> DataFrame:

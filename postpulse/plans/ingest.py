@@ -24,6 +24,7 @@ from postpulse.operators.items import (
     is_acceptable,
     items_of,
     new_posts,
+    prefilter,
     prefilter_items,
     rejected_items,
     sightings_in,
@@ -66,7 +67,7 @@ class IncrementalLoad:
     archived exactly once and published at least once. Run one load at a time.
 
     Which items are new, their ids and their places are all worked out on a few narrow columns.
-    Whole items are shuffled once and written once.
+    Only the new items are shuffled whole, and they are written by subject and day.
     """
 
     def __init__(
@@ -136,10 +137,11 @@ class IncrementalLoad:
     def _archive_rows(self, items: DataFrame, numbered: DataFrame) -> DataFrame:
         gazetteer = build_gazetteer(self.warehouse.read("geocoder_responses"))
         located = geocode(numbered, gazetteer).select(*ITEM, "archive_id", *schemas.PLACE.names)
-        # Dropping copies leaves the items divided and sorted just as a merge join needs them.
-        posts = flatten_items(items).dropDuplicates(ITEM).join(located.hint("merge"), ITEM)
+        winners = prefilter(items, numbered.select(*ITEM), numbered.count())
+        posts = flatten_items(winners).dropDuplicates(ITEM).join(located, ITEM)
         sources = {name: f"source_{name}" for name in ITEM}
-        return posts.withColumns(self._derived_columns).withColumnsRenamed(sources)
+        posts = posts.withColumns(self._derived_columns).withColumnsRenamed(sources)
+        return self.archive.clustered(posts)
 
     @cached_property
     def _derived_columns(self) -> dict[str, Column]:
@@ -186,15 +188,15 @@ def discover_datasets(spark: SparkSession, data_dir: str, out_dir: str | None =
 def ingest_update_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Make a load's changes to the ledger in a single write, and return the whole ledger.
+    """Work out the ledger as a load would leave it, and store it as ``merged_ledger``.
 
-    Unseen datasets are inserted, and pending ones that were downloaded are marked done. No posts
-    are archived. ``old_ledger_id`` is null for the inserted entries.
+    Unseen datasets are inserted, and pending ones that were downloaded are marked done, in a single
+    write. No posts are archived, so the ledger that loads go by stays as it is. ``old_ledger_id``
+    is null for the inserted entries.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    ledger = warehouse.table("dataset_ledger")
-    ledger.create()
-    before = ledger.read()
+    ledger = warehouse.output("merged_ledger", schemas.LEDGER_ENTRY)
+    before = warehouse.table("dataset_ledger").read()
     registered = before.unionByName(new_entries(warehouse.read("run_listings"), before))
     downloaded = downloaded_datasets(registered, warehouse.read("dataset_fetches"), PENDING)
     ledger.replace(change_status(registered, downloaded, PENDING, DONE))
@@ -253,9 +255,9 @@ def pending_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     ledger = warehouse.read("dataset_ledger")
-    pending = first_registrations(ledger.where(F.col("status") == PENDING))
-    arrived = F.count_distinct("item_pos").alias("items")
-    sizes = warehouse.read("scraped_posts").groupBy(*DATASET).agg(arrived)
+    pending = pin_as_table(first_registrations(ledger.where(F.col("status") == PENDING)))
+    items = prefilter_items(warehouse.read("scraped_posts"), pending, pending.count())
+    sizes = items.groupBy(*DATASET).agg(F.count_distinct("item_pos").alias("items"))
     waiting_for = (
         F.when(answered(), "load").when(F.col("fetched_at").isNull(), "download").otherwise("retry")
     )

@@ -2,6 +2,8 @@
 
 from itertools import islice
 
+from pathlib import Path
+
 import pytest
 
 from postpulse import schemas
@@ -91,7 +93,7 @@ def test_a_load_stores_first_sightings_and_a_second_adds_nothing(spark, data_dir
 @pytest.mark.parametrize("max_broadcast", [100, 0], ids=["broadcast datasets", "joined datasets"])
 def test_a_large_load_stores_the_same(spark, data_dir, monkeypatch, max_broadcast):
     monkeypatch.setattr("postpulse.operators.items.MAX_NAMED_DATASETS", 0)
-    monkeypatch.setattr("postpulse.operators.items.MAX_BROADCAST_DATASETS", max_broadcast)
+    monkeypatch.setattr("postpulse.operators.items.MAX_BROADCAST_KEYS", max_broadcast)
     load = run(new_load(spark, data_dir))
     assert stored(load) == LOADED
     assert tuples(published_posts(load.topics)) == MESSAGES
@@ -141,3 +143,10 @@ def test_updating_the_ledger_again_changes_nothing(spark, data_dir):
     for _ in range(2):
         ledger = ingest.ingest_update_ledger(spark, data_dir, data_dir)
         assert tuples(ledger.drop("old_ledger_id")) == LOADED["ledger"]
+
+
+def test_updating_the_ledger_hides_no_posts_from_the_next_load(spark, data_dir):
+    expected = tuples(ingest.ingest_posts(spark, data_dir))
+    ingest.ingest_update_ledger(spark, data_dir, data_dir)
+    assert expected and tuples(ingest.ingest_posts(spark, data_dir, data_dir)) == expected
+    assert list(Path(data_dir).glob("post_archive/*/batch=*/subject=ada/post_date=2024-04-01"))
