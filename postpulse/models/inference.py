@@ -1,16 +1,18 @@
 """TF-IDF weights and tree margins for Arrow batches of token arrays.
 
-This is the only code that runs in Python on the executors. It works on whole batches with NumPy
+This is the only part of scoring that runs in Python. It works on whole batches with NumPy
 and Arrow, and it is sent along with the tasks, so executors need not have the package installed.
 
 A ``vocabulary`` here is four arrays: the ``terms`` with their ``idf``, and word ``forms`` with the
-``lemmas`` that replace them. A ``forest`` is one array per node property, described at ``margins``.
+``lemmas`` that replace them. A ``forest`` is one array per node property, described at ``descend``.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import deque
 from collections.abc import Iterator
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -75,19 +77,64 @@ def feature_rows(posts: pa.Array, vocabulary: SimpleNamespace, features: np.ndar
     return pa.ListArray.from_arrays(np.arange(len(posts) + 1) * len(features), values.ravel())
 
 
-def margins(posts: pa.Array, vocabulary: SimpleNamespace, forest: SimpleNamespace) -> pa.Array:
-    """The sum of the leaves that each post reaches; null for a null post.
+def descend(matrix: np.ndarray, forest: SimpleNamespace) -> Iterator[np.ndarray]:
+    """The node of each post (rows) in each tree (columns), from the ``roots`` down to the leaves.
 
-    All posts descend all trees together, a level at a time, from the nodes in ``roots``. Node n
-    compares the weight in ``column[n]`` of the ``features`` with ``threshold[n]``, and leads on
-    to ``children[2n]`` or, if the weight is higher, ``children[2n + 1]``. A leaf leads to itself.
+    Node n compares the weight in ``column[n]`` of the ``features`` with ``threshold[n]``, and leads
+    on to ``children[2n]`` or, if the weight is higher, ``children[2n + 1]``. A leaf leads to
+    itself.
     """
-    sums = []
+    nodes = np.tile(forest.roots, (len(matrix), 1))
+    row_starts = np.arange(0, matrix.size, matrix.shape[1])[:, None]
+    yield nodes
+    while forest.is_split[nodes].any():
+        tested = matrix.ravel()[row_starts + forest.column[nodes]]
+        nodes = forest.children[2 * nodes + (tested > forest.threshold[nodes])]
+        yield nodes
+
+
+def leaf_matrices(
+    posts: pa.Array, vocabulary: SimpleNamespace, forest: SimpleNamespace
+) -> Iterator[np.ndarray]:
+    """The leaf at which each post ends in each tree, as matrices of consecutive posts."""
     for matrix in weight_matrices(posts, vocabulary, forest.features, len(forest.roots)):
-        nodes = np.tile(forest.roots, (len(matrix), 1))
-        row_starts = np.arange(0, matrix.size, matrix.shape[1])[:, None]
-        while forest.is_split[nodes].any():
-            tested = matrix.ravel()[row_starts + forest.column[nodes]]
-            nodes = forest.children[2 * nodes + (tested > forest.threshold[nodes])]
-        sums.append(forest.leaf[nodes].sum(axis=1))
+        yield deque(descend(matrix, forest), maxlen=1).pop()
+
+
+def margins(posts: pa.Array, vocabulary: SimpleNamespace, forest: SimpleNamespace) -> pa.Array:
+    """The sum of the leaves that each post reaches; null for a null post."""
+    sums = [forest.leaf[nodes].sum(axis=1) for nodes in leaf_matrices(posts, vocabulary, forest)]
     return pa.array(np.concatenate(sums), mask=posts.is_null().to_numpy(zero_copy_only=False))
+
+
+def leaves(posts: pa.Array, vocabulary: SimpleNamespace, forest: SimpleNamespace) -> pa.Array:
+    """For each post, a list of the leaves that it reaches."""
+    reached = np.concatenate(list(leaf_matrices(posts, vocabulary, forest))).astype(np.int32)
+    return pa.ListArray.from_arrays(np.arange(len(posts) + 1) * len(forest.roots), reached.ravel())
+
+
+def contributions(
+    posts: pa.Array, vocabulary: SimpleNamespace, forest: SimpleNamespace, values: np.ndarray
+) -> pa.Array:
+    """For each post, a list of ``term`` and ``contribution`` that adds up to its margin.
+
+    Each step down a tree credits the tested term with the change in the nodes' ``values``. The
+    roots' values and the credits of the terms that the post lacks go to a last entry without a
+    term.
+    """
+    terms = vocabulary.terms.take(pa.array([*forest.features, None], pa.int64()))
+    lists = []
+    for matrix in weight_matrices(posts, vocabulary, forest.features, len(forest.roots)):
+        credit, tested = np.zeros(matrix.shape), np.zeros(matrix.shape, bool)
+        for nodes, children in pairwise(descend(matrix, forest)):
+            steps = np.nonzero(forest.is_split[nodes])
+            cells = steps[0], forest.column[nodes[steps]]
+            np.add.at(credit, cells, values[children[steps]] - values[nodes[steps]])
+            tested[cells] = True
+        listed = tested & (matrix > 0)
+        credit[:, -1] = values[forest.roots].sum() + (credit * ~listed).sum(axis=1)
+        listed[:, -1] = True
+        fields = [terms.take(np.nonzero(listed)[1]), credit[listed]]
+        entries = pa.StructArray.from_arrays(fields, ["term", "contribution"])
+        lists.append(pa.ListArray.from_arrays(np.append(0, listed.sum(axis=1).cumsum()), entries))
+    return pa.concat_arrays(lists)

@@ -23,6 +23,17 @@ CURRENT = "current"
 PREVIOUS = "previous"
 # Terms plus tree nodes. A model is broadcast, and one of this size takes about 100 MB.
 MAX_MODEL_ENTRIES = 2_000_000
+MAX_ENTRIES_SETTING = "spark.postpulse.maxModelEntries"
+
+
+def entry_limit(spark: SparkSession) -> int:
+    """The most terms and nodes that this session broadcasts for one job."""
+    return int(spark.conf.get(MAX_ENTRIES_SETTING, str(MAX_MODEL_ENTRIES)))
+
+
+def too_large(what: str, limit: int) -> ValueError:
+    """The error for something that is over the ``entry_limit``."""
+    return ValueError(f"{what} has more than {limit} terms and nodes; see {MAX_ENTRIES_SETTING}")
 
 
 @dataclass(frozen=True)
@@ -76,25 +87,27 @@ class SentimentModel:
 
     @classmethod
     def load(
-        cls, models: DataFrame, name: str = CURRENT, max_entries: int = MAX_MODEL_ENTRIES
+        cls, models: DataFrame, name: str = CURRENT, max_entries: int | None = None
     ) -> SentimentModel:
         """Fetch the model ``name`` from a model table, unless it is too large to broadcast."""
+        max_entries = max_entries or entry_limit(models.sparkSession)
         fits = F.size("terms") + F.size("nodes") <= max_entries
         named = models.where(F.col("model_name") == name)
         found = named.select(F.when(fits, F.struct("terms", "nodes"))).toArrow().column(0)
         if len(found) != 1:
             raise LookupError(f"expected one model named {name!r}, found {len(found)}")
         if not found[0].is_valid:
-            raise ValueError(f"model {name!r} has more than {max_entries} terms and nodes")
+            raise too_large(f"model {name!r}", max_entries)
         terms, nodes = (found[0][part].values for part in ("terms", "nodes"))
         return cls(name, Vocabulary(models.sparkSession, terms), nodes)
 
     @classmethod
     def of(cls, name: str, terms: DataFrame, nodes: DataFrame) -> SentimentModel:
         """A model from one row per term and one per node, unless it is too large to broadcast."""
-        parts = [rows.limit(MAX_MODEL_ENTRIES + 1).toArrow() for rows in (terms, nodes)]
-        if sum(map(len, parts)) > MAX_MODEL_ENTRIES:
-            raise ValueError(f"model {name!r} has more than {MAX_MODEL_ENTRIES} terms and nodes")
+        limit = entry_limit(terms.sparkSession)
+        if terms.count() + nodes.count() > limit:
+            raise too_large(f"model {name!r}", limit)
+        parts = [rows.toArrow() for rows in (terms, nodes)]
         return cls(name, Vocabulary(terms.sparkSession, as_structs(parts[0])), as_structs(parts[1]))
 
     def as_row(self) -> DataFrame:
@@ -114,6 +127,31 @@ class SentimentModel:
         """1 or 0 for normalised tokens; null for null."""
         return sentiment_of(self.margin(tokens))
 
+    def explain(self, posts: DataFrame) -> DataFrame:
+        """Add ``contributions``: how far each term of a post's ``tokens`` moved its margin.
+
+        A node's value is the mean leaf of all ``posts`` that reach it; see
+        ``inference.contributions`` for the rest. The posts are read twice, so pin them first.
+        """
+        forest = self._forest()
+        leaves = self.vocabulary.batch_function(inference.leaves, "array<int>", forest)
+        ends = posts.select(F.explode_outer(leaves(F.col("tokens"))).alias("leaf"))
+        leaf, count = (part.to_numpy() for part in ends.groupBy("leaf").count().toArrow().columns)
+        # The number of posts below each node, and the sum of their leaves.
+        totals = np.zeros((len(forest.leaf), 2))
+        totals[leaf] = np.column_stack([count, count * forest.leaf[leaf]])
+        children, level, levels = forest.children.reshape(-1, 2), forest.roots, []
+        while len(splits := level[forest.is_split[level]]):
+            levels.append(splits)
+            level = children[splits].ravel()
+        for splits in reversed(levels):
+            totals[splits] = totals[children[splits]].sum(axis=1)
+
+        values = totals[:, 1] / np.maximum(totals[:, 0], 1)
+        result = "array<struct<term: string, contribution: double>>"
+        credit = self.vocabulary.batch_function(inference.contributions, result, forest, values)
+        return posts.withColumn("contributions", credit(F.col("tokens")))
+
     @cached_property
     def _margin(self) -> Callable[[Column], Column]:
         return self.vocabulary.batch_function(inference.margins, "double", self._forest())

@@ -1,35 +1,37 @@
-"""Finding the themes of posts without labels, by online latent Dirichlet allocation."""
+"""Finding the themes of posts without labels, by latent Dirichlet allocation."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant
 from postpulse.operators.lexicon import each_token
-from postpulse.operators.ordering import leading_rows
+from postpulse.sources.scratch import pin
 
 WORDS_PER_THEME = 8
-MIN_POSTS_PER_ITERATION = 3000
+# Just above the flat prior of 1: a post is short and mostly about one thing.
+CONCENTRATION = 1.1
 
 
 @dataclass(frozen=True)
 class ThemeSettings:
     """How themes are learned.
 
-    They are made of the ``max_words`` commonest words, leaving out those in over ``max_share``
-    of all posts, such as the subjects' names.
+    Every iteration goes over all posts. Words in over ``max_share`` of them, such as the subjects'
+    names, belong to no theme. All others count: they are hashed into ``width`` slots, which fixes
+    the model's size however many there are.
     """
 
     themes: int = 8
-    max_words: int = 2000
+    width: int = 1 << 16
     max_share: float = 0.2
-    iterations: int = 15
+    iterations: int = 20
     seed: int = 7
 
 
@@ -39,23 +41,26 @@ def assign_themes(posts: DataFrame, settings: ThemeSettings) -> DataFrame:
     Both are null for a post without any of the themes' words. The posts are read four times, so
     pin them first.
     """
-    total = posts.count()
-    vocabulary = _telling_words(posts, total, settings)
-    if not vocabulary:
+    counts = pin(each_token(posts, "words", "word").groupBy("word").count())
+    is_common = F.col("count") > settings.max_share * posts.count()
+    if counts.where(~is_common).isEmpty():
         return posts.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS top_words")
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
-    # The iterations add up to one pass over a large corpus, and to several over a small one.
-    share_per_iteration = min(max(1 / settings.iterations, MIN_POSTS_PER_ITERATION / total), 1.0)
+    # There are fewer of these than a post's mean number of words over `max_share`.
+    common = constant([word for word, _ in counts.where(is_common).collect()], "array<string>")
+    codes = F.transform(F.array_except("words", common), lambda word: F.hash(word))
+    hashing = HashingTF(numFeatures=settings.width, inputCol="codes", outputCol="features")
+    vectors = hashing.transform(posts.withColumn("codes", codes))
     model = LDA(
         k=settings.themes,
+        optimizer="em",
         maxIter=settings.iterations,
-        learningOffset=4.0,
-        subsamplingRate=share_per_iteration,
+        docConcentration=[CONCENTRATION],
+        topicConcentration=CONCENTRATION,
         seed=settings.seed,
     ).fit(vectors)
+    model = model.toLocal()
 
-    described = sorted(model.describeTopics(WORDS_PER_THEME).collect())
-    labels = [" ".join(vocabulary[index] for index in theme.termIndices) for theme in described]
+    labels = _labels(model, counts.where(~is_common), settings.width)
     weights = vector_to_array(F.col("topicDistribution"))
     likeliest = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
     topic = F.when(F.array_max(weights) > 0, likeliest).alias("topic")
@@ -63,8 +68,16 @@ def assign_themes(posts: DataFrame, settings: ThemeSettings) -> DataFrame:
     return themed.withColumn("top_words", F.get(constant(labels, "array<string>"), "topic"))
 
 
-def _telling_words(posts: DataFrame, total: int, settings: ThemeSettings) -> list[str]:
-    counts = each_token(posts, "words", "word").groupBy("word").count()
-    telling = counts.where(F.col("count") <= settings.max_share * total)
-    commonest = leading_rows(telling, [F.desc("count"), "word"], settings.max_words)
-    return [word for _, word in sorted(commonest.select("place", "word").collect())]
+def _slot(word: Column, width: int) -> Column:
+    """Where ``HashingTF`` puts a word's code. It hashes integers as ``hash`` does, but not text."""
+    return F.pmod(F.hash(F.hash(word)), F.lit(width))
+
+
+def _labels(model: LDAModel, counts: DataFrame, width: int) -> list[str]:
+    """Each theme's heaviest slots, named by the commonest word in each."""
+    slots = [theme.termIndices for theme in sorted(model.describeTopics(WORDS_PER_THEME).collect())]
+    placed = counts.withColumn("slot", _slot(F.col("word"), width))
+    wanted = placed.where(F.col("slot").isin([slot for own in slots for slot in own]))
+    commonest = wanted.groupBy("slot").agg(F.min_by("word", F.struct(-F.col("count"), "word")))
+    names = dict(commonest.collect())
+    return [" ".join(names[slot] for slot in own if slot in names) for own in slots]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -13,9 +14,14 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant
 from postpulse.functions.text import model_terms
-from postpulse.models.sentiment import SentimentModel, Vocabulary, as_structs
+from postpulse.models.sentiment import (
+    SentimentModel,
+    Vocabulary,
+    as_structs,
+    entry_limit,
+    too_large,
+)
 from postpulse.operators.joins import lookup_join
-from postpulse.operators.ordering import leading_rows
 from postpulse.sources.scratch import new_location, pin
 
 MIN_DOCUMENTS = 2
@@ -28,16 +34,22 @@ MIN_EXAMPLES_PER_TASK = 5_000
 class TrainingSettings:
     """How a model is fitted.
 
-    The ``max_terms`` commonest terms make up the vocabulary. Trees choose among the
-    ``max_features`` of them that say most about the label, which bounds the cost per example.
+    Of more than ``max_examples`` examples, about that many are drawn at random; nothing else bounds
+    the cost. Every term in two or more of them is in the vocabulary. Trees choose among the terms
+    that bear on the label: with a chi-squared of ``min_significance``, which the default puts at a
+    chance of 1%, and a correlation of ``min_correlation``. If none does, they get the closest. They
+    also get every term in ``common_share`` of the examples, which may tell in company, as "not"
+    does.
     """
 
     trees: int = 20
     max_depth: int = 5
     step_size: float = 0.5
     max_bins: int = 8
-    max_terms: int = 100_000
-    max_features: int = 300
+    max_examples: int = 500_000
+    min_significance: float = 6.63
+    min_correlation: float = 0.01
+    common_share: float = 0.02
     seed: int = 7
 
 
@@ -69,20 +81,26 @@ def term_statistics(documents: DataFrame, total: int, *aggregates: Column) -> Da
 class Trainer:
     """Learns a vocabulary from examples with ``tokens`` and ``label``, then fits trees on it.
 
-    The examples are read three times, so pin them first.
+    The examples are read several times, so pin them first.
     """
 
     def __init__(self, examples: DataFrame, settings: TrainingSettings) -> None:
         self.settings = settings
+        available = examples.count()
+        if available > settings.max_examples:
+            examples = pin(examples.sample(settings.max_examples / available, settings.seed))
         total, positive_rate = examples.agg(F.count("*"), F.avg("label")).first()
-        known = _commonest_terms(examples, total, positive_rate, settings.max_terms)
+        known = _known_terms(examples, total, positive_rate)
         if not known.num_rows:
             raise ValueError(f"no term occurs in {MIN_DOCUMENTS} or more training examples")
         entries = as_structs(known.select(["term", "idf"]))
         self.vocabulary = Vocabulary(examples.sparkSession, entries)
-        ranked = known.sort_by([("relevance", "descending"), ("term", "ascending")])
-        self._feature_terms = ranked["term"][: settings.max_features].to_pylist()
-        features = array_to_vector(self.vocabulary.features(F.col("tokens"), self._feature_terms))
+        needed = max(math.sqrt(settings.min_significance / total), settings.min_correlation)
+        correlation = known["correlation"].to_numpy()
+        is_telling = correlation >= min(needed, correlation.max())
+        is_common = known["documents"].to_numpy() >= settings.common_share * total
+        self.feature_terms = known["term"].filter(is_telling | is_common).to_pylist()
+        features = array_to_vector(self.vocabulary.features(F.col("tokens"), self.feature_terms))
         rows = pin(examples.select("label", features.alias("features")))
         self._rows = rows.coalesce(total // MIN_EXAMPLES_PER_TASK + 1)
 
@@ -107,7 +125,7 @@ class Trainer:
         fitted.save(location)
         saved = spark.read.parquet(f"{location}/data").select("treeID", "nodeData.*")
         is_split = F.col("leftChild") >= 0
-        term = F.get(constant(self._feature_terms, "array<string>"), F.col("split.featureIndex"))
+        term = F.get(constant(self.feature_terms, "array<string>"), F.col("split.featureIndex"))
         weight = F.get(constant(fitted.treeWeights, "array<double>"), F.col("treeID"))
         return saved.select(
             F.col("treeID").alias("tree"),
@@ -125,12 +143,14 @@ def first_trees(model: SentimentModel, trees: int) -> SentimentModel:
     return replace(model, nodes=model.nodes.filter(pc.less(model.nodes.field("tree"), trees)))
 
 
-def _commonest_terms(examples: DataFrame, total: int, positive_rate: float, limit: int) -> pa.Table:
-    """``term``, ``idf`` and ``relevance``: chi-squared with the label, up to a shared factor."""
-    terms = term_statistics(examples, total, F.sum("label").alias("positives"))
-    documents = F.col("documents").cast("double")
-    surplus = F.col("positives") - documents * F.lit(positive_rate)
-    relevance = F.try_divide(surplus * surplus, documents * (total - documents))
-    commonest = leading_rows(terms, [F.desc("documents"), "term"], limit)
-    known = commonest.select("place", "term", "idf", relevance.alias("relevance"))
-    return known.toArrow().sort_by("place")
+def _known_terms(examples: DataFrame, total: int, positive_rate: float | None) -> pa.Table:
+    """``term_statistics``, and the size of the ``correlation`` of each term with the label."""
+    terms = pin(term_statistics(examples, total, F.sum("label").alias("positives")))
+    limit = entry_limit(examples.sparkSession)
+    if terms.count() > limit:
+        raise too_large(f"a model of {total} examples", limit)
+    documents, rate = F.col("documents").cast("double"), F.lit(positive_rate)
+    deviation = F.sqrt(documents * (total - documents) * rate * (1 - rate))
+    correlation = F.try_divide(F.abs(F.col("positives") - documents * rate), deviation)
+    known = terms.withColumn("correlation", F.coalesce(correlation, F.lit(0.0)))
+    return known.toArrow().sort_by([("idf", "ascending"), ("term", "ascending")])

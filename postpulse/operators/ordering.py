@@ -37,14 +37,6 @@ def number_rows(
     return blocks.withColumn(name, F.get(starts, BLOCK) + F.col(name)).drop(BLOCK)
 
 
-def leading_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows by ``order``, with their ``place`` from 1.
-
-    ``orderBy().limit()`` would send that many rows from every partition through a single task.
-    """
-    return number_rows(rows, order, "place").where(F.col("place") <= limit)
-
-
 def next_id(rows: DataFrame, column: str) -> int:
     """The lowest positive number above every value of ``column``."""
     return max(rows.agg(F.max(column)).collect()[0][0] or 0, 0) + 1
@@ -82,11 +74,15 @@ class OrderedRows:
 
     def running_count(self, name: str, condition: Column) -> OrderedRows:
         """Add the number of the key's rows, up to this one, that meet ``condition``."""
+        return self.running_sum(name, condition.cast("long"))
+
+    def running_sum(self, name: str, value: Column) -> OrderedRows:
+        """Add the sum of the non-null ``value`` over the key's rows up to this one."""
 
         def add(carried: Column, own: Column) -> Column:
             return F.coalesce(carried, F.lit(0)) + own
 
-        return self._running(name, condition.cast("long"), F.sum, add, up_to=Window.currentRow)
+        return self._running(name, value, F.sum, add, up_to=Window.currentRow)
 
     def _running(
         self,

@@ -68,15 +68,21 @@ def train_sentiment_model(
     trees: int = TrainingSettings.trees,
     max_depth: int = TrainingSettings.max_depth,
     seed: int = TrainingSettings.seed,
+    max_examples: int = TrainingSettings.max_examples,
+    min_significance: float = TrainingSettings.min_significance,
 ) -> DataFrame:
     """Fit and store a model, and return the stored model's predictions for held-out posts.
 
     Its accuracy on them is kept in ``model_accuracy``. Any scoring job can then load it by name.
+    ``TrainingSettings`` explains the options.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     training, held_out = _split_examples(warehouse)
-    trainer = Trainer(training, TrainingSettings(trees=trees, max_depth=max_depth, seed=seed))
-    model = store_model(warehouse, trainer.fit(model_name))
+    settings = TrainingSettings(
+        max_examples=max_examples, min_significance=min_significance, seed=seed
+    )
+    fitted = Trainer(training, settings).fit(model_name, trees=trees, max_depth=max_depth)
+    model = store_model(warehouse, fitted)
     probability = probability_of(model.margin(F.col("tokens"))).alias("probability")
     chances = held_out.select("example_id", "label", probability)
     predictions = pin(chances.withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
@@ -93,6 +99,8 @@ def tune_sentiment_model(
     model_name: str = "tuned",
     depths: Sequence[int] = (3, 5),
     tree_counts: Sequence[int] = (10, 20),
+    max_examples: int = TrainingSettings.max_examples,
+    min_significance: float = TrainingSettings.min_significance,
 ) -> DataFrame:
     """Compare tree depths and numbers of trees on held-out posts, and store the best model.
 
@@ -101,7 +109,10 @@ def tune_sentiment_model(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     training, held_out = _split_examples(warehouse)
-    trainer = Trainer(training, TrainingSettings(trees=max(tree_counts)))
+    shared = TrainingSettings(
+        trees=max(tree_counts), max_examples=max_examples, min_significance=min_significance
+    )
+    trainer = Trainer(training, shared)
     fits = [partial(trainer.fit, model_name, max_depth=depth) for depth in depths]
     fitted = dict(zip(depths, side_by_side(spark, *fits)))
     settings = sorted((trees, depth) for trees in tree_counts for depth in depths)

@@ -160,6 +160,8 @@ def discover_post_topics(
     themes: int = ThemeSettings.themes,
     max_share: float = ThemeSettings.max_share,
     seed: int = ThemeSettings.seed,
+    width: int = ThemeSettings.width,
+    iterations: int = ThemeSettings.iterations,
 ) -> DataFrame:
     """Learn the archive's themes with LDA, and report each subject's sentiment per theme.
 
@@ -168,7 +170,7 @@ def discover_post_topics(
     """
     posts = pin(_scored_words(Warehouse(spark, data_dir)))
     totals = (
-        assign_themes(posts, ThemeSettings(themes=themes, max_share=max_share, seed=seed))
+        assign_themes(posts, ThemeSettings(themes, width, max_share, iterations, seed))
         .groupBy("subject", "topic", "top_words")
         .agg(F.count("*").alias("posts"), mean_sentiment())
     )

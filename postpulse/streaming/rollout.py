@@ -93,6 +93,8 @@ def retrain_and_score_stream(
     out_dir: str | None = None,
     stored_model: str = CURRENT,
     new_model: str = "candidate",
+    max_examples: int = TrainingSettings.max_examples,
+    min_significance: float = TrainingSettings.min_significance,
 ) -> DataFrame:
     """Train a model on all labelled posts and run it beside the stored one, before switching.
 
@@ -101,7 +103,8 @@ def retrain_and_score_stream(
     warehouse = Warehouse(spark, data_dir, out_dir)
     stored = Scorer.load(warehouse, stored_model)
     examples = stored.lexicon.normalize(labelled_examples(warehouse.read("labeled_posts")))
-    trainer = Trainer(pin(examples.select("tokens", "label")), TrainingSettings())
+    settings = TrainingSettings(max_examples=max_examples, min_significance=min_significance)
+    trainer = Trainer(pin(examples.select("tokens", "label")), settings)
     candidate = Scorer(stored.lexicon, store_model(warehouse, trainer.fit(new_model)))
 
     def score_with_both(posts: DataFrame) -> DataFrame:
