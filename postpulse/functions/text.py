@@ -21,30 +21,22 @@ EMOTICONS = {
     ":(": "sad",
     ":-(": "sad",
     ":-<": "sad",
-    ":P": "raspberry",
-    ":O": "surprised",
     ":-@": "shocked",
     ":@": "shocked",
     ":-$": "confused",
     ":\\": "annoyed",
     ":#": "mute",
-    ":X": "mute",
     ":^)": "smile",
     ":-&": "confused",
     "$_$": "greedy",
     "@@": "eyeroll",
     ":-!": "confused",
-    ":-D": "smile",
     ":-0": "yell",
-    "O.o": "confused",
     "<(-_-)>": "robot",
     "d[-_-]b": "dj",
     ":'-)": "sadsmile",
     ";)": "wink",
     ";-)": "wink",
-    "O:-)": "angel",
-    "O*-)": "angel",
-    "(:-D": "gossip",
     "=^.^=": "cat",
 }
 
