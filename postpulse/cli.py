@@ -19,10 +19,12 @@ from postpulse.plans.landing import (
     land_downloads,
     land_item_lines,
     land_listings,
+    land_pages,
     stage_landed_items,
 )
 from postpulse.plans.maintenance import import_from_database
 from postpulse.plans.model_fitting import store_model
+from postpulse.schemas import TABLES
 from postpulse.session import build_session
 from postpulse.sources.database import Database
 from postpulse.sources.imports import read_exported_model, read_wordnet_lexicon
@@ -95,6 +97,8 @@ def land(args: Arguments) -> None:
         land_item_lines(warehouse, args.items)
     if args.downloads:
         land_downloads(warehouse, args.downloads)
+    if args.pages:
+        land_pages(warehouse)
     if args.listings:
         land_listings(warehouse, args.listings)
 
@@ -138,7 +142,7 @@ def keep_dashboard(args: Arguments) -> None:
     warehouse, dashboard = _warehouse(args), DASHBOARDS[args.table]
     checkpoint = args.checkpoint or warehouse.checkpoint(args.table)
     messages = _topics(args, warehouse, dashboard.source).subscribe(checkpoint, "earliest")
-    table = warehouse.output(args.table, dashboard.schema)
+    table = warehouse.output(args.table, dashboard.schema, dashboard.layout)
     dashboard.start(messages, table, checkpoint, args.trigger).awaitTermination()
 
 
@@ -168,6 +172,17 @@ def import_database(args: Arguments) -> None:
     import_from_database(warehouse, database, args.subject, args.ledger, args.archive)
 
 
+def list_superseded(args: Arguments) -> None:
+    """List the folders of a table that only readers from before its last changes still need."""
+    warehouse, dashboard = _warehouse(args), DASHBOARDS.get(args.table)
+    if dashboard:
+        table = warehouse.output(args.table, dashboard.schema, dashboard.layout)
+    else:
+        table = warehouse.table(args.table)
+    for folder in table.superseded():
+        print(folder)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
@@ -219,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("land", land, tables)
     options.add_argument("--downloads", help="folder of subject=*/dataset_id=*/ JSON arrays")
+    options.add_argument("--pages", action="store_true", help="take the table raw_downloads")
     options.add_argument("--listings", help="folder of subject=*/listing_id=*/ run listings")
     options.add_argument("--items", help="folder of dataset_id=*/ JSON Lines, for bulk scrapes")
     options.add_argument("--stage", help="like --items, but only flatten them into staged_posts")
@@ -257,6 +273,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--subject", required=True, help="whom its posts are about")
     options.add_argument("--ledger", required=True, help="its table of datasets")
     options.add_argument("--archive", required=True, help="its table of posts")
+
+    options = command("superseded", list_superseded, tables)
+    options.add_argument("table", choices=[*TABLES, *DASHBOARDS], metavar="TABLE")
     return parser
 
 

@@ -9,6 +9,7 @@ from postpulse.functions.text import clean_tokens, join_tokens, mask_text
 from postpulse.models.sentiment import CURRENT, Scorer
 from postpulse.operators.items import ITEM, distinct_items, with_text
 from postpulse.operators.lexicon import Lexicon, each_token, lemma_forms, with_clean_tokens
+from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
 
 
@@ -70,3 +71,18 @@ def score_archive(
     scored = Scorer.load(warehouse, model_name).score(warehouse.read("post_archive"))
     scores = scored.select("archive_id", "subject", "margin", "sentiment")
     return warehouse.save("archive_scores", scores)
+
+
+def explain_archive_scores(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT
+) -> DataFrame:
+    """How far each term of each archived post pushed its margin up or down.
+
+    A row without a term holds the model's starting point and the effect of the terms that the post
+    lacks, so a post's contributions add up to its margin.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    scorer = Scorer.load(warehouse, model_name)
+    posts = scorer.lexicon.normalize(with_text(warehouse.read("post_archive")))
+    explained = scorer.model.explain(pin(posts.select("archive_id", "tokens")))
+    return explained.select("archive_id", F.inline_outer("contributions"))

@@ -4,23 +4,27 @@ from __future__ import annotations
 
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import schemas
 from postpulse.functions.payloads import answered
 from postpulse.functions.times import utc_time
-from postpulse.operators.items import ARCHIVE_NAMES, distinct_items
+from postpulse.operators.items import ARCHIVE_NAMES, ITEM, distinct_items, flatten_items
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.keys import last_per_key
 from postpulse.operators.ledger import complete_downloads
+from postpulse.operators.ordering import OrderedRows
+from postpulse.operators.partitions import gather, spread
 from postpulse.sources.landing import (
     check_landed_items,
     items_of_downloads,
+    parse_download,
     read_downloaded_listings,
     read_downloads,
     read_landed_items,
 )
-from postpulse.sources.scratch import temporary_tables
+from postpulse.sources.scratch import Pin, temporary_tables
 from postpulse.sources.warehouse import Warehouse
 
 
@@ -47,6 +51,73 @@ def store_downloads(warehouse: Warehouse, downloads: DataFrame) -> None:
         warehouse.table("dataset_fetches").upsert(best, ["dataset_id"])
 
 
+def assemble_pages(downloads: DataFrame, keep: Pin) -> tuple[DataFrame, DataFrame]:
+    """The items of the complete datasets among ``raw_downloads``, and every dataset's outcome.
+
+    Only the newest download of a page counts. A dataset is complete if its pages run from 0 without
+    a gap and each is a sound array; its items are numbered through the pages. Any other dataset has
+    the highest status of its failed requests, or none. Each page is parsed by itself, so no task
+    holds a whole bulk scrape.
+    """
+    newest = downloads.groupBy("dataset_id", "page").agg(F.max("download_id").alias("download_id"))
+    pages = spread(downloads).join(keep(newest.select("download_id")), "download_id", "semi")
+    pages = pages.withColumn("items", F.when(answered(), parse_download(F.col("body"))))
+    pages = keep(pages.drop("body").withColumn("item_count", F.array_size("items")))
+
+    is_complete = F.expr("min(page) = 0 AND max(page) < count(*) AND count(item_count) = count(*)")
+    failure = F.max(F.when(~answered(), F.col("http_status")))
+    outcomes = pages.groupBy("dataset_id").agg(
+        *(F.max_by(name, "download_id").alias(name) for name in ("subject", "fetched_at")),
+        F.when(is_complete, HTTPStatus.OK.value).otherwise(failure).alias("http_status"),
+    )
+    outcomes = keep(outcomes)
+
+    sizes = pages.select("download_id", "dataset_id", "page", "item_count")
+    sizes = lookup_join(sizes, outcomes.where(answered()), ["dataset_id"], "inner")
+    ordered = OrderedRows.of(sizes, ["dataset_id"], ["page"])
+    counted = ordered.running_sum("end", F.col("item_count")).rows
+    placed = keep(counted.selectExpr("download_id", "subject", "end - item_count AS first_pos"))
+    complete = pages.drop("subject").join(placed, "download_id")
+    return items_of_downloads(complete, F.col("first_pos")), outcomes
+
+
+def land_pages(warehouse: Warehouse) -> None:
+    """``land_downloads`` for the table ``raw_downloads``, where a dataset may have many pages."""
+    fetches = warehouse.table("dataset_fetches")
+    landed = complete_downloads(fetches.read()).select("dataset_id", F.lit(True).alias("landed"))
+    downloads = lookup_join(warehouse.read("raw_downloads"), landed, ["dataset_id"])
+    with temporary_tables(warehouse.spark) as keep:
+        items, outcomes = assemble_pages(downloads.where("landed IS NULL").drop("landed"), keep)
+        warehouse.table("scraped_posts").append(items)
+        fetches.upsert(outcomes.drop("subject"), ["dataset_id"])
+
+
+def land_raw_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the scraper's raw answers as ``landed_posts`` and ``landed_fetches``, to inspect them.
+
+    The pages of incomplete datasets go to ``quarantined_downloads`` with their bodies. Returns each
+    item with its dataset's outcome, and one row without an item for a dataset that has none.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    downloads = warehouse.read("raw_downloads")
+    with temporary_tables(spark) as keep:
+        items, outcomes = assemble_pages(downloads, keep)
+        failed = outcomes.where(~answered()).select("dataset_id")
+        broken = lookup_join(downloads, failed, ["dataset_id"], "inner")
+        warehouse.save("quarantined_downloads", gather(broken))
+        items = warehouse.save("landed_posts", items)
+        subjects = warehouse.save("landed_datasets", outcomes.select("dataset_id", "subject"))
+        fetches = warehouse.save("landed_fetches", outcomes.select(*schemas.DATASET_FETCH.names))
+
+    datasets = fetches.join(subjects, "dataset_id")
+    flat = flatten_items(items.withColumn("has_author", F.col("author").isNotNull()))
+    with_items = lookup_join(flat, fetches, ["dataset_id"], "inner")
+    without = datasets.join(items.select("dataset_id").distinct(), "dataset_id", "anti")
+    return with_items.unionByName(without, allowMissingColumns=True).select(
+        *ITEM, "subject", "fetched_at", "http_status", "has_author", *ARCHIVE_NAMES.values()
+    )
+
+
 def land_item_lines(warehouse: Warehouse, location: str) -> None:
     """``land_downloads`` for JSON Lines files, which split across tasks and so suit bulk scrapes.
 

@@ -7,14 +7,25 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import schemas
 from postpulse.functions.expressions import constant
 from postpulse.functions.measures import post_date
-from postpulse.models.sentiment import CURRENT, PREVIOUS, Scorer, SentimentModel
+from postpulse.models.exported import convert_exports
+from postpulse.models.sentiment import (
+    CURRENT,
+    PREVIOUS,
+    Scorer,
+    SentimentModel,
+    entry_limit,
+    sentiment_of,
+    too_large,
+)
 from postpulse.models.training import labelled_examples
 from postpulse.operators.geocoding import in_states
 from postpulse.operators.items import with_text
 from postpulse.operators.lexicon import Lexicon, with_clean_tokens
 from postpulse.operators.words import word_set
+from postpulse.sources.scratch import pin
 from postpulse.sources.warehouse import Warehouse
 
 
@@ -29,17 +40,49 @@ def _score_with_each(
     return posts
 
 
+def _margins_by_model(warehouse: Warehouse, models: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each post once per model, with its ``model_name`` and ``margin``.
+
+    The models are broadcast together, so their sizes must add up to no more than one may have.
+    """
+    limit = entry_limit(warehouse.spark)
+    if (models.agg(F.sum(F.size("terms") + F.size("nodes"))).first()[0] or 0) > limit:
+        raise too_large("the table of models", limit)
+    names = models.select("model_name").toArrow().column(0).to_pylist()
+    margins = (SentimentModel.load(models, name).margin(F.col("tokens")) for name in names)
+    margins = F.array(*margins).cast("array<double>")
+    by_model = F.map_from_arrays(constant(names, "array<string>"), margins)
+    posts = Lexicon(warehouse.read("lexicon")).normalize(posts)
+    return posts.select("*", F.explode(by_model).alias("model_name", "margin"))
+
+
+def import_exported_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the JSON ``model_exports`` as ``imported_models``, and try each on labelled posts.
+
+    An export that a stored model cannot express goes to ``quarantined_exports`` with the reason.
+    The margins can be set beside the trainer's own before a model is put to use.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    converted = pin(convert_exports(warehouse.read("model_exports")))
+    refused = converted.where("reason IS NOT NULL").drop("terms", "nodes")
+    warehouse.save("quarantined_exports", refused)
+    models = warehouse.output("imported_models", schemas.MODEL)
+    models.upsert(converted.where("reason IS NULL").select(*schemas.MODEL.names), ["model_name"])
+    scored = _margins_by_model(warehouse, models.read(), warehouse.read("labeled_posts"))
+    sentiment = sentiment_of(F.col("margin")).alias("sentiment")
+    return scored.select("model_name", "example_id", "margin", sentiment)
+
+
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts and quality measures of each stored model on the labelled posts."""
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.read("sentiment_models")
-    names = stored.select("model_name").toArrow().column(0).to_pylist()
     examples = labelled_examples(warehouse.read("labeled_posts"))
-    columns = {f"sentiment_{number}": name for number, name in enumerate(names)}
-    by_model = F.map_from_arrays(constant(names, "array<string>"), F.array(*columns))
     counts = (
-        _score_with_each(warehouse, examples, columns)
-        .select("label", F.explode(by_model).alias("model_name", "prediction"))
+        _margins_by_model(warehouse, stored, examples)
+        .withColumn("prediction", sentiment_of(F.col("margin")))
         .groupBy("model_name")
         .agg(
             F.expr("count_if(prediction = 1 AND label = 1) AS true_positives"),

@@ -12,11 +12,13 @@ from postpulse.plans.landing import (
     land_downloads,
     land_item_lines,
     land_listings,
+    land_pages,
+    land_raw_downloads,
     stage_landed_items,
 )
 from postpulse.sources.imports import read_exported_model, read_wordnet_lexicon
 from postpulse.sources.warehouse import Warehouse
-from tests.support import evaluate, listing_body, tuples, write_file
+from tests.support import after, evaluate, listing_body, tuples, write_file, write_tables
 
 ITEM = {
     "id": "t1",
@@ -69,6 +71,60 @@ def test_downloads_are_landed_once_and_broken_ones_retried(warehouse, tmp_path):
     ]
 
 
+@pytest.fixture
+def paged_dir(tmp_path):
+    odd = '{"id":12345678901234567890,"text":1.5,"likeCount":"3","retweetCount":2147483648,'
+    odd += '"createdAt":true,"Text":"no","x":{"a":1,"a":2},"author":{"followers":-1,"name":{}}}'
+    pages = [
+        ("bulk", 2, 200, f'[{odd}, "{{}}", {{"id":"t4","likeCount":1.0,"author":"{{}}"}}]'),
+        ("bulk", 0, 500, None),
+        ("bulk", 1, 200, " [\n] "),
+        ("bulk", 0, 200, json.dumps([ITEM, ITEM], indent=1)),
+        ("empty", 0, 200, "[]"),
+        ("cut", 0, 200, "[{}]"),
+        ("cut", 0, 200, "[{}"),
+        ("trailing", 0, 200, "[{}] more"),
+        ("gap", 0, 200, "[{}]"),
+        ("gap", 2, 200, "[{}]"),
+        ("failed", 0, 503, "[{}]"),
+        ("failed", 1, 404, None),
+        ("failed", 2, None, None),
+    ]
+    downloads = [
+        (number, f"s{number}", name, page, after(number), status, body)
+        for number, (name, page, status, body) in enumerate(pages)
+    ]
+    return write_tables(tmp_path / "data", raw_downloads=downloads)
+
+
+def test_pages_are_numbered_through_and_incomplete_datasets_set_aside(spark, paged_dir):
+    post = ("t1", ITEM["createdAt"], "", 3, 4, "u1", "ann", "Ann A", None, None, 5, "Ohio")
+    bulk, nothing = ("s3", after(3), 200), [None] * 13
+    for _ in range(2):
+        assert tuples(land_raw_downloads(spark, paged_dir, paged_dir)) == [
+            ("bulk", 0, *bulk, True, *post),
+            ("bulk", 1, *bulk, True, *post),
+            ("bulk", 2, *bulk, True, "12345678901234567890", *[None] * 9, -1, None),
+            ("bulk", 3, *bulk, False, *[None] * 12),
+            ("bulk", 4, *bulk, False, "t4", *[None] * 11),
+            ("cut", None, "s6", after(6), None, *nothing),
+            ("empty", None, "s4", after(4), 200, *nothing),
+            ("failed", None, "s12", after(12), 503, *nothing),
+            ("gap", None, "s9", after(9), None, *nothing),
+            ("trailing", None, "s7", after(7), None, *nothing),
+        ]
+    quarantined = spark.read.parquet(f"{paged_dir}/quarantined_downloads/snapshot-000002")
+    assert tuples(quarantined, "download_id") == [*zip(range(5, 13))]
+
+
+def test_complete_paged_datasets_reach_the_load_once(warehouse, paged_dir):
+    for _ in range(2):
+        land_pages(warehouse)
+    assert tuples(warehouse.read("scraped_posts"), "item_pos") == [*zip(range(5))]
+    complete = warehouse.read("dataset_fetches").where("http_status = 200")
+    assert tuples(complete, "dataset_id") == [("bulk",), ("empty",)]
+
+
 def test_listings_are_landed_once(warehouse, tmp_path):
     for listing_id in (1, 2):
         path = tmp_path / f"raw/subject=ada/listing_id={listing_id}/runs.json"

@@ -1,16 +1,19 @@
 """Loading, training and tuning models, and finding themes."""
 
+import json
 import random
+from itertools import product
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from postpulse.models.sentiment import Scorer, SentimentModel, probability_of
+from postpulse.models.sentiment import MAX_ENTRIES_SETTING, Scorer, SentimentModel, probability_of
 from postpulse.models.training import Trainer, TrainingSettings, labelled_examples, mark_held_out
 from postpulse.operators.messages import decode_posts, is_scorable
 from postpulse.plans import model_fitting
+from postpulse.plans.model_checks import evaluate_stored_models, import_exported_model
 from postpulse.plans.wording import discover_post_topics
 from postpulse.sources.warehouse import Warehouse
 from postpulse.streaming.rollout import retrain_and_score_stream
@@ -32,6 +35,66 @@ def test_an_unknown_or_oversized_model_is_refused(models):
         SentimentModel.load(models, max_entries=10)
 
 
+def test_the_size_limit_is_a_setting_of_the_session(spark, odd_dir, configure):
+    configure(MAX_ENTRIES_SETTING, "10")
+    with pytest.raises(ValueError, match="'current' has more than 10"):
+        Scorer.load(Warehouse(spark, odd_dir))
+    with pytest.raises(ValueError, match="table of models has more than 10"):
+        evaluate_stored_models(spark, odd_dir)
+
+
+def test_exports_are_imported_once_or_set_aside_with_a_reason(spark, tmp_path):
+    def export(feature=1, decision="<=", classes=1, **settings):
+        node = {"leaf_value": 1}
+        for depth in range(30):
+            split = {"split_feature": feature, "threshold": 0.6, "decision_type": decision}
+            node = {**split, "left_child": {"leaf_value": -depth}, "right_child": node}
+        trees = [{"tree_structure": root} for root in (node, {"leaf_value": 0.5})]
+        vectoriser = {"vocabulary": {"good": 1, "bad": 0}, "idf": [4, 3.0], "ngram_range": [1, 2]}
+        vectoriser |= {"norm": "l2", "sublinear_tf": False, **settings}
+        return json.dumps(vectoriser), json.dumps({"num_class": classes, "tree_info": trees})
+
+    flawed = {
+        "the classifier is not valid JSON": (export()[0], export()[1][:-1]),
+        "the vectoriser is not valid JSON": (None, export()[1]),
+        "norm null is not supported": export(norm=None),
+        "sublinear_tf true is not supported": export(sublinear_tf=True),
+        "ngram_range [1, 3] is not supported": export(ngram_range=[1, 3]),
+        "num_class 3 is not supported": export(classes=3),
+        'decision_type "==" is not supported': export(decision="=="),
+        "the term 'good' has no idf": export(idf=[1.0]),
+        "split_feature 2 is no term": export(feature=2),
+    }
+    data_dir = write_tables(
+        tmp_path,
+        model_exports=[("sound", *export()), *((why, *texts) for why, texts in flawed.items())],
+        labeled_posts=[(1, "Good!", None), (2, "good bad", 1), (3, None, 0)],
+        lexicon=[],
+    )
+    expected = [("sound", 1, 1.5, 1), ("sound", 2, -28.5, 0), ("sound", 3, None, None)]
+    for _ in range(2):
+        assert tuples(import_exported_model(spark, data_dir, data_dir)) == expected
+    refused = spark.read.parquet(f"{data_dir}/quarantined_exports/snapshot-000002")
+    assert tuples(refused, "model_name", "reason") == sorted(zip(flawed, flawed))
+
+
+def test_every_telling_term_reaches_the_trees(spark):
+    rows = [([f"w{number}", "both"], number % 2) for number in range(400)] * 8
+    examples = frame(spark, EXAMPLES, rows)
+    trainer = Trainer(examples, TrainingSettings())
+    assert len(trainer.vocabulary.entries) == 801 and len(trainer.feature_terms) == 800
+    assert len(Trainer(examples, TrainingSettings(max_examples=400)).vocabulary.entries) < 400
+
+
+def test_accuracy_and_agreement_given_five_thousand_examples(spark, larger_sample_dir):
+    predictions = model_fitting.train_sentiment_model(spark, larger_sample_dir)
+    assert predictions.selectExpr("avg(int(prediction = label))").first()[0] >= 0.70
+    best = model_fitting.tune_sentiment_model(spark, larger_sample_dir).where("chosen").first()
+    assert best.train_examples >= 5000 and best.accuracy >= 0.70
+    shadowed = retrain_and_score_stream(spark, larger_sample_dir)
+    assert shadowed.selectExpr("avg(int(new_sentiment = stored_sentiment))").first()[0] >= 0.65
+
+
 def test_pairs_do_not_span_posts_and_weights_have_unit_length(spark, models):
     weights = SentimentModel.load(models).vocabulary.weights
     posts = [["not"], ["bad"], None, [], ["good", "good", "good", "USER"]]
@@ -151,3 +214,11 @@ def test_an_archive_without_words_has_only_the_null_theme(spark, tmp_path):
     archive = [{"archive_id": 1, "subject": "ada", "tweet": "!"}]
     themes = discover_post_topics(spark, write_tables(tmp_path, post_archive=archive))
     assert tuples(themes, "subject", "topic", "posts") == [("ada", None, 1)]
+
+
+def test_even_the_rarest_word_gives_its_post_a_theme(spark, tmp_path):
+    words = ["".join(letters) for letters in product("bcdfghjk", "aeiou", "lmnpqrtv", "wxyzaeiou")]
+    archive = [{"archive_id": n, "subject": "ada", "tweet": word} for n, word in enumerate(words)]
+    write_odd_tables(tmp_path)
+    themes = discover_post_topics(spark, write_tables(tmp_path, post_archive=archive), iterations=2)
+    assert sum(row.posts for row in themes.collect() if row.top_words) == len(words) > 2500
