@@ -94,13 +94,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place in ``sorted_values``, which has some, for each wanted value, and whether it is there."""
+    """Each wanted value's place in the non-empty ``sorted_values``, and whether it is there."""
     places = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
     return places, sorted_values[places] == wanted
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by ``key``, cut anew so that none ends inside a group. Groups must be small."""
+    """Batches sorted by ``key``, cut anew so that none ends inside one of its small groups."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])

@@ -188,7 +188,7 @@ def _dense_windows(hits: DataFrame, threshold: float) -> DataFrame:
     is_dense = F.size("hits") / F.col("length") >= threshold
     starts = F.expr("explode(sequence(tile * size, least(tile * size + size - 1, total - length)))")
     inside = F.expr("filter(hits, hit -> hit.position >= start AND hit.position < start + length)")
-    features = F.expr("transform(hits, hit -> struct(hit.shingle AS shingle, hit.weight AS weight))")
+    features = F.transform("hits", lambda hit: hit.dropFields("position"))
     return (
         tiles.agg(gathered.alias("hits"))
         .where(is_dense)

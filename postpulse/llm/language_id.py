@@ -34,7 +34,9 @@ class LanguageModel:
     order: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4, max_sample_bytes: int = 16 << 20) -> LanguageModel:
+    def fit(
+        cls, docs: DataFrame, order: int = 4, max_sample_bytes: int = 16 << 20
+    ) -> LanguageModel:
         """Learn from ``text`` and ``lang``, with contexts of up to ``order`` bytes.
 
         Rows without a language or a text teach nothing. Of the others, whole texts are sampled up
@@ -60,12 +62,12 @@ class LanguageModel:
 
         The score is the language's probability given the code lengths, if all are equally likely
         beforehand; a tie goes to the first name. Many bits per byte mean that no language fits
-        well. A null text, one without a letter, or any text under a model of no language, is ``und``
-        with score 0. Every row is returned and none is shuffled. The model is broadcast, and refused
-        if it has over ``max_grams`` rows.
+        well. A null text, one without a letter, or any text under a model of no language, is
+        ``und`` with score 0. Every row is returned and none is shuffled. The model is broadcast,
+        and refused if it has over ``max_grams`` rows.
         """
         if self.counts.count() > max_grams:
-            raise ValueError(f"the model has over {max_grams} grams; raise max_grams or lower order")
+            raise ValueError(f"the model has over {max_grams} grams; see max_grams")
         trees = once_per_worker(docs.sparkSession, _trees, self.counts.toArrow(), self.order)
         order = self.order
         predict = text_function(lambda texts: _predict(trees(), texts, order), PREDICTION)

@@ -51,7 +51,7 @@ def cut_pieces(docs: DataFrame, capacity: int) -> DataFrame:
 def pack_pieces(
     pieces: DataFrame, capacity: int, partition_rows: int = 10_000, max_exchanges: int = 3
 ) -> DataFrame:
-    """Place every row, by its ``length``, in one of as few sequences of ``capacity`` as can be found.
+    """Place all rows, by their ``length``, in as few sequences of ``capacity`` as can be found.
 
     Adds ``sequence_id``, the ``offset`` there, which runs from 0 without gaps, and ``certified``:
     whether the partition that last packed the sequence met its lower bound. Repeated rows are each
@@ -67,7 +67,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Each sequence's ``token_ids``, with the ``doc_ids`` and ``offsets`` of its pieces in order."""
+    """Each sequence's ``token_ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         placed.groupBy("sequence_id")

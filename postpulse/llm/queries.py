@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """A tokenizer's file in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
+    """A tokenizer's file in ``tokenizer_dir``, or in the folder that ``TOKENIZER_DIR`` names."""
     return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
 
 

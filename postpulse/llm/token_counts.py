@@ -2,9 +2,9 @@
 
 A chunk's first and last tokens may differ from those of the whole text, so counts cannot simply be
 added. Neighbouring chunks are instead spliced at a token boundary inside their overlap that both
-have, and that is *stable*: the tokenizer cannot join text across it, whatever lies beyond the chunk.
-Between two stable boundaries a chunk has exactly the tokens of the whole text. A document with an
-overlap that has no such boundary is encoded again with wider overlaps.
+have, and that is *stable*: the tokenizer cannot join text across it, whatever lies beyond the
+chunk. Between two stable boundaries a chunk has exactly the tokens of the whole text. A document
+with an overlap that has no such boundary is encoded again with wider overlaps.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ SPLICES = pa.schema([(name, pa.int64()) for name in ("row", "position", "head",
 WIDENING = 8
 SPACE_MARK = "▁"
 
-# Given a range of characters, the stable boundaries in it, each with the number of tokens before it.
+# Given a range of characters, the stable boundaries in it, each with the tokens before it.
 Boundaries = Callable[[int, int], Iterator[tuple[int, int]]]
 
 
@@ -146,7 +146,7 @@ def _spliced_counts(rows: DataFrame, counter: Counter, stride: int, overlap: int
     encode = partial(_splice_points, counter=counter, stride=stride, overlap=overlap)
     splices = chunks.mapInArrow(encode, ", ".join(f"{name} long" for name in SPLICES.names))
     previous_tail = F.lag("tail", default=0).over(Window.partitionBy("row").orderBy("position"))
-    aligned = splices.withColumn("aligned", F.coalesce(previous_tail == F.col("head"), F.lit(False)))
+    aligned = splices.withColumn("aligned", (previous_tail == F.col("head")).eqNullSafe(True))
     return aligned.groupBy("row").agg(F.when(F.every("aligned"), F.sum("tokens")).alias("n_tokens"))
 
 

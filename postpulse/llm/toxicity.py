@@ -2,9 +2,9 @@
 
 A few words make a text toxic, and among all its words they hardly move a cosine. So the vocabulary
 is chosen first: the terms that are significantly more common in toxic examples. Texts are compared
-by the exact cosine of their TF-IDF vectors over it, with document frequencies from the whole corpus.
-The nearest examples vote by closeness, and a logistic curve, fitted to the votes that the examples
-give each other, turns the vote into a probability.
+by the exact cosine of their TF-IDF vectors over it, with document frequencies from the whole
+corpus. The nearest examples vote by closeness, and a logistic curve, fitted to the votes that the
+examples give each other, turns the vote into a probability.
 """
 
 from __future__ import annotations

@@ -36,8 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, where
     the path starts with its own. The longest rule wins, then the longer host, then ``block``. A
     null rule path is empty; a rule without host or verdict is ignored, and a verdict other than
-    ``allow`` or ``block`` fails the job. Without a fitting rule, ``rule`` is null and the verdict is
-    ``default``. Every row of ``pages`` is returned, repeated ones too, and no rows give no rows.
+    ``allow`` or ``block`` fails the job. Without a fitting rule, ``rule`` is null and the verdict
+    is ``default``. Every row of ``pages`` is returned, repeated ones too, and no rows give no rows.
     """
     rows = pages.select(F.coalesce("url", F.lit("")).alias("url"), packed(pages).alias("page"))
     decided = pin_as_table(_deciding_rules(rows.select("url").distinct(), _canonical(rules)))

@@ -45,7 +45,8 @@ def brute_force(rows, items):
             size = item.total()
             starts = range(max(len(own) - size + 1, 1)) if not item.keys().isdisjoint(own) else []
             windows = ((start, Counter(own[start : start + size])) for start in starts)
-            best = max(((mass(w & item) / mass(w | item), -at) for at, w in windows), default=(0, 0))
+            scores = ((mass(held & item) / mass(held | item), -start) for start, held in windows)
+            best = max(scores, default=(0, 0))
             if best[0] >= 0.8:
                 found.add((doc_id, item_id, best[0], -best[1]))
     return found
@@ -70,7 +71,7 @@ def test_passages_equal_those_of_a_full_comparison(spark):
         TEMPLATE,
         BENCHMARK[-1][1],
     ]
-    texts = [f"{prose(100 + n, 17 * n)} {text} {prose(200 + n, 9)}" for n, text in enumerate(planted)]
+    texts = [f"{prose(100 + n, 17 * n)} {own} {prose(200 + n, 9)}" for n, own in enumerate(planted)]
     rows = with_odd_rows([*texts, *planted, f"{prose(7, 30_000)} {TEXTS[0]}"])
     items = [*BENCHMARK, (None, TEXTS[1])]
     docs = with_clashing_columns(documents(spark, rows))
@@ -106,5 +107,6 @@ def test_dropping_keeps_all_clean_rows_as_they_are(spark):
 
 def test_an_empty_table_on_either_side(spark):
     docs, items = documents(spark, [(1, "a b c d e")]), frame(spark, ITEMS, [(1, "a b c d e")])
-    assert tuples(mark_contamination(docs, items.limit(0))) == [(1, "a b c d e", False, 0, None, None)]
+    marked = mark_contamination(docs, items.limit(0))
+    assert tuples(marked) == [(1, "a b c d e", False, 0, None, None)]
     assert mark_contamination(docs.limit(0), items).collect() == []

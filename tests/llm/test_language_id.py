@@ -76,7 +76,8 @@ def test_odd_rows_in_learning_and_prediction(spark):
     expected |= dict.fromkeys([None, "", "12 + 3 😀"], "und")
     docs = with_clashing_columns(documents(spark, [(None, text) for text in [*expected] * 2]))
     predicted = model.predict(docs.withColumn("score", F.lit("old"))).collect()
-    assert Counter((row.text, row.lang_pred) for row in predicted) == Counter([*expected.items()] * 2)
+    found = Counter((row.text, row.lang_pred) for row in predicted)
+    assert found == Counter([*expected.items()] * 2)
     assert all(row.score == pytest.approx(float(row.lang_pred != "und")) for row in predicted)
     assert_clashing_columns_kept(predicted)
     assert model.predict(docs.limit(0)).collect() == []
@@ -85,7 +86,8 @@ def test_odd_rows_in_learning_and_prediction(spark):
 
 
 def test_a_tie_and_a_model_of_no_language(spark):
-    twins, docs = frame(spark, LABELLED, [(1, "ab", "y"), (2, "ab", "x")]), documents(spark, [(1, "a")])
+    twins = frame(spark, LABELLED, [(1, "ab", "y"), (2, "ab", "x")])
+    docs = documents(spark, [(1, "a")])
     assert tuples(LanguageModel.fit(twins).predict(docs), "lang_pred", "score") == [("x", 0.5)]
     nothing = LanguageModel.fit(twins.limit(0))
     assert tuples(nothing.predict(docs), "lang_pred", "score") == [("und", 0.0)]

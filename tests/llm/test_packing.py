@@ -49,7 +49,8 @@ def test_the_optimum_lies_between_the_bound_and_best_fit(lengths, capacity):
     falling = np.array(sorted(lengths, reverse=True), np.int64)
     leaders = best_fit_decreasing(falling, capacity)
     assert np.bincount(leaders, falling).max(initial=0) <= capacity
-    assert lower_bound(falling, capacity) <= fewest_sequences(lengths, capacity) <= len(set(leaders))
+    optimum = fewest_sequences(lengths, capacity)
+    assert lower_bound(falling, capacity) <= optimum <= len(set(leaders))
 
 
 def test_the_bound_sees_more_than_the_total_length():
@@ -91,7 +92,8 @@ def test_exchanges_shorten_the_packing_and_lose_no_row(spark):
 
 def test_only_a_packing_that_meets_its_bound_is_certified(spark):
     def certified(lengths):
-        return {row.certified for row in pack_pieces(frame(spark, "length int", zip(lengths)), 10).collect()}
+        placed = pack_pieces(frame(spark, "length int", zip(lengths)), 10)
+        return {row.certified for row in placed.collect()}
 
     assert certified([6, 4, 7, 3, 6]) == {True}
     assert certified([4, 4, 3, 3, 3, 3]) == {False}

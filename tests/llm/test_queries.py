@@ -38,11 +38,15 @@ def test_records_and_packing_hold_every_id(spark, sample_dir):
     texts = tuples(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
     ids = {doc_id: encode(text) for doc_id, text in texts}
     starts = np.cumsum([0, *map(len, ids.values())]).tolist()
-    records = [(key, start, len(own), checksum(own)) for (key, own), start in zip(ids.items(), starts)]
+    records = [(key, at, len(own), checksum(own)) for (key, own), at in zip(ids.items(), starts)]
     assert tuples(queries.stored_token_records(spark, sample_dir)) == records
 
     placed = queries.packing_plan(spark, sample_dir).collect()
-    pieces = [(key, at, checksum(own[at : at + 4096])) for key, own in ids.items() for at in range(0, len(own), 4096)]
+    pieces = [
+        (key, at, checksum(own[at : at + 4096]))
+        for key, own in ids.items()
+        for at in range(0, len(own), 4096)
+    ]
     assert sorted((row.doc_id, row.start, row.ids_crc32) for row in placed) == pieces
     assert len(checked_sequences(placed, 4096)) <= starts[-1] // 4096 + 2
 
@@ -53,7 +57,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
         "FROM documents JOIN labels USING (doc_id) WHERE toxic = 1 AND lang = 'en' ORDER BY doc_id",
     )
     item = first_text(sample_dir, "FROM benchmark ORDER BY item_id")
-    clean, passage, rest = prose(1, 3_000, "qxzjkv"), prose(2, 60, "qxzjkv"), prose(3, 200, "qxzjkv")
+    clean, passage, rest = (prose(n, size, "qxzjkv") for n, size in ((1, 3_000), (2, 60), (3, 200)))
     texts = [clean, toxic, f"{clean} zz", passage, f"{rest} {passage}", f"qq {item} zz", None]
     rows = [(n, text, None, None, text and len(text)) for n, text in enumerate(texts)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, rows[0]]))
@@ -67,7 +71,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert_clashing_columns_kept(docs.collect())
 
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).where("doc_id >= 4")
-    assert tuples(packed, "doc_id", "ids_crc32") == [(4, checksum(library_ids()(rest))), (6, checksum([1]))]
+    expected = [(4, checksum(library_ids()(rest))), (6, checksum([1]))]
+    assert tuples(packed, "doc_id", "ids_crc32") == expected
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):

@@ -20,9 +20,8 @@ from tests.llm.corpora import (
 from tests.support import frame
 
 BASE = prose(1, 700)
-ROWS = with_odd_rows(
-    [prose(2, 50), BASE, BASE.upper(), prose(3, 70_000), *(f"{BASE} {prose(n, n)}" for n in range(40))]
-)
+NEAR_COPIES = [f"{BASE} {prose(n, n)}" for n in range(40)]
+ROWS = with_odd_rows([prose(2, 50), BASE, BASE.upper(), prose(3, 70_000), *NEAR_COPIES])
 
 
 def fingerprint(text):

@@ -16,7 +16,8 @@ from tests.llm.corpora import (
     with_odd_rows,
 )
 
-SCRAPS = ["the ", "ing", " ", "   ", "\n", "▁", "𠀀", "😀", "é", "世界", "<s>", "<|endoftext|>", "'s", "1"]
+SCRAPS = ["the ", "ing", " ", "   ", "\n", "▁", "𠀀", "😀", "é", "世界"]
+SCRAPS += ["<s>", "<|endoftext|>", "'s", "1"]
 
 
 def whole_count(name):

@@ -42,7 +42,9 @@ def location(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TRAINING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TRAINING_TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_ids_are_the_tokenizers_own_whatever_is_remembered(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 2_000)
     encoder = tokenizing.Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), end_id=1)

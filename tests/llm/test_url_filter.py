@@ -65,11 +65,13 @@ def test_deeply_nested_rules_over_many_blocks(spark, as_on_large_data, configure
 
 
 def test_an_empty_table_on_either_side(spark):
-    pages, rules = frame(spark, "url string", [("http://a.net/es/",)]), frame(spark, RULES, URL_RULES)
+    pages = frame(spark, "url string", [("http://a.net/es/",)])
+    rules = frame(spark, RULES, URL_RULES)
     assert tuples(judge_urls(pages, rules.limit(0)), "rule", "verdict") == [(None, "allow")]
     assert judge_urls(pages.limit(0), rules).collect() == []
 
 
 def test_an_unknown_verdict_fails_the_job(spark):
+    rules = frame(spark, RULES, [("deny", "a", "")])
     with pytest.raises(Exception, match="unknown verdict in a URL rule: deny"):
-        judge_urls(frame(spark, "url string", [("x://a",)]), frame(spark, RULES, [("deny", "a", "")]))
+        judge_urls(frame(spark, "url string", [("x://a",)]), rules)
