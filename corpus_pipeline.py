@@ -27,7 +27,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and bring ``n_chars`` up to date. A document cut to nothing goes."""
+    """Cut out repeated passages and update ``n_chars``. A document cut to nothing goes."""
     return without_repeats(docs, queries.REPEAT_WORDS, length_column="n_chars")
 
 
