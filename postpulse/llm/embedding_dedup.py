@@ -2,8 +2,8 @@
 
 1. Exact copies become one node, and the nodes are dealt into overlapping cluster shards.
 2. Each shard builds a robustly pruned graph, and each node's adjacency lists are united.
-3. Each shard searches the united graph for all its members, and verifies what it finds. It passes on
-   a count and a spanning link per node, never the pairs.
+3. Each shard searches the united graph for all its members, and verifies what it finds. It passes
+   on a count and a spanning link per node, never the pairs.
 4. A sample of nodes is compared with all nodes by brute force. If too few of its links were found,
    the search is repeated with more overlap and a wider beam.
 """
@@ -31,7 +31,7 @@ from postpulse.session import SHUFFLE_PARTITIONS
 from postpulse.sources.scratch import pin_as_table
 
 SHARD = ["cell", "tile"]
-GRAPHS = f"{MEMBERS}, part long, tile long, mixed boolean, neighbours array<long>"
+GRAPHS = f"{MEMBERS}, crowd long, part long, tile long, mixed boolean, neighbours array<long>"
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,8 @@ class GraphSearch:
 
     def widened(self) -> GraphSearch:
         """The next attempt's settings."""
-        doubled = {name: 2 * getattr(self, name) for name in ("overlap", "margin", "degree", "beam")}
+        efforts = ("overlap", "margin", "degree", "beam")
+        doubled = {name: 2 * getattr(self, name) for name in efforts}
         return replace(self, attempts=self.attempts - 1, **doubled)
 
 
@@ -59,10 +60,10 @@ def near_duplicate_vectors(
     within: str | None = None,
     search: GraphSearch = GraphSearch(),
 ) -> DataFrame:
-    """Link the rows whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
+    """Link rows whose ``embedding`` has a cosine, in double precision, of ``threshold`` or more.
 
-    Returns for each row its ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id
-    that links lead to, its own included), ``kept`` (whether that is its own), and the search's
+    Returns for each row its ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest
+    id that links lead to, its own included), ``kept`` (whether that is its own), and the search's
     ``audited_recall``. Raises ``RuntimeError`` if that stays below ``search.min_recall``.
 
     Only vectors of one length are compared, and only those with an equal, non-null value in the
@@ -95,7 +96,7 @@ def near_duplicate_vectors(
     described = nodes.join(counts, "node").join(classes, "node")
     described = described.selectExpr("digest", "links + copies - 1 AS n_links", "lowest")
     result = lookup_join(rows.select("vec_id", "digest"), pin_as_table(described), ["digest"])
-    component_id = F.when(F.col("lowest").isNull(), F.col("vec_id")).otherwise(F.col("lowest.vec_id"))
+    component_id = F.coalesce("lowest.vec_id", "vec_id")
     return result.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -130,7 +131,7 @@ def _search(members: DataFrame, threshold: float, search: GraphSearch) -> DataFr
     """Per ``node`` and shard: its ``links`` that this shard counts, and the ``root`` it reaches."""
 
     def build(shard):
-        return _build_shard(shard.sort_by("draw"), search)
+        return _build_shard(shard.sort_by("draw"), threshold, search)
 
     def explore(shard):
         return _search_shard(shard.sort_by("draw"), threshold, search.beam)
@@ -140,7 +141,9 @@ def _search(members: DataFrame, threshold: float, search: GraphSearch) -> DataFr
         partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         return rows.repartition(partitions, *SHARD).groupBy(*SHARD)
 
-    shards = overlapping_shards(members, threshold, search.shard_rows, search.overlap, search.margin)
+    shards = overlapping_shards(
+        members, threshold, search.shard_rows, search.overlap, search.margin
+    )
     graphs = pin_as_table(by_shard(shards).applyInArrow(build, GRAPHS))
     united = graphs.where("NOT mixed").groupBy("node")
     united = united.agg(
@@ -149,11 +152,16 @@ def _search(members: DataFrame, threshold: float, search: GraphSearch) -> DataFr
     )
     merged = graphs.join(united, "node")
     merged = merged.withColumn("neighbours", F.array_union("neighbours", "united")).drop("united")
-    return by_shard(merged).applyInArrow(explore, "node long, links long, root long")
+    found = by_shard(merged).applyInArrow(explore, "node long, links long, root long")
+
+    in_crowds = graphs.where("crowd = cell AND NOT mixed").select("node", "copies", "crowd")
+    crowds = in_crowds.groupBy("crowd").agg(F.sum("copies"), F.min("node"))
+    certain = lookup_join(in_crowds, pin_as_table(crowds.toDF("crowd", "rows", "root")), ["crowd"])
+    return found.union(certain.selectExpr("node", "rows - copies", "root"))
 
 
-def _build_shard(shard: pa.Table, search: GraphSearch) -> pa.Table:
-    graph = build_graph(unit_rows(shard["vector"]), search.degree, search.beam)[:-1]
+def _build_shard(shard: pa.Table, threshold: float, search: GraphSearch) -> pa.Table:
+    graph = build_graph(unit_rows(shard["vector"]), threshold, search.degree, search.beam)[:-1]
     used = graph < len(shard)
     offsets = np.append(0, np.cumsum(used.sum(axis=1)))
     neighbours = pa.ListArray.from_arrays(offsets, shard["node"].to_numpy()[graph[used]])
@@ -173,13 +181,14 @@ def _search_shard(shard: pa.Table, threshold: float, beam: int) -> pa.Table:
 
 
 def _owned_pairs(shard: pa.Table) -> np.ndarray:
-    """The pairs that this shard counts: those for which it is the first of their common shards."""
+    """The pairs that this shard counts: those that share no crowd and no earlier shard."""
     rows, cells = _flat(shard["cells"])
     is_earlier = cells < shard["cell"][0].as_py()
     earlier, column = np.unique(cells[is_earlier], return_inverse=True)
     membership = np.zeros((len(shard), len(earlier)), np.float32)
     membership[rows[is_earlier], column] = 1
-    owned = membership @ membership.T == 0
+    crowd = pc.coalesce(shard["crowd"], shard["draw"]).to_numpy()
+    owned = (membership @ membership.T == 0) & (crowd[:, None] != crowd)
     if shard["mixed"][0].as_py():
         part = shard["part"].to_numpy()
         owned &= part[:, None] != part

@@ -11,17 +11,15 @@ from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import pin_as_table
 
 
-def tiled(rows: DataFrame, parts: Column, draw: Column) -> DataFrame:
-    """Cut each bucket into ``parts`` by the hash ``draw``, and give every two parts a ``tile``.
+def tiled(rows: DataFrame, part: Column, partners: Column) -> DataFrame:
+    """Repeat each row of a bucket's ``part`` for every part in ``partners``, with their ``tile``.
 
-    A row is repeated for each tile of its ``part``, so any two rows of a bucket meet in a tile
-    while no tile holds more than two parts. ``mixed`` is false for the tile of a part by itself.
+    Rows of two parts that name each other meet in one tile, and no tile holds more than two parts.
+    ``mixed`` is false for the tile of a part by itself.
     """
-    dealt = rows.withColumn("part", F.pmod(draw, parts))
-    paired = dealt.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tile = F.least("part", "other_part") * parts + F.greatest("part", "other_part")
-    mixed = F.col("part") != F.col("other_part")
-    return paired.withColumns({"tile": tile, "mixed": mixed}).drop("other_part")
+    paired = rows.withColumn("part", part).withColumn("partner", F.explode(partners))
+    tile = F.shiftleft(F.least("part", "partner").cast("long"), 32) + F.greatest("part", "partner")
+    return paired.withColumns({"tile": tile, "mixed": F.expr("part != partner")}).drop("partner")
 
 
 def lowest_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -42,7 +40,7 @@ def lowest_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> np
 
 
 def label_classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node`` and ``lowest`` for all ``nodes``: the least ``first`` that ``links`` connect it with.
+    """Each ``node`` and the ``lowest`` value of ``first`` that ``links`` connect it with.
 
     ``nodes`` has one row per ``node`` and is read twice; ``links`` has ``source`` and ``target``.
     The result is pinned.

@@ -2,10 +2,15 @@
 
 A graph is a matrix with a row of neighbours per node. Unused places hold the number of nodes, and
 one more row, of only such places, stands for that number. All steps work on many nodes at once.
+
+A crowd of near copies would trap every search, since its members' nearest nodes are all inside it.
+So searches start from several medoids, and at most half of a node's edges lead to its near copies.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 
 from postpulse.llm.batches import run_heads
@@ -13,31 +18,48 @@ from postpulse.llm.batches import run_heads
 # An edge is dropped if a kept neighbour is this many times closer to its end.
 ALPHA = 1.2
 NODES_PER_STEP = 256
+MEDOIDS = 8
+FITTING_PASSES = 5
 # Searches run in single precision, and let this much through for the exact check to decide.
 ROUNDING = 1e-4
 
 
-def medoid(vectors: np.ndarray) -> int:
-    """The node closest to the mean, from which searches start."""
-    return int(np.argmax(vectors @ vectors.mean(axis=0)))
+def fit_centroids(vectors: np.ndarray, count: int, threshold: float) -> np.ndarray:
+    """Spherical k-means from the first vectors. Centroids close enough to link are merged."""
+    centres = vectors[:count]
+    for _ in range(FITTING_PASSES):
+        sums = centres * 1e-6
+        np.add.at(sums, np.argmax(vectors @ centres.T, axis=1), vectors)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = centres[~np.tril(centres @ centres.T >= threshold, -1).any(axis=1)]
+    return centres
+
 
+def medoids(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """The nodes nearest to a few centroids, from which searches start."""
+    return np.unique(np.argmax(vectors @ fit_centroids(vectors, MEDOIDS, threshold).T, axis=0))
 
-def build_graph(vectors: np.ndarray, degree: int, beam: int) -> np.ndarray:
-    """Insert the nodes in growing steps: search for each, prune what is met, and link back."""
-    count, start = len(vectors), medoid(vectors)
-    points = _padded(vectors)
-    graph = np.full((count + 1, degree), count)
-    waiting, step = np.delete(np.arange(count), start), 1
-    while len(waiting):
-        new, waiting, step = waiting[:step], waiting[step:], min(2 * step, NODES_PER_STEP)
-        met, _ = greedy_search(points, graph, new, start, beam)
-        graph[new] = robust_prune(points, new, met, degree)
 
-        sources, targets = np.repeat(new, degree), graph[new].ravel()
-        nearest_first = np.argsort(np.tile(np.arange(degree), len(new)), kind="stable")
-        incoming = as_graph(count, targets[nearest_first], sources[nearest_first])[:, :degree]
+def build_graph(vectors: np.ndarray, threshold: float, degree: int, beam: int) -> np.ndarray:
+    """Insert the nodes in growing steps: search for each, prune what is met, and link back.
+
+    A few random nodes join those met, to give edges that lead far. Pass ``vectors`` in random
+    order.
+    """
+    count, starts, points = len(vectors), medoids(vectors, threshold), _padded(vectors)
+    prune = partial(robust_prune, points, threshold=threshold, degree=degree)
+    order = np.concatenate([starts, np.delete(np.arange(count), starts)])
+    graph, inserted, draw = np.full((count + 1, degree), count), 1, np.random.default_rng(0)
+    while inserted < count:
+        new = order[inserted : inserted + min(inserted, NODES_PER_STEP)]
+        met, _ = greedy_search(points, graph, new, starts[:inserted], beam)
+        far = draw.choice(order[:inserted], (len(new), degree // 2))
+        graph[new] = prune(new, np.hstack([met, far]))
+
+        incoming = as_graph(count, graph[new].T.ravel(), np.tile(new, degree))[:, :degree]
         changed = np.flatnonzero(incoming[:, 0] < count)
-        graph[changed] = robust_prune(points, changed, np.hstack([graph, incoming])[changed], degree)
+        graph[changed] = prune(changed, np.hstack([graph, incoming])[changed])
+        inserted += len(new)
     return graph
 
 
@@ -52,7 +74,7 @@ def as_graph(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray
 
 
 def robust_prune(
-    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, threshold: float, degree: int
 ) -> np.ndarray:
     """For each node, up to ``degree`` candidates, nearest first, that no nearer kept one covers."""
     none = len(points) - 1
@@ -62,11 +84,13 @@ def robust_prune(
     ends = points[candidates]
     # One minus the cosine is half the squared distance.
     covers = ALPHA**2 * (1 - ends @ ends.transpose(0, 2, 1)) <= distance[:, None, :]
+    covers |= candidates[:, :, None] == candidates[:, None, :]
 
     kept, sizes = np.full((len(nodes), degree), none), np.zeros(len(nodes), np.int64)
     open_to_choice = candidates < none
+    room = np.where(distance <= 1 - threshold, (degree + 1) // 2, degree)
     for column in range(candidates.shape[1]):
-        rows = np.flatnonzero(open_to_choice[:, column] & (sizes < degree))
+        rows = np.flatnonzero(open_to_choice[:, column] & (sizes < room[:, column]))
         kept[rows, sizes[rows]] = candidates[rows, column]
         sizes[rows] += 1
         open_to_choice[rows] &= ~covers[rows, column]
@@ -74,16 +98,16 @@ def robust_prune(
 
 
 def greedy_search(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: int, beam: int
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``beam`` best nodes and their cosines, walking best first from ``start``."""
+    """Each query's ``beam`` best nodes and their cosines, walking best first from ``starts``."""
     none = len(points) - 1
     nodes = np.full((len(queries), beam), none)
-    nodes[:, 0] = start
+    nodes[:, : len(starts)] = starts[:beam]
     cosines = np.where(nodes < none, _cosines(points, queries, nodes), -np.inf)
     unexplored = nodes < none
     seen = np.zeros((len(queries), len(points)), bool)
-    seen[:, [start, none]] = True
+    seen[:, [*starts[:beam], none]] = True
     while len(rows := np.flatnonzero(unexplored.any(axis=1))):
         column = unexplored[rows].argmax(axis=1)
         unexplored[rows, column] = False
@@ -100,34 +124,33 @@ def greedy_search(
 def range_links(vectors: np.ndarray, graph: np.ndarray, threshold: float, beam: int) -> np.ndarray:
     """A symmetric matrix of the pairs found whose cosine, in double precision, is in range.
 
-    Each node is searched for from the medoid. The search then widens over the neighbours of all
-    that it has found in range, the node itself included, until that brings nothing new. So the
+    Each node is searched for from the medoids. The search then widens along the edges to and from
+    all that it has found in range, the node itself included, until that brings nothing new. So the
     number of a node's partners is not limited by the beam.
     """
-    count, start, points = len(vectors), medoid(vectors), _padded(vectors)
-    links = np.zeros((count, count), bool)
+    count, starts, points = len(vectors), medoids(vectors, threshold), _padded(vectors)
+    links, adjacent = np.zeros((count, count), bool), np.zeros((count + 1, count + 1), bool)
+    np.put_along_axis(adjacent, graph, True, axis=1)
+    adjacent |= adjacent.T
     for first in range(0, count, NODES_PER_STEP):
         queries = np.arange(first, min(first + NODES_PER_STEP, count))
-        nodes, cosines = greedy_search(points, graph, queries, start, beam)
+        nodes, cosines = greedy_search(points, graph, queries, starts, beam)
         found = np.zeros((len(queries), count + 1), bool)
         rows, columns = np.nonzero(cosines >= threshold - ROUNDING)
         found[rows, nodes[rows, columns]] = found[np.arange(len(queries)), queries] = True
-        _widen(points, graph, queries, found, threshold - ROUNDING)
+        _widen(points, adjacent, queries, found, threshold - ROUNDING)
         links[queries] = _in_range(vectors, queries, found[:, :count], threshold)
     np.fill_diagonal(links, False)
     return links | links.T
 
 
 def _widen(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, found: np.ndarray, threshold: float
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, found: np.ndarray, threshold: float
 ) -> None:
     frontier, tried = found.copy(), found.copy()
     tried[:, -1] = True
-    while frontier.any():
-        rows, nodes = np.nonzero(frontier)
-        around = np.zeros_like(found)
-        for neighbour in graph.T:
-            around[rows, neighbour[nodes]] = True
+    while len(nodes := np.flatnonzero(frontier.any(axis=0))):
+        around = np.matmul(frontier[:, nodes], edges[nodes], dtype=np.float32) > 0
         frontier = _in_range(points, queries, around & ~tried, threshold)
         tried |= around
         found |= frontier

@@ -1,10 +1,10 @@
 """Near-duplicate documents by SimHash, with pigeonring filtering (Qin and Xiao, 2018).
 
 A fingerprint is read as a ring of eight segments. If two differ in at most ``d`` bits, then from
-some segment on, every chain of ``n`` segments differs in at most ``n * d / 8`` bits. For each start,
-the short chains become bucket keys, the longer ones prune the pairs within a bucket, and what is
-left gets the full Hamming check. At three bits a key fixes half of the fingerprint, so chance
-meetings stay rare among billions of documents.
+some segment on, every chain of ``n`` segments differs in at most ``n * d / 8`` bits. For each
+start, the short chains become bucket keys, the longer ones prune the pairs within a bucket, and
+what is left gets the full Hamming check. At three bits a key fixes half of the fingerprint, so
+chance meetings stay rare among billions of documents.
 
 Only distinct fingerprints are compared, crowded buckets are cut into tiles, and each task passes on
 a spanning forest of its links instead of the pairs.
@@ -38,9 +38,9 @@ BUCKET = ["start", "mask", "bits"]
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of a text, as a long.
 
-    Words are runs of anything but ASCII white space, with A-Z lower-cased. A bit is set if it is set
-    in the XXH64 of over half the shingles, repeats included. A text of fewer words is one shingle,
-    and a null or blank one gives zero.
+    Words are runs of anything but ASCII white space, with A-Z lower-cased. A bit is set if it is
+    set in the XXH64 of over half the shingles, repeats included. A text of fewer words is one
+    shingle, and a null or blank one gives zero.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -91,7 +91,8 @@ def hamming_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFr
     sizes = keys.groupBy(*BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
     crowded = pin_as_table(sizes.where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
-    tiles = tiled(lookup_join(keys, crowded, BUCKET), parts, F.xxhash64("node"))
+    part, all_parts = F.pmod(F.xxhash64("node"), parts), F.sequence(F.lit(0), parts - 1)
+    tiles = tiled(lookup_join(keys, crowded, BUCKET), part, all_parts)
     # Tiles whose hashes collide merely meet as one.
     tiles = tiles.select(F.xxhash64(*BUCKET, "tile").alias("tile"), "start", "node")
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "start")

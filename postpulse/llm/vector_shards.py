@@ -1,15 +1,19 @@
 """Dealing vectors into overlapping shards of bounded size, so that close ones share a shard.
 
-A cell with too many vectors is split around k-means centroids, and so on downwards. A vector goes to
-its nearest centroid and to those that are nearly as near, since a partner may be nearest to one of
-them. A crowd of near copies has no split that keeps its links; its cell is cut into tiles, in which
-every pair meets.
+A cell with too many vectors is split around k-means centroids, and so on downwards. A vector goes
+to its nearest centroid and to those that are nearly as near, since a partner may be nearest to one
+of them.
+
+Many near copies have no split that keeps their links, so their cell is cut into tiles instead.
+Those within half the linking angle of its densest point are a *crowd*: by the triangle inequality
+they all link, so they need not meet each other, and a crowd of any size costs only linear work.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.grouping import tiled
+from postpulse.llm.proximity_graph import MEDOIDS, fit_centroids
 from postpulse.operators.joins import lookup_join
 from postpulse.sources.scratch import pin_as_table
 
@@ -25,7 +30,6 @@ MEMBERS = "cell long, node long, draw long, copies long, vector array<double>"
 MAX_CENTROIDS = 256
 FITTED_ROWS = 4096
 ROWS_PER_ASSIGNMENT = 4096
-FITTING_PASSES = 5
 # A cell that inherits more than this share of its parent's vectors is not split again.
 INSEPARABLE_SHARE = 0.75
 
@@ -41,12 +45,18 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def overlapping_shards(
     nodes: DataFrame, threshold: float, shard_rows: int, overlap: int, margin: float
 ) -> DataFrame:
-    """``nodes``, which have the ``MEMBERS`` columns, once for each of their shards.
+    """``nodes``, which have the ``MEMBERS`` columns, once per shard and with any ``crowd``.
 
     A shard is a ``cell`` and ``tile`` (see ``grouping.tiled``) of about twice ``shard_rows`` at
-    most. Centroids are fitted to about ``FITTED_ROWS`` of a cell. At each split a vector joins up to
-    ``overlap`` cells, within ``margin`` times the amount by which a partner's view typically differs.
+    most. Centroids are fitted to about ``FITTED_ROWS`` of a cell. At each split a vector joins up
+    to ``overlap`` cells, within ``margin`` times the amount by which a partner's view may differ.
     """
+
+    def fit_split(sample: np.ndarray, rows: int) -> np.ndarray:
+        count = min(math.ceil((overlap + 1) * rows / shard_rows), MAX_CENTROIDS)
+        return fit_centroids(sample, count, threshold)
+
+    choose = partial(_near_centroids, threshold=threshold, overlap=overlap, margin=margin)
     columns, finished = nodes.columns, []
     members = nodes.withColumn("parent_rows", F.lit(math.inf))
     while True:
@@ -55,52 +65,59 @@ def overlapping_shards(
         cells = members.groupBy("cell").agg(rows.alias("rows"), to_split.alias("to_split"))
         cells = pin_as_table(cells)
         sized = lookup_join(members.select(*columns), cells, ["cell"])
-        finished.append(sized.where("NOT to_split"))
+        finished.append(sized.where("NOT to_split").drop("to_split"))
         if cells.where("to_split").isEmpty():
-            break
-        crowded = sized.where("to_split").drop("to_split")
-        members = pin_as_table(_split(crowded, threshold, shard_rows, overlap, margin))
-    parts = F.ceil(F.col("rows") / shard_rows)
-    return tiled(reduce(DataFrame.union, finished), parts, F.col("draw")).drop("rows", "to_split")
+            return _tiles(reduce(DataFrame.union, finished), threshold, shard_rows)
+        split = _assign(sized.where("to_split").drop("to_split"), fit_split, choose)
+        children = {"cell": F.xxhash64("cell", "centre"), "parent_rows": F.col("rows")}
+        members = pin_as_table(split.withColumns(children))
+
+
+def _tiles(members: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
+    near_centres = _assign(
+        members.where(F.col("rows") > shard_rows),
+        lambda sample, _: _densest_point(sample, threshold),
+        partial(_within_half_angle, threshold=threshold),
+    )
+    crowds = pin_as_table(near_centres.groupBy("node").agg(F.min("cell").alias("crowd")))
+    sizes = pin_as_table(crowds.groupBy(F.col("crowd").alias("cell")).count())
+    placed = lookup_join(members, sizes, ["cell"]).fillna({"count": 0}).join(crowds, "node", "left")
+
+    # A cell's own crowd fills its last parts, each of which meets only the parts before them.
+    outer, inner = (F.ceil(F.expr(rows) / shard_rows) for rows in ("rows - count", "count"))
+    in_crowd = F.col("crowd") == F.col("cell")
+    part = F.when(in_crowd, outer + F.pmod("draw", inner)).otherwise(F.pmod("draw", outer))
+    outer_parts = F.array_remove(F.sequence(F.lit(0), outer), outer)
+    partners = F.when(in_crowd, F.array_append(outer_parts, part))
+    partners = partners.otherwise(F.sequence(F.lit(0), outer + inner - 1))
+    return tiled(placed, part, partners).drop("rows", "count")
+
+
+def _assign(members: DataFrame, fit_centres: Callable, choose: Callable) -> DataFrame:
+    """Fit centres to a sample of each cell, and repeat each member for each ``centre`` chosen."""
 
-
-def _split(
-    members: DataFrame, threshold: float, shard_rows: int, overlap: int, margin: float
-) -> DataFrame:
     def fit(sample):
-        count = min(math.ceil((overlap + 1) * sample["rows"][0].as_py() / shard_rows), MAX_CENTROIDS)
-        centroids = _centroids(unit_rows(sample.sort_by("draw")["vector"]), count, threshold)
-        return sample.select(["cell", "rows"])[:1].append_column("centroids", [[centroids.ravel()]])
+        vectors = unit_rows(sample.sort_by("draw")["vector"])
+        centres = fit_centres(vectors, sample["rows"][0].as_py())
+        return sample.select(["cell", "rows"])[:1].append_column("centres", [[centres.ravel()]])
 
     def assign(some, fitted):
         if not len(some):
-            return some.append_column("child", pa.array([], pa.int64()))
+            return some.append_column("centre", pa.array([], pa.int64()))
         vectors = unit_rows(some["vector"])
-        centroids = np.asarray(fitted["centroids"][0].values).reshape(-1, vectors.shape[1])
-        rows, children = _near_centroids(vectors, centroids, threshold, overlap, margin)
-        return some.take(rows).append_column("child", pa.array(children))
+        centres = np.asarray(fitted["centres"][0].values).reshape(-1, vectors.shape[1])
+        rows, chosen = choose(vectors, centres)
+        return some.take(rows).append_column("centre", pa.array(chosen))
 
     drawn = F.pmod(F.xxhash64("draw", "cell"), F.col("rows"))
     sample = members.where(drawn < FITTED_ROWS).groupBy("cell")
-    fitted = pin_as_table(sample.applyInArrow(fit, "cell long, rows long, centroids array<double>"))
-    # A cell's centroids are sent to each portion of its vectors, never gathered in one place.
+    fitted = pin_as_table(sample.applyInArrow(fit, "cell long, rows long, centres array<double>"))
+    # A cell's centres are sent to each portion of its vectors, never gathered in one place.
     portions = F.ceil(F.col("rows") / ROWS_PER_ASSIGNMENT)
     fitted = fitted.withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
     dealt = members.withColumn("portion", F.pmod("draw", portions))
     together = dealt.groupBy("cell", "portion").cogroup(fitted.groupBy("cell", "portion"))
-    assigned = together.applyInArrow(assign, f"{MEMBERS}, rows long, portion long, child long")
-    return assigned.withColumns({"cell": F.xxhash64("cell", "child"), "parent_rows": F.col("rows")})
-
-
-def _centroids(vectors: np.ndarray, count: int, threshold: float) -> np.ndarray:
-    """Spherical k-means. Centroids close enough to link are merged, to keep near copies together."""
-    centroids = vectors[:count]
-    for _ in range(FITTING_PASSES):
-        sums = centroids * 1e-6
-        np.add.at(sums, np.argmax(vectors @ centroids.T, axis=1), vectors)
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = centroids[~np.tril(centroids @ centroids.T >= threshold, -1).any(axis=1)]
-    return centroids
+    return together.applyInArrow(assign, f"{MEMBERS}, rows long, portion long, centre long")
 
 
 def _near_centroids(
@@ -114,3 +131,17 @@ def _near_centroids(
     cosines = np.take_along_axis(cosines, nearest, axis=1)
     rows, choice = np.nonzero(cosines >= cosines[:, :1] - margin * typical_shift)
     return rows, nearest[rows, choice]
+
+
+def _densest_point(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """As a matrix of one row, the mean of the vectors around the best attended centroid."""
+    centroids = fit_centroids(sample, MEDOIDS, threshold)
+    close = sample @ centroids.T >= threshold
+    centre = close[:, np.argmax(close.sum(axis=0))] @ sample + centroids[0] * 1e-6
+    return centre[None] / np.linalg.norm(centre)
+
+
+def _within_half_angle(
+    vectors: np.ndarray, centres: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    return np.nonzero(vectors @ centres.T >= math.sqrt((1 + threshold) / 2) + 1e-9)

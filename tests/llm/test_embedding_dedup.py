@@ -33,18 +33,30 @@ def embeddings(spark):
     return frame(spark, EMBEDDINGS, [(n, vector.tolist(), 0) for n, vector in enumerate(VECTORS)])
 
 
+def as_nodes(rows):
+    own = ["vec_id AS node", "xxhash64(vec_id) AS draw", "1L AS copies", "embedding AS vector"]
+    return rows.selectExpr("0L AS cell", *own)
+
+
 def test_one_graph_finds_nearly_all_links_and_no_others():
-    graph = build_graph(VECTORS, degree=16, beam=24)
+    graph = build_graph(VECTORS, THRESHOLD, degree=16, beam=24)
     found = range_links(VECTORS, graph, THRESHOLD, beam=24)
     linked = LINKS.any(axis=1)
     assert graph.shape[1] == 16 and not (found & ~LINKS).any()
     assert (found.sum(axis=1)[linked] / LINKS.sum(axis=1)[linked]).mean() >= 0.99
 
 
+def test_a_tight_crowd_does_not_trap_the_search_for_other_pairs():
+    draw = np.random.default_rng(4)
+    lone = draw.normal(size=(600, 64))
+    vectors = np.vstack([lone, lone[[*range(100), *[-1] * 400]] + draw.normal(size=(500, 64)) / 10])
+    vectors = draw.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    found = range_links(vectors, build_graph(vectors, THRESHOLD, 16, 24), THRESHOLD, 24)
+    assert np.count_nonzero(found.sum(axis=1) == 1) >= 196
+
+
 def test_shards_stay_small_around_a_crowd(spark):
-    nodes = embeddings(spark).selectExpr(
-        "0L AS cell", "vec_id AS node", "xxhash64(vec_id) AS draw", "1L AS copies", "embedding AS vector"
-    )
+    nodes = as_nodes(embeddings(spark))
     shards = overlapping_shards(nodes, THRESHOLD, shard_rows=80, overlap=3, margin=1.0).cache()
     assert shards.groupBy("cell", "tile").count().agg(F.max("count")).first()[0] <= 200
     assert shards.select("node").distinct().count() == len(VECTORS)
@@ -62,6 +74,14 @@ def test_links_across_many_shards_are_counted_once(spark):
     assert (kept == (component == np.arange(len(VECTORS)))).all()
 
 
+def test_a_tight_crowd_is_linked_in_full_without_meeting_pair_by_pair(spark):
+    vectors = (1 + np.random.default_rng(5).normal(size=(2_000, 32)) / 20).tolist()
+    rows = frame(spark, EMBEDDINGS, [(n, vector, 0) for n, vector in enumerate(vectors)])
+    assert overlapping_shards(as_nodes(rows), THRESHOLD, 50, overlap=3, margin=1.0).count() == 2_000
+    result = near_duplicate_vectors(rows, THRESHOLD, search=GraphSearch(shard_rows=50))
+    assert set(tuples(result, "n_links", "component_id")) == {(1_999, 0)}
+
+
 def test_a_search_that_misses_links_fails_its_audit(spark):
     careless = GraphSearch(degree=1, beam=1, attempts=1)
     with pytest.raises(RuntimeError, match="finds only"):
@@ -69,10 +89,12 @@ def test_a_search_that_misses_links_fails_its_audit(spark):
 
 
 def test_odd_vectors_labels_and_ids(spark):
-    linked = [(1, [1, 0], 7), (2, [1, 0], 7), (2, [1, 0], 7), (3, [1e200, 1e199], 7), (None, [2, 0], 7)]
+    linked = [(1, [1, 0], 7), (2, [1, 0], 7), (2, [1, 0], 7)]
+    linked += [(3, [1e200, 1e199], 7), (None, [2, 0], 7)]
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.nan], [math.inf, 0]]
     apart = [([1, 0], 8), ([1, 0], None), ([1, 0], None), ([1, 0, 0], 7), ([-1, 0], 7)]
-    alone = [(10 + n, *row) for n, row in enumerate([*((vector, 7) for vector in unusable), *apart])]
+    apart += [(vector, 7) for vector in unusable]
+    alone = [(vec_id, *row) for vec_id, row in enumerate(apart, 10)]
     rows = frame(spark, EMBEDDINGS, linked + alone)
     rows = rows.withColumns(dict.fromkeys(["cell", "vector", "node", "kept"], F.lit("own")))
     result = near_duplicate_vectors(rows, THRESHOLD, "label").drop("audited_recall")
