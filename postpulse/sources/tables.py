@@ -80,6 +80,7 @@ class Table:
         self._derived = dict(partition_by) if isinstance(partition_by, Mapping) else {}
         self._folder = Folder(spark, location)
         self._base = base
+        self._retired: list[str] = []
 
     def exists(self) -> bool:
         """Whether the table has a base or has been written to."""
@@ -102,7 +103,7 @@ class Table:
         return (rows if partitions is None else rows.where(partitions)).select(*self.schema.names)
 
     def read_stream(self) -> DataFrame:
-        """The batches appended since the newest snapshot, and all still to come, as a stream."""
+        """The batches appended since the last rewrite, and all still to come, as a stream."""
         appends = f"{APPENDS}{self._version():06d}"
         self._folder.make(appends)
         batches = file_stream(self.spark, schemas.record(self.schema, batch=schemas.TEXT))
@@ -211,7 +212,9 @@ class Table:
     def _remove_own_old_versions(self) -> None:
         if self._version() > KEPT_VERSIONS:
             old = [name for name in self._superseded() if not name.startswith(APPENDS)]
-            self._folder.remove_written(old[: 1 - KEPT_VERSIONS])
+            # In the order in which they went out of use, as readers may still hold the latest.
+            self._retired = [name for name in dict.fromkeys(self._retired + old) if name in old]
+            self._folder.remove_written(self._retired[: 1 - KEPT_VERSIONS])
 
     def _snapshot(self) -> int:
         return max(map(_number, self._folder.names(SNAPSHOT)), default=0)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,8 @@ MIN_STATE_PARTITIONS = 8
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_CHANGING_SETTINGS = RLock()
+
 
 def start_query(
     stream: DataFrame,
@@ -42,8 +45,7 @@ def start_query(
     return writer.queryName(f"{name} ({checkpoint})").start(checkpointLocation=checkpoint)
 
 
-@contextmanager
-def state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+def state_partition_per_core(spark: SparkSession) -> AbstractContextManager:
     """Queries started in the block divide their state no finer than the cores call for.
 
     A query commits files for every state partition in every batch, and keeps their number for
@@ -51,25 +53,24 @@ def state_partition_per_core(spark: SparkSession) -> Iterator[None]:
     """
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
     cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-    if configured <= cores:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    return _with_setting(spark, SHUFFLE_PARTITIONS, cores) if configured > cores else nullcontext()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Queries first started in the block keep their state in RocksDB, off the heap."""
-    configured = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, configured)
+    return _with_setting(spark, STATE_STORE, ROCKSDB)
+
+
+@contextmanager
+def _with_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    # Two threads at once would each put back the other's value.
+    with _CHANGING_SETTINGS:
+        configured = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, configured)
 
 
 def batch_number(batch: str) -> int:

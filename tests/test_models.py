@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 from itertools import product
 
 import pytest
@@ -87,11 +88,12 @@ def test_every_telling_term_reaches_the_trees(spark):
 
 
 def test_accuracy_and_agreement_given_five_thousand_examples(spark, larger_sample_dir):
-    predictions = model_fitting.train_sentiment_model(spark, larger_sample_dir)
+    jobs = [model_fitting.train_sentiment_model, model_fitting.tune_sentiment_model]
+    runs = (partial(job, spark, larger_sample_dir) for job in [*jobs, retrain_and_score_stream])
+    predictions, tuned, shadowed = side_by_side(spark, *runs)
     assert predictions.selectExpr("avg(int(prediction = label))").first()[0] >= 0.70
-    best = model_fitting.tune_sentiment_model(spark, larger_sample_dir).where("chosen").first()
+    best = tuned.where("chosen").first()
     assert best.train_examples >= 5000 and best.accuracy >= 0.70
-    shadowed = retrain_and_score_stream(spark, larger_sample_dir)
     assert shadowed.selectExpr("avg(int(new_sentiment = stored_sentiment))").first()[0] >= 0.65
 
 

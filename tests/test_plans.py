@@ -6,10 +6,10 @@ import pytest
 
 from postpulse.catalog import jobs
 from postpulse.models.sentiment import Scorer
-from postpulse.operators.items import archived_posts, prefilter_items
+from postpulse.operators.items import ITEM, archived_posts, prefilter, prefilter_items
 from postpulse.operators.partitions import spread
 from postpulse.sources.warehouse import Warehouse
-from tests.support import final_plan, frame
+from tests.support import final_plan, frame, tuples
 
 TEXT_REPORTS = ["mask_post_text", "remove_stop_words", "copied_text_campaigns", "vocabulary_drift"]
 TEXT_REPORTS += ["distinctive_state_terms"]
@@ -65,6 +65,20 @@ def test_a_small_load_names_its_datasets_to_the_scan(spark, odd_dir):
     assert "PushedFilters: [In(dataset_id, [d1,d2])]" in plan_of(items)
 
 
+def test_the_backlog_counts_only_the_items_of_pending_datasets(spark, odd_dir):
+    plan = plan_of(jobs()["pending_datasets"](spark, odd_dir))
+    (scan,) = (line for line in plan.splitlines() if "scraped_posts" in line)
+    assert "In(dataset_id, [" in scan
+
+
+def test_a_loads_winners_are_picked_before_any_item_is_shuffled(spark, odd_dir, as_on_large_data):
+    items = Warehouse(spark, odd_dir).read("scraped_posts")
+    winners = tuples(items, *ITEM)[:1]
+    picked = prefilter(items, frame(spark, "dataset_id string, item_pos long", winners), 1)
+    assert set(tuples(picked, *ITEM)) == set(winners)
+    assert "Exchange hashpartitioning" not in final_plan(picked)
+
+
 def test_geocoding_reads_only_the_authors_location(spark, odd_dir):
     plan = plan_of(jobs()["geocode_posts"](spark, odd_dir))
     assert "struct<dataset_id:string,item_pos:bigint,author:struct<location:string>>" in plan

@@ -12,6 +12,7 @@ from postpulse.duckdb_sql import statement
 from postpulse.models.sentiment import Scorer
 from postpulse.operators.geocoding import build_gazetteer
 from postpulse.plans.ingest import published_posts
+from postpulse.session import side_by_side
 from postpulse.sources.warehouse import POST_TOPICS, Warehouse
 from postpulse.streaming import dashboards, hygiene, ingestion, scoring
 from postpulse.streaming.replay import arrival_range, replay
@@ -248,23 +249,22 @@ def test_an_ordered_replay_makes_more_batches_of_a_larger_table(spark, tmp_path,
     assert len(batches) > 3 and sum(batches, []) == list(range(60))
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_dashboards_resume_to_the_batch_answer_when_their_table_grows(spark, odd_dir, tmp_path):
+    jobs = [
         dashboards.stream_state_totals,
         dashboards.stream_hourly_sentiment,
         dashboards.stream_sliding_subject_gap,
         dashboards.stream_scoring_sessions,
         dashboards.stream_trending_hashtags,
-    ],
-)
-def test_a_dashboard_resumes_to_the_batch_answer_on_a_grown_table(spark, odd_dir, tmp_path, job):
+    ]
+    runs = [partial(job, spark, str(tmp_path), str(tmp_path / "out")) for job in jobs]
     for remainders in ([0, 1], [2]):
         for name, remainder in product(["post_messages", "sentiment_messages"], remainders):
             rows = Warehouse(spark, odd_dir).read(name).where(f"pmod(message_id, 3) = {remainder}")
             rows.write.parquet(str(tmp_path / f"{name}.parquet"), mode="append")
-        result = job(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_same_rows(result.toArrow(), ask_duckdb(odd_dir, statement(job.__name__)))
+        results = side_by_side(spark, *runs)
+    for job, result in zip(jobs, results):
+        assert_same_rows(result.toArrow(), ask_duckdb(odd_dir, statement(job.__name__)))
 
 
 def test_dashboard_state_is_not_divided_for_large_shuffles(spark, warehouse, tmp_path, configure):
