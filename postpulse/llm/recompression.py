@@ -24,8 +24,8 @@ MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # Windows parsed at a time, which bounds the memory that a very long text takes.
 WINDOWS_PER_PARSE = 1 << 15
 MAX_WINDOW = 1000
-# A symbol's rank among anchors holds, from the top: its length, 28 bits of its name, its number.
-LENGTH_SHIFT, NAME_SHIFT = 52, 24
+# A symbol's rank among anchors holds, from the top: its merit, 24 bits of its name, its number.
+MERIT_SHIFT, NAME_SHIFT = 44, 20
 
 
 class Symbols(NamedTuple):
@@ -45,8 +45,10 @@ class Symbols(NamedTuple):
 def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``words``: its anchor's name, and whether the window before has another.
 
-    The anchor is the window's longest inner symbol, or its first word if it has none. It depends
-    on the window's own words alone, so equal windows have equal anchors wherever they stand.
+    The anchor is the window's longest inner symbol, or its first word if it has none. A quarter
+    of the window is long enough to be rare; of such symbols, the one that is inner to the most
+    windows is taken. The choice depends on the window's own words alone, so equal windows have
+    equal anchors wherever they stand.
     """
     count = max(len(words) - window + 1, 0)
     names, changes = np.empty(count, np.uint64), np.empty(count, bool)
@@ -115,16 +117,18 @@ def _reach_of_neighbours(level: Symbols) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     count = len(words) - window + 1
-    # A round pairs half the symbols, so after this many a symbol is about as long as a window.
-    rounds = math.ceil(math.log(window + 1, 4 / 3))
+    long_enough = max(window // 4, 2)
+    # A round pairs half the symbols, so after this many the mean symbol is long enough.
+    rounds = math.ceil(math.log(long_enough, 4 / 3))
     symbols = Symbols(*map(np.concatenate, zip(*new_symbols(words, rounds))))
     first, last = np.maximum(symbols.high - window, 0), np.minimum(symbols.low, count - 1)
     inner = np.flatnonzero(first <= last)
     names = symbols.name[inner]
-    lengths = (symbols.end - symbols.start)[inner].astype(np.uint64)
+    lengths = np.minimum(symbols.end - symbols.start, long_enough)
+    merits = ((lengths + 1) * window - (symbols.high - symbols.low))[inner].astype(np.uint64)
     numbers = np.arange(count + len(inner), dtype=np.uint64)
-    name_bits = names >> (64 - LENGTH_SHIFT + NAME_SHIFT)
-    ranks = lengths << LENGTH_SHIFT | name_bits << NAME_SHIFT | numbers[count:]
+    name_bits = names >> (64 - MERIT_SHIFT + NAME_SHIFT)
+    ranks = merits << MERIT_SHIFT | name_bits << NAME_SHIFT | numbers[count:]
 
     best = _highest_covering(first[inner], last[inner], ranks, numbers[:count], window)
     chosen = (best & ((1 << NAME_SHIFT) - 1)).astype(np.int64)

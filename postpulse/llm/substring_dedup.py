@@ -1,7 +1,7 @@
-"""Cutting out passages that stand earlier in the corpus, found through shared recompression symbols.
+"""Cutting out passages that stand earlier in the corpus, found by shared recompression symbols.
 
-Every window of words has an anchor, its highest inner symbol (see ``recompression``). Neighbouring
-windows mostly have the same one and form a *stretch*, so about one row per ten words is shuffled.
+Every window of words has an anchor, a high inner symbol (see ``recompression``). Neighbouring
+windows mostly have the same one and form a *stretch*, so about one row per six words is shuffled.
 
 1. Stretches meet by anchor. One whose anchor is its own holds nothing repeated, and one whose whole
    wording came earlier is repeated throughout. The others are in doubt.
