@@ -28,6 +28,8 @@ from postpulse.sources.scratch import pin_as_table
 
 # The G statistic that a term unrelated to the label exceeds once in a million times.
 SIGNIFICANT = 23.9
+# Among many examples even a stop word can be significant, so a term must also raise the odds.
+MIN_ODDS_RATIO = 2
 # The weight of a standing vote for "clean", beside which distant neighbours count for little.
 BACKGROUND_WEIGHT = 0.1
 TERM_SLICE_BYTES = 2 << 20
@@ -151,7 +153,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _telling_terms(examples: DataFrame, min_significance: float, max_postings: int) -> list[str]:
-    """The terms whose share of toxic examples is above the overall one, by a G-test."""
+    """The terms whose share of toxic examples is well above the overall one, by a G-test."""
     total, total_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not total or total_toxic in (0, total):
         return []
@@ -167,7 +169,7 @@ def _telling_terms(examples: DataFrame, min_significance: float, max_postings: i
 
     holders, toxic = F.col("holders"), F.col("toxic")
     significance = deviance(holders, toxic) + deviance(total - holders, total_toxic - toxic)
-    leans_toxic = toxic / holders > total_toxic / total
+    leans_toxic = toxic * (total - total_toxic) > MIN_ODDS_RATIO * total_toxic * (holders - toxic)
     chosen = pin_as_table(terms.where(leans_toxic & (significance >= min_significance)))
     if (chosen.agg(F.sum("holders")).first()[0] or 0) > max_postings:
         raise ValueError(f"the index would exceed {max_postings} postings; use fewer examples")
