@@ -45,6 +45,9 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
         stop = max(first + 1, int(np.searchsorted(ends, used + max_bytes, side="right")))
         yield slice(first, stop)
         first = stop
+    # A worker outlives its task, and its allocators would hold on to the most it ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def sliced(
@@ -61,11 +64,13 @@ def text_function(
 ) -> Callable[..., Column]:
     """A column function that applies ``kernel`` to slices of a text column and of any others."""
 
-    def apply(*columns):
-        slices = list(text_slices(columns[0], max_bytes)) or [slice(0, 0)]
-        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in slices])
+    def apply(batches):
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in text_slices(columns[0], max_bytes):
+                yield kernel(*(column[rows] for column in columns))
 
-    return F.arrow_udf(apply, result_type)
+    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR_ITER)
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
