@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from postpulse.llm.batches import once_per_worker, ranges, text_function
+from postpulse.llm.batches import once_per_worker, text_function
 
 ID_TYPE = np.dtype("<u4")
 # Each slice looks through the remembered words once, which larger slices do less often.
 ENCODED_SLICE_BYTES = 4 << 20
 REMEMBERED_BYTES = 64 << 20
-WORDS_PER_CALL = 512
-PROBE = " It's  two\twords,\n\nNew York 12 3.5 (a) e ́ 世 界 ! ? \r\n\x0b\x0cend "
+WORDS_PER_CALL = 1024
+PUNCTUATION = ".,:;!?"
+# The Latin, Greek and Cyrillic letters that stay one letter in lower case.
+LETTERS = "".join(c for c in map(chr, range(0x530)) if c.isalpha() and len(c.lower()) == 1)
+PROBE = (
+    " It's  two\twords,\n\nNew York 12 3.5 (a) e \N{COMBINING ACUTE ACCENT} 世 界 ! ? \r\n\x0b\x0c"
+    f"so: so; so! so? so... {'. '.join(LETTERS)} "
+)
 
 
 def load_tokenizer(source: str) -> Tokenizer:
@@ -40,45 +45,59 @@ class Encoder:
     """Encodes texts without special tokens and puts ``end_id`` after each.
 
     Many tokenizers drop white space and never look across it. With those, each distinct word is
-    encoded once and remembered, which is about eight times faster than encoding the running text.
+    encoded once and remembered, which is several times faster than encoding the running text. With
+    those that also ignore capitals and split off punctuation, "Word," needs no entry of its own. A
+    probe tells which holds.
     """
 
     def __init__(self, source: str, end_id: int) -> None:
         self._tokenizer = load_tokenizer(source)
         self._end_id = end_id
         self._remembered: list[pa.RecordBatch] = []
-        self.highest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self.word_by_word = self._ignores_white_space()
+        vocabulary = self._tokenizer.get_vocab()
+        self.highest_id = max(end_id, *vocabulary.values())
+        self._is_final = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._is_final[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._by_parts = all(token.strip(LETTERS + PUNCTUATION) for token in added)
+        self._by_parts &= self._passes_probe()
+        self.word_by_word = all(token.split() == [token] for token in added)
+        self.word_by_word &= self._passes_probe()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's begin, with the total last. Null is empty."""
         texts = texts.fill_null("")
-        ids, ends = self._by_word(texts) if self.word_by_word else self._by_text(texts)
-        return np.insert(ids, ends, self._end_id), np.append(0, ends) + np.arange(len(ends) + 1)
-
-    def _ignores_white_space(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.content.split() != [token.content] for token in added):
-            return False
-        probe = pa.array([PROBE])
-        return np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        each = (encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist())
-        ids = pa.array(each, pa.list_(pa.uint32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
-
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids, first, length = self._word_ids(coded.dictionary)
-        word = coded.indices.to_numpy()
-        ends = np.append(0, np.cumsum(length[word]))[words.offsets.to_numpy()[1:]]
-        return ids[ranges(first[word], length[word])], ends
-
-    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Some ids, and for each of the distinct ``words`` the first and the number of its own."""
+        lists = self._by_word(texts) if self.word_by_word else self._by_text(texts)
+        offsets = lists.offsets.to_numpy()
+        ids = np.insert(lists.values.to_numpy(), offsets[1:], self._end_id)
+        return ids, offsets + np.arange(len(offsets))
+
+    def _passes_probe(self) -> bool:
+        return self._by_word(pa.array([PROBE])) == self._by_text(pa.array([PROBE]))
+
+    def _by_text(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
+
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
+        encode_distinct = self._encode_by_parts if self._by_parts else self._recall_or_encode
+        return _concatenated(pc.ascii_split_whitespace(texts), encode_distinct)
+
+    def _encode_by_parts(self, words: pa.Array) -> pa.ListArray:
+        """Encode a run of ``LETTERS`` in lower case, and apart from any punctuation after it."""
+        stems = pc.ascii_rtrim(words, PUNCTUATION)
+        is_plain = pc.equal(pc.utf8_ltrim(stems, LETTERS), "")
+        folded = pc.if_else(is_plain, pc.ascii_lower(words), words).cast(pa.string())
+        # The same bytes under twice the offsets: each word's stem, then the rest of it.
+        _, starts, data = folded.buffers()
+        offsets = np.repeat(np.frombuffer(starts, np.int32, len(words) + 1), 2)[:-1]
+        offsets[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), data)
+        pairs = pa.ListArray.from_arrays(2 * np.arange(len(words) + 1), parts)
+        return _concatenated(pairs, self._recall_or_encode)
+
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``words``."""
         places, lists = [], []
         is_new = np.ones(len(words), bool)
         if self._remembered:
@@ -89,25 +108,49 @@ class Encoder:
             is_new[places[0]] = False
             if known.nbytes > REMEMBERED_BYTES:
                 self._remembered.clear()
-        new_words = words.filter(is_new)
-        places.append(np.flatnonzero(is_new))
-        lists.append(self._encode_words(new_words))
-        self._remembered.append(pa.record_batch({"word": new_words, "ids": lists[-1]}))
-
-        ids, entry = pa.concat_arrays(lists), np.empty(len(words), np.int64)
+        is_plain = np.asarray(pc.utf8_is_alpha(words))
+        for chosen, encode in ((is_plain, self._as_one_text), (~is_plain, self._one_by_one)):
+            places.append(np.flatnonzero(is_new & chosen))
+            new_words = words.take(places[-1]).cast(pa.string())
+            lists.append(_in_calls(new_words, encode))
+            self._remembered.append(pa.record_batch({"word": new_words, "ids": lists[-1]}))
+        entry = np.empty(len(words), np.int64)
         entry[np.concatenate(places)] = np.arange(len(words))
-        offsets = ids.offsets.to_numpy()
-        return ids.values.to_numpy(), offsets[entry], np.diff(offsets)[entry]
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [], [np.zeros(1, np.int64)]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        offsets = np.cumsum(np.concatenate(lengths), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), ID_TYPE))
+        return pa.concat_arrays(lists).take(entry)
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids in a row, and how many each has."""
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
+        return np.array(encoded.ids, ID_TYPE), lengths
+
+    def _as_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for runs of letters, faster where one end-of-word token closes each."""
+        if self._is_final.any():
+            ids = np.array(self._ids(" ".join(words)), ID_TYPE)
+            ends = np.flatnonzero(self._is_final[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=0)
+        return self._one_by_one(words)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _concatenated(lists: pa.ListArray, encode_distinct: Callable) -> pa.ListArray:
+    """For each list of strings, their ids one after another. Equal strings are encoded once."""
+    coded = lists.flatten().dictionary_encode()
+    each = encode_distinct(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(each.offsets.take(lists.offsets), each.values)
+
+
+def _in_calls(words: pa.Array, encode: Callable) -> pa.ListArray:
+    results = [(np.empty(0, ID_TYPE), np.zeros(1, np.int64))]
+    strings = words.to_numpy(zero_copy_only=False).tolist()
+    for first in range(0, len(strings), WORDS_PER_CALL):
+        results.append(encode(strings[first : first + WORDS_PER_CALL]))
+    ids, lengths = map(np.concatenate, zip(*results))
+    return pa.ListArray.from_arrays(np.cumsum(lengths, dtype=np.int32), ids)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], Encoder]:

@@ -25,6 +25,7 @@ from postpulse.llm.token_records import (
 from tests.llm.corpora import documents, prose, with_clashing_columns, with_odd_rows
 
 SCRAPS = [" ", "\n", "\x1c", " ", "́", "'s", "Σ", "İ", "the", "12", "<|endoftext|>", "<|"]
+SCRAPS += [", ", ".", "ß", "世", "\N{HEBREW LETTER SHIN WITH SHIN DOT}"]
 TEXTS = st.lists(st.sampled_from(SCRAPS) | st.text(max_size=3), max_size=12).map("".join)
 ROWS = with_odd_rows([*(prose(n, 7 * n + 1) for n in range(40)), prose(41, 50_000)])
 
@@ -60,6 +61,13 @@ def test_ids_are_the_tokenizers_own_whatever_is_remembered(monkeypatch, name, by
     compare()
 
 
+def test_every_character_is_encoded_as_in_running_text():
+    source = Path(tokenizer_file(TRAINING_TOKENIZER)).read_text(encoding="utf-8")
+    text = " ".join(f"{c} A{c}. {c}Z?!" for c in map(chr, range(0x3100))) + " <|ENDOFTEXT|>"
+    ids, _ = tokenizing.Encoder(source, end_id=1).encode(pa.array([text]))
+    assert ids.tolist() == library_ids()(text)
+
+
 def test_records_come_back_whole_and_in_order(spark, location):
     read, expected = read_token_records(spark, location).collect(), library_ids()
     got = [(row.doc_id, tuple(np.frombuffer(row.token_ids, "<u4"))) for row in read]
