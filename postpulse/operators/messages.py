@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.functions.measures import score_counts
 from postpulse.functions.payloads import encode_payload, parse_object, parse_texts, payload_text
 from postpulse.functions.times import parse_stamp, processing_time
 from postpulse.operators.partitions import spread, with_column_once
@@ -96,10 +97,6 @@ def valid_scores(messages: DataFrame) -> DataFrame:
 def score_totals(messages: DataFrame, *groups: Column | str) -> DataFrame:
     """``scores`` and ``positives`` of stored messages, by ``groups`` of the ``SCORE_COLUMNS``.
 
-    A payload has no post id, and its whole batch shares its time stamp. However busy the topic,
-    there are thus only a few hundred different payloads per batch, and each is parsed just once.
+    Payloads are parsed in the scan, so only each task's totals are shuffled.
     """
-    payloads = spread(messages.groupBy("payload").agg(F.count("*").alias("copies")))
-    scores = decode_scores(payloads).where("is_score")
-    positives = F.sum(F.col("copies") * F.col("sentiment")).alias("positives")
-    return scores.groupBy(*groups).agg(F.sum("copies").alias("scores"), positives)
+    return valid_scores(messages).groupBy(*groups).agg(*score_counts())
