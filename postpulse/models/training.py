@@ -37,9 +37,9 @@ class TrainingSettings:
     Of more than ``max_examples`` examples, about that many are drawn at random; nothing else bounds
     the cost. Every term in two or more of them is in the vocabulary. Trees choose among the terms
     that bear on the label: with a chi-squared of ``min_significance``, which the default puts at a
-    chance of 1%, and a correlation of ``min_correlation``. If none does, they get the closest. They
-    also get every term in ``common_share`` of the examples, which may tell in company, as "not"
-    does.
+    chance of 0.1%, and a correlation of ``min_correlation``. If none does, they get the closest.
+    They also get every term in ``common_share`` of the examples, which may tell in company, as
+    "not" does.
     """
 
     trees: int = 20
@@ -47,7 +47,7 @@ class TrainingSettings:
     step_size: float = 0.5
     max_bins: int = 8
     max_examples: int = 500_000
-    min_significance: float = 6.63
+    min_significance: float = 10.83
     min_correlation: float = 0.01
     common_share: float = 0.02
     seed: int = 7

@@ -16,6 +16,7 @@ from postpulse.operators.messages import decode_posts, is_scorable
 from postpulse.plans import model_fitting
 from postpulse.plans.model_checks import evaluate_stored_models, import_exported_model
 from postpulse.plans.wording import discover_post_topics
+from postpulse.session import side_by_side
 from postpulse.sources.warehouse import Warehouse
 from postpulse.streaming.rollout import retrain_and_score_stream
 from tests.odd_tables import write_odd_tables
@@ -79,11 +80,13 @@ def test_exports_are_imported_once_or_set_aside_with_a_reason(spark, tmp_path):
     assert tuples(refused, "model_name", "reason") == sorted(zip(flawed, flawed))
 
 
-def test_every_telling_term_reaches_the_trees(spark):
-    rows = [([f"w{number}", "both"], number % 2) for number in range(400)] * 8
+def test_every_telling_or_common_term_reaches_the_trees(spark):
+    rows = [([f"w{number}", "both"], number % 2) for number in range(400)] * 12
+    rows += [(["neither"], 0), (["neither"], 1)]
     examples = frame(spark, EXAMPLES, rows)
     trainer = Trainer(examples, TrainingSettings())
-    assert len(trainer.vocabulary.entries) == 801 and len(trainer.feature_terms) == 800
+    known = set(trainer.vocabulary.entries.field("term").to_pylist())
+    assert len(known) == 802 and known - set(trainer.feature_terms) == {"neither"}
     assert len(Trainer(examples, TrainingSettings(max_examples=400)).vocabulary.entries) < 400
 
 
