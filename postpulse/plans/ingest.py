@@ -82,6 +82,8 @@ class IncrementalLoad:
         self.ledger = warehouse.table("dataset_ledger")
         self.archive = warehouse.table("post_archive")
         self.rejects = warehouse.table("rejected_items")
+        # Where the latest run began to number its posts; None until one has found a dataset.
+        self.first_id: int | None = None
 
     def run(self, listings: DataFrame | None = None) -> None:
         """Register the datasets in ``listings``, if any, and load all that are pending."""
@@ -114,7 +116,7 @@ class IncrementalLoad:
             return
         items = prefilter_items(self.warehouse.read("scraped_posts"), datasets, dataset_count)
 
-        sightings, first_id, _ = side_by_side(
+        sightings, self.first_id, _ = side_by_side(
             self.warehouse.spark,
             lambda: keep(sightings_in(items, datasets).where("accepted").drop("accepted")),
             lambda: next_id(archive, "archive_id"),
@@ -122,7 +124,8 @@ class IncrementalLoad:
         )
         yield "quarantined"
         firsts = new_posts(sightings, archive).drop("tweet_id")
-        numbered = number_rows(firsts, ["subject", *READING_ORDER], "archive_id", first_id, keep)
+        order = ["subject", *READING_ORDER]
+        numbered = number_rows(firsts, order, "archive_id", self.first_id, keep)
         with self.archive.appending(self._archive_rows(items, numbered)) as posts:
             self.topics.publish(encode_posts(in_states(posts, self.settings.states), "archive_id"))
             yield "published"
@@ -160,9 +163,8 @@ def published_posts(topics: Topics) -> DataFrame:
 def ingest_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run an incremental load and return the posts that it added to the archive."""
     load = IncrementalLoad(Warehouse(spark, data_dir, out_dir))
-    first_new_id = next_id(load.archive.read(), "archive_id")
     load.run(load.warehouse.read("run_listings"))
-    added = load.archive.read().where(F.col("archive_id") >= first_new_id)
+    added = load.archive.read().where(F.col("archive_id") >= F.lit(load.first_id))
     return added.select(*schemas.ARCHIVED_POST.names)
 
 

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,7 +100,8 @@ class Table:
         if not layers:
             return no_rows(self.spark, self.schema)
         rows = reduce(DataFrame.unionByName, layers)
-        return (rows if partitions is None else rows.where(partitions)).select(*self.schema.names)
+        wanted = rows if partitions is None else rows.where(partitions)
+        return wanted.selectExpr(*self.schema.names)
 
     def read_stream(self) -> DataFrame:
         """The batches appended since the last rewrite, and all still to come, as a stream."""
@@ -123,7 +124,7 @@ class Table:
     def appending(self, rows: DataFrame, batch: str | None = None) -> Iterator[DataFrame]:
         """Write ``rows`` and lend them, as stored, to a block. They are added if it succeeds."""
         with self._drafted(rows) as draft:
-            yield self._scan(draft).select(*self.schema.names)
+            yield self._scan(draft).selectExpr(*self.schema.names)
             self._folder.move(draft, self._batch_folder(batch))
 
     def append_in_turn(self, rows: DataFrame, turn: str) -> Iterator[int]:
@@ -234,10 +235,10 @@ class Table:
         columns = dict.fromkeys([*self.schema.names, *self.partition_by])
         rewritten, versions = self._rewritten(snapshot)
         if not versions:
-            return [rows.select(*columns) for rows, _ in layers]
+            return [rows.selectExpr(*columns) for rows, _ in layers]
         newest = F.coalesce(hashed_lookup(versions)(self._partition_key()).cast("int"), F.lit(0))
         layers.append((rewritten, F.col("version")))
-        return [rows.where(newest <= version).select(*columns) for rows, version in layers]
+        return [rows.where(newest <= version).selectExpr(*columns) for rows, version in layers]
 
     def _rewritten(self, snapshot: int) -> tuple[DataFrame | None, dict[str, str]]:
         """All rewrites since a snapshot, and the newest version of each of their partitions."""
@@ -257,16 +258,20 @@ class Table:
         return F.concat_ws(KEY_SEPARATOR, *values)
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
-        missing = {name: sql for name, sql in self._derived.items() if name not in rows.columns}
-        return rows.withColumns({name: F.expr(sql) for name, sql in missing.items()})
+        derived = self._derived.items()
+        missing = [f"{sql} AS {name}" for name, sql in derived if name not in rows.columns]
+        return rows.selectExpr("*", *missing) if missing else rows
 
-    def _scan(self, name: str) -> DataFrame:
+    @cached_property
+    def _scanned_schema(self) -> StructType:
         schema = self.schema
         if self._derived:
             schema = self._with_derived(no_rows(self.spark, schema)).schema
+        return schemas.record(schema, _end=schemas.INT)
+
+    def _scan(self, name: str) -> DataFrame:
+        rows = self.spark.read.schema(self._scanned_schema).parquet(self._folder.path(name))
         # Spark lists the columns that it takes from folder names after all others, so after `_end`.
-        reader = self.spark.read.schema(schemas.record(schema, _end=schemas.INT))
-        rows = reader.parquet(self._folder.path(name))
         from_folders = rows.schema[rows.columns.index("_end") + 1 :]
         # A folder name cannot tell '' from null.
         texts = [field.name for field in from_folders if field.dataType == schemas.TEXT]
