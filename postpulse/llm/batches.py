@@ -64,13 +64,13 @@ def text_function(
 ) -> Callable[..., Column]:
     """A column function that applies ``kernel`` to slices of a text column and of any others."""
 
-    def apply(batches):
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in text_slices(columns[0], max_bytes):
                 yield kernel(*(column[rows] for column in columns))
 
-    return F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(apply, result_type)
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
