@@ -32,6 +32,8 @@ from postpulse.sources.scratch import pin_as_table
 SEGMENTS, SEGMENT_BITS = 8, 8
 HASH_SEED = 42
 HASHES_PER_COUNT = 65_535
+# Links are folded into the forest before a row has more than this many of them.
+LINKS_HELD_PER_ROW = 32
 BUCKET = ["start", "mask", "bits"]
 
 
@@ -148,23 +150,25 @@ def _spanning_links(
         from_start = bits >> turn | bits << (64 - turn) % 64
         pairs = _close_pairs(np.cumsum(run_heads(tile, start)), from_start, max_distance)
         nodes, number = np.unique(node, return_inverse=True)
-        roots = nodes[lowest_reachable(len(nodes), *number[pairs])]
+        root = np.arange(len(nodes))
+        while held := list(islice(pairs, LINKS_HELD_PER_ROW)):
+            root = lowest_reachable(len(nodes), *root[number[np.hstack(held)]])[root]
+        roots = nodes[root]
         yield pa.record_batch({"source": nodes, "target": roots}).filter(nodes != roots)
 
 
-def _close_pairs(group: np.ndarray, rings: np.ndarray, max_distance: int) -> np.ndarray:
-    """The pairs of rows of one group all of whose chains, up to the whole ring, are in budget."""
+def _close_pairs(group: np.ndarray, rings: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Gap by gap, the pairs of one group whose chains, up to the whole ring, are all in budget."""
     budgets = _budgets(max_distance)
     # Of the chains with one budget, the longest implies the others.
     longest = {budget: length for length, budget in enumerate(budgets, 1)}
-    pairs = [np.empty((2, 0), np.int64)]
     group, rows = np.append(group, -1), np.arange(len(rings))
     for gap in count(1):
         rows = rows[group[rows] == group[rows + gap]]
         if not len(rows):
-            return np.concatenate(pairs, axis=1)
+            return
         close, difference = rows, rings[rows] ^ rings[rows + gap]
         for budget, length in longest.items():
             viable = np.bitwise_count(difference << (64 - length * SEGMENT_BITS)) <= budget
             close, difference = close[viable], difference[viable]
-        pairs.append(np.stack([close, close + gap]))
+        yield np.stack([close, close + gap])
