@@ -50,7 +50,7 @@ class PieceCounter:
         """The number of tokens in a whole text."""
         return len(self._model.encode(text))
 
-    def survey(self, chunk: str) -> tuple[int, Boundaries]:
+    def encode_chunk(self, chunk: str) -> tuple[int, Boundaries]:
         """The number of tokens in a chunk, and its stable boundaries."""
         offsets = self._model.encode(chunk, out_type="offset_mapping")["offsets"]
 
@@ -84,7 +84,7 @@ class WordCounter:
         """The number of tokens in a whole text."""
         return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
-    def survey(self, chunk: str) -> tuple[int, Boundaries]:
+    def encode_chunk(self, chunk: str) -> tuple[int, Boundaries]:
         """The number of tokens in a chunk, and its stable boundaries."""
         encoded = self._tokenizer.encode(chunk, add_special_tokens=False)
         offsets, words = encoded.offsets, encoded.word_ids
@@ -177,7 +177,7 @@ def _splice_points(
         chunks = batch.to_pylist()
         for chunk in chunks:
             position = chunk["position"]
-            total, boundaries = counter().survey(chunk["text"])
+            total, boundaries = counter().encode_chunk(chunk["text"])
             head = next(boundaries(0, overlap), None) if position else (0, 0)
             tail = (len(chunk["text"]), total)
             if not chunk["is_last"]:
