@@ -2,6 +2,8 @@
 
 A word is a run of letters and digits, in lower case. Its terms are the word itself and its first
 four to seven characters, marked with ``*``. Such stems unite the forms of a word in any language.
+One word may have a stem by chance, and a cosine cannot tell one use from many. So each further
+different word with that stem in a text counts for one more term, marked with ``*+``.
 """
 
 from __future__ import annotations
@@ -15,7 +17,10 @@ import pyarrow.compute as pc
 from postpulse.llm.batches import ranges
 
 STEM_LENGTHS = (4, 5, 6, 7)
+STEM_MARK, FORMS_MARK = "*", "+"
 BETWEEN_WORDS = r"[^\pL\pM\pN]+"
+TERM_SLICE_BYTES = 2 << 20
+PAST_THE_END = 1 << 30
 
 
 class Sparse(NamedTuple):
@@ -28,23 +33,21 @@ class Sparse(NamedTuple):
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, Sparse]:
     """A vocabulary and how often each text has its terms. By default it has all terms found."""
-    tokens = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = tokens.flatten().dictionary_encode()
-    # The costly steps see each distinct run of non-space characters once.
-    terms, owner = _terms_of(coded.dictionary)
-    vocabulary = terms.unique() if vocabulary is None else vocabulary
-    numbers = pc.index_in(terms, value_set=vocabulary)
-    owner = owner[np.asarray(numbers.is_valid())]
-    numbers = numbers.drop_null().to_numpy()[np.argsort(owner)]
-    sizes = np.bincount(owner, minlength=len(coded.dictionary))
-
-    token = coded.indices.to_numpy()
-    useful = np.flatnonzero(sizes[token])
-    token, row = token[useful], tokens.value_parent_indices().to_numpy()[useful]
-    term = numbers[ranges((np.cumsum(sizes) - sizes)[token], sizes[token])]
-    width = max(len(vocabulary), 1)
-    cells, counts = np.unique(np.repeat(row, sizes[token]) * width + term, return_counts=True)
-    return vocabulary, Sparse(*np.divmod(cells, width), counts)
+    wanted = None if vocabulary is None else pc.ascii_rtrim(vocabulary, FORMS_MARK).unique()
+    plain, counts, forms = _count_words_and_stems(texts, wanted)
+    varied = forms > 1
+    stems, stem = np.unique(counts.term[varied], return_inverse=True)
+    marked = pc.binary_replace_slice(plain.take(stems), PAST_THE_END, PAST_THE_END, FORMS_MARK)
+    found = pa.concat_arrays([plain, marked])
+    row, term = np.append(counts.row, counts.row[varied]), np.append(counts.term, len(plain) + stem)
+    value = np.append(counts.value, forms[varied] - 1)
+    if vocabulary is None:
+        vocabulary = found
+    else:
+        term = _numbers(found, vocabulary)[term]
+    known = np.flatnonzero(term >= 0)
+    order = known[np.argsort((row * len(vocabulary) + term)[known], kind="stable")]
+    return vocabulary, Sparse(row[order], term[order], value[order])
 
 
 def unit_vectors(counts: Sparse, idf: np.ndarray) -> Sparse:
@@ -54,19 +57,68 @@ def unit_vectors(counts: Sparse, idf: np.ndarray) -> Sparse:
     return counts._replace(value=weights / lengths[counts.row])
 
 
-def _terms_of(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All terms of the tokens, and for each the token that it comes from."""
+def _count_words_and_stems(
+    texts: pa.Array, wanted: pa.Array | None
+) -> tuple[pa.Array, Sparse, np.ndarray]:
+    """The ``wanted`` terms or all, their counts, and how many different words make each count."""
+    tokens = pc.ascii_split_whitespace(texts.fill_null(""))
+    # The costly steps see each distinct run of non-space characters, and each word, once.
+    coded_tokens = tokens.flatten().dictionary_encode()
+    words, token_of = _words_of(coded_tokens.dictionary)
+    coded_words = words.dictionary_encode()
+    terms, word_of = _terms_of(coded_words.dictionary)
+    if wanted is None:
+        coded_terms = terms.dictionary_encode()
+        wanted, numbers = coded_terms.dictionary, coded_terms.indices.to_numpy()
+    else:
+        numbers = _numbers(terms, wanted)
+    numbers, word_of = numbers[numbers >= 0], word_of[numbers >= 0]
+
+    word = coded_words.indices.to_numpy()
+    useful = np.isin(word, word_of, kind="table")
+    place, word = _lookup(coded_tokens.indices.to_numpy(), token_of[useful], word[useful])
+    row = tokens.value_parent_indices().to_numpy()[place]
+    width = max(len(words), len(wanted), 1)
+    cells, uses = np.unique(row * width + word, return_counts=True)
+
+    cell, term = _lookup(cells % width, word_of, numbers)
+    cells, entry, forms = np.unique(
+        cells[cell] // width * width + term, return_inverse=True, return_counts=True
+    )
+    counts = np.bincount(entry, uses[cell]).astype(np.int64)
+    return wanted, Sparse(*np.divmod(cells, width), counts), forms
+
+
+def _lookup(
+    wanted: np.ndarray, keys: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a place in ``wanted`` and each of the ``values`` whose key stands there."""
+    sizes = np.bincount(keys, minlength=wanted.max(initial=0) + 1)
+    places = np.flatnonzero(sizes[wanted])
+    starts, sizes = (np.cumsum(sizes) - sizes)[wanted[places]], sizes[wanted[places]]
+    return np.repeat(places, sizes), values[np.argsort(keys, kind="stable")][ranges(starts, sizes)]
+
+
+def _numbers(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each term's place in the vocabulary, or -1."""
+    return pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()
+
+
+def _words_of(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the tokens, and for each the token that it comes from."""
     lower = pc.utf8_lower(tokens)
     is_word = np.asarray(pc.utf8_is_alpha(lower))
     split = pc.split_pattern_regex(lower.filter(~is_word), BETWEEN_WORDS)
-    words = pa.concat_arrays([lower.filter(is_word), split.flatten()])
     split_from = np.flatnonzero(~is_word)[split.value_parent_indices().to_numpy()]
-    owner = np.concatenate([np.flatnonzero(is_word), split_from])
+    words = pa.concat_arrays([lower.filter(is_word), split.flatten()])
+    return words, np.concatenate([np.flatnonzero(is_word), split_from])
+
 
+def _terms_of(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words that are not empty and all their stems, and for each the word it comes from."""
     lengths = pc.utf8_length(words).to_numpy()
-    terms, owners = [words.filter(lengths > 0)], [owner[lengths > 0]]
+    terms, owners = [words.filter(lengths > 0)], [np.flatnonzero(lengths)]
     for length in STEM_LENGTHS:
-        long_enough = lengths >= length
-        terms.append(pc.utf8_replace_slice(words.filter(long_enough), length, 1 << 30, "*"))
-        owners.append(owner[long_enough])
+        owners.append(np.flatnonzero(lengths >= length))
+        terms.append(pc.utf8_replace_slice(words.take(owners[-1]), length, PAST_THE_END, STEM_MARK))
     return pa.concat_arrays(terms), np.concatenate(owners)

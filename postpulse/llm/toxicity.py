@@ -15,24 +15,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.batches import once_per_worker, sliced, structs, text_function
 from postpulse.llm.block_max import BlockMaxIndex
 from postpulse.llm.documents import keyed, restored
 from postpulse.llm.sampling import bounded_sample
-from postpulse.llm.terms import Sparse, count_terms, unit_vectors
+from postpulse.llm.term_selection import SIGNIFICANT, telling_terms
+from postpulse.llm.terms import TERM_SLICE_BYTES, Sparse, count_terms, unit_vectors
 from postpulse.operators.partitions import spread
 from postpulse.sources.scratch import pin_as_table
 
-# The G statistic that a term unrelated to the label exceeds once in a million times.
-SIGNIFICANT = 23.9
-# Among many examples even a stop word can be significant, so a term must also raise the odds.
-MIN_ODDS_RATIO = 2
 # The weight of a standing vote for "clean", beside which distant neighbours count for little.
 BACKGROUND_WEIGHT = 0.1
-TERM_SLICE_BYTES = 2 << 20
 VOTE = "vote double, evidence array<struct<example_id: long, toxic: double, cosine: double>>"
 
 
@@ -106,7 +102,7 @@ class ToxicityModel:
         """
         spark = docs.sparkSession
         examples = spread(pin_as_table(_examples(docs, labels, max_examples)))
-        terms = _telling_terms(examples, min_significance, max_postings)
+        terms = telling_terms(examples, min_significance, max_postings)
         vocabulary = once_per_worker(spark, pa.array, terms, pa.string())
         counts = text_function(
             lambda texts: _to_lists(count_terms(texts, vocabulary())[1], len(texts)),
@@ -152,37 +148,6 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return distinct.withColumn("digest", F.xxhash64("text"))
 
 
-def _telling_terms(examples: DataFrame, min_significance: float, max_postings: int) -> list[str]:
-    """The terms whose share of toxic examples is well above the overall one, by a G-test."""
-    total, total_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
-    if not total or total_toxic in (0, total):
-        return []
-    per_slice = examples.select("text", "toxic").mapInArrow(
-        _label_counts, "term string, holders long, toxic double"
-    )
-    terms = per_slice.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("holders", "toxic")))
-
-    def deviance(rows: Column, toxic: Column) -> Column:
-        rate = total_toxic / total
-        cells = [(toxic, rows * rate), (rows - toxic, rows * (1 - rate))]
-        return sum(F.when(n > 1e-9, 2 * n * F.log(n / due)).otherwise(0) for n, due in cells)
-
-    holders, toxic = F.col("holders"), F.col("toxic")
-    significance = deviance(holders, toxic) + deviance(total - holders, total_toxic - toxic)
-    leans_toxic = toxic * (total - total_toxic) > MIN_ODDS_RATIO * total_toxic * (holders - toxic)
-    chosen = pin_as_table(terms.where(leans_toxic & (significance >= min_significance)))
-    if (chosen.agg(F.sum("holders")).first()[0] or 0) > max_postings:
-        raise ValueError(f"the index would exceed {max_postings} postings; use fewer examples")
-    return sorted(chosen.select("term").toArrow()["term"].to_pylist())
-
-
-def _label_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, TERM_SLICE_BYTES):
-        terms, counts = count_terms(batch["text"])
-        toxic = np.bincount(counts.term, batch["toxic"].to_numpy()[counts.row]).astype(float)
-        yield pa.record_batch({"term": terms, "holders": np.bincount(counts.term), "toxic": toxic})
-
-
 def _inverse_frequencies(
     docs: DataFrame, vocabulary: Callable[[], pa.Array], terms: int
 ) -> np.ndarray:

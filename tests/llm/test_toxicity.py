@@ -1,12 +1,18 @@
 """The index against a full scan, and toxicity on held-out texts."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postpulse.llm import queries
 from postpulse.llm.block_max import BlockMaxIndex
+from postpulse.llm.term_selection import SIGNIFICANT, telling_terms
 from postpulse.llm.terms import count_terms
 from postpulse.llm.toxicity import ToxicityModel
 from tests.llm.corpora import (
@@ -21,6 +27,7 @@ from tests.support import frame, tuples
 # Made-up insults.
 INSULTS = ["zorvax", "wuzzty", "xyzzar"]
 LABELS = "doc_id long, toxic int"
+PARTS = [" stem", " Stem", "s", "éé", "7", ",", "+", "\n"]
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +60,38 @@ def test_terms_are_words_and_their_stems():
     assert found == {(0, term): n for term, n in first.items()} | {(3, term): 1 for term in last}
 
 
+def plain_counts(text):
+    words = Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()))
+    counts, forms = Counter(words), Counter()
+    for word, uses in words.items():
+        for stem in (f"{word[:size]}*" for size in range(4, min(len(word), 7) + 1)):
+            counts[stem] += uses
+            forms[f"{stem}+"] += 1
+    return counts + (forms - Counter(set(forms)))
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(PARTS)).map("".join), max_size=5))
+def test_counts_equal_a_plain_count_with_and_without_a_vocabulary(texts):
+    due = [(row, *pair) for row, text in enumerate(texts) for pair in plain_counts(text).items()]
+    for wanted in (None, [], ["unseen", *sorted({term for _, term, _ in due})[::-2]]):
+        vocabulary = None if wanted is None else pa.array(wanted, pa.string())
+        terms, counts = count_terms(pa.array(texts, pa.string()), vocabulary)
+        found = [(row, terms[term].as_py(), value) for row, term, value in zip(*counts)]
+        assert sorted(found) == sorted(cell for cell in due if wanted is None or cell[1] in wanted)
+        assert list(zip(*counts)) == sorted(zip(*counts))
+
+
+def test_a_rare_insult_is_learned_beside_a_common_one(spark):
+    insults = [INSULTS[0]] * 100 + [INSULTS[1]] * 4 + [""] * 200
+    rows = [(f"{prose(n, 20)} {insult}", float(bool(insult))) for n, insult in enumerate(insults)]
+    examples = frame(spark, "text string, toxic double", rows)
+    terms = telling_terms(examples, SIGNIFICANT, max_postings=1000)
+    assert [term for term in terms if term.isalpha()] == sorted(INSULTS[:2])
+    with pytest.raises(ValueError, match="postings"):
+        telling_terms(examples, SIGNIFICANT, max_postings=100)
+
+
 def test_new_texts_are_judged_whole_and_with_evidence(spark, model):
     toxic = [f"{prose(500, 30)} ZORVAX!", "you wuzzties", f"{prose(501, 400_000)} xyzzar"]
     docs = documents(spark, with_odd_rows([prose(502, 200), *toxic]))
@@ -80,10 +119,12 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels, score):
     assert [row.score for row in model.score(docs).collect()] == pytest.approx([score] * 2)
 
 
-def test_held_out_quality_on_the_sample_tables(spark, sample_dir):
-    scores = queries.toxicity_scores(spark, sample_dir).where("held_out")
-    judged = scores.join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+@pytest.mark.parametrize(("tables", "recall"), [("sample_dir", 0.5), ("larger_sample_dir", 0.88)])
+def test_held_out_quality_on_the_sample_tables(spark, request, tables, recall):
+    data_dir = request.getfixturevalue(tables)
+    scores = queries.toxicity_scores(spark, data_dir).where("held_out")
+    judged = scores.join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     found, flagged, due = judged.selectExpr(
         "sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"
     ).first()
-    assert found >= 0.9 * flagged and found >= 0.5 * due
+    assert found >= 0.9 * flagged and found >= recall * due
