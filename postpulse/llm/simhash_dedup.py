@@ -6,15 +6,17 @@ start, the short chains become bucket keys, the longer ones prune the pairs with
 what is left gets the full Hamming check. At three bits a key fixes half of the fingerprint, so
 chance meetings stay rare among billions of documents.
 
-Only distinct fingerprints are compared, crowded buckets are cut into tiles, and each task passes on
-a spanning forest of its links instead of the pairs.
+Only distinct fingerprints are compared, and each task passes on a spanning forest of its links
+instead of the pairs. A crowded bucket is cut into tiles. Where that would cost more, its chains are
+first keyed by half segments. At three bits such a key leaves 12 bits open, so the work for one
+fingerprint is bounded however many near copies it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count, islice, repeat
+from itertools import combinations, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from postpulse.operators.partitions import spread
 from postpulse.sources.scratch import pin_as_table
 
 SEGMENTS, SEGMENT_BITS = 8, 8
+HALF_BITS = SEGMENT_BITS // 2
 HASH_SEED = 42
 HASHES_PER_COUNT = 65_535
 # Links are folded into the forest before a row has more than this many of them.
@@ -89,12 +92,9 @@ def hamming_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFr
         for start, mask in _key_masks(max_distance)
     )
     keys = nodes.selectExpr("node", f"inline(array({chains}))")
-    keys = keys.withColumn("bits", F.expr("node & mask"))
-    sizes = keys.groupBy(*BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    crowded = pin_as_table(sizes.where("parts > 1"))
-    parts = F.coalesce("parts", F.lit(1))
-    part, all_parts = F.pmod(F.xxhash64("node"), parts), F.sequence(F.lit(0), parts - 1)
-    tiles = tiled(lookup_join(keys, crowded, BUCKET), part, all_parts)
+    buckets = _bounded_buckets(keys, max_distance, tile_rows)
+    parts = F.col("parts")
+    tiles = tiled(buckets, F.pmod(F.xxhash64("node"), parts), F.sequence(F.lit(0), parts - 1))
     # Tiles whose hashes collide merely meet as one.
     tiles = tiles.select(F.xxhash64(*BUCKET, "tile").alias("tile"), "start", "node")
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "start")
@@ -110,6 +110,27 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     return lookup_join(rows, classes, ["node"])
 
 
+def _bounded_buckets(keys: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """``keys`` with their buckets' ``parts``, made finer where that takes fewer rows than tiles."""
+    finer = [(*key, _finer_masks(*key, max_distance)) for key in _key_masks(max_distance)]
+    is_overfull = F.col("parts") > max(len(masks) for _, _, masks in finer)
+    buckets, crowded = _with_parts(keys, tile_rows)
+    if crowded.where(is_overfull).isEmpty():
+        return buckets
+    masks = keys.sparkSession.createDataFrame(finer, "start int, mask long, finer array<long>")
+    split = buckets.where(is_overfull).join(F.broadcast(masks), ["start", "mask"])
+    split = split.select("node", "start", F.explode("finer").alias("mask")).distinct()
+    return buckets.where(~is_overfull).unionByName(_with_parts(pin_as_table(split), tile_rows)[0])
+
+
+def _with_parts(keys: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``keys`` with the number of ``parts`` that their bucket fills, and the buckets of several."""
+    keys = keys.withColumn("bits", F.expr("node & mask"))
+    sizes = keys.groupBy(*BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    crowded = pin_as_table(sizes.where("parts > 1"))
+    return lookup_join(keys, crowded, BUCKET).fillna({"parts": 1}), crowded
+
+
 def _fingerprint(words: list[bytes], shingle_words: int) -> int:
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
@@ -141,6 +162,19 @@ def _key_masks(max_distance: int) -> Iterator[tuple[int, int]]:
             yield start, int(mask.view("<i8")[0])
 
 
+def _finer_masks(start: int, mask: int, max_distance: int) -> list[int]:
+    """The masks that extend ``mask`` to all but the half segments in which a chain may differ."""
+    budgets, half = _budgets(max_distance), (1 << HALF_BITS) - 1
+    shifts = range(start * SEGMENT_BITS, start * SEGMENT_BITS + 64, HALF_BITS)
+    halves = [(budgets[step // 2], half << shift % 64) for step, shift in enumerate(shifts)]
+    open_bits = [
+        sum(bits for _, bits in chosen)
+        for chosen in combinations([own for own in halves if not own[1] & mask], max_distance)
+        if all(spent <= budget for spent, (budget, _) in enumerate(chosen, 1))
+    ]
+    return (~np.array(open_bits, np.uint64)).view(np.int64).tolist()
+
+
 def _spanning_links(
     batches: Iterable[pa.RecordBatch], max_distance: int
 ) -> Iterator[pa.RecordBatch]:

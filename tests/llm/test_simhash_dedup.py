@@ -9,7 +9,13 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from postpulse.llm.grouping import lowest_reachable
-from postpulse.llm.simhash_dedup import drop_near_duplicates, hamming_links, near_duplicate_classes
+from postpulse.llm.simhash_dedup import (
+    _finer_masks,
+    _key_masks,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_classes,
+)
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     documents,
@@ -83,6 +89,25 @@ def test_no_link_is_lost_or_invented_even_in_tiled_buckets(spark, distance):
     assert classes(nodes, links) == classes(nodes, close_pairs(nodes, distance))
 
 
+@pytest.mark.parametrize("distance", [2, 3])
+def test_an_overfull_bucket_is_split_without_losing_a_link(spark, as_on_large_data, distance):
+    draw = random.Random(distance)
+    centres = [draw.getrandbits(32) - 2**63 for _ in range(400)]
+    flips = (draw.sample(range(32), distance + n % 2) for n in range(400))
+    nodes = {*centres, *(value ^ sum(1 << bit for bit in next(flips)) for value in centres)}
+    nodes |= {centres[0] ^ draw.getrandbits(16) for _ in range(100)}
+    links = hamming_links(frame(spark, "node long", zip(nodes)), distance, tile_rows=8).collect()
+    assert classes(nodes, links) == classes(nodes, close_pairs(nodes, distance))
+
+
+def test_every_close_pair_shares_a_finer_key_that_leaves_twelve_bits_open():
+    masks = [~mask % 2**64 for key in _key_masks(3) for mask in _finer_masks(*key, 3)]
+    assert {mask.bit_count() for mask in masks} == {12}
+    open_bits = ([bit for bit in range(64) if mask >> bit & 1] for mask in masks)
+    covered = {flips for bits in open_bits for flips in combinations(bits, 3)}
+    assert covered == set(combinations(range(64), 3))
+
+
 def test_a_long_chain_has_one_root():
     order = np.random.default_rng(0).permutation(500)
     assert lowest_reachable(501, order[:-1], order[1:]).tolist() == [0] * 500 + [500]
