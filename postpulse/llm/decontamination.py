@@ -3,14 +3,15 @@
 1. A window as long as an item slides over each document, one word at a time. It is kept if enough
    of its shingles occur anywhere in the benchmark. No window that could reach the threshold fails
    this test, and it leaves the clean bulk of the corpus unshuffled.
-2. Each distinct window and each item gets a weighted SimHash over the benchmark's shingles.
+2. Each such window and each item gets a weighted SimHash over the benchmark's shingles.
 3. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every item within a Hamming radius:
    of ``m`` blocks, one differs in at most ``radius // m`` bits, so items are indexed under all
    values that near to each of their blocks.
 4. The exact weighted Jaccard similarity of the shingles decides.
 
 A shingle weighs less the more items have it, so a template that items share proves little. One that
-no item has weighs as much as the rarest.
+no item has weighs as much as the rarest. Fingerprints and similarities are running sums over the
+shingles that enter and leave the window, so a window costs the same however long its item is.
 """
 
 from __future__ import annotations
@@ -18,16 +19,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.documents import KEY, keyed, restored
+from postpulse.operators.joins import lookup_join
 from postpulse.operators.partitions import spread, with_column_once
+from postpulse.session import SHUFFLE_PARTITIONS
 from postpulse.sources.scratch import pin_as_table
 
 # The 64-bit words of the bitmap of benchmark shingles. It is broadcast, and cannot outgrow this.
 BITMAP_WORDS = 1 << 20
 WEIGHT_UNIT = 1000
+# A passage has so many `starts` of windows of `length` shingles, for the items of one `size`.
+PASSAGE = ["passage", "size", "length", "starts"]
 
 
 @dataclass(frozen=True)
@@ -127,16 +132,27 @@ def _passages(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFram
 
     texts = keyed(spread(docs)).select(*KEY, "rest.doc_id", "text")
     hits = _known(_each_shingle(_shingles(texts, matching.shingle_words)), vocabulary)
-    windows = pin_as_table(_dense_windows(hits, matching.threshold))
-    distinct = windows.select("window", "size", "length", "features").dropDuplicates(["window"])
-    in_windows = distinct.select("window", "size", "length", F.inline("features"))
-    in_windows = pin_as_table(in_windows.groupBy(*in_windows.columns).count())
-
-    matches = _verified(in_windows, in_items, weight(F.lit(1)), matching)
+    tiles = pin_as_table(_dense_tiles(hits, matching.threshold))
+    passages = tiles.select(*PASSAGE, "hits").dropDuplicates(["passage"])
+    in_passages = pin_as_table(passages.select(*PASSAGE, F.inline("hits")))
+
+    windows = _dense_windows(in_passages, weight(F.lit(1)), matching.threshold)
+    prints = pin_as_table(in_items.groupBy("item", "size").agg(*_fingerprint_and_mass()))
+    near = within_radius(windows, prints, matching.radius, matching.blocks)
+    candidates = pin_as_table(near.select("window.*", "item"))
+    compared = _with_common_mass(candidates, in_passages, in_items).join(prints, "item")
+    compared = compared.withColumn("similarity", F.expr("common / (window_mass + mass - common)"))
+
+    matches = _best(compared.where(F.col("similarity") >= matching.threshold), "passage", "item")
     matches = pin_as_table(matches.join(items.drop("text"), "item"))
-    best = F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start")
-    found = windows.join(matches, "window").groupBy(*KEY, "doc_id", "item", "item_id")
-    return found.agg(F.max("similarity").alias("similarity"), best)
+    found = tiles.join(matches, "passage").withColumn("start", F.expr("first + start"))
+    return _best(found, *KEY, "doc_id", "item", "item_id")
+
+
+def _best(windows: DataFrame, *group: str) -> DataFrame:
+    """Each group's highest ``similarity``, and the first ``start`` that has it."""
+    start = F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start")
+    return windows.groupBy(*group).agg(F.max("similarity").alias("similarity"), start)
 
 
 def _shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
@@ -166,74 +182,83 @@ def _known(shingles: DataFrame, vocabulary: DataFrame) -> DataFrame:
     bitmap = vocabulary.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("present"))
     probed = shingles.withColumn("slot", slot).join(F.broadcast(bitmap), "slot")
     likely = probed.where(F.col("present").bitwiseAND(bit) != 0).select(*shingles.columns)
-    return likely.join(vocabulary, "shingle")
+    return lookup_join(pin_as_table(likely), vocabulary, ["shingle"], "inner")
 
 
-def _dense_windows(hits: DataFrame, threshold: float) -> DataFrame:
-    """The item-sized windows in which at least ``threshold`` of the shingles are ``hits``.
+def _dense_tiles(hits: DataFrame, threshold: float) -> DataFrame:
+    """The tiles that hold enough ``hits`` for a match, with positions counted from their ``first``.
 
-    Hits are gathered by tile, the windows that start within one item length, so that no group grows
-    with its document. Windows with the same ``features``, wherever they are, share a ``window``.
+    A tile is the windows that start within one item length, so no group grows with its document.
+    Equal tiles share a ``passage``. Its name is salted, so that a common one makes no hot key.
     """
-    sized = hits.withColumn("size", F.explode("sizes"))
-    tiles = sized.withColumns(
-        {
-            "length": F.least("size", "total"),
-            "tile": F.expr("explode(array(position div size, position div size - 1))"),
-        }
-    )
-    gathered = F.array_sort(F.collect_set(F.struct("position", "shingle", "weight")))
-    tiles = tiles.where("tile >= 0 AND tile * size <= total - length")
-    tiles = tiles.groupBy(*KEY, "doc_id", "total", "size", "length", "tile")
-    is_dense = F.size("hits") / F.col("length") >= threshold
-    starts = F.expr("explode(sequence(tile * size, least(tile * size + size - 1, total - length)))")
-    inside = F.expr("filter(hits, hit -> hit.position >= start AND hit.position < start + length)")
-    features = F.transform("hits", lambda hit: hit.dropFields("position"))
+    first = F.expr("explode(array(position - position % size, position - position % size - size))")
+    tiles = hits.withColumn("size", F.explode("sizes")).withColumn("first", first)
+    tiles = tiles.withColumn("length", F.least("size", "total"))
+    tiles = tiles.withColumn("starts", F.expr("least(size, total - length - first + 1)"))
+    hit = F.struct(F.expr("position - first").alias("position"), "shingle", "weight")
+    salt = F.pmod(F.xxhash64(*KEY), F.lit(int(hits.sparkSession.conf.get(SHUFFLE_PARTITIONS))))
     return (
-        tiles.agg(gathered.alias("hits"))
-        .where(is_dense)
-        .withColumn("start", starts)
-        .withColumn("hits", inside)
-        .where(is_dense)
-        .select(*KEY, "doc_id", "start", "size", "length", features.alias("features"))
-        .withColumn("window", F.xxhash64("size", "length", "features"))
+        tiles.where("first >= 0 AND starts > 0")
+        .groupBy(*KEY, "doc_id", "first", "size", "length", "starts")
+        .agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+        .where(F.size("hits") / F.col("length") >= threshold)
+        .withColumn("passage", F.xxhash64("size", "length", "starts", "hits", salt))
     )
 
 
-def _fingerprints(features: DataFrame, *owner: str) -> DataFrame:
-    """Each owner's ``fingerprint``, its number of ``shingles`` and their total weight, ``mass``."""
+def _changes(hits: DataFrame, not_before: str = "0") -> DataFrame:
+    """The ``start`` at which each hit enters the window, with ``count`` 1, and leaves, with -1."""
+    enters = f"struct(greatest(position - length + 1, {not_before}, 0) AS start, 1 AS count)"
+    leaves = "struct(position + 1 AS start, -1 AS count)"
+    return hits.selectExpr("*", f"inline(array({enters}, {leaves}))").where("start < starts")
+
+
+def _fingerprint_and_mass(over: str = "") -> list[Column]:
+    """The SimHash and the total weight of counted shingles: of a group, or ``over`` a frame."""
     bits = (
-        f"if(2 * sum(getbit(shingle, {bit}) * weight * count) > sum(weight * count),"
+        f"if(sum((2 * getbit(shingle, {bit}) - 1) * weight * count) {over} > 0,"
         f" {_as_long([bit])}L, 0L)"
         for bit in range(64)
     )
-    return features.groupBy(*owner).agg(
+    return [
         F.expr(f"aggregate(array({', '.join(bits)}), 0L, (a, b) -> a | b)").alias("fingerprint"),
-        F.sum("count").alias("shingles"),
-        F.expr("sum(weight * count)").alias("mass"),
-    )
+        F.expr(f"sum(weight * count) {over}").alias("mass"),
+    ]
+
+
+def _dense_windows(in_passages: DataFrame, unknown_weight: Column, threshold: float) -> DataFrame:
+    """``window``, ``size`` and ``fingerprint`` where ``threshold`` of the shingles are hits.
+
+    Of consecutive windows with the same hits, the first stands for all.
+    """
+    so_far = "OVER (PARTITION BY passage ORDER BY start)"
+    hits = F.expr(f"sum(count) {so_far}").alias("hits")
+    swept = _changes(in_passages).select(*PASSAGE, "start", hits, *_fingerprint_and_mass(so_far))
+    mass = F.col("mass") + F.expr("length - hits") * unknown_weight
+    window = F.struct("passage", "start", mass.alias("window_mass")).alias("window")
+    dense = swept.where(F.expr("hits / length") >= threshold).distinct()
+    return dense.select(window, "size", "fingerprint")
 
 
-def _verified(
-    in_windows: DataFrame, in_items: DataFrame, unknown_weight: Column, matching: Matching
+def _with_common_mass(
+    candidates: DataFrame, in_passages: DataFrame, in_items: DataFrame
 ) -> DataFrame:
-    """``window``, ``item`` and ``similarity`` of the near fingerprints that reach the threshold."""
-    windows = pin_as_table(_fingerprints(in_windows, "window", "size", "length"))
-    items = pin_as_table(_fingerprints(in_items, "item", "size"))
-    candidates = within_radius(windows, items, matching.radius, matching.blocks)
-
-    item_counts = in_items.select("item", "shingle", F.col("count").alias("item_count"))
-    shared = candidates.join(in_windows, "window").join(item_counts, ["item", "shingle"])
-    common = F.expr("sum(weight * least(count, item_count))").alias("common")
-    window_mass = F.col("mass") + (F.col("length") - F.col("shingles")) * unknown_weight
-    return (
-        shared.groupBy("window", "item")
-        .agg(common)
-        .join(windows.select("window", window_mass.alias("window_mass")), "window")
-        .join(items.select("item", "mass"), "item")
-        .selectExpr("window", "item", "common / (window_mass + mass - common) AS similarity")
-        .where(F.col("similarity") >= matching.threshold)
+    """Add ``common``: the exact weight of the shingles that a window shares with its ``item``."""
+    positions = F.sort_array(F.collect_list("position")).alias("positions")
+    shared = (
+        in_passages.groupBy(*PASSAGE, "shingle")
+        .agg(positions)
+        .join(candidates.select("passage", "item").distinct(), "passage")
+        .join(in_items.drop("size"), ["item", "shingle"])
     )
+    # A shingle that the item has n times counts only once its n-th last use has left the window.
+    uses = "(at, n) -> struct(at AS position, get(positions, n - int(count)) AS earlier)"
+    uses = shared.selectExpr(*PASSAGE, "item", "weight", f"inline(transform(positions, {uses}))")
+    changes = _changes(uses, not_before="earlier + 1")
+    changes = changes.selectExpr("passage", "item", "start", "weight * count AS change")
+    so_far = Window.partitionBy("passage", "item").orderBy("start")
+    swept = candidates.unionByName(changes, allowMissingColumns=True)
+    return swept.withColumn("common", F.sum("change").over(so_far)).where("change IS NULL")
 
 
 def _as_long(bits: range | tuple[int, ...] | list[int]) -> int:

@@ -22,7 +22,7 @@ from tests.llm.corpora import (
 from tests.support import frame, tuples
 
 ITEMS = "item_id long, text string"
-TEMPLATE = prose(50, 30)
+TEMPLATE, REFRAIN = prose(50, 30), prose(70, 7)
 TEXTS = [prose(1, 14), prose(2, 60), prose(3, 120), "just three words", "la la " * 8, None, "?!"]
 BENCHMARK = [*enumerate(TEXTS), *((10 + n, f"{TEMPLATE} {prose(60 + n, 9)}") for n in range(6))]
 
@@ -70,10 +70,12 @@ def test_passages_equal_those_of_a_full_comparison(spark):
         "la " * 40,
         TEMPLATE,
         BENCHMARK[-1][1],
+        edited(f"{REFRAIN} " * 12, 3, 40),
+        f"{REFRAIN} " * 9 + prose(71, 4),
     ]
     texts = [f"{prose(100 + n, 17 * n)} {own} {prose(200 + n, 9)}" for n, own in enumerate(planted)]
     rows = with_odd_rows([*texts, *planted, f"{prose(7, 30_000)} {TEXTS[0]}"])
-    items = [*BENCHMARK, (None, TEXTS[1])]
+    items = [*BENCHMARK, (None, TEXTS[1]), (20, f"{REFRAIN} " * 8 + prose(71, 6))]
     docs = with_clashing_columns(documents(spark, rows))
     found = find_benchmark_passages(docs, frame(spark, ITEMS, [*items, items[0]]))
     expected = brute_force(rows, items)
@@ -81,6 +83,16 @@ def test_passages_equal_those_of_a_full_comparison(spark):
     assert sum(similarity < 1 for _, _, similarity, _ in expected) >= 6
 
 
+def test_a_very_long_item_and_one_that_most_documents_hold(spark, as_on_large_data):
+    long_item = prose(80, 20_000)
+    rows = [(n, f"{prose(1000 + n, n % 3)} {TEXTS[0]}") for n in range(1, 1500)]
+    rows.append((0, f"{prose(81, 777)} {edited(long_item, 9_000)} {prose(82, 50)}"))
+    items = frame(spark, ITEMS, [(1, long_item), (2, TEXTS[0])])
+    found = tuples(find_benchmark_passages(documents(spark, rows), items))
+    # Of 19,996 shingles, the edit replaces five.
+    assert found == [(0, 1, 19_991 / 20_001, 777), *((n, 2, 1, n % 3) for n in range(1, 1500))]
+
+
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     draw = random.Random(1)
     items = [(n, n % 2, draw.getrandbits(64) - 2**63) for n in range(200)]
