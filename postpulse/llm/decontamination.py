@@ -12,6 +12,9 @@
 A shingle weighs less the more items have it, so a template that items share proves little. One that
 no item has weighs as much as the rarest. Fingerprints and similarities are running sums over the
 shingles that enter and leave the window, so a window costs the same however long its item is.
+
+The index and the passages are joined by shuffles. Spark judges their size by the files they come
+from, which are up to thousands of times smaller, and would run out of memory broadcasting them.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import constant
 from postpulse.llm.documents import KEY, keyed, restored
 from postpulse.operators.joins import lookup_join
 from postpulse.operators.partitions import spread, with_column_once
@@ -101,17 +105,17 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int
     bits = [range(64 * block // blocks, 64 * (block + 1) // blocks) for block in range(blocks)]
     masks = F.explode(F.array(*(F.lit(_as_long(own)).cast("long") for own in bits)))
     flips = [
-        f"named_struct('mask', {_as_long(own)}L, 'flip', {_as_long(flipped)}L)"
+        {"mask": _as_long(own), "flip": _as_long(flipped)}
         for own in bits
         for count in range(radius // blocks + 1)
         for flipped in combinations(own, count)
     ]
-    index = items.selectExpr("item", "size", "fingerprint", f"inline(array({', '.join(flips)}))")
-    index = index.selectExpr(
+    each_flip = F.inline(constant(flips, "array<struct<mask: long, flip: long>>"))
+    index = items.select("item", "size", "fingerprint", each_flip).selectExpr(
         "item", "size", "fingerprint AS indexed", "mask", "(fingerprint ^ flip) & mask AS bits"
     )
     probes = windows.withColumn("mask", masks).withColumn("bits", F.expr("fingerprint & mask"))
-    met = probes.join(index, ["size", "mask", "bits"])
+    met = probes.join(index.hint("merge"), ["size", "mask", "bits"])
     near = met.where(F.expr("bit_count(fingerprint ^ indexed)") <= radius)
     return near.select("window", "item").distinct()
 
@@ -145,7 +149,8 @@ def _passages(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFram
 
     matches = _best(compared.where(F.col("similarity") >= matching.threshold), "passage", "item")
     matches = pin_as_table(matches.join(items.drop("text"), "item"))
-    found = tiles.join(matches, "passage").withColumn("start", F.expr("first + start"))
+    found = tiles.join(matches.hint("merge"), "passage")
+    found = found.withColumn("start", F.expr("first + start"))
     return _best(found, *KEY, "doc_id", "item", "item_id")
 
 
@@ -248,7 +253,7 @@ def _with_common_mass(
     shared = (
         in_passages.groupBy(*PASSAGE, "shingle")
         .agg(positions)
-        .join(candidates.select("passage", "item").distinct(), "passage")
+        .join(candidates.select("passage", "item").distinct().hint("merge"), "passage")
         .join(in_items.drop("size"), ["item", "shingle"])
     )
     # A shingle that the item has n times counts only once its n-th last use has left the window.

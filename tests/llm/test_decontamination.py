@@ -12,6 +12,7 @@ from postpulse.llm.decontamination import (
     mark_contamination,
     within_radius,
 )
+from postpulse.sources.scratch import pin_as_table
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     documents,
@@ -19,7 +20,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     with_odd_rows,
 )
-from tests.support import frame, tuples
+from tests.support import final_plan, frame, tuples
 
 ITEMS = "item_id long, text string"
 TEMPLATE, REFRAIN = prose(50, 30), prose(70, 7)
@@ -109,6 +110,14 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark):
     assert tuples(near) == [(n, n) for n in range(0, 200, 2) if n % 5 <= 2]
 
 
+def test_the_index_is_not_broadcast_however_small_the_file_of_its_items(spark):
+    prints = pin_as_table(spark.range(300).selectExpr("id", "1 AS size", "xxhash64(id) AS print"))
+    windows, items = (prints.toDF(name, "size", "fingerprint") for name in ("window", "item"))
+    near = within_radius(windows, items, radius=14, blocks=5)
+    assert "Broadcast" not in final_plan(near)
+    assert tuples(near) == [(n, n) for n in range(300)]
+
+
 def test_dropping_keeps_all_clean_rows_as_they_are(spark):
     rows = with_odd_rows([prose(8, 40), f"{prose(9, 5)} {TEXTS[1]}"])
     docs = with_clashing_columns(documents(spark, rows))
