@@ -124,14 +124,14 @@ def land_item_lines(warehouse: Warehouse, location: str) -> None:
     A dataset with a broken line counts as failed, and is tried again next time.
     """
     fetches = warehouse.table("dataset_fetches")
-    items = read_landed_items(warehouse.spark, location)
-    outcomes = (
-        check_landed_items(warehouse.spark, location)
-        .join(complete_downloads(fetches.read()), "dataset_id", "anti")
-        .withColumn("http_status", F.when(F.col("sound"), HTTPStatus.OK.value))
-        .withColumn("fetched_at", utc_time(F.current_timestamp()))
-    )
     with temporary_tables(warehouse.spark) as keep:
+        items = read_landed_items(warehouse.spark, location, keep)
+        outcomes = (
+            check_landed_items(warehouse.spark, location, keep)
+            .join(complete_downloads(fetches.read()), "dataset_id", "anti")
+            .withColumn("http_status", F.when(F.col("sound"), HTTPStatus.OK.value))
+            .withColumn("fetched_at", utc_time(F.current_timestamp()))
+        )
         outcomes = keep(outcomes.drop("sound"))
         new_items = lookup_join(items, complete_downloads(outcomes), ["dataset_id"], "inner")
         warehouse.table("scraped_posts").append(new_items)
@@ -147,5 +147,7 @@ def land_listings(warehouse: Warehouse, location: str) -> None:
 
 def stage_landed_items(warehouse: Warehouse, location: str) -> DataFrame:
     """Flatten the items in landed JSON Lines files into the table ``staged_posts``, each once."""
-    items = read_landed_items(warehouse.spark, location)
-    return warehouse.save("staged_posts", distinct_items(items, "subject", *ARCHIVE_NAMES.values()))
+    with temporary_tables(warehouse.spark) as keep:
+        items = read_landed_items(warehouse.spark, location, keep)
+        staged = distinct_items(items, "subject", *ARCHIVE_NAMES.values())
+        return warehouse.save("staged_posts", staged)

@@ -10,6 +10,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def literal_pattern(location: str) -> str:
     """The glob that matches just ``location``."""
@@ -19,7 +21,7 @@ def literal_pattern(location: str) -> str:
 def folder_value(name: str) -> str:
     """The value in a folder name ``column=value``, as Spark escapes it. Null comes out empty."""
     escaped = name.partition("=")[2]
-    return "" if escaped == "__HIVE_DEFAULT_PARTITION__" else unquote(escaped)
+    return "" if escaped == NULL_FOLDER_VALUE else unquote(escaped)
 
 
 def first_line(spark: SparkSession, file: str) -> str:

@@ -15,6 +15,8 @@ from postpulse.functions.payloads import (
     tagged_fields,
 )
 from postpulse.functions.times import utc_time
+from postpulse.sources.json_lines import read_json_lines
+from postpulse.sources.scratch import Pin, pin_as_table
 
 # The keys that the scraper's JSON spells differently from our columns.
 SCRAPER_KEYS = {
@@ -41,22 +43,23 @@ LANDED_ITEM = with_scraper_keys(schemas.SCRAPED_ITEM)
 PLACING = ("subject", "dataset_id", "item_pos")
 
 
-def read_landed_items(spark: SparkSession, location: str) -> DataFrame:
+def read_landed_items(spark: SparkSession, location: str, keep: Pin = pin_as_table) -> DataFrame:
     """Scraped items from JSON Lines files under ``location/dataset_id=<id>/``.
 
     Each line is one item with its ``subject`` and ``item_pos``. Such files split across tasks,
-    so a dataset may have any size, and a filter on ``dataset_id`` skips the other folders.
+    so a dataset may have any size, and tasks list them, so there may be any number of datasets.
     """
-    return _with_column_names(spark.read.schema(LANDED_ITEM).json(location))
+    return _with_column_names(read_json_lines(spark, location, LANDED_ITEM, keep))
 
 
-def check_landed_items(spark: SparkSession, location: str) -> DataFrame:
+def check_landed_items(spark: SparkSession, location: str, keep: Pin = pin_as_table) -> DataFrame:
     """Each ``dataset_id`` of ``read_landed_items``, and whether all its lines are ``sound``.
 
     A sound line is a whole JSON object with a subject and a position.
     """
-    reader = spark.read.schema("subject string, item_pos long, corrupt string, dataset_id string")
-    lines = reader.json(location, columnNameOfCorruptRecord="corrupt").fillna({"dataset_id": ""})
+    schema = StructType.fromDDL("subject string, item_pos long, corrupt string, dataset_id string")
+    lines = read_json_lines(spark, location, schema, keep, columnNameOfCorruptRecord="corrupt")
+    lines = lines.fillna({"dataset_id": ""})
     is_sound = F.expr("corrupt IS NULL AND subject IS NOT NULL AND item_pos IS NOT NULL")
     return lines.groupBy("dataset_id").agg(F.bool_and(is_sound).alias("sound"))
 

@@ -3,6 +3,7 @@
 All file contents, the cut-off ones included, are made up for the tests.
 """
 
+import gzip
 import json
 
 import pytest
@@ -17,6 +18,9 @@ from postpulse.plans.landing import (
     stage_landed_items,
 )
 from postpulse.sources.imports import read_exported_model, read_wordnet_lexicon
+from postpulse.sources.json_lines import SMALL_FILE_BYTES, read_json_lines
+from postpulse.sources.landing import LANDED_ITEM, read_landed_items
+from postpulse.sources.scratch import pin_as_table
 from postpulse.sources.warehouse import Warehouse
 from tests.support import after, evaluate, listing_body, tuples, write_file, write_tables
 
@@ -48,6 +52,33 @@ def test_landed_lines_are_flattened_once_each(warehouse, tmp_path):
     ]
 
 
+def test_only_large_landed_files_are_planned_one_by_one(spark, tmp_path):
+    line = json.dumps({**ITEM, "subject": "ada", "item_pos": 0}) + "\n"
+    copies = SMALL_FILE_BYTES // len(line) + 1
+    for number in range(100):
+        write_file(tmp_path / f"shelf={number % 3}/dataset_id={number}/items.json", line)
+    write_file(tmp_path / "shelf=0/dataset_id=a%2Fb/bulk[1].json", line * copies)
+    items = read_landed_items(spark, str(tmp_path))
+    assert sum(file.endswith(".json") for file in items.inputFiles()) == 1
+    counts = dict(tuples(items.groupBy("dataset_id").count()))
+    assert counts == {"a/b": copies, **{str(number): 1 for number in range(100)}}
+
+
+def test_odd_lines_and_folders_are_read_as_spark_reads_them(spark, tmp_path):
+    odd = {**ITEM, "dataset_id": "inner", "text": "señora\u2028😀", "likeCount": "many"}
+    lines = [json.dumps(odd, ensure_ascii=False), " ", '{"id": "cut', "5", "[]", '[{"id": 1}, {}]']
+    text = "\ufeff" + "\r\n".join(lines)
+    for name in ("007", "a%2Fb c+%25", "__HIVE_DEFAULT_PARTITION__"):
+        for file in ("items.json", "_SUCCESS", ".hidden/items.json", "more.json._COPYING_"):
+            write_file(tmp_path / f"dataset_id={name}/{file}", text)
+    (tmp_path / "dataset_id=007/packed.json.gz").write_bytes(gzip.compress(text.encode()))
+    expected = spark.read.schema(LANDED_ITEM).json(str(tmp_path)).select(*LANDED_ITEM.names)
+    actual = read_json_lines(spark, str(tmp_path), LANDED_ITEM, pin_as_table)
+    assert sorted(actual.toJSON().collect()) == sorted(expected.toJSON().collect())
+    by_pattern = read_json_lines(spark, f"{tmp_path}/*/items.json", LANDED_ITEM, pin_as_table)
+    assert (actual.count(), by_pattern.count()) == (20, 15)
+
+
 def test_downloads_are_landed_once_and_broken_ones_retried(warehouse, tmp_path):
     def download(dataset_id, text):
         write_file(tmp_path / f"raw/subject=ada/dataset_id={dataset_id}/items.json", text)
