@@ -72,9 +72,21 @@ def weight_matrices(
 
 
 def feature_rows(posts: pa.Array, vocabulary: SimpleNamespace, features: np.ndarray) -> pa.Array:
-    """For each post, a list of the weights of the terms numbered in ``features``."""
-    values = np.concatenate([m[:, :-1] for m in weight_matrices(posts, vocabulary, features)])
-    return pa.ListArray.from_arrays(np.arange(len(posts) + 1) * len(features), values.ravel())
+    """For each post, MLlib's sparse vector of the weights of the terms numbered in ``features``."""
+    columns = np.full(len(vocabulary.terms), -1, np.int32)
+    columns[features] = np.arange(len(features))
+    rows, numbers, _, weights = sparse_weights(posts, vocabulary)
+    columns = columns[numbers]
+    order = np.lexsort([columns, rows])
+    order = order[columns[order] >= 0]
+    starts = np.searchsorted(rows[order], np.arange(len(posts) + 1))
+    fields = {
+        "type": np.zeros(len(posts), np.int8),
+        "size": np.full(len(posts), len(features), np.int32),
+        "indices": pa.ListArray.from_arrays(starts, columns[order]),
+        "values": pa.ListArray.from_arrays(starts, weights[order]),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def descend(matrix: np.ndarray, forest: SimpleNamespace) -> Iterator[np.ndarray]:

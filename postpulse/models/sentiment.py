@@ -10,8 +10,10 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from postpulse import schemas
 from postpulse.models import inference
@@ -53,15 +55,17 @@ class Vocabulary:
         return self.batch_function(inference.listed_weights, result)(tokens)
 
     def features(self, tokens: Column, terms: Sequence[str]) -> Column:
-        """An array of a post's weights for ``terms``, in their order."""
+        """A sparse vector of a post's weights for ``terms``, in their order."""
         numbers = self.numbers(pa.array(terms, pa.string()))
-        return self.batch_function(inference.feature_rows, "array<double>", numbers)(tokens)
+        return self.batch_function(inference.feature_rows, VectorUDT(), numbers)(tokens)
 
     def numbers(self, terms: pa.Array) -> np.ndarray:
         """The positions of ``terms`` in the vocabulary."""
         return pc.index_in(terms, self.entries.field("term")).to_numpy()
 
-    def batch_function(self, kernel: Callable, result: str, *extra) -> Callable[[Column], Column]:
+    def batch_function(
+        self, kernel: Callable, result: DataType | str, *extra
+    ) -> Callable[[Column], Column]:
         """An Arrow UDF that calls ``kernel(tokens, vocabulary, *extra)`` on broadcast values."""
         arrays = SimpleNamespace(
             terms=self.entries.field("term").cast(pa.string()),

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,8 @@ MIN_DOCUMENTS = 2
 HELD_OUT_ONE_IN = 5
 # Every tree level is a job, in which a task with fewer examples mostly exchanges histograms.
 MIN_EXAMPLES_PER_TASK = 5_000
+# MLlib keeps four bytes for every example and feature, and reads them again for each tree level.
+MAX_CELLS_PER_TASK = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -100,9 +101,7 @@ class Trainer:
         is_telling = correlation >= min(needed, correlation.max())
         is_common = known["documents"].to_numpy() >= settings.common_share * total
         self.feature_terms = known["term"].filter(is_telling | is_common).to_pylist()
-        features = array_to_vector(self.vocabulary.features(F.col("tokens"), self.feature_terms))
-        rows = pin(examples.select("label", features.alias("features")))
-        self._rows = rows.coalesce(total // MIN_EXAMPLES_PER_TASK + 1)
+        self._rows = self._feature_rows(examples, total)
 
     def fit(self, name: str, **overrides: float) -> SentimentModel:
         """Fit boosted trees. ``overrides`` replace tree settings, to compare several."""
@@ -118,6 +117,17 @@ class Trainer:
         ordered = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
         return SentimentModel(name, self.vocabulary, as_structs(ordered))
 
+    def _feature_rows(self, examples: DataFrame, total: int) -> DataFrame:
+        """``label`` and ``features`` in partitions of bounded size, however the examples lie."""
+        features = self.vocabulary.features(F.col("tokens"), self.feature_terms).alias("features")
+        tasks = math.ceil(total * len(self.feature_terms) / MAX_CELLS_PER_TASK)
+        if tasks == 1:
+            rows = pin(examples.select("label", features))
+            return rows.coalesce(total // MIN_EXAMPLES_PER_TASK + 1)
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        dealt = examples.select("label", "tokens").repartition(math.ceil(tasks / cores) * cores)
+        return pin(dealt.select("label", features))
+
     def _nodes(self, fitted: GBTClassificationModel) -> DataFrame:
         """The fitted trees as model nodes. MLlib's log-odds are twice its weighted tree sum."""
         spark = self._rows.sparkSession

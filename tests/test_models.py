@@ -134,6 +134,46 @@ def test_the_stored_form_gives_the_fitted_classifiers_probabilities(spark, monke
     assert [chance for (chance,) in actual] == pytest.approx([chance for (chance,) in expected])
 
 
+@pytest.fixture
+def fitted_cells(monkeypatch):
+    """With tasks held to 200 cells: the examples times features of each fit's largest task."""
+    cells, fit = [], GBTClassifier.fit
+
+    def measure_and_fit(classifier, rows):
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        cells.append(sizes.agg(F.max("count")).first()[0] * len(rows.first().features))
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", measure_and_fit)
+    monkeypatch.setattr("postpulse.models.training.MAX_CELLS_PER_TASK", 200, raising=False)
+    return cells
+
+
+@pytest.fixture
+def one_file_dir(tmp_path):
+    """Tables whose 300 labelled posts lie in one small file."""
+    write_odd_tables(tmp_path)
+    posts = [(n, ["awful", "great"][n % 2] + " " * n, n % 2) for n in range(300)]
+    return write_tables(tmp_path, labeled_posts=posts)
+
+
+def test_features_hold_only_the_weights_that_a_post_has(spark):
+    texts = ["good day", "bad day", "good good bad", "", "day"]
+    examples = frame(spark, EXAMPLES, [(text.split(), n % 2) for n, text in enumerate(texts)])
+    vocabulary, tokens = Trainer(examples, TrainingSettings()).vocabulary, F.col("tokens")
+    terms = ["good", "bad"]
+    rows = examples.select(vocabulary.features(tokens, terms), vocabulary.weights(tokens))
+    for vector, weights in rows.collect():
+        expected = {terms.index(own.term): own.weight for own in weights if own.term in terms}
+        assert list(zip(vector.indices, vector.values)) == sorted(expected.items())
+
+
+def test_training_deals_examples_over_bounded_tasks(spark, one_file_dir, fitted_cells):
+    predictions = model_fitting.train_sentiment_model(spark, one_file_dir, trees=2).collect()
+    assert [row.prediction == row.label for row in predictions] == [True] * 60
+    assert max(fitted_cells) <= 200
+
+
 def test_training_needs_examples(spark):
     with pytest.raises(ValueError, match="no term occurs"):
         Trainer(frame(spark, EXAMPLES, [(["alone"], 1)]), TrainingSettings())
