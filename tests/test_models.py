@@ -174,6 +174,12 @@ def test_training_deals_examples_over_bounded_tasks(spark, one_file_dir, fitted_
     assert max(fitted_cells) <= 200
 
 
+def test_tuning_deals_examples_over_bounded_tasks(spark, one_file_dir, fitted_cells):
+    tuned = model_fitting.tune_sentiment_model(spark, one_file_dir, tree_counts=[2])
+    assert tuples(tuned, "train_examples", "accuracy") == [(240, 1.0)] * 2
+    assert len(fitted_cells) == 2 and max(fitted_cells) <= 200
+
+
 def test_training_needs_examples(spark):
     with pytest.raises(ValueError, match="no term occurs"):
         Trainer(frame(spark, EXAMPLES, [(["alone"], 1)]), TrainingSettings())
