@@ -180,6 +180,11 @@ def test_tuning_deals_examples_over_bounded_tasks(spark, one_file_dir, fitted_ce
     assert len(fitted_cells) == 2 and max(fitted_cells) <= 200
 
 
+def test_retraining_deals_examples_over_bounded_tasks(spark, one_file_dir, fitted_cells):
+    assert retrain_and_score_stream(spark, one_file_dir).count() > 0
+    assert max(fitted_cells) <= 200
+
+
 def test_training_needs_examples(spark):
     with pytest.raises(ValueError, match="no term occurs"):
         Trainer(frame(spark, EXAMPLES, [(["alone"], 1)]), TrainingSettings())
