@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import constant
 from postpulse.functions.text import model_terms
+from postpulse.models.boosting import SparseBooster
 from postpulse.models.sentiment import (
     SentimentModel,
     Vocabulary,
@@ -29,14 +30,17 @@ HELD_OUT_ONE_IN = 5
 MIN_EXAMPLES_PER_TASK = 5_000
 # MLlib keeps four bytes for every example and feature, and reads them again for each tree level.
 MAX_CELLS_PER_TASK = 16_000_000
+# Beyond this those cells take many gigabytes, so trees are fitted on the non-zero weights alone.
+MAX_DENSE_EXAMPLES = 500_000
+MAX_WEIGHTS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """How a model is fitted.
 
-    Of more than ``max_examples`` examples, about that many are drawn at random; nothing else bounds
-    the cost. Every term in two or more of them is in the vocabulary. Trees choose among the terms
+    Every example trains, unless ``max_examples`` asks for a trial on about that many, drawn at
+    random. Every term in two or more of them is in the vocabulary. Trees choose among the terms
     that bear on the label: with a chi-squared of ``min_significance``, which the default puts at a
     chance of 0.1%, and a correlation of ``min_correlation``. If none does, they get the closest.
     They also get every term in ``common_share`` of the examples, which may tell in company, as
@@ -47,7 +51,7 @@ class TrainingSettings:
     max_depth: int = 5
     step_size: float = 0.5
     max_bins: int = 8
-    max_examples: int = 500_000
+    max_examples: float = math.inf
     min_significance: float = 10.83
     min_correlation: float = 0.01
     common_share: float = 0.02
@@ -100,12 +104,23 @@ class Trainer:
         correlation = known["correlation"].to_numpy()
         is_telling = correlation >= min(needed, correlation.max())
         is_common = known["documents"].to_numpy() >= settings.common_share * total
-        self.feature_terms = known["term"].filter(is_telling | is_common).to_pylist()
-        self._rows = self._feature_rows(examples, total)
+        chosen = known.filter(is_telling | is_common)
+        self.feature_terms = chosen["term"].to_pylist()
+        if total <= MAX_DENSE_EXAMPLES:
+            self._rows, self._booster = self._feature_rows(examples, total), None
+        else:
+            weights = total + pc.sum(chosen["documents"]).as_py()
+            self._rows = self._dealt(examples, math.ceil(weights / MAX_WEIGHTS_PER_TASK))
+            self._booster = SparseBooster(self._rows, self.feature_terms, settings.max_bins)
 
     def fit(self, name: str, **overrides: float) -> SentimentModel:
         """Fit boosted trees. ``overrides`` replace tree settings, to compare several."""
         settings = replace(self.settings, **overrides)
+        if booster := self._booster:
+            if settings.max_bins != self.settings.max_bins:
+                booster = SparseBooster(self._rows, self.feature_terms, settings.max_bins)
+            nodes = booster.fit(settings.trees, settings.max_depth, settings.step_size)
+            return SentimentModel(name, self.vocabulary, nodes)
         classifier = GBTClassifier(
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
@@ -119,14 +134,20 @@ class Trainer:
 
     def _feature_rows(self, examples: DataFrame, total: int) -> DataFrame:
         """``label`` and ``features`` in partitions of bounded size, however the examples lie."""
-        features = self.vocabulary.features(F.col("tokens"), self.feature_terms).alias("features")
         tasks = math.ceil(total * len(self.feature_terms) / MAX_CELLS_PER_TASK)
         if tasks == 1:
-            rows = pin(examples.select("label", features))
-            return rows.coalesce(total // MIN_EXAMPLES_PER_TASK + 1)
+            return pin(self._weighed(examples)).coalesce(total // MIN_EXAMPLES_PER_TASK + 1)
+        return pin(self._dealt(examples, tasks))
+
+    def _dealt(self, examples: DataFrame, tasks: int) -> DataFrame:
+        """``label`` and ``features`` in ``tasks`` or more even partitions, which fill the cores."""
         cores = examples.sparkSession.sparkContext.defaultParallelism
         dealt = examples.select("label", "tokens").repartition(math.ceil(tasks / cores) * cores)
-        return pin(dealt.select("label", features))
+        return self._weighed(dealt)
+
+    def _weighed(self, examples: DataFrame) -> DataFrame:
+        features = self.vocabulary.features(F.col("tokens"), self.feature_terms)
+        return examples.select("label", features.alias("features"))
 
     def _nodes(self, fitted: GBTClassificationModel) -> DataFrame:
         """The fitted trees as model nodes. MLlib's log-odds are twice its weighted tree sum."""

@@ -68,7 +68,7 @@ def train_sentiment_model(
     trees: int = TrainingSettings.trees,
     max_depth: int = TrainingSettings.max_depth,
     seed: int = TrainingSettings.seed,
-    max_examples: int = TrainingSettings.max_examples,
+    max_examples: float = TrainingSettings.max_examples,
     min_significance: float = TrainingSettings.min_significance,
 ) -> DataFrame:
     """Fit and store a model, and return the stored model's predictions for held-out posts.
@@ -99,7 +99,7 @@ def tune_sentiment_model(
     model_name: str = "tuned",
     depths: Sequence[int] = (3, 5),
     tree_counts: Sequence[int] = (10, 20),
-    max_examples: int = TrainingSettings.max_examples,
+    max_examples: float = TrainingSettings.max_examples,
     min_significance: float = TrainingSettings.min_significance,
 ) -> DataFrame:
     """Compare tree depths and numbers of trees on held-out posts, and store the best model.

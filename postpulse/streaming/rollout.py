@@ -93,7 +93,7 @@ def retrain_and_score_stream(
     out_dir: str | None = None,
     stored_model: str = CURRENT,
     new_model: str = "candidate",
-    max_examples: int = TrainingSettings.max_examples,
+    max_examples: float = TrainingSettings.max_examples,
     min_significance: float = TrainingSettings.min_significance,
 ) -> DataFrame:
     """Train a model on all labelled posts and run it beside the stored one, before switching.
