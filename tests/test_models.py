@@ -242,6 +242,20 @@ def test_tuning_on_very_many_examples_keeps_no_dense_rows(
     assert results == [(3, 240, 1.0, True), (5, 240, 1.0, False)] and not fitted_cells
 
 
+def test_retraining_on_very_many_examples_keeps_no_dense_rows(
+    spark, one_file_dir, fitted_cells, fit_sparsely, tmp_path
+):
+    fit_sparsely()
+    streamed = retrain_and_score_stream(spark, one_file_dir, str(tmp_path / "out"))
+    warehouse = Warehouse(spark, one_file_dir, str(tmp_path / "out"))
+    scorer = Scorer.load(warehouse, "candidate")
+    batch = scorer.score(decode_posts(warehouse.read("post_messages")).where(is_scorable()))
+    expected = tuples(batch, "message_id", "sentiment")
+    assert tuples(streamed, "message_id", "new_sentiment") == expected and not fitted_cells
+    learned = scorer.score(frame(spark, "tweet string", [("awful",), ("great",)]))
+    assert tuples(learned, "tweet", "sentiment") == [("awful", 0), ("great", 1)]
+
+
 def test_training_needs_examples(spark):
     with pytest.raises(ValueError, match="no term occurs"):
         Trainer(frame(spark, EXAMPLES, [(["alone"], 1)]), TrainingSettings())
