@@ -38,15 +38,21 @@ def start_scoring_into_table(
 ) -> StreamingQuery:
     """Append ``score(posts)`` to ``scores`` for the decoded posts of each batch.
 
+    ``score`` adds columns and keeps every row. Those with a null ``tweet`` then go to ``rejects``.
+    Between the two writes a batch keeps only what they store, so no task reads the texts again.
+
     The checkpoint holds only the position in the input, so a query may resume from it with any
     other ``score``.
     """
+    stored_columns = dict.fromkeys([*scores.schema.names, *rejects.schema.names, "outcome"])
 
     def write_batch(batch_messages: DataFrame, batch: str) -> None:
-        with cached(decode_posts(batch_messages)) as decoded:
-            posts = decoded.where(is_scorable()).withColumnRenamed("subject", "name")
-            scores.append(score(posts), batch)
-            rejects.append(gather(decoded.where(~is_scorable())), batch)
+        posts = decode_posts(batch_messages).withColumns(
+            {"name": F.col("subject"), "payload": F.when(~is_scorable(), F.col("payload"))}
+        )
+        with cached(score(posts).select(*stored_columns)) as results:
+            scores.append(results.where(is_scorable()), batch)
+            rejects.append(gather(results.where(~is_scorable())), batch)
 
     return start_query(messages, "score into table", write_batch, checkpoint, trigger)
 

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from contextlib import contextmanager
 from functools import partial
 from itertools import product
 
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 from postpulse.models.sentiment import MAX_ENTRIES_SETTING, Scorer, SentimentModel, probability_of
 from postpulse.models.training import Trainer, TrainingSettings, labelled_examples, mark_held_out
 from postpulse.operators.messages import decode_posts, is_scorable
+from postpulse.operators.partitions import estimated_bytes
 from postpulse.plans import model_fitting
 from postpulse.plans.model_checks import evaluate_stored_models, import_exported_model
 from postpulse.plans.wording import discover_post_topics
 from postpulse.session import side_by_side
 from postpulse.sources.warehouse import Warehouse
-from postpulse.streaming.rollout import retrain_and_score_stream
+from postpulse.streaming.rollout import retrain_and_score_stream, stream_model_swap
+from postpulse.streaming.runner import cached
 from tests.odd_tables import write_odd_tables
-from tests.support import ask_duckdb, evaluate, frame, tuples, write_tables
+from tests.support import NOON, ask_duckdb, evaluate, frame, post_payload, tuples, write_tables
 
 EXAMPLES = "tokens array<string>, label int"
 
@@ -321,6 +324,30 @@ def test_shadow_scores_equal_each_models_batch_scores(spark, odd_dir, tmp_path):
     assert streamed.count() + warehouse.read("rejected_messages").count() == decoded.count()
 
 
+@pytest.mark.parametrize("job", [retrain_and_score_stream, stream_model_swap])
+def test_a_batch_keeps_only_the_payloads_that_it_rejects(spark, tmp_path, monkeypatch, job):
+    sizes = []
+
+    @contextmanager
+    def cache_and_measure(rows):
+        with cached(rows) as kept:
+            yield kept
+            sizes.append(estimated_bytes(kept.select("*")))
+
+    monkeypatch.setattr("postpulse.streaming.rollout.cached", cache_and_measure)
+    # The long posts and the broken payloads are made up for the test.
+    sound = [(n, "ada", NOON, post_payload(f"{n} " + "good day " * 500)) for n in range(100)]
+    flawed = [(100, "ada", NOON, b'{"tweet": "cut'), (101, "bob", NOON, post_payload(None))]
+    write_odd_tables(tmp_path)
+    examples = [(n, ["awful", "great"][n % 2], n % 2) for n in range(4)]
+    data_dir = write_tables(tmp_path, post_messages=sound + flawed, labeled_posts=examples)
+    scores = job(spark, data_dir, str(tmp_path / "out"))
+    assert tuples(scores, "message_id", "name", "state") == [(n, "ada", "Ohio") for n in range(100)]
+    rejected = Warehouse(spark, data_dir, str(tmp_path / "out")).read("rejected_messages")
+    assert tuples(rejected) == [(*flawed[0], "malformed"), (*flawed[1], "no_text")]
+    assert 0 < sum(sizes) < 200 * len(sound)
+
+
 def test_themes_separate_posts_that_share_no_words(spark, tmp_path):
     texts = {"farm": "wheat barn tractor harvest", "port": "ship crane cargo dock", "mute": "!"}
     posts = [*texts.items()] * 60 + [("mute", None)]
